@@ -220,5 +220,5 @@ def vary_words(texts: DataFrame, index: Sized, variance: float = NOISE_VARIANCE,
 
 
 def split_generated(texts: DataFrame) -> DataFrame:
-    """Add `songs`: the generated text cut at every end marker, with nothing stripped or dropped."""
-    return texts.withColumn("songs", split_at(F.col("generated_text"), SONG_END))
+    """The texts of `vary_words` as `songs`: cut at every end marker, with nothing stripped or dropped."""
+    return texts.withColumn("songs", split_at(F.col("generated_text"), SONG_END)).drop("varied_tokens")

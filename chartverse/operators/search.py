@@ -89,12 +89,13 @@ def _search_cells(probes: DataFrame, keys: Sequence[str], members: DataFrame, k:
     )
 
     def in_blocks(side: DataFrame, identity: Sequence[str], own: str, other: str):
-        return (
-            lookup(side, cuts, ["cell"])
-            .withColumn(own, F.pmod(F.xxhash64(*identity), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .groupBy("cell", "probe_block", "member_block")
+        blocks = lookup(side, cuts, ["cell"]).select(
+            *side.columns,
+            F.pmod(F.xxhash64(*identity), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
+        # Both sides can stem from the index, and a cogroup needs them to have columns of their own.
+        return blocks.toDF(*blocks.columns).groupBy("cell", "probe_block", "member_block")
 
     def compare(asked: pa.Table, known: pa.Table) -> pa.Table:
         matches = _best_matches(asked["vector"].combine_chunks(), *_sorted_words(known), k)
