@@ -74,6 +74,6 @@ def prep_text(text: Column, punctuation: str = string.punctuation) -> Column:
     text = F.lower(text)
     for layout, marker in (("\n\n", f" {SECTION_END} "), ("\n", f" {LINE_END} "), ("embed", f" {SONG_END}")):
         text = F.replace(text, F.lit(layout), F.lit(marker))
-    # A lone space is by far the commonest gap and is already right, so it is not matched.
-    blank = _any_of(WHITESPACE)
-    return F.trim(F.regexp_replace(text, f"{blank}(?:{blank}++|(?<! ))", " "))
+    # Java tests a class of many non-ASCII characters one by one, so printable ASCII is ruled out first.
+    text = F.regexp_replace(text, f"[^ -~](?<={_any_of(WHITESPACE)})", " ")
+    return F.trim(F.regexp_replace(text, "  +", " "))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartverse.functions.songs import primary_artist
+from chartverse.operators.columns import computed_once
 from chartverse.operators.ordering import first_per_group
 
 WEEK = ["chart_id", "chart_date"]
@@ -23,7 +24,8 @@ def normalize_charts(raw: DataFrame) -> DataFrame:
 
 def drop_badge_rows(charts: DataFrame, badges: Sequence[str] = BADGES) -> DataFrame:
     """The rows that name a song: both title and lead artist are known, and the artist is no badge."""
-    return charts.where(F.col("title").isNotNull() & ~F.col("artist_strip").isin(*badges))
+    named = F.col("title").isNotNull() & ~F.col("artist_strip").isin(*badges)
+    return computed_once(charts, "artist_strip").where(named)
 
 
 def union_charts(*parts: DataFrame) -> DataFrame:

@@ -1,0 +1,14 @@
+"""Keeping costly column expressions from being evaluated more than once."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(frame: DataFrame, name: str, value: Column | None = None) -> DataFrame:
+    """`frame` with the column `name`, set to `value` if given, behind a barrier for filters.
+
+    Spark pushes a filter below the step that makes its column by copying the column's expression into
+    every place where the filter uses it. For heavy string work that multiplies the cost. A filter
+    cannot pass a generator, and exploding a single value is one that changes nothing.
+    """
+    return frame.withColumn(name, F.explode(F.array(F.col(name) if value is None else value)))

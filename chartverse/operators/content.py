@@ -17,6 +17,7 @@ from chartverse.functions.text import (
     prep_text,
     split_at,
 )
+from chartverse.operators.columns import computed_once
 
 SONG_COLUMNS = ["song_id", "song_decade", "song_year", "gender", "artist_strip", "title"]
 
@@ -94,7 +95,7 @@ def pruned_lines(
     max_pieces: int = MAX_LINE_PIECES,
 ) -> DataFrame:
     """`lines` without the songs, sections and lines that reach their limit. Numbers keep their gaps."""
-    songs = filter_by_length(prepared, "prepped", SECTION_END, max_sections)
+    songs = filter_by_length(computed_once(prepared, "prepped"), "prepped", SECTION_END, max_sections)
     kept_sections = filter_by_length(sections(songs), "section_lyrics", LINE_END, max_lines)
     return filter_by_length(lines(kept_sections), "line_lyrics", " ", max_pieces)
 

@@ -33,6 +33,7 @@ TEXT_LENGTH = 1000
 DRAWS = "struct<drawn_tokens: array<string>, log_prob: double>"
 
 _TOKENS_PER_TASK = 20_000_000
+_BACKOFF = NO_CONTEXT - 1
 
 
 def spread_prompts(prompts: DataFrame, length: int) -> DataFrame:
@@ -118,12 +119,12 @@ def style_weights(weights: pa.Table, style: int, n_tokens: int) -> np.ndarray:
 
 
 def _intervals(model: NextTokenModel, steering: Steering) -> DataFrame:
-    """Each situation's seen tokens laid side by side from 0 to `total`; the backoff is under `NO_CONTEXT`."""
+    """Each situation's seen tokens laid side by side from 0 to `total`; the backoff is a context of its own."""
     tokens, mix = model.tokens.frame, model.mix_weight
     contexts = model.tokens.reshaped(tokens.select(F.col("token_id").alias("context_id"), "context_n"))
     seen = lookup(model.pairs.frame, contexts, ["context_id"])
     masses = seen.select("context_id", "token_id", (mix * F.col("n") / F.col("context_n")).alias("mass"))
-    masses = masses.union(tokens.select(F.lit(NO_CONTEXT), "token_id", (1 - mix) * F.col("unigram")))
+    masses = masses.union(tokens.select(F.lit(_BACKOFF), "token_id", (1 - mix) * F.col("unigram")))
     situation = Window.partitionBy(*SITUATION)
     so_far = situation.orderBy("token_id")
     return (
@@ -144,7 +145,7 @@ def _draw_by_joins(model: NextTokenModel, steering: Steering, requests: DataFram
     intervals = materialize(_intervals(model, steering))
     cells = intervals.withColumn("cell", F.explode(F.sequence(cell("low"), cell("high")))).drop("total", "n_cells")
     extents = measure(intervals.select(*SITUATION, "total", "n_cells").distinct())
-    backoffs = extents.frame.where(F.col("context_id") == NO_CONTEXT)
+    backoffs = extents.frame.where(F.col("context_id") == _BACKOFF)
     backoffs = measure(backoffs.select("style", F.col("total").alias("backoff"), F.col("n_cells").alias("backoff_cells")))
 
     folder, state = new_folder(requests.sparkSession, "draws"), requests.select("prompt_id", *SITUATION)
@@ -159,7 +160,7 @@ def _draw_by_joins(model: NextTokenModel, steering: Steering, requests: DataFram
             "style",
             F.col("context_id").alias("drawn_after"),
             whole.alias("whole"),
-            F.when(is_seen, F.col("context_id")).otherwise(NO_CONTEXT).alias("context_id"),
+            F.when(is_seen, F.col("context_id")).otherwise(_BACKOFF).alias("context_id"),
             F.when(is_seen, point).otherwise(beyond).alias("point"),
             F.when(is_seen, F.col("total")).otherwise(F.col("backoff")).alias("total"),
             F.when(is_seen, F.col("n_cells")).otherwise(F.col("backoff_cells")).alias("n_cells"),
@@ -170,7 +171,7 @@ def _draw_by_joins(model: NextTokenModel, steering: Steering, requests: DataFram
 
     steps = requests.sparkSession.read.parquet(folder)
     masses = measure(intervals.select(*SITUATION, "token_id", "mass"))
-    is_backoff = F.col("context_id") == NO_CONTEXT
+    is_backoff = F.col("context_id") == _BACKOFF
     backoff_masses = masses.frame.where(is_backoff).select("style", "token_id", F.col("mass").alias("backoff"))
     steps = lookup(steps, masses.reshaped(masses.frame.where(~is_backoff)), [*SITUATION, "token_id"], "left")
     steps = lookup(steps.fillna({"mass": 0.0}), masses.reshaped(backoff_masses), ["style", "token_id"])

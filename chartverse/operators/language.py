@@ -62,7 +62,7 @@ def _spell_out(rows: DataFrame, vocabulary: Sized, **names: str) -> DataFrame:
 def _pair_counts(blocks: DataFrame, *by: str) -> Sized:
     """`n` per pair. A song's first token has a null context, so the counts also give the frequencies."""
     counts = ngrams(blocks, ["context_id"], *by).groupBy(*by, *PAIR).agg(F.count("*").alias("n"))
-    return measure(counts, n_tokens=F.coalesce(F.sum("n"), F.lit(0)))
+    return measure(counts, n_tokens="coalesce(sum(n), 0)")
 
 
 def _token_counts(pair_counts: DataFrame, *by: str) -> DataFrame:
@@ -112,7 +112,7 @@ def sequence_loss(model: NextTokenModel, batches: DataFrame) -> DataFrame:
     """The mean cross-entropy of each of the `lane_batches`, and the mean over all of them."""
     inputs = batches.select("batch_num", "y", F.posexplode("x").alias("index", "context_id"))
     pairs = inputs.select("batch_num", "context_id", F.get("y", F.col("index")).alias("token_id"))
-    losses = measure(model.score(pairs).groupBy("batch_num").agg(F.avg(_loss("prob")).alias("loss")), mean=F.avg("loss"))
+    losses = measure(model.score(pairs).groupBy("batch_num").agg(F.avg(_loss("prob")).alias("loss")), mean="avg(loss)")
     return losses.frame.withColumn("mean_loss", F.lit(losses.metrics["mean"]).cast("double"))
 
 

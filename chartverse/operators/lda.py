@@ -157,7 +157,7 @@ class TopicModel:
                 yield pa.record_batch(columns, ["token_id", "credit", "fit"])
 
         partial = matrix.drop("song_id").mapInArrow(credit_terms, "token_id int, credit array<double>, fit double")
-        weights = _per_topic(f"sum(credit[{{}}]) + {prior!r}D", n_topics).alias("weights")
+        weights = F.expr(_per_topic(f"sum(credit[{{}}]) + {prior!r}D", n_topics)).alias("weights")
         return _stored_model(partial.groupBy("token_id").agg(weights, F.sum("fit").alias("fit")), n_topics, prior)
 
     def topic_terms(self, vocabulary: Sized) -> DataFrame:
@@ -167,12 +167,12 @@ class TopicModel:
         return cells.select(F.col("topic_id").cast("bigint"), "term", "weight")
 
 
-def _per_topic(expression: str, n_topics: int) -> Column:
-    return F.expr(f"array({', '.join(map(expression.format, range(n_topics)))})")
+def _per_topic(expression: str, n_topics: int) -> str:
+    return f"array({', '.join(map(expression.format, range(n_topics)))})"
 
 
 def _stored_model(terms: DataFrame, n_topics: int, prior: float) -> TopicModel:
-    stored = measure(terms, totals=_per_topic("coalesce(sum(weights[{}]), 0D)", n_topics), fit=F.sum("fit"))
+    stored = measure(terms, totals=_per_topic("coalesce(sum(weights[{}]), 0D)", n_topics), fit="sum(fit)")
     return TopicModel(stored, stored.metrics["totals"], prior)
 
 

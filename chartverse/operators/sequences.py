@@ -70,7 +70,7 @@ def song_blocks(tokens: DataFrame, vocabulary: Sized, keep_numbers: bool = False
             F.sort_array(F.collect_list(packed)).alias("packed"),
         )
     )
-    blocks = measure(gathered.withColumns(unpacked).drop("packed"), any_cut=F.bool_or(F.col("block_num") != 0))
+    blocks = measure(gathered.withColumns(unpacked).drop("packed"), any_cut="bool_or(block_num != 0)")
     if blocks.metrics["any_cut"]:
         return blocks.frame.drop("song_decade").join(measure(_links(blocks.frame)).hinted(), _BLOCK)
     return blocks.frame.withColumns(

@@ -4,9 +4,8 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
 
 from chartverse.scratch import materialize
 from chartverse.session import max_broadcast_bytes
@@ -42,21 +41,22 @@ class Sized:
         return self.frame.toArrow()
 
 
-def _value_bytes(column: StructField) -> Column:
-    if isinstance(column.dataType, StringType):
-        return 16 + F.coalesce(F.octet_length(column.name), F.lit(0)).cast("bigint")
-    if isinstance(column.dataType, ArrayType):
-        return 24 + 8 * F.coalesce(F.array_size(column.name), F.lit(0)).cast("bigint")
-    return F.lit(8)
+def _value_bytes(name: str, kind: str) -> str:
+    if kind == "string":
+        return f"16L + coalesce(octet_length(`{name}`), 0)"
+    return f"24L + 8L * coalesce(array_size(`{name}`), 0)" if kind.startswith("array") else "8L"
 
 
-def measure(frame: DataFrame, **metrics: Column) -> Sized:
-    """Compute a table of scalars and numeric arrays once, taking its size and any `metrics` on the way."""
-    row_bytes = sum(map(_value_bytes, frame.schema), F.lit(8))
-    wanted = {"n_rows": F.count("*"), "n_bytes": F.coalesce(F.sum(row_bytes), F.lit(0)), **metrics}
+def measure(frame: DataFrame, **metrics: str) -> Sized:
+    """Compute a table of scalars and numeric arrays once, and take its size in the same pass.
+
+    `metrics` are further aggregates to take on the way, written in SQL.
+    """
+    row_bytes = " + ".join(_value_bytes(*column) for column in frame.dtypes)
+    wanted = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum(8L + {row_bytes}), 0)", **metrics}
     observation = Observation()
-    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in wanted.items())))
-    found = dict(observation.get)
+    observed = frame.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in wanted.items()))
+    stored, found = materialize(observed), dict(observation.get)
     return Sized(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
 
 

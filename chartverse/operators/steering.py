@@ -65,7 +65,7 @@ def topic_steering(vocabulary: Sized, topic_terms: DataFrame, labels: DataFrame)
         .join(vocabulary.hinted(), "token")
         .select("style", "token_id", "steer_weight")
     )
-    weights = measure(topical.union(no_steering(vocabulary).weights.frame), styles=F.collect_set("style"))
+    weights = measure(topical.union(no_steering(vocabulary).weights.frame), styles="collect_set(style)")
     styles = {row.topic_label: style_of[row.topic_id] for row in named}
     return Steering({label: style for label, style in styles.items() if style in weights.metrics["styles"]}, weights)
 

@@ -93,7 +93,7 @@ def store_missing_weeks(spark: SparkSession, data_dir: str, out_dir: str, as_of:
     store = backfilled_weeks(spark, out_dir)
     pages = read_table(spark, data_dir, "chart_pages").where(on_calendar(F.col("chart_date"), as_of))
     wanted = charts.pending_dates(pages, store.read(), *_stored_weeks(spark, data_dir))
-    parsed = measure(chart_pages.parse_pages(wanted), any_chart=F.bool_or(F.size("entries") > 0))
+    parsed = measure(chart_pages.parse_pages(wanted), any_chart="bool_or(size(entries) > 0)")
     write_table(chart_pages.rowless_pages(parsed.frame), f"{out_dir}/rowless_pages")
     if parsed.metrics["any_chart"]:
         store.append(chart_pages.ranked_entries(charts.newest_pages(parsed.frame)))

@@ -163,7 +163,7 @@ def _song_tokens(draw: random.Random) -> list[tuple]:
 def _word_vectors(draw: random.Random) -> list[tuple]:
     vectors = {f"w{n}": [draw.gauss(0, 1) for _ in range(25)] for n in [*range(18), *range(20, 1500, 6)]}
     # Copies of one direction, far more of them than a word has neighbours.
-    vectors |= {f"unsung {n}": [2 * value for value in vectors["w998"]] for n in range(120)}
+    vectors |= {f"unsung{n}": [2 * value for value in vectors["w998"]] for n in range(120)}
     vectors |= {"w2": [0.0] * 25, "w4": vectors["w3"], "🎵": vectors["w3"], "＆": vectors["w3"], "<l>": vectors["w5"]}
     return list(vectors.items())
 

@@ -15,8 +15,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.memory": "3g",
+            # Tests run many tiny jobs, which a quick compiler and a small nursery suit best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn600m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )

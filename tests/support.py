@@ -4,13 +4,16 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from chartverse.definitions import definition
+from chartverse.sources import filesystem
 from chartverse.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -99,3 +102,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key in values:
             spark.conf.unset(key)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopped_before(path_part: str) -> Iterator[None]:
+    """Expect the block to be stopped just before it writes a marker whose path contains `path_part`."""
+    write_text = filesystem.write_text
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if path_part in path:
+            raise Stopped("stopped by the test")
+        write_text(spark, path, text)
+
+    with mock.patch.object(filesystem, "write_text", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The table files below `folder`. Spark names each one anew, so a rewrite changes the set."""
+    return set(folder.rglob("part-*"))
