@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from chartverse.functions.songs import song_key, year_decade
 from chartverse.functions.text import strip_text
 from chartverse.operators.charts import drop_badge_rows
+from chartverse.operators.joins import lookup
 from chartverse.operators.ordering import top_per_group
+from chartverse.operators.sizing import measure
 
 SONG = ["title", "artist_strip"]
 SPAN = ["first_date", "last_date", "min_rank"]
@@ -90,7 +92,8 @@ def conflicting_labels(labels: DataFrame) -> DataFrame:
 
 def attach_labels(songs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the `gender` of `override_labels`; it is null for artists without a usable tag."""
-    return songs.join(labels.select("artist_strip", "gender"), "artist_strip", "left").select(*songs.columns, "gender")
+    genders = measure(labels.select("artist_strip", "gender").dropna())
+    return lookup(songs, genders, ["artist_strip"], "left").select(*songs.columns, "gender")
 
 
 def song_catalog(charts: DataFrame, tags: DataFrame) -> DataFrame:

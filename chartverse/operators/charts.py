@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartverse.functions.songs import primary_artist
 from chartverse.operators.columns import computed_once
+from chartverse.operators.joins import without_keys
 from chartverse.operators.ordering import first_per_group
 
 WEEK = ["chart_id", "chart_date"]
@@ -35,8 +36,7 @@ def union_charts(*parts: DataFrame) -> DataFrame:
 
 def pending_dates(wanted: DataFrame, *stored: DataFrame) -> DataFrame:
     """The rows of `wanted` whose week is in none of the `stored` tables."""
-    weeks = reduce(DataFrame.unionByName, (table.select(*WEEK) for table in stored)).distinct()
-    return wanted.join(weeks, WEEK, "left_anti")
+    return without_keys(wanted, reduce(DataFrame.union, (table.select(*WEEK) for table in stored)), WEEK)
 
 
 def newest_pages(parsed: DataFrame) -> DataFrame:
@@ -52,12 +52,16 @@ def newest_weeks(rows: DataFrame, version: Sequence[str]) -> DataFrame:
 
 def audit_weeks(charts: DataFrame) -> DataFrame:
     """Per week, its rows and the signs of a bad scrape or a double load."""
-    song = F.struct("title", "artist_strip")
-    ranks = charts.groupBy(*WEEK, "chart_rank").agg(
-        F.count("*").alias("n_rows"),
-        (F.min(song) != F.max(song)).alias("in_conflict"),
-        F.count_if(F.col("artist_strip").isin(*BADGES)).alias("badge_rows"),
-        F.count_if(F.col("title").isNull() | F.col("artist").isNull()).alias("null_rows"),
+    songs = charts.groupBy(*WEEK, "chart_rank", "title", "artist_strip").agg(F.count("*").alias("n_rows"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
+
+    ranks = songs.groupBy(*WEEK, "chart_rank").agg(
+        F.sum("n_rows").alias("n_rows"),
+        (F.count("*") > 1).alias("in_conflict"),
+        rows_where(F.col("artist_strip").isin(*BADGES)).alias("badge_rows"),
+        rows_where(F.col("title").isNull() | F.col("artist_strip").isNull()).alias("null_rows"),
     )
     return ranks.groupBy(*WEEK).agg(
         F.sum("n_rows").alias("n_rows"),
@@ -76,7 +80,7 @@ def weekly_leaders(charts: DataFrame) -> DataFrame:
     return first_per_group(charts.where(F.col("chart_rank") == 1), WEEK, order)
 
 
-def _history() -> Window:
+def _history() -> WindowSpec:
     """One chart's leaders by date. The calendar bounds them, however many rows the chart has."""
     return Window.partitionBy("chart_id").orderBy("chart_date")
 

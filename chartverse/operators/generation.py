@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_uniform
-from chartverse.functions.text import MARKERS, SONG_END, split_at
+from chartverse.functions.text import SONG_END, split_at
 from chartverse.operators.arrays import to_lists, to_matrix
 from chartverse.operators.joins import lookup
 from chartverse.operators.language import NextTokenModel
 from chartverse.operators.sequences import collect_in_order
 from chartverse.operators.sizing import Sized, measure
 from chartverse.operators.steering import NO_CONTEXT, SITUATION, Steering
-from chartverse.operators.synonyms import NOISE_VARIANCE, jitter_words
+from chartverse.operators.synonyms import NOISE_VARIANCE, jitter_sequences
 from chartverse.operators.vocabulary import decode_tokens
 from chartverse.scratch import materialize, new_folder
 from chartverse.session import parallelism, run_together
@@ -208,16 +208,9 @@ def vary_words(texts: DataFrame, index: Sized, variance: float = NOISE_VARIANCE,
 
     This comes after all draws, so a substitute never affects what is drawn next. Markers stay.
     """
-    keys = [column for column in texts.columns if column not in ("drawn_tokens", "generated_text", "log_prob")]
-    drawn = texts.select(*keys, F.posexplode_outer("drawn_tokens").alias("step", "token"))
-    varied = jitter_words(drawn, ["prompt_id", "step"], "token", index, variance, seed, unvaried=MARKERS)
-    steps = varied.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("step", "token", "new_word"))).alias("steps"))
-    return steps.select(
-        *keys,
-        F.col("steps.token").alias("drawn_tokens"),
-        F.col("steps.new_word").alias("varied_tokens"),
-        _text("steps.new_word"),
-    )
+    prompt = [column for column in texts.columns if column not in ("generated_text", "log_prob")]
+    varied = jitter_sequences(texts.select(*prompt), "prompt_id", "drawn_tokens", index, variance, seed)
+    return varied.select(*prompt, "varied_tokens", _text("varied_tokens"))
 
 
 def split_generated(texts: DataFrame) -> DataFrame:

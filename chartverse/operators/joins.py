@@ -43,16 +43,12 @@ def validated_join(
     return left.join(right, list(on), how)
 
 
-def replace_groups(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All of `incoming`, and the stored rows whose key it doesn't mention."""
-    return stored.join(incoming.select(*keys).distinct(), list(keys), "left_anti").unionByName(incoming)
-
-
 def lookup(facts: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of many `facts`, whose keys may be very uneven, to a table with few rows per key.
+    """Inner or left join of any kind from `facts`, whose keys may be very uneven, to few rows per key.
 
-    A small table is broadcast. Otherwise the facts of the commonest keys are spread over all tasks,
-    and only the table rows of those keys are copied to meet them.
+    A small table is broadcast. Otherwise the facts of the commonest keys stay as spread out as they
+    came in, and only the table rows of those keys are copied to meet them. Spark's own skew handling
+    is not enough here, as it gives up when one side comes straight from an aggregate on the key.
     """
     on = list(on)
     if table.is_small:
@@ -61,6 +57,16 @@ def lookup(facts: DataFrame, table: Sized, on: Sequence[str], how: str = "inner"
     commonest = facts.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(_SALTED_KEYS)
     hot = F.broadcast(materialize(commonest.select(*on, F.least("count", F.lit(n_salts)).alias("_salts"))))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    spread = facts.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.frame.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is not in `unwanted`. Either side may repeat a key any number of times."""
+    return lookup(rows, measure(unwanted.select(*keys).distinct()), keys, "left_anti")
+
+
+def replace_groups(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All of `incoming`, and the stored rows whose key it doesn't mention."""
+    return without_keys(stored, incoming, keys).unionByName(incoming)

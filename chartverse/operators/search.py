@@ -26,7 +26,8 @@ TIE_DECIMALS = 9
 
 _NEIGHBORS = "array<struct<neighbor: string, cosine: double>>"
 _SINGLE_PRECISION_ERROR = 1e-4
-_SCORES_PER_PRODUCT = 500_000
+_TILE_QUERIES, _TILE_WORDS = 32, 1024
+_MAX_SHORTLIST = 2_000_000
 _BLOCK_ROWS = 50_000
 _MAX_CELLS = 2048
 _SAMPLE_PER_CELL = 32
@@ -38,34 +39,63 @@ def search_index(vectors: DataFrame) -> Sized:
     return measure(vectors.select("word", "vector").where(F.exists("vector", lambda value: value != 0)))
 
 
-def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = to_matrix(vectors)
+def _unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _shortlist(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _unit(to_matrix(vectors))
+
+
+def _contenders(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of each row's `k` best scores, and of any others too close to rule out."""
+    rows = np.arange(len(scores))[:, None]
     best = scores.argmax(axis=1)[:, None] if k == 1 else np.argpartition(scores, -k, axis=1)[:, -k:]
-    floor = np.take_along_axis(scores, best, axis=1).min(axis=1) - _SINGLE_PRECISION_ERROR
-    np.put_along_axis(scores, best, -np.inf, axis=1)
+    floor = scores[rows, best].min(axis=1) - _SINGLE_PRECISION_ERROR
+    scores[rows, best] = -np.inf
     doubtful = np.flatnonzero(scores.max(axis=1) >= floor)
-    rows, columns = np.nonzero(scores[doubtful] >= floor[doubtful, None])
-    return np.append(np.repeat(np.arange(len(scores)), k), doubtful[rows]), np.append(best, columns)
+    close_rows, close_columns = np.nonzero(scores[doubtful] >= floor[doubtful, None])
+    return np.append(rows.repeat(k), doubtful[close_rows]), np.append(best, close_columns)
 
 
-def _best_matches(vectors: pa.Array, words: pa.Array, directions: np.ndarray, k: int) -> pa.Array:
-    """Per vector, the `k` nearest of the sorted `words`: shortlisted in single, ranked in double precision."""
-    queries, k = _directions(vectors), min(k, len(words))
+def _shortlist(queries: np.ndarray, tiles: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """`_contenders` in single precision, from products small enough to stay in the processor's cache."""
+    buffer, found = np.empty((_TILE_QUERIES, sum(tile.shape[1] for tile in tiles)), np.float32), []
+    for start in range(0, len(queries), _TILE_QUERIES):
+        block = queries[start : start + _TILE_QUERIES].astype(np.float32)
+        scores = buffer[: len(block)]
+        for number, tile in enumerate(tiles):
+            np.matmul(block, tile, out=scores[:, number * _TILE_WORDS : (number + 1) * _TILE_WORDS])
+        rows, columns = _contenders(scores, k)
+        found.append((start + rows, columns))
+    return np.concatenate(found, axis=1)
+
+
+def _nearest(queries: np.ndarray, directions: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per unit query, the numbers and cosines of its `k` nearest `directions`, ranked in double precision."""
     found, cosines = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    rough = np.ascontiguousarray(directions.T, np.float32)
-    step = max(16, _SCORES_PER_PRODUCT // max(len(words), 1))
+    rough = directions.astype(np.float32)
+    tiles = [rough[start : start + _TILE_WORDS].T.copy() for start in range(0, len(rough), _TILE_WORDS)]
+    # Equal vectors are all shortlisted together, so a step must have room for every word.
+    step = max(1, _MAX_SHORTLIST // max(len(rough), 1))
     for start in range(0, len(queries) if k else 0, step):
         block = queries[start : start + step]
-        rows, columns = _shortlist(block.astype(np.float32) @ rough, k)
+        rows, columns = _shortlist(block, tiles, k)
         exact = (block[rows] * directions[columns]).sum(axis=1)
         order = np.lexsort((columns, -exact.round(TIE_DECIMALS), rows))
         kept = order[np.searchsorted(rows[order], np.arange(len(block)))[:, None] + np.arange(k)]
         found[start : start + step], cosines[start : start + step] = columns[kept], exact[kept]
+    return found, cosines
+
+
+def nearest_rows(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Per query, the row of `vectors` with the highest cosine; of tied rows, the first."""
+    return _nearest(_unit(queries), _unit(vectors), 1)[0][:, 0]
+
+
+def _best_matches(vectors: pa.Array, words: pa.Array, directions: np.ndarray, k: int) -> pa.Array:
+    """Per vector, the `k` nearest of the sorted `words`, with their cosines."""
+    found, cosines = _nearest(_directions(vectors), directions, min(k, len(words)))
     matches = pa.StructArray.from_arrays([words.take(found.ravel()), cosines.ravel()], ["neighbor", "cosine"])
     return to_lists(matches, len(vectors), is_present(vectors))
 
@@ -133,8 +163,7 @@ def with_neighbors(queries: DataFrame, keys: Sequence[str], vector: str, index:
 
 def _query_words(words: DataFrame, index: Sized) -> DataFrame:
     """The indexed words among `words`, spread over all cores since each costs a search."""
-    queries = index.frame.join(words.select("word"), "word", "left_semi")
-    return queries.repartition(parallelism(words.sparkSession), "word")
+    return index.frame.join(words.select("word"), "word", "left_semi").repartition(parallelism(words.sparkSession))
 
 
 def _ranked_others(found: DataFrame, k: int) -> DataFrame:
@@ -158,7 +187,7 @@ def _cell_centres(sample: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndar
     for _ in range(8):
         sums = 1e-6 * centres
         np.add.at(sums, (sample @ centres.T).argmax(axis=1), sample)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = _unit(sums)
     return centres, np.bincount((sample @ centres.T).argmax(axis=1), minlength=n_cells)
 
 

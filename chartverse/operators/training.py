@@ -145,7 +145,12 @@ def misshapen_windows(windows: DataFrame, length: int = WINDOW) -> DataFrame:
 def decode_windows(windows: DataFrame, keys: Sequence[str], vocabulary: Sized) -> DataFrame:
     """Per window, its input as `x_text` and its last target as `next_token`."""
     ids = F.array_append("x", F.element_at("y", -1))
-    rows = decode_tokens(windows.select(*keys, F.posexplode(ids).alias("index", "token_id")), vocabulary)
-    decoded = rows.groupBy(*keys).agg(collect_in_order("token", "index").alias("tokens"))
+    if vocabulary.is_small:
+        names = vocabulary.frame.agg(collect_in_order("token", "token_id")).scalar()
+        tokens = F.transform(ids, lambda token_id: F.get("names", token_id))
+        decoded = windows.withColumn("names", names).select(*keys, tokens.alias("tokens"))
+    else:
+        rows = decode_tokens(windows.select(*keys, F.posexplode(ids).alias("index", "token_id")), vocabulary)
+        decoded = rows.groupBy(*keys).agg(collect_in_order("token", "index").alias("tokens"))
     x_text = F.array_join(F.slice("tokens", 1, F.size("tokens") - 1), " ")
     return decoded.select(*keys, x_text.alias("x_text"), F.element_at("tokens", -1).alias("next_token"))

@@ -85,4 +85,4 @@ def jittered_words(
 ) -> DataFrame:
     """Each prompt's first word swapped for a random near neighbour, by adding noise to its vector."""
     prompts = read_table(spark, data_dir, "prompts").select("prompt_id", "start_token")
-    return synonyms.jitter_words(prompts, ["prompt_id"], "start_token", word_index(spark, data_dir), variance, seed)
+    return synonyms.jitter_words(prompts, "prompt_id", "start_token", word_index(spark, data_dir), variance, seed)

@@ -6,6 +6,8 @@ regular expressions can express neither, so a small Arrow function reads each pa
 
 import html
 import re
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,37 +30,37 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
 _ROWS_TYPE = pa.list_(pa.struct([("song", pa.string()), ("artist", pa.string())]))
 
 
-def _elements(markup: str, name: str) -> list[list]:
-    """Attributes, start and end of the content of each `name` element. Unclosed ones run to the end."""
-    found, unclosed = [], []
-    for tag in _TAGS[name].finditer(markup):
-        if not tag[1]:
-            found.append([tag[2], tag.end(), len(markup)])
-            unclosed.append(found[-1])
-        elif unclosed:
-            unclosed.pop()[2] = tag.start()
-    return found
+def _contents(markup: str, name: str, wanted: Callable[[str], bool] | None = None) -> Iterator[str]:
+    """What is inside each `name` element whose attributes are `wanted`. An unclosed one runs to the end."""
+    for opening in _TAGS[name].finditer(markup):
+        if opening[1] or (wanted and not wanted(opening[2])):
+            continue
+        depth, end = 1, len(markup)
+        for tag in _TAGS[name].finditer(markup, opening.end()):
+            depth += -1 if tag[1] else 1
+            if not depth:
+                end = tag.start()
+                break
+        yield markup[opening.end() : end]
 
 
 def _attribute(attributes: str, name: str) -> str:
     return next(("".join(value) for key, *value in _ATTRIBUTE.findall(attributes) if key.lower() == name), "")
 
 
-def _content(markup: str, name: str, index: int = 0) -> str | None:
-    found = _elements(markup, name)
-    return markup[found[index][1] : found[index][2]] if index < len(found) else None
+def _is_row(attributes: str) -> bool:
+    return ROW_CLASS in attributes and ROW_CLASS in _attribute(attributes, "class").split()
 
 
-def _text(markup: str | None) -> str | None:
+def _text(row: str, name: str, index: int) -> str | None:
+    markup = next(islice(_contents(row, name), index, None), None)
     return None if markup is None else html.unescape(_ANY_TAG.sub("", markup)).strip()
 
 
 def _page_rows(page: str) -> list[tuple[str | None, str | None]]:
-    page = _NOT_MARKUP.sub("", page)
-    wrappers = (page[a:b] for tag, a, b in _elements(page, "div") if _attribute(tag, "id") == WRAPPER_ID)
-    main = _content(next(wrappers, ""), "main") or ""
-    rows = (main[a:b] for tag, a, b in _elements(main, "div") if ROW_CLASS in _attribute(tag, "class").split())
-    return [(_text(_content(row, "h3")), _text(_content(row, "span", 1))) for row in rows]
+    wrappers = _contents(_NOT_MARKUP.sub("", page), "div", lambda found: _attribute(found, "id") == WRAPPER_ID)
+    main = next(_contents(next(wrappers, ""), "main"), "")
+    return [(_text(row, "h3", 0), _text(row, "span", 1)) for row in _contents(main, "div", _is_row)]
 
 
 def _read_pages(pages: pa.Array) -> pa.Array:

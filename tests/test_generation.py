@@ -6,7 +6,10 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from chartverse.operators.generation import vary_words
 from chartverse.plans import generation, language
+from chartverse.plans.words import word_index
+from chartverse.scratch import materialize
 from chartverse.session import MAX_BROADCAST_BYTES
 from tests.support import assert_same_rows, defined_rows, settings, stopped_before, table_rows, token_rows, write_tables
 from tests.test_search import Vectors
@@ -64,6 +67,14 @@ def test_a_model_too_large_to_broadcast_draws_the_same_tokens(spark, awkward_dir
         assert_same_rows(generation.generate_steered(spark, awkward_dir, length=4), expected)
 
 
+def test_vectors_too_large_to_broadcast_give_the_same_substitutes(spark, awkward_dir):
+    texts = materialize(generation.generate_plain(spark, awkward_dir, length=50))
+    expected = vary_words(texts, word_index(spark, awkward_dir), variance=2.0).collect()
+    assert all(row.varied_tokens != row.drawn_tokens for row in expected)
+    with settings(spark, {MAX_BROADCAST_BYTES: "0"}):
+        assert_same_rows(vary_words(texts, word_index(spark, awkward_dir), variance=2.0), expected)
+
+
 def test_a_vocabulary_of_one_token(spark, tmp_path):
     data_dir = write_tables(tmp_path, song_tokens=token_rows({"song": ["la"]}), prompts=[(1, None, None)])
     assert_same_rows(generation.generate_plain(spark, data_dir, length=2), [(1, None, ["la", "la"], "la la", 0.0)])

@@ -29,7 +29,7 @@ def test_positions_and_running_totals(spark, slice_rows):
 
 
 def test_a_table_is_small_by_its_bytes_and_not_its_rows(spark):
-    short = measure(small_table(spark, [("a",), (None,)] * 10, "text string"), longest=F.max(F.length("text")))
+    short = measure(small_table(spark, [("a",), (None,)] * 10, "text string"), longest="max(length(text))")
     long = measure(small_table(spark, [("a" * 5000,)], "text string"))
     assert (short.n_rows, short.metrics) == (20, {"longest": 1})
     with settings(spark, {MAX_BROADCAST_BYTES: "4000"}):
