@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chartverse.functions.columns import computed_once
 from chartverse.functions.songs import primary_artist
-from chartverse.operators.columns import computed_once
 from chartverse.operators.joins import without_keys
 from chartverse.operators.ordering import first_per_group
 

@@ -8,16 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.functions.text import (
-    LINE_END,
-    NOT_FOUND,
-    SECTION_END,
-    is_word,
-    piece_count,
-    prep_text,
-    split_at,
-)
-from chartverse.operators.columns import computed_once
+from chartverse.functions.columns import computed_once
+from chartverse.functions.text import LINE_END, NOT_FOUND, SECTION_END, is_word, piece_count, prep_text, split_at
+from chartverse.operators.joins import validated_join
 
 SONG_COLUMNS = ["song_id", "song_decade", "song_year", "gender", "artist_strip", "title"]
 
@@ -43,9 +36,10 @@ def filter_clean(frame: DataFrame, column: str, pattern: str) -> DataFrame:
     return frame.where(~F.col(column).rlike(pattern))
 
 
-def build_corpus(lyrics: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The catalog's songs that have lyrics. Songs that share an id each get its text."""
-    return catalog.join(drop_missing_lyrics(lyrics).select("song_id", "lyrics"), "song_id")
+def build_corpus(lyrics: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:
+    """The catalog's songs that have lyrics. Songs that share an id each get its text, unless `strict`."""
+    texts = drop_missing_lyrics(lyrics).select("song_id", "lyrics")
+    return validated_join(catalog, texts, ["song_id"], "inner") if strict else catalog.join(texts, "song_id")
 
 
 def usable_lyrics(lyrics: DataFrame, limit: int = MAX_SONG_PIECES) -> DataFrame:

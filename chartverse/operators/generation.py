@@ -2,59 +2,66 @@
 
 A text is drawn token by token, so the parallelism is across prompts. Each draw inverts a cumulative
 distribution at a uniform value hashed from the seed, the prompt and the step. A model that is small
-enough is broadcast and a task walks its prompts through all steps at once; a larger one stays a
-table and is joined once per step. Both ways draw the same tokens.
+enough is broadcast, and a task walks its prompts through all steps at once. A larger one stays a
+table and is joined once per step by `stepwise`. Both ways draw the same tokens.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_uniform
 from chartverse.functions.text import SONG_END, split_at
 from chartverse.operators.arrays import to_lists, to_matrix
-from chartverse.operators.joins import lookup
 from chartverse.operators.language import NextTokenModel
-from chartverse.operators.sequences import collect_in_order
-from chartverse.operators.sizing import Sized, measure
+from chartverse.operators.sizing import Sized
 from chartverse.operators.steering import NO_CONTEXT, SITUATION, Steering
+from chartverse.operators.stepwise import draw_by_joins
 from chartverse.operators.synonyms import NOISE_VARIANCE, jitter_sequences
-from chartverse.operators.vocabulary import decode_tokens
-from chartverse.scratch import materialize, new_folder
 from chartverse.session import parallelism, run_together
-from chartverse.sources.tables import write_table
 
 TEXT_LENGTH = 1000
 
-DRAWS = "struct<drawn_tokens: array<string>, log_prob: double>"
+# From the prompts' styles, first contexts and uniform values: the vocabulary in id order, one row of
+# drawn ids per prompt, and each row's log-probability.
+Sampler = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[pa.Array, np.ndarray, np.ndarray]]
 
 _TOKENS_PER_TASK = 20_000_000
-_BACKOFF = NO_CONTEXT - 1
 
 
 def spread_prompts(prompts: DataFrame, length: int) -> DataFrame:
     """Partition prompts by the text that they will become, which is far larger than they are."""
-    n_tasks = max(parallelism(prompts.sparkSession), math.ceil(prompts.count() * length / _TOKENS_PER_TASK))
-    return prompts.repartition(n_tasks, "prompt_id")
+    by_size = math.ceil(prompts.count() * length / _TOKENS_PER_TASK)
+    return prompts.repartition(max(parallelism(prompts.sparkSession), by_size))
 
 
 def _uniform(seed: int, step: Column) -> Column:
     return seeded_uniform(seed, "draw", "prompt_id", step)
 
 
-def uniform_draws(seed: int, length: int) -> Column:
-    """A prompt's uniform value for each step."""
-    return F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda step: _uniform(seed, step))
+def draw_in_tasks(requests: DataFrame, sampler: Sampler, length: int, seed: int) -> DataFrame:
+    """Add `draws`, a struct of `drawn_tokens` and `log_prob`, by passing batches of requests to `sampler`."""
+
+    def draw(styles: pa.Array, contexts: pa.Array, uniforms: pa.Array) -> pa.Array:
+        tokens, ids, log_prob = sampler(styles.to_numpy(), contexts.to_numpy(), to_matrix(uniforms))
+        drawn = to_lists(tokens.take(ids.ravel()), len(ids))
+        return pa.StructArray.from_arrays([drawn, log_prob], ["drawn_tokens", "log_prob"])
+
+    uniforms = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda step: _uniform(seed, step))
+    draws = F.arrow_udf(draw, "struct<drawn_tokens: array<string>, log_prob: double>")
+    return requests.withColumn("draws", draws(*SITUATION, uniforms))
 
 
-def drawn_texts(tokens: pa.Array, ids: np.ndarray, log_prob: np.ndarray) -> pa.Array:
-    """A column of the type `DRAWS`, from one row of token ids per prompt."""
-    drawn = to_lists(tokens.take(ids.ravel()), len(ids))
-    return pa.StructArray.from_arrays([drawn, log_prob], ["drawn_tokens", "log_prob"])
+def style_weights(weights: pa.Table, style: int, n_tokens: int) -> np.ndarray:
+    """One style of fetched `Steering.weights`, as a weight per token id."""
+    own, dense = weights["style"].to_numpy() == style, np.zeros(n_tokens)
+    dense[weights["token_id"].to_numpy()[own]] = weights["steer_weight"].to_numpy()[own]
+    return dense
 
 
 def _walk(
@@ -62,13 +69,14 @@ def _walk(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Token ids and log-probability per prompt, all in one style.
 
-    `pairs` holds context * V + token in ascending order, and `seen` the mass that each pair's count
-    gives it. `backoff` is the mass of a token after any context. V itself is the empty context.
+    With V tokens, `pairs` holds context * V + token in ascending order, and `seen` the mass that each
+    pair's count gives it. `backoff` is the mass of a token after any context. V is the empty context.
     """
     n_tokens = len(backoff)
+    # Pairs without mass are dropped, and one that follows all contexts keeps every search in bounds.
     pairs, seen = np.append(pairs[seen > 0], np.iinfo(np.int64).max), np.append(seen[seen > 0], 0.0)
     edges = np.searchsorted(pairs, np.arange(n_tokens + 2) * n_tokens)
-    seen_upto, backoff_upto = np.cumsum(seen), np.cumsum(backoff)[: np.flatnonzero(backoff)[-1]]
+    seen_upto, backoff_upto = np.cumsum(seen[:-1]), np.cumsum(backoff)[: np.flatnonzero(backoff)[-1]]
     seen_before = np.append(0.0, seen_upto)[edges]
     seen_total = np.diff(seen_before)
     total = seen_total + backoff.sum()
@@ -77,109 +85,35 @@ def _walk(
     ids[0] = context = np.where(contexts == NO_CONTEXT, n_tokens, contexts)
     for step, uniform in enumerate(uniforms.T, 1):
         point = uniform * total[context]
-        pair = seen_upto[:-1].searchsorted(seen_before[context] + point, "right")
+        pair = seen_upto.searchsorted(seen_before[context] + point, "right")
         fallback = backoff_upto.searchsorted(np.maximum(point - seen_total[context], 0), "right")
         ids[step] = context = np.where(pair < edges[context + 1], pairs[pair] % n_tokens, fallback)
 
     taken = ids[:-1] * n_tokens + ids[1:]
     pair = pairs.searchsorted(taken)
     mass = seen[pair] * (pairs[pair] == taken) + backoff[ids[1:]]
+    # A running sum adds in step order, whereas `sum` picks its order by the number of prompts.
     return ids[1:].T, np.log(mass / total[ids[:-1]]).cumsum(axis=0)[-1]
 
 
-def _draw_in_tasks(model: NextTokenModel, steering: Steering, requests: DataFrame, length: int, seed: int) -> DataFrame:
-    spark, mix = requests.sparkSession, model.mix_weight
+def _broadcast_sampler(model: NextTokenModel, steering: Steering) -> Sampler:
+    spark, mix = model.tokens.frame.sparkSession, model.mix_weight
     tokens, pairs, weights = run_together(spark, model.tokens.to_arrow, model.pairs.to_arrow, steering.weights.to_arrow)
-    tokens = tokens.sort_by("token_id")
-    context_ids = pairs["context_id"].to_numpy().astype(np.int64)
-    codes = context_ids * len(tokens) + pairs["token_id"].to_numpy()
-    seen = mix * pairs["n"].to_numpy() / tokens["context_n"].to_numpy()[context_ids]
-    order = np.argsort(codes)
-    backoff = (1 - mix) * tokens["unigram"].to_numpy()
-    shared = spark.sparkContext.broadcast((tokens["token"].combine_chunks(), codes[order], seen[order], backoff, weights))
-
-    def draw(styles: pa.Array, contexts: pa.Array, uniforms: pa.Array) -> pa.Array:
-        names, pair_codes, seen_mass, backoff_mass, all_weights = shared.value
-        styles, contexts, uniforms = styles.to_numpy(), contexts.to_numpy(), to_matrix(uniforms)
+    tokens, pairs = tokens.sort_by("token_id"), pairs.sort_by([("context_id", "ascending"), ("token_id", "ascending")])
+    shared = spark.sparkContext.broadcast((tokens, pairs, weights))
+
+    def sample(styles: np.ndarray, contexts: np.ndarray, uniforms: np.ndarray):
+        known, counted, steer = shared.value
+        after, token = counted["context_id"].to_numpy().astype(np.int64), counted["token_id"].to_numpy()
+        seen = mix * counted["n"].to_numpy() / known["context_n"].to_numpy()[after]
+        codes, backoff = after * len(known) + token, (1 - mix) * known["unigram"].to_numpy()
         ids, log_prob = np.empty(uniforms.shape, np.int64), np.empty(len(styles))
         for style in np.unique(styles):
-            rows, weight = styles == style, style_weights(all_weights, style, len(names))
-            steered_seen = seen_mass * weight[pair_codes % len(names)]
-            ids[rows], log_prob[rows] = _walk(pair_codes, steered_seen, backoff_mass * weight, contexts[rows], uniforms[rows])
-        return drawn_texts(names, ids, log_prob)
-
-    return requests.withColumn("draws", F.arrow_udf(draw, DRAWS)(*SITUATION, uniform_draws(seed, length)))
-
-
-def style_weights(weights: pa.Table, style: int, n_tokens: int) -> np.ndarray:
-    """One style of fetched `Steering.weights`, as a weight per token id."""
-    own, dense = weights["style"].to_numpy() == style, np.zeros(n_tokens)
-    dense[weights["token_id"].to_numpy()[own]] = weights["steer_weight"].to_numpy()[own]
-    return dense
-
+            own, weight = styles == style, style_weights(steer, style, len(known))
+            ids[own], log_prob[own] = _walk(codes, seen * weight[token], backoff * weight, contexts[own], uniforms[own])
+        return known["token"].combine_chunks(), ids, log_prob
 
-def _intervals(model: NextTokenModel, steering: Steering) -> DataFrame:
-    """Each situation's seen tokens laid side by side from 0 to `total`; the backoff is a context of its own."""
-    tokens, mix = model.tokens.frame, model.mix_weight
-    contexts = model.tokens.reshaped(tokens.select(F.col("token_id").alias("context_id"), "context_n"))
-    seen = lookup(model.pairs.frame, contexts, ["context_id"])
-    masses = seen.select("context_id", "token_id", (mix * F.col("n") / F.col("context_n")).alias("mass"))
-    masses = masses.union(tokens.select(F.lit(_BACKOFF), "token_id", (1 - mix) * F.col("unigram")))
-    situation = Window.partitionBy(*SITUATION)
-    so_far = situation.orderBy("token_id")
-    return (
-        lookup(masses, steering.weights, ["token_id"])
-        .withColumn("mass", F.col("mass") * F.col("steer_weight"))
-        .select(*SITUATION, "token_id", "mass", F.sum("mass").over(so_far).alias("high"))
-        .withColumn("low", F.lag("high", default=0.0).over(so_far))
-        .withColumns({"total": F.max("high").over(situation), "n_cells": F.count("*").over(situation)})
-    )
-
-
-def _draw_by_joins(model: NextTokenModel, steering: Steering, requests: DataFrame, length: int, seed: int) -> DataFrame:
-    def cell(point: str) -> Column:
-        return F.floor(F.col(point) / F.col("total") * F.col("n_cells"))
-
-    # With as many equal cells as intervals, a point meets about two intervals in an equi-join on its
-    # cell, and prompts that share a common context are spread over all of that context's cells.
-    intervals = materialize(_intervals(model, steering))
-    cells = intervals.withColumn("cell", F.explode(F.sequence(cell("low"), cell("high")))).drop("total", "n_cells")
-    extents = measure(intervals.select(*SITUATION, "total", "n_cells").distinct())
-    backoffs = extents.frame.where(F.col("context_id") == _BACKOFF)
-    backoffs = measure(backoffs.select("style", F.col("total").alias("backoff"), F.col("n_cells").alias("backoff_cells")))
-
-    folder, state = new_folder(requests.sparkSession, "draws"), requests.select("prompt_id", *SITUATION)
-    for step in range(length):
-        sized = lookup(lookup(state, extents, SITUATION, "left").fillna({"total": 0.0}), backoffs, ["style"])
-        whole = F.col("total") + F.col("backoff")
-        point = _uniform(seed, F.lit(step)) * whole
-        is_seen = point < F.col("total")
-        beyond = F.least(point - F.col("total"), F.col("backoff") * (1 - 1e-15))
-        aimed = sized.select(
-            "prompt_id",
-            "style",
-            F.col("context_id").alias("drawn_after"),
-            whole.alias("whole"),
-            F.when(is_seen, F.col("context_id")).otherwise(_BACKOFF).alias("context_id"),
-            F.when(is_seen, point).otherwise(beyond).alias("point"),
-            F.when(is_seen, F.col("total")).otherwise(F.col("backoff")).alias("total"),
-            F.when(is_seen, F.col("n_cells")).otherwise(F.col("backoff_cells")).alias("n_cells"),
-        )
-        hits = aimed.withColumn("cell", cell("point")).join(cells, [*SITUATION, "cell"]).where("low <= point AND point < high")
-        drawn = hits.select("prompt_id", "style", F.col("drawn_after").alias("context_id"), "token_id", "whole")
-        state = write_table(drawn, f"{folder}/step={step}").select("prompt_id", "style", F.col("token_id").alias("context_id"))
-
-    steps = requests.sparkSession.read.parquet(folder)
-    masses = measure(intervals.select(*SITUATION, "token_id", "mass"))
-    is_backoff = F.col("context_id") == _BACKOFF
-    backoff_masses = masses.frame.where(is_backoff).select("style", "token_id", F.col("mass").alias("backoff"))
-    steps = lookup(steps, masses.reshaped(masses.frame.where(~is_backoff)), [*SITUATION, "token_id"], "left")
-    steps = lookup(steps.fillna({"mass": 0.0}), masses.reshaped(backoff_masses), ["style", "token_id"])
-    draws = F.struct(
-        collect_in_order("token", "step").alias("drawn_tokens"),
-        F.sum(F.log((F.col("mass") + F.col("backoff")) / F.col("whole"))).alias("log_prob"),
-    )
-    return requests.join(decode_tokens(steps, model.tokens).groupBy("prompt_id").agg(draws.alias("draws")), "prompt_id")
+    return sample
 
 
 def _text(tokens: str) -> Column:
@@ -195,12 +129,14 @@ def generate(
     model: NextTokenModel, steering: Steering, prompts: DataFrame, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw `length` tokens for every prompt, each from the distribution after the one before."""
-    if not model.tokens.n_rows:
+    if not model.tokens.n_rows and not prompts.isEmpty():
         raise ValueError("A model without tokens cannot generate text.")
     requests = steering.requests(spread_prompts(prompts, length), model.tokens)
-    fits = model.tokens.is_small and model.pairs.is_small and steering.weights.is_small
-    draw = _draw_in_tasks if fits else _draw_by_joins
-    return finished_texts(draw(model, steering, requests, length, seed), prompts.columns)
+    if model.tokens.is_small and model.pairs.is_small and steering.weights.is_small:
+        drawn = draw_in_tasks(requests, _broadcast_sampler(model, steering), length, seed)
+    else:
+        drawn = draw_by_joins(requests, model, steering, length, partial(_uniform, seed))
+    return finished_texts(drawn, prompts.columns)
 
 
 def vary_words(texts: DataFrame, index: Sized, variance: float = NOISE_VARIANCE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -208,9 +144,9 @@ def vary_words(texts: DataFrame, index: Sized, variance: float = NOISE_VARIANCE,
 
     This comes after all draws, so a substitute never affects what is drawn next. Markers stay.
     """
-    prompt = [column for column in texts.columns if column not in ("generated_text", "log_prob")]
-    varied = jitter_sequences(texts.select(*prompt), "prompt_id", "drawn_tokens", index, variance, seed)
-    return varied.select(*prompt, "varied_tokens", _text("varied_tokens"))
+    drawn = texts.drop("generated_text", "log_prob")
+    varied = jitter_sequences(drawn, "prompt_id", "drawn_tokens", index, variance, seed)
+    return varied.select(*drawn.columns, "varied_tokens", _text("varied_tokens"))
 
 
 def split_generated(texts: DataFrame) -> DataFrame:

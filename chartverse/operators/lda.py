@@ -27,6 +27,7 @@ N_TOPICS = 40
 # How often a song's mixture is refined, starting from equal proportions.
 MIXTURE_STEPS = 10
 
+_MIXTURES = "song_id string, n_tokens bigint, proportions array<double>, log_likelihood double"
 _WEIGHTS_PER_GROUP = 100_000
 
 
@@ -134,7 +135,7 @@ class TopicModel:
                 columns = [batch["song_id"], n_tokens, to_lists(proportions.ravel(), len(batch)), likelihood]
                 yield pa.record_batch(columns, ["song_id", "n_tokens", "proportions", "log_likelihood"])
 
-        return matrix.mapInArrow(infer, "song_id string, n_tokens bigint, proportions array<double>, log_likelihood double")
+        return matrix.mapInArrow(infer, _MIXTURES)
 
     def refined(self, matrix: DataFrame) -> "TopicModel":
         """The model after one more iteration over all songs."""

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from chartverse.functions.text import NOT_FOUND, clean_lyrics, fold_name, piece_count
 from chartverse.operators.catalog import SONG
 from chartverse.operators.content import MAX_SONG_PIECES
+from chartverse.operators.joins import lookup, repeated_keys
 from chartverse.operators.ordering import first_per_group
+from chartverse.operators.sizing import Sized
 
 
 def hit_lyrics(raw_text: Column) -> Column:
@@ -20,24 +22,25 @@ def named_hits(hits: DataFrame) -> DataFrame:
     return named.withColumns({name: fold_name(F.col(name)) for name in ("title", "artist")})
 
 
-def _found_hits(hits: DataFrame) -> DataFrame:
-    return named_hits(hits.where(F.col("raw_text").isNotNull())).withColumnRenamed("artist", "artist_strip")
+def _candidates(songs: Sized, hits: DataFrame) -> DataFrame:
+    """The search answers that have a text and name one of `songs`, with its `song_id`."""
+    found = named_hits(hits.dropna(subset="raw_text")).withColumnRenamed("artist", "artist_strip")
+    return lookup(found, songs, SONG).select("song_id", "hit_id", "fetched_at", "raw_text")
 
 
-def lookup_lyrics(songs: DataFrame, hits: DataFrame) -> DataFrame:
+def lookup_lyrics(songs: Sized, hits: DataFrame) -> DataFrame:
     """`lyrics` for every distinct id in `songs`, from the earliest answer that has a text.
 
-    Answers are cut to one per name before the join, so a much-searched song costs no more than others.
+    Every song also enters as an answer without a text, which wins only if there is no other.
     """
-    earliest = [F.asc_nulls_last("fetched_at"), "hit_id"]
-    answers = first_per_group(_found_hits(hits), SONG, earliest)
-    chosen = first_per_group(songs.join(answers, SONG, "left"), ["song_id"], earliest)
+    answers = _candidates(songs, hits).unionByName(songs.frame.select("song_id"), allowMissingColumns=True)
+    chosen = first_per_group(answers, ["song_id"], [F.asc_nulls_last("fetched_at"), "hit_id"])
     return chosen.select("song_id", hit_lyrics(F.col("raw_text")).alias("lyrics"))
 
 
-def candidate_hits(songs: DataFrame, hits: DataFrame) -> DataFrame:
-    """Each `song_id` with every distinct `hit_id` that `lookup_lyrics` chooses among."""
-    return _found_hits(hits).select(*SONG, "hit_id").distinct().join(songs, SONG).select("song_id", "hit_id")
+def ambiguous_hits(songs: Sized, hits: DataFrame) -> DataFrame:
+    """The ids for which `lookup_lyrics` has to choose among different answers, and among how many."""
+    return repeated_keys(_candidates(songs, hits).select("song_id", "hit_id").distinct(), ["song_id"])
 
 
 def songs_without_lyrics(songs: DataFrame, lyrics: DataFrame) -> DataFrame:

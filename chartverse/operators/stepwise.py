@@ -1,0 +1,109 @@
+"""Sampling from a next-token model that is too large to broadcast: one join per step, for all prompts.
+
+The tokens seen in a situation (a style and a context) are laid side by side as intervals as long as
+their mass, followed by those of the style's backoff, which is the same after every context. A draw is
+a point on that line. The line is also cut into as many equal cells as it has intervals, so that a
+point meets about two intervals in an equi-join on its cell, and prompts that share a common context
+are spread over all of that context's cells.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from chartverse.operators.joins import lookup
+from chartverse.operators.language import NextTokenModel
+from chartverse.operators.sequences import collect_in_order
+from chartverse.operators.sizing import Sized, measure
+from chartverse.operators.steering import NO_CONTEXT, SITUATION, Steering
+from chartverse.operators.vocabulary import decode_tokens
+from chartverse.scratch import new_folder
+from chartverse.sources.tables import write_table
+
+# The context under which the backoff's intervals are kept.
+_BACKOFF = NO_CONTEXT - 1
+
+
+def _intervals(model: NextTokenModel, steering: Steering) -> Sized:
+    """Per situation and token, its `mass` from `low` to `high`, and the line's `total` and `n_cells`."""
+    tokens, mix = model.tokens.frame, model.mix_weight
+    contexts = model.tokens.reshaped(tokens.select(F.col("token_id").alias("context_id"), "context_n"))
+    seen = lookup(model.pairs.frame, contexts, ["context_id"])
+    masses = seen.select("context_id", "token_id", (mix * F.col("n") / F.col("context_n")).alias("mass"))
+    masses = masses.union(tokens.select(F.lit(_BACKOFF), "token_id", (1 - mix) * F.col("unigram")))
+    line = Window.partitionBy(*SITUATION)
+    so_far = line.orderBy("token_id")
+    return measure(
+        lookup(masses, steering.weights, ["token_id"])
+        .withColumn("mass", F.col("mass") * F.col("steer_weight"))
+        .select(*SITUATION, "token_id", "mass", F.sum("mass").over(so_far).alias("high"))
+        .withColumn("low", F.lag("high", default=0.0).over(so_far))
+        .withColumns({"total": F.max("high").over(line), "n_cells": F.count("*").over(line)})
+    )
+
+
+def _cell(point: Column | str, line: str = "") -> Column:
+    point = F.col(point) if isinstance(point, str) else point
+    return F.floor(point / F.col(f"{line}total") * F.col(f"{line}n_cells"))
+
+
+def _backoff_rows(table: Sized, *columns: str) -> Sized:
+    """The backoff's rows of `table`, without a context and with `backoff_` in front of `columns`."""
+    rows = table.frame.where(F.col("context_id") == _BACKOFF).drop("context_id")
+    return measure(rows.withColumnsRenamed({name: f"backoff_{name}" for name in columns}))
+
+
+def _points(prompts: DataFrame, uniform: Column) -> DataFrame:
+    """For prompts with the sizes of both their lines: on which line, and where on it, the draw falls."""
+    seen_total = F.coalesce("total", F.lit(0.0))
+    whole = seen_total + F.col("backoff_total")
+    point = uniform * whole
+    beyond = F.least(point - seen_total, F.col("backoff_total") * (1 - 1e-15))
+
+    def either(seen: Column, backoff: Column | int) -> Column:
+        return F.when(point < seen_total, seen).otherwise(backoff)
+
+    return prompts.select(
+        "prompt_id",
+        "style",
+        F.col("context_id").alias("drawn_after"),
+        whole.alias("whole"),
+        either(F.col("context_id"), _BACKOFF).alias("context_id"),
+        either(point, beyond).alias("point"),
+        either(_cell(point), _cell(beyond, "backoff_")).alias("cell"),
+    )
+
+
+def _gathered(steps: DataFrame, intervals: Sized, vocabulary: Sized) -> DataFrame:
+    """`draws` per prompt. A token could have come from either line, so both add to its probability."""
+    masses = intervals.reshaped(intervals.frame.select(*SITUATION, "token_id", "mass"))
+    steps = lookup(steps.withColumnRenamed("drawn_after", "context_id"), masses, [*SITUATION, "token_id"], "left")
+    steps = lookup(steps.fillna({"mass": 0.0}), _backoff_rows(masses, "mass"), ["style", "token_id"])
+    draws = F.struct(
+        collect_in_order("token", "step").alias("drawn_tokens"),
+        F.sum(F.log((F.col("mass") + F.col("backoff_mass")) / F.col("whole"))).alias("log_prob"),
+    )
+    return decode_tokens(steps, vocabulary).groupBy("prompt_id").agg(draws.alias("draws"))
+
+
+def draw_by_joins(
+    requests: DataFrame, model: NextTokenModel, steering: Steering, length: int, uniform: Callable[[Column], Column]
+) -> DataFrame:
+    """Add `draws`, a struct of `drawn_tokens` and `log_prob`, given each step's `uniform` value.
+
+    Every step is written to the shared folder, so the plan stays short and no step is drawn twice.
+    """
+    intervals = _intervals(model, steering)
+    cells = intervals.frame.withColumn("cell", F.explode(F.sequence(_cell("low"), _cell("high"))))
+    lines = measure(intervals.frame.select(*SITUATION, "total", "n_cells").distinct())
+    backoff_lines = _backoff_rows(lines, "total", "n_cells")
+
+    folder, prompts = new_folder(requests.sparkSession, "draws"), requests.select("prompt_id", *SITUATION)
+    for step in range(length):
+        sized = lookup(lookup(prompts, lines, SITUATION, "left"), backoff_lines, ["style"])
+        hits = _points(sized, uniform(F.lit(step))).join(cells, [*SITUATION, "cell"])
+        drawn = hits.where("low <= point AND point < high")
+        drawn = write_table(drawn["prompt_id", "style", "drawn_after", "token_id", "whole"], f"{folder}/step={step}")
+        prompts = drawn.select("prompt_id", "style", F.col("token_id").alias("context_id"))
+    return requests.join(_gathered(requests.sparkSession.read.parquet(folder), intervals, model.tokens), "prompt_id")

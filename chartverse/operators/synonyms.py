@@ -62,11 +62,12 @@ def replace_with_similar(counts: DataFrame, index: Sized, size: int = KEPT_WORDS
 
 def model_tokens(prepared: DataFrame, index: Sized, size: int = KEPT_WORDS, top_n: int = NEIGHBORS) -> DataFrame:
     """The tokens that the models read: kept words, else their near synonym, else the placeholder."""
-    texts = materialize(prepared.select("song_id", "prepped"))
+    texts = materialize(prepared.drop("lyrics", "n_pieces"))
+    song = texts.drop("prepped").columns
     replacements = _replacements(materialize(word_counts(texts)), index, size, top_n)
-    words = texts.select("song_id", F.posexplode(words_of(F.col("prepped"))).alias("token_num", "word"))
+    words = texts.select(*song, F.posexplode(words_of(F.col("prepped"))).alias("token_num", "word"))
     token = F.coalesce("replacement", F.lit(PLACEHOLDER))
-    return lookup(words, replacements, ["word"], "left").select("song_id", "token_num", token.alias("token"))
+    return lookup(words, replacements, ["word"], "left").select(*song, "token_num", token.alias("token"))
 
 
 def coverage(
@@ -111,9 +112,10 @@ def _jitter_rows(
 
     variable = index.frame.where(~F.col("word").isin(*unvaried)).withColumnRenamed("word", column)
     noisy_vector = F.arrow_udf(add_noise, "array<double>")("vector", seeded_hash(seed, "noise", key), "step")
-    noisy = lookup(rows, index.reshaped(variable), [column], "left").select(*rows.columns, noisy_vector.alias("noisy_vector"))
-    new_word = F.coalesce(F.get("neighbors", 0)["neighbor"], F.col(column))
-    return with_neighbors(noisy, [key, "step"], "noisy_vector", index, 1).select(*noisy.columns, new_word.alias("new_word"))
+    noisy = lookup(rows, index.reshaped(variable), [column], "left")
+    noisy = noisy.select(*rows.columns, noisy_vector.alias("noisy_vector"))
+    found = with_neighbors(noisy, [key, "step"], "noisy_vector", index, 1)
+    return found.select(*noisy.columns, F.coalesce(F.get("neighbors", 0)["neighbor"], column).alias("new_word"))
 
 
 def jitter_words(
@@ -153,6 +155,8 @@ def jitter_sequences(
 
     def vary_in_parts(sequences: pa.Array, keys: pa.Array) -> pa.Array:
         step = max(1, _TOKENS_AT_ONCE * len(keys) // max(1, len(sequences.flatten())))
-        return pa.concat_arrays([vary(sequences[at : at + step], keys[at : at + step]) for at in range(0, len(keys), step)])
+        parts = (slice(at, at + step) for at in range(0, len(keys), step))
+        return pa.concat_arrays([vary(sequences[part], keys[part]) for part in parts])
 
-    return rows.withColumn("varied_tokens", F.arrow_udf(vary_in_parts, "array<string>")(column, seeded_hash(seed, "noise", key)))
+    varied = F.arrow_udf(vary_in_parts, "array<string>")
+    return rows.withColumn("varied_tokens", varied(column, seeded_hash(seed, "noise", key)))

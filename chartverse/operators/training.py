@@ -87,7 +87,7 @@ def _join_slices(overlaps: DataFrame, keys: Sequence[str], length: int) -> DataF
     offset = (F.col("start_pos") - F.col("stream_pos")).cast("int")
     part = F.slice("token_ids", F.greatest(offset, F.lit(0)) + 1, length + 1 + F.least(offset, F.lit(0)))
     windows = overlaps.groupBy(*keys, "start_pos").agg(F.flatten(collect_in_order(part, "stream_pos")).alias("ids"))
-    return windows.select(*keys, "start_pos", F.slice("ids", 1, length).alias("x"), F.slice("ids", 2, length).alias("y"))
+    return windows.withColumns({"x": F.slice("ids", 1, length), "y": F.slice("ids", 2, length)}).drop("ids")
 
 
 def sequence_windows(stream: DataFrame, starts: Sized, length: int = WINDOW) -> DataFrame:

@@ -64,7 +64,7 @@ def frequent_words(prepared: DataFrame, k: int = KEPT_WORDS, error: float = 5e-5
     sketches = words.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).agg(
         F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch")
     )
-    estimates = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k})").alias("top"))
+    estimates = sketches.selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k}) AS top")
     top = measure(estimates.select(F.inline("top")).toDF("word", "n"))
     if top.n_rows < k:
         top = measure(word_counts(prepared).orderBy(F.desc("n"), "word").limit(k))

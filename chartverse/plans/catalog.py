@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from chartverse.operators import catalog
 from chartverse.operators.charts import normalize_charts
 from chartverse.operators.joins import repeated_keys, require_empty
-from chartverse.operators.lyrics import candidate_hits
+from chartverse.operators.lyrics import ambiguous_hits
+from chartverse.operators.sizing import measure
 from chartverse.plans.charts import normalized_charts, number_one_changes
 from chartverse.scratch import materialize, new_folder
 from chartverse.session import run_together
@@ -74,18 +75,24 @@ def write_catalog(charts: DataFrame, labels: DataFrame, out_dir: str) -> DataFra
     return songs
 
 
-def song_catalog_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def song_catalog_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Turn chart rows into the `catalog`: one row per song with chart span, peak, decade and gender.
 
-    Also writes the normalised `charts`, `top_artists`, `number_ones` and `conflicting_tags`.
+    Also writes the normalised `charts`, `top_artists`, `number_ones` and `conflicting_tags`. An artist
+    with conflicting tags gets no gender; with `strict`, any such artist fails the job.
     """
     out_dir = out_dir or new_folder(spark, "song_catalog_build")
-    charts, _ = run_together(
+    charts, labels, _ = run_together(
         spark,
         lambda: write_table(normalized_charts(spark, data_dir), f"{out_dir}/charts"),
+        lambda: materialize(artist_labels(spark, data_dir)),
         lambda: write_table(number_one_changes(spark, data_dir), f"{out_dir}/number_ones"),
     )
-    return write_catalog(charts, artist_labels(spark, data_dir), out_dir)
+    if strict:
+        require_empty(catalog.conflicting_labels(labels), "An artist must have at most one gender")
+    return write_catalog(charts, labels, out_dir)
 
 
 def catalog_merge_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,16 +112,16 @@ def catalog_merge_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
 def join_key_violations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Every key that would multiply rows in the joins of songs with tags, lyrics and search answers.
 
-    With `strict`, any such key raises `CheckFailed`, which makes this a gate in front of those joins.
+    With `strict`, any such key raises `CheckFailed`. The jobs that do those joins take the same switch.
     """
-    songs = materialize(catalog.distinct_songs(normalized_charts(spark, data_dir)))
+    songs = measure(catalog.distinct_songs(normalized_charts(spark, data_dir)))
     checks = {
         "artist_gender": catalog.conflicting_labels(artist_labels(spark, data_dir)),
-        "song_id": repeated_keys(songs, ["song_id"]),
-        "lyric_hit": repeated_keys(candidate_hits(songs, read_table(spark, data_dir, "lyric_hits")), ["song_id"]),
+        "song_id": repeated_keys(songs.frame, ["song_id"]),
+        "lyric_hit": ambiguous_hits(songs, read_table(spark, data_dir, "lyric_hits")),
     }
-    named = (keys.select(F.lit(name), "*").toDF("check_name", "key_value", "n_values") for name, keys in checks.items())
-    violations = reduce(DataFrame.union, named)
+    named = (keys.select(F.lit(name), "*") for name, keys in checks.items())
+    violations = reduce(DataFrame.union, named).toDF("check_name", "key_value", "n_values")
     if strict:
         require_empty(violations, "Join keys must be unique")
     return violations

@@ -73,8 +73,9 @@ def _stored_weeks(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def pending_chart_weeks(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Plan the download: every calendar week of every known chart that is neither loaded nor saved."""
-    mentions = (read_table(spark, data_dir, name).select("chart_id") for name in ("chart_pages", "chart_files", "chart_entries"))
-    calendar = reduce(DataFrame.union, mentions).distinct().withColumn("chart_date", F.explode(chart_calendar(as_of)))
+    tables = (read_table(spark, data_dir, name) for name in ("chart_pages", "chart_files", "chart_entries"))
+    known = reduce(DataFrame.union, (table.select("chart_id") for table in tables)).distinct()
+    calendar = known.withColumn("chart_date", F.explode(chart_calendar(as_of)))
     return charts.pending_dates(calendar, *_stored_weeks(spark, data_dir))
 
 

@@ -56,8 +56,10 @@ def charts_to_tokens_run(
         content.write_content_tables(stored("lyrics"), stored("catalog"), out_dir)
 
     progress = Progress(spark, f"{out_dir}/_progress/{as_of}")
-    for independent in ([backfill_weeks, combine_files], [gather_charts], [build_catalog], [collect_lyrics], [build_content]):
-        run_together(spark, *(partial(progress.once, stage.__name__, stage) for stage in independent))
+    sources = (backfill_weeks, combine_files)
+    run_together(spark, *(partial(progress.once, stage.__name__, stage) for stage in sources))
+    for stage in (gather_charts, build_catalog, collect_lyrics, build_content):
+        progress.once(stage.__name__, stage)
 
     tables = zip(OUTPUTS, run_together(spark, *(partial(stored, name) for name in OUTPUTS)))
     counts = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables)

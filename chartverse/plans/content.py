@@ -76,37 +76,41 @@ def pos_tag_guesser(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_S
     return tagging.guess_tags(words, read_table(spark, data_dir, "pos_lexicon"), seed=seed)
 
 
-def _corpus_by(songs: DataFrame, data_dir: str, *columns: str) -> DataFrame:
-    return content.build_corpus(read_table(songs.sparkSession, data_dir, "stored_lyrics"), songs.select("song_id", *columns))
-
-
 def song_structure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's songs, sections, lines and words by decade and gender, with subtotals."""
-    corpus = _corpus_by(tagged_songs(spark, data_dir), data_dir, "song_decade", "gender")
-    return content.structure_totals(content.prepare(corpus))
+    return content.structure_totals(content.prepare(song_corpus(spark, data_dir)))
+
+
+def _untagged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return content.build_corpus(read_table(spark, data_dir, "stored_lyrics"), charted_songs(spark, data_dir))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each year's vocabulary size, without shuffling its words."""
-    corpus = _corpus_by(charted_songs(spark, data_dir), data_dir, "song_year")
-    return content.vocabulary_sizes(content.prepare(corpus), "song_year")
+    return content.vocabulary_sizes(content.prepare(_untagged_corpus(spark, data_dir)), "song_year")
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of lyric length per decade, to judge the limit that removes wrong pulls."""
-    corpus = _corpus_by(charted_songs(spark, data_dir), data_dir, "song_decade")
-    return content.length_quantiles(corpus, "song_decade", LENGTH_PERCENTS)
+    return content.length_quantiles(_untagged_corpus(spark, data_dir), "song_decade", LENGTH_PERCENTS)
 
 
-def write_content_tables(lyrics: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
+def write_content_tables(lyrics: DataFrame, catalog: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Write the five tables of `content_tables_build` and return the last."""
-    corpus = write_table(content.build_corpus(lyrics, catalog.select(*content.SONG_COLUMNS)), f"{out_dir}/corpus")
+    corpus = content.build_corpus(lyrics, catalog.select(*content.SONG_COLUMNS), strict)
+    corpus = write_table(corpus, f"{out_dir}/corpus")
     reduced = write_table(content.prepare(corpus), f"{out_dir}/corpus_reduced")
     writes = (partial(write_table, rows, f"{out_dir}/{name}") for name, rows in content.hierarchy(reduced).items())
     return run_together(lyrics.sparkSession, *writes)[-1]
 
 
-def content_tables_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the lyrics as `corpus`, `corpus_reduced`, `sections`, `lines` and `tokens`, replacing earlier ones."""
+def content_tables_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Store the lyrics as `corpus`, `corpus_reduced`, `sections`, `lines` and `tokens`.
+
+    Earlier tables are replaced. With `strict`, songs that share an id fail the job.
+    """
     out_dir = out_dir or new_folder(spark, "content_tables_build")
-    return write_content_tables(read_table(spark, data_dir, "stored_lyrics"), tagged_songs(spark, data_dir), out_dir)
+    lyrics, catalog = read_table(spark, data_dir, "stored_lyrics"), tagged_songs(spark, data_dir)
+    return write_content_tables(lyrics, catalog, out_dir, strict)

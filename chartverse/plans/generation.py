@@ -26,23 +26,30 @@ def stored_steering(vocabulary: Sized, data_dir: str) -> steering.Steering:
 
 def steered_next_tokens(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The likeliest next tokens for every prompt under its topic."""
-    model = model_of_all_songs(spark, data_dir)
-    return steering.likeliest_next(model, stored_steering(model.tokens, data_dir), read_table(spark, data_dir, "prompts"), k)
+    model, prompts = model_of_all_songs(spark, data_dir), read_table(spark, data_dir, "prompts")
+    return steering.likeliest_next(model, stored_steering(model.tokens, data_dir), prompts, k)
 
 
-def generate_plain(spark: SparkSession, data_dir: str, *, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_plain(
+    spark: SparkSession, data_dir: str, *, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Text for every prompt, sampled from the next-token model."""
     model, prompts = model_of_all_songs(spark, data_dir), read_table(spark, data_dir, "prompts")
-    return generation.generate(model, steering.no_steering(model.tokens), prompts, length, seed).drop("topic_label", "steered")
+    texts = generation.generate(model, steering.no_steering(model.tokens), prompts, length, seed)
+    return texts.drop("topic_label", "steered")
 
 
-def generate_steered(spark: SparkSession, data_dir: str, *, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_steered(
+    spark: SparkSession, data_dir: str, *, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Text for every prompt, leaning toward the words of the topic that it asks for."""
     model, prompts = model_of_all_songs(spark, data_dir), read_table(spark, data_dir, "prompts")
     return generation.generate(model, stored_steering(model.tokens, data_dir), prompts, length, seed)
 
 
-def generate_substituted(spark: SparkSession, data_dir: str, *, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_substituted(
+    spark: SparkSession, data_dir: str, *, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Text for every prompt, its vocabulary widened by swapping words for random near neighbours."""
     texts, index = run_together(
         spark, lambda: generate_plain(spark, data_dir, length=length, seed=seed), lambda: word_index(spark, data_dir)
@@ -51,7 +58,12 @@ def generate_substituted(spark: SparkSession, data_dir: str, *, length: int = TE
 
 
 def generate_songs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    length: int = TEXT_LENGTH,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write topic-steered text for every prompt, vary its words, and store it cut into `songs`.
 
@@ -64,7 +76,8 @@ def generate_songs(
 
     def write_songs() -> DataFrame:
         texts = generation.generate(model, stored_steering(model.tokens, data_dir), prompts, length, seed)
-        return write_table(generation.split_generated(generation.vary_words(texts, index, seed=seed)), f"{out_dir}/songs")
+        varied = generation.vary_words(texts, index, seed=seed)
+        return write_table(generation.split_generated(varied), f"{out_dir}/songs")
 
     def write_reports() -> None:
         asked = prompts.dropna(subset="topic_label").groupBy("topic_label").agg(F.count("*").alias("n_prompts"))

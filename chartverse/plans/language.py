@@ -58,7 +58,9 @@ def held_out_decade_loss(spark: SparkSession, data_dir: str, *, mix_weight: floa
     return language.held_out_loss(language.held_out_pairs(blocks, known), mix_weight=mix_weight)
 
 
-def smoothing_weight_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, iterations: int = 20) -> DataFrame:
+def smoothing_weight_fit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, iterations: int = 20
+) -> DataFrame:
     """Tune the model's mixing weight on held-out decades, and return the weight and loss at every step.
 
     Each step is saved under `out_dir`, and a restart goes on after the last saved one.
@@ -77,7 +79,12 @@ def smoothing_weight_fit(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def next_token_train_eval(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, mix_weight: float = MIX_WEIGHT, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    mix_weight: float = MIX_WEIGHT,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit the `model` on the training songs, store it, and score every song with the stored model.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartverse.operators import lyrics
-from chartverse.operators.catalog import distinct_songs
+from chartverse.operators.catalog import SONG, distinct_songs
 from chartverse.operators.joins import require_empty
 from chartverse.operators.sizing import measure
 from chartverse.plans.catalog import charted_songs
@@ -40,26 +40,30 @@ def collected_lyrics(spark: SparkSession, out_dir: str) -> AppendTable:
     return AppendTable(spark, f"{out_dir}/lyrics", f"{SCHEMAS['stored_lyrics']}, added boolean")
 
 
-def append_lyrics(songs: DataFrame, data_dir: str, out_dir: str) -> None:
+def append_lyrics(songs: DataFrame, data_dir: str, out_dir: str, strict: bool = False) -> None:
     """Bring `collected_lyrics` up to date with `songs`, and check that none is left pending."""
     spark = songs.sparkSession
-    store = collected_lyrics(spark, out_dir)
+    store, hits = collected_lyrics(spark, out_dir), read_table(spark, data_dir, "lyric_hits")
     store.append(read_table(spark, data_dir, "stored_lyrics").withColumn("added", F.lit(False)), batch_id=0)
-    pending = measure(lyrics.songs_without_lyrics(songs, store.read()))
+    pending = measure(lyrics.songs_without_lyrics(songs.select(*SONG, "song_id"), store.read()))
+    if strict:
+        require_empty(lyrics.ambiguous_hits(pending, hits), "A song must have at most one search answer")
     if pending.n_rows:
-        found = lyrics.lookup_lyrics(pending.frame, read_table(spark, data_dir, "lyric_hits"))
-        store.append(found.withColumn("added", F.lit(True)))
+        store.append(lyrics.lookup_lyrics(pending, hits).withColumn("added", F.lit(True)))
         require_empty(lyrics.songs_without_lyrics(pending.frame, store.read()), "No song may still be pending")
 
 
-def lyrics_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lyrics_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Look up, clean and append to `lyrics` the text of every catalog song that is not stored yet.
 
     The table starts as a copy of the stored lyrics. Misses are appended too, so that they are not
-    searched again, and running it again adds only songs that are new to the catalog.
+    searched again, and running it again adds only songs that are new to the catalog. Of several
+    answers for a song the earliest is taken; with `strict`, they fail the job.
     """
     out_dir = out_dir or new_folder(spark, "lyrics_backfill")
-    append_lyrics(distinct_songs(normalized_charts(spark, data_dir)), data_dir, out_dir)
+    append_lyrics(charted_songs(spark, data_dir), data_dir, out_dir, strict)
     return collected_lyrics(spark, out_dir).read()
 
 

@@ -45,7 +45,12 @@ def _fit(bag: DataFrame, data_dir: str, n_topics: int, seed: int) -> _Fit:
 
 
 def topic_model_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n_topics: int = N_TOPICS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    n_topics: int = N_TOPICS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit topics to the songs and store their weights as `topic_terms` and as the CSV `topic_matrix`.
 
@@ -67,20 +72,26 @@ def topic_model_build(
     return terms
 
 
-def song_topic_mixtures(spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = DEFAULT_SEED) -> DataFrame:
+def song_topic_mixtures(
+    spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit topics and give every song its mixture of them."""
     mixtures = _fit(bag_of_words(spark, data_dir), data_dir, n_topics, seed).mixtures
     top_topic = F.array_position("proportions", F.array_max("proportions")) - 1
     return mixtures.select("song_id", "n_tokens", "proportions", top_topic.alias("top_topic"))
 
 
-def topic_summaries(spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = DEFAULT_SEED) -> DataFrame:
+def topic_summaries(
+    spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit topics and describe each by its top terms and its prevalence, for people to name."""
     fit = _fit(bag_of_words(spark, data_dir), data_dir, n_topics, seed)
     return topics.describe_topics(fit.topic_terms, fit.mixtures)
 
 
-def topic_model_stats(spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = DEFAULT_SEED) -> DataFrame:
+def topic_model_stats(
+    spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit topics and report how well they explain the songs, against plain token frequencies."""
     fit = _fit(bag_of_words(spark, data_dir), data_dir, n_topics, seed)
     return lda.topic_model_stats(fit.mixtures, fit.vocabulary, n_topics)
@@ -104,7 +115,8 @@ def topic_matrix_export(spark: SparkSession, data_dir: str, out_dir: str | None
     wide = topics.topics_to_matrix(terms, topics.topic_ids(terms))
     write_csv(wide, path)
     matrix = scan_csv(spark, path, wide.schema)
-    both = terms.join(topics.matrix_to_topics(matrix).withColumnRenamed("weight", "restored"), ["topic_id", "term"], "full")
+    restored = topics.matrix_to_topics(matrix).withColumnRenamed("weight", "restored")
+    both = terms.join(restored, ["topic_id", "term"], "full")
     require_empty(both.where(~F.col("weight").eqNullSafe(F.col("restored"))), "The export must restore every weight")
     return topics.matrix_rows(matrix)
 

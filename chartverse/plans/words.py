@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.operators import search, synonyms, vocabulary
+from chartverse.operators.content import SONG_COLUMNS
+from chartverse.operators.ordering import first_per_group
 from chartverse.operators.sizing import Sized
 from chartverse.operators.synonyms import NEIGHBORS, NOISE_VARIANCE
 from chartverse.operators.vocabulary import KEPT_WORDS
-from chartverse.plans.catalog import charted_songs
+from chartverse.plans.catalog import charted_songs, tagged_songs
 from chartverse.plans.content import prepared_lyrics
 from chartverse.scratch import materialize, new_folder
 from chartverse.sources.tables import read_table, write_table
@@ -22,6 +24,7 @@ __all__ = [
     "nearest_words",
     "reduced_lyrics",
     "similar_word_replacements",
+    "song_tokens_build",
     "vocabulary_coverage_by_decade",
 ]
 
@@ -74,12 +77,28 @@ def vocabulary_coverage_by_decade(spark: SparkSession, data_dir: str, *, size: i
     return synonyms.coverage(prepared, songs, word_index(spark, data_dir), size)
 
 
-def model_tokens_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size: int = KEPT_WORDS) -> DataFrame:
+def model_tokens_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size: int = KEPT_WORDS
+) -> DataFrame:
     """Turn the lyrics into `model_tokens`: kept words, near synonyms for others, and one placeholder."""
     tokens = synonyms.model_tokens(prepared_lyrics(spark, data_dir), word_index(spark, data_dir), size)
     return write_table(tokens, f"{out_dir or new_folder(spark, 'model_tokens_build')}/model_tokens")
 
 
+def song_tokens_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size: int = KEPT_WORDS
+) -> DataFrame:
+    """Write the model tokens of the catalog's songs as `song_tokens.parquet`, the input of all models.
+
+    The models know a song by its id, so of songs that share one, the first to chart gets the tokens.
+    """
+    songs = first_per_group(tagged_songs(spark, data_dir), ["song_id"], ["first_date", "title"])
+    # Lyrics outside the catalog still count toward the vocabulary, as they do in `model_tokens_build`.
+    texts = prepared_lyrics(spark, data_dir).join(songs.select(*SONG_COLUMNS), "song_id", "left")
+    tokens = synonyms.model_tokens(texts, word_index(spark, data_dir), size).dropna(subset="title")
+    return write_table(tokens, f"{out_dir or new_folder(spark, 'song_tokens_build')}/song_tokens.parquet")
+
+
 def jittered_words(
     spark: SparkSession, data_dir: str, *, variance: float = NOISE_VARIANCE, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -7,10 +7,10 @@ finished one does nothing. A table has one writer at a time.
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +22,12 @@ from chartverse.sources.tables import small_table
 
 _MARKER = "_COMMITTED"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-def _last_number(path: str) -> int:
-    return int(re.findall(r"=(\d+)", path)[-1])
+
+def _numbers(spark: SparkSession, pattern: str) -> list[int]:
+    """The number after the last `=` in each path that matches, in ascending order."""
+    return sorted(int(re.findall(r"=(\d+)", path)[-1]) for path in filesystem.glob(spark, pattern))
 
 
 class _BatchedTable:
@@ -35,16 +38,19 @@ class _BatchedTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, oldest first."""
-        return sorted(map(_last_number, filesystem.glob(self.spark, f"{self.path}/batch=*/{_MARKER}")))
+        return _numbers(self.spark, f"{self.path}/batch=*/{_MARKER}")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
-    def _commit(self, batch_id: int | None, write: Callable[[str], None]) -> None:
-        folder = self._folder(max(self.batches(), default=-1) + 1 if batch_id is None else batch_id)
-        if not filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
-            write(folder)
-            filesystem.write_text(self.spark, f"{folder}/{_MARKER}", "")
+    def _to_write(self, batch_id: int | None) -> int | None:
+        """The number of the batch to write: the next, or the given one unless that is finished."""
+        if batch_id is None:
+            return max(self.batches(), default=-1) + 1
+        return None if filesystem.exists(self.spark, f"{self._folder(batch_id)}/{_MARKER}") else batch_id
+
+    def _commit(self, batch_id: int, note: str = "") -> None:
+        filesystem.write_text(self.spark, f"{self._folder(batch_id)}/{_MARKER}", note)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -60,11 +66,14 @@ class AppendTable(_BatchedTable):
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add `rows` as the given batch, or as the next one."""
-        self._commit(batch_id, lambda folder: self._write(rows.select(*self.schema.names), folder))
+        batch_id = self._to_write(batch_id)
+        if batch_id is not None:
+            self._write(rows.select(*self.schema.names), self._folder(batch_id))
+            self._commit(batch_id)
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of the given one."""
-        return self._rows([self._folder(n) for n in (self.batches() if batch_id is None else [batch_id])])
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._rows([self._folder(batch_id) for batch_id in self.batches()])
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, mode="overwrite")
@@ -81,7 +90,10 @@ class DatedCsvTable(AppendTable):
 
 
 class UpsertTable(_BatchedTable):
-    """A Parquet table in hash buckets. A merge rewrites only the buckets that its rows fall into."""
+    """A Parquet table in hash buckets. A merge rewrites only the buckets that its rows fall into.
+
+    A batch's marker lists, for every bucket, the batch that holds its rows from then on.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str]):
         super().__init__(spark, path, schema)
@@ -89,55 +101,50 @@ class UpsertTable(_BatchedTable):
 
     def read(self, as_of_batch: int | None = None) -> DataFrame:
         """The current rows, or those just after an earlier batch."""
-        return self._rows(list(self._current_buckets(as_of_batch).values()))
+        return self._rows(self._bucket_folders(enumerate(self._holders(as_of_batch))))
 
     def read_rewritten(self, batch_id: int) -> DataFrame:
         """All rows of the buckets that a batch rewrote."""
-        return self._rows(self._bucket_folders(batch_id))
-
-    def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
+        return self._rows(self._written_by(batch_id))
+
+    def merge(self, incoming: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the buckets that `incoming` touches by `combine(their rows, incoming)`.
 
         The first batch is stored as it is, so `incoming` has to be valid as a table of its own.
-        `combine` must leave at least one row in each of those buckets.
         """
-        incoming = incoming.select(*self.schema.names)
-        self._commit(batch_id, lambda folder: self._write_merged(incoming, combine, folder))
+        batch_id = self._to_write(batch_id)
+        if batch_id is None:
+            return
+        holders = self._holders() or [None] * store_buckets(self.spark)
+        bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(len(holders))).alias("bucket")
+        rows, touched = incoming.select(*self.schema.names), []
+        if any(holder is not None for holder in holders):
+            rows = materialize(rows)
+            touched = [row.bucket for row in rows.select(bucket).distinct().collect()]
+            rows = combine(self._rows(self._bucket_folders((n, holders[n]) for n in touched)), rows)
+
+        folder = self._folder(batch_id)
+        rows = rows.select(*self.schema.names, bucket).hint("rebalance", "bucket")
+        rows.write.parquet(folder, mode="overwrite", partitionBy="bucket")
+        changes = dict.fromkeys(touched) | dict.fromkeys(_numbers(self.spark, f"{folder}/bucket=*"), batch_id)
+        self._commit(batch_id, json.dumps([changes.get(n, holder) for n, holder in enumerate(holders)]))
 
     def superseded_folders(self) -> list[str]:
         """Bucket folders that later batches replaced. Only reads of earlier batches still need them."""
-        current = set(self._current_buckets().values())
-        return [path for n in self.batches() for path in self._bucket_folders(n) if path not in current]
-
-    def _write_merged(
-        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], folder: str
-    ) -> None:
-        bucket, current, rows = self._bucket(), self._current_buckets(), incoming
-        if current:
-            incoming = materialize(incoming)
-            touched = {row[0] for row in incoming.select(bucket).distinct().collect()}
-            rows = combine(self._rows([current[n] for n in touched & current.keys()]), incoming)
-        rows = rows.select(*self.schema.names, bucket.alias("bucket")).hint("rebalance", "bucket")
-        rows.write.parquet(folder, mode="overwrite", partitionBy="bucket")
+        current = set(self._bucket_folders(enumerate(self._holders())))
+        return [folder for n in self.batches() for folder in self._written_by(n) if folder not in current]
 
-    def _bucket(self) -> Column:
-        """A row's bucket. The count is fixed on the first write, since stored rows depend on it."""
-        layout = f"{self.path}/_BUCKETS"
-        if not filesystem.exists(self.spark, layout):
-            filesystem.write_text(self.spark, layout, str(store_buckets(self.spark)))
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(int(filesystem.read_text(self.spark, layout))))
+    def _holders(self, batch_id: int | None = None) -> list[int | None]:
+        batch_id = max(self.batches(), default=None) if batch_id is None else batch_id
+        if batch_id is None:
+            return []
+        return json.loads(filesystem.read_text(self.spark, f"{self._folder(batch_id)}/{_MARKER}"))
 
-    def _bucket_folders(self, batch_id: int) -> list[str]:
-        return filesystem.glob(self.spark, f"{self._folder(batch_id)}/bucket=*")
+    def _bucket_folders(self, holders: Iterable[tuple[int, int | None]]) -> list[str]:
+        return [f"{self._folder(holder)}/bucket={bucket}" for bucket, holder in holders if holder is not None]
 
-    def _current_buckets(self, as_of_batch: int | None = None) -> dict[int, str]:
-        batches = [n for n in self.batches() if as_of_batch is None or n <= as_of_batch]
-        return {_last_number(path): path for n in batches for path in self._bucket_folders(n)}
+    def _written_by(self, batch_id: int) -> list[str]:
+        return self._bucket_folders(pair for pair in enumerate(self._holders(batch_id)) if pair[1] == batch_id)
 
 
 class Progress:

@@ -55,7 +55,7 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     problems = [
         f"{column} should be {kind} but is {stored.get(column, 'missing')}"
         for column, kind in declared.items()
-        if stored.get(column) != kind
+        if stored.get(column) not in (kind, kind.removesuffix("_ntz"))
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")

@@ -17,7 +17,9 @@ from chartverse.streaming.ingest import FILES_PER_BATCH, ingest_incremental
 __all__ = ["stream_chart_files", "stream_chart_pages", "stream_number_one_changes", "stream_song_catalog"]
 
 _PAGE = "page_id bigint, chart_id bigint, chart_date date, fetched_at timestamp_ntz"
+_PAGE_ROW = f"{_PAGE}, chart_rank int, song string, artist string"
 _LEADER = "chart_id bigint, chart_date date, title string, artist string, artist_strip string"
+_LOADED_LEADER = f"{_LEADER}, chart_rank int, loaded_at timestamp_ntz"
 _INVALID_RECORD = "file_path string, chart_id bigint, record_num int, record string, problem string"
 
 
@@ -26,7 +28,7 @@ def stream_chart_pages(
 ) -> DataFrame:
     """Keep the newest usable page of every week in `page_weeks`; pages without a chart go to `rowless_pages`."""
     out_dir = out_dir or new_folder(spark, "stream_chart_pages")
-    weeks = UpsertTable(spark, f"{out_dir}/page_weeks", f"{_PAGE}, chart_rank int, song string, artist string", ["chart_date"])
+    weeks = UpsertTable(spark, f"{out_dir}/page_weeks", _PAGE_ROW, ["chart_date"])
     quarantine = AppendTable(spark, f"{out_dir}/rowless_pages", _PAGE)
 
     def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ def stream_song_catalog(
         return catalog.attach_labels(catalog.merge_spans(stored, incoming), labels)
 
     def handle(entries: DataFrame, batch_id: int) -> None:
-        songs.merge(catalog.attach_labels(catalog.song_spans(charts.normalize_charts(entries)), labels), widen, batch_id)
+        spans = catalog.song_spans(charts.normalize_charts(entries))
+        songs.merge(catalog.attach_labels(spans, labels), widen, batch_id)
 
     ingest_incremental(spark, data_dir, "chart_entries", out_dir, handle, files_per_batch)
     return songs.read()
@@ -91,7 +94,7 @@ def stream_number_one_changes(
     and the changes of the charts that a batch touches are worked out again from those.
     """
     out_dir = out_dir or new_folder(spark, "stream_number_one_changes")
-    leaders = UpsertTable(spark, f"{out_dir}/weekly_leaders", f"{_LEADER}, chart_rank int, loaded_at timestamp_ntz", ["chart_id"])
+    leaders = UpsertTable(spark, f"{out_dir}/weekly_leaders", _LOADED_LEADER, ["chart_id"])
     changes = UpsertTable(spark, f"{out_dir}/number_ones", _LEADER, ["chart_id"])
 
     def keep_leaders(stored: DataFrame, incoming: DataFrame) -> DataFrame:

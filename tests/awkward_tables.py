@@ -30,7 +30,7 @@ def _chart_entries() -> list[tuple]:
         (1, 0, 7, "Tin Roof", "Ann Lee Featuring Bo", 0),
         (1, 0, 1, "Low Road", "Cy X Bo", 0),
         (1, 0, 1, "Low Road", "Cy X Bo", 0),
-        (1, 1, 2, "TIN ROOF", " ANN LEE Duet With Bo", 0),
+        (1, 1, 2, "TIN ROOF", "\u00a0ANN LEE Duet With Bo", 0),
         (1, 1, 1, "low road", "Di & Ed", 0),
         (1, 2, 1, "Early Load", "Cy", 0),
         (1, 2, 1, None, "Cy", 1),
@@ -90,7 +90,7 @@ def _chart_pages() -> list[tuple]:
 
 
 def _artist_tags() -> list[tuple]:
-    sheet = [("ann lee", "f"), (" ann lee ", "f"), ("Ann Lee", "m"), ("cy", "m"), ("cy", "f"), ("c", None)]
+    sheet = [("ann lee", "f"), ("\u00a0ann lee ", "f"), ("Ann Lee", "m"), ("cy", "m"), ("cy", "f"), ("c", None)]
     sheet += [("act 0", "m"), ("act 0", "f"), ("act 1", "d"), ("act 2", "m"), (None, "m"), (" ", "")]
     corrections = [("act 0", "d"), ("act 1", None), ("act 2", "f"), ("act 2", "m"), ("act 2", "d"), ("b-c", "f")]
     return [(*tag, 1960, False) for tag in sheet] + [(*tag, None, True) for tag in corrections]
@@ -98,8 +98,8 @@ def _artist_tags() -> list[tuple]:
 
 def _lyric_hits() -> list[tuple]:
     hits = [
-        (1, " LOW ROAD ", "Di & Ed", "Heading[Verse\n1]\nOne [two\r\n\n3Embed and12[x]Embed Embed", 1),
-        (1, " LOW ROAD ", "Di & Ed", "Heading[Verse\n1]\nOne [two\r\n\n3Embed and12[x]Embed Embed", 1),
+        (1, " LOW ROAD\u00a0", "Di & Ed", "Heading[Verse\n1]\nOne [two\r\n\n3Embed and12[x]Embed Embed", 1),
+        (1, " LOW ROAD\u00a0", "Di & Ed", "Heading[Verse\n1]\nOne [two\r\n\n3Embed and12[x]Embed Embed", 1),
         (2, "low road", "di & ed", "Heading\nsame time, higher id [open", 1),
         (3, "low road", "di & ed", None, 0),
         (4, "p", "q-r", "only a heading", 3),
@@ -135,7 +135,7 @@ def _stored_lyrics(draw: random.Random) -> list[tuple]:
     texts += [" ".join(f"w{draw.randrange(1500)}" for _ in range(700)) for _ in range(5)]
     named = {
         "tin roof-ann lee": "Don't go,\nstay!\n\nHomeEmbed",
-        "a-b-c": "it’s ÉTÉ\t nan  🎵 ＆\nw1 w2",
+        "a-b-c": "it’s\u00a0ÉTÉ\t\u2005nan  🎵 ＆\nw1 w2",
         "not in the catalog": "lost words w3",
     }
     return [(f"song {n}-act {n % 5}", text) for n, text in enumerate(texts)] + list(named.items())

@@ -118,7 +118,9 @@ def stopped_before(path_part: str) -> Iterator[None]:
             raise Stopped("stopped by the test")
         write_text(spark, path, text)
 
-    with mock.patch.object(filesystem, "write_text", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    # A stream wraps the exception in one of its own, so it is recognised by its message.
+    stops = pytest.raises(Exception, match="stopped by the test")
+    with mock.patch.object(filesystem, "write_text", write_or_stop), stops:
         yield
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from chartverse.operators.joins import CheckFailed
-from chartverse.plans import catalog, charts, collection, lyrics
+from chartverse.plans import catalog, charts, collection, content, lyrics
 from chartverse.sources.tables import SchemaMismatch
 from tests.awkward_tables import awkward_tables, hour, week
 from tests.support import assert_same_rows, data_files, defined_rows, stopped_before, write_tables
@@ -38,7 +38,8 @@ def test_chart_backfill_stores_each_missing_week_once(spark, awkward_dir, tmp_pa
 
 def test_invalid_records_are_quarantined_with_their_file(spark, awkward_dir, tmp_path):
     charts.chart_files_combine(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(charts.chart_files_combine(spark, awkward_dir, str(tmp_path)), defined_rows("chart_files_combine", awkward_dir))
+    combined_again = charts.chart_files_combine(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(combined_again, defined_rows("chart_files_combine", awkward_dir))
     invalid = spark.read.parquet(f"{tmp_path}/invalid_records")
     assert invalid.count() == sum(row[-1] for row in defined_rows("chart_file_audit", awkward_dir))
     assert_same_rows(
@@ -62,22 +63,38 @@ def test_a_stopped_or_repeated_update_gives_the_same_table(spark, awkward_dir, t
 
 def test_the_catalog_job_writes_its_reports(spark, awkward_dir, tmp_path):
     catalog.song_catalog_build(spark, awkward_dir, str(tmp_path))
-    written = {"charts": "normalized_charts", "top_artists": "top_artists_by_decade", "number_ones": "number_one_changes"}
+    written = {
+        "charts": "normalized_charts",
+        "top_artists": "top_artists_by_decade",
+        "number_ones": "number_one_changes",
+    }
     for table, definition in written.items():
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}"), defined_rows(definition, awkward_dir))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/conflicting_tags"), [("cy", 2), ("act 2", 3)])
 
 
-def test_strict_mode_fails_only_on_violations(spark, awkward_dir, tmp_path):
-    with pytest.raises(CheckFailed, match="Join keys"):
-        catalog.join_key_violations(spark, awkward_dir, strict=True)
+@pytest.mark.parametrize(
+    "job, complaint, clean_rows",
+    [
+        (catalog.join_key_violations, "Join keys", 0),
+        (catalog.song_catalog_build, "one gender.*cy", 2),
+        (lyrics.lyrics_backfill, "one search answer.*p-q-r", 2),
+        (content.content_tables_build, "unique keys.*a-b-c", 1),
+    ],
+)
+def test_strict_mode_fails_on_violations_but_not_on_repeated_rows(
+    spark, awkward_dir, tmp_path, job, complaint, clean_rows
+):
+    with pytest.raises(CheckFailed, match=complaint):
+        job(spark, awkward_dir, strict=True)
     clean = write_tables(
         tmp_path,
-        chart_entries=[(1, week(0), 1, "Song", "Ann", hour(0))] * 2,
+        chart_entries=[(1, week(0), 1, "Song", "Ann", hour(0)), (1, week(0), 2, "Tune", "Ann", hour(0))] * 2,
         artist_tags=[("ann", "f", 1960, False)] * 2,
         lyric_hits=[(1, "Song", "Ann", "text", hour(0))] * 2,
+        stored_lyrics=[("tune-ann", "la")],
     )
-    assert catalog.join_key_violations(spark, clean, strict=True).isEmpty()
+    assert job(spark, clean, strict=True).count() == clean_rows
 
 
 def expected_collection(folder: Path) -> dict[str, list[tuple]]:

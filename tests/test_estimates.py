@@ -44,7 +44,9 @@ def test_distinct_words(spark, data_dir):
         if song_id in prepped:
             years[year].append([word for word in prepped[song_id].split() if word not in ("<l>", "<s>", "<e>")])
     rows = content.approx_distinct_words(spark, data_dir).collect()
-    assert_same_rows((row[:3] for row in rows), [(year, len(songs), sum(map(len, songs))) for year, songs in years.items()])
+    assert_same_rows(
+        (row[:3] for row in rows), [(year, len(songs), sum(map(len, songs))) for year, songs in years.items()]
+    )
     for row in rows:
         assert row.approx_distinct == pytest.approx(len(set().union(*years[row.song_year])), rel=0.05, abs=2)
 
@@ -75,7 +77,8 @@ def test_guessed_tags_beat_the_commonest_tag_on_held_out_words(spark, sample_dir
 def test_a_word_never_learns_from_its_own_tag(spark, tmp_path):
     draw = random.Random(4)
     lexicon = {"".join(draw.choices("abcdefghijklmnop", k=4)): draw.choice("WXYZ") for _ in range(2000)}
-    rows = content.pos_tag_guesser(spark, write_tables(tmp_path, pos_lexicon=lexicon.items(), stored_lyrics=[])).collect()
+    data_dir = write_tables(tmp_path, pos_lexicon=lexicon.items(), stored_lyrics=[])
+    rows = content.pos_tag_guesser(spark, data_dir).collect()
     assert sum(row.guessed_tag == row.known_tag for row in rows) / len(rows) < 0.3
 
 

@@ -13,7 +13,8 @@ from chartverse.functions import songs, text
 from chartverse.functions.seeded import seeded_uniform
 from chartverse.sources.tables import small_table
 
-FRAGMENTS = ["a", "É", "🎵", "12", "Embed", "em", "bed", "[", "]", "<s>", "’", "\n", "\n", " ", " ", *text.WHITESPACE[::3]]
+FRAGMENTS = ["a", "É", "🎵", "12", "Embed", "em", "bed", "[", "]", "<s>", "’", "\n", "\n", " ", " "]
+FRAGMENTS += text.WHITESPACE[::3]
 texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=50, max_size=100)
 
 

@@ -45,7 +45,8 @@ def check_texts(rows, data_dir: str) -> None:
         assert len(row.drawn_tokens) == 1000
         assert row.generated_text == " ".join([row.start_token] * (row.start_token is not None) + row.drawn_tokens)
         ids = [model.ids.get(row.start_token, -1), *map(model.ids.get, row.drawn_tokens)]
-        assert row.log_prob == pytest.approx(np.log(model.steered.get(label, model.plain)[ids[:-1], ids[1:]]).sum(), rel=1e-9)
+        probabilities = model.steered.get(label, model.plain)[ids[:-1], ids[1:]]
+        assert row.log_prob == pytest.approx(np.log(probabilities).sum(), rel=1e-9)
         pooled.update((label if label in model.steered else None, *pair) for pair in pairwise(ids))
     for label, context in {key[:2] for key in pooled}:
         seen = np.array([pooled[label, context, token] for token in range(len(model.ids))])
@@ -82,18 +83,24 @@ def test_a_vocabulary_of_one_token(spark, tmp_path):
 
 def test_substitutes_are_as_frequent_as_the_noise_makes_them(spark, sample_dir):
     rows = generation.generate_substituted(spark, sample_dir).collect()
-    assert_same_rows((row[:3] for row in rows), generation.generate_plain(spark, sample_dir).drop("generated_text", "log_prob"))
+    assert_same_rows(
+        (row[:3] for row in rows), generation.generate_plain(spark, sample_dir).drop("generated_text", "log_prob")
+    )
     vectors, random = Vectors(sample_dir), np.random.default_rng(0)
     swaps = [pair for row in rows for pair in zip(row.drawn_tokens, row.varied_tokens, strict=True)]
     assert all(new in vectors.raw if old in vectors.raw else new == old for old, new in swaps)
-    simulated = [vectors.nearest(random.normal(vectors.raw[old], 0.2**0.5)) != old for old, _ in swaps if old in vectors.raw]
+    simulated = [
+        vectors.nearest(random.normal(vectors.raw[old], 0.2**0.5)) != old for old, _ in swaps if old in vectors.raw
+    ]
     assert sum(old != new for old, new in swaps) == pytest.approx(sum(simulated), abs=5 * (2 * sum(simulated)) ** 0.5)
     assert all(row.generated_text.split(" ")[-1000:] == row.varied_tokens for row in rows)
 
 
 def test_songs_are_the_steered_draws_varied_and_cut(spark, awkward_dir, tmp_path):
     rows = generation.generate_songs(spark, awkward_dir, str(tmp_path)).collect()
-    assert_same_rows((row[:5] for row in rows), generation.generate_steered(spark, awkward_dir).drop("generated_text", "log_prob"))
+    assert_same_rows(
+        (row[:5] for row in rows), generation.generate_steered(spark, awkward_dir).drop("generated_text", "log_prob")
+    )
     swaps = set()
     for row in rows:
         assert row.songs == row.generated_text.split("<e>")
@@ -113,9 +120,15 @@ def test_songs_are_scored_by_a_model_of_the_training_songs_only(spark, awkward_d
     splits = {row.song_id: row.split_name for row in rows}
     model = DenseModel(awkward_dir, {song for song, name in splits.items() if name == "train"})
     losses = {song: -np.log(model.plain[ids[:-1], ids[1:]]) for song, ids in model.songs.items()}
-    assert_same_rows(rows, [(song, splits[song], len(own), own.mean() if len(own) else None) for song, own in losses.items()])
-    pooled = {name: np.concatenate([losses[song] for song in splits if splits[song] == name]) for name in ("train", "test")}
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/split_losses"), [(name, len(own), own.mean()) for name, own in pooled.items()])
+    assert_same_rows(
+        rows, [(song, splits[song], len(own), own.mean() if len(own) else None) for song, own in losses.items()]
+    )
+    pooled = {
+        name: np.concatenate([losses[song] for song in splits if splits[song] == name]) for name in ("train", "test")
+    }
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/split_losses"), [(name, len(own), own.mean()) for name, own in pooled.items()]
+    )
 
 
 def test_tuning_goes_on_after_the_last_saved_step(spark, awkward_dir, tmp_path):

@@ -45,7 +45,9 @@ def test_a_bounded_collect_fails_instead_of_cutting(spark):
 
 
 def test_a_hot_key_is_spread_when_the_table_cannot_be_broadcast(spark, at_scale):
-    facts = spark.range(30_000).withColumn("key", F.when(F.col("id") >= 29_990, None).otherwise(F.greatest("id", F.lit(27_000))))
+    facts = spark.range(30_000).withColumn(
+        "key", F.when(F.col("id") >= 29_990, None).otherwise(F.greatest("id", F.lit(27_000)))
+    )
     table = spark.range(29_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}):
         joined = lookup(facts, measure(table), ["key"], "left")

@@ -50,7 +50,9 @@ def test_pages_are_parsed_once(plan_of):
 
 
 def test_planning_the_download_reads_no_content(plan_of):
-    assert not re.search("html|csv_text|song|artist", " ".join(re.findall("ReadSchema: .*", plan_of("pending_chart_weeks"))))
+    assert not re.search(
+        "html|csv_text|song|artist", " ".join(re.findall("ReadSchema: .*", plan_of("pending_chart_weeks")))
+    )
 
 
 def test_number_ones_are_filtered_in_the_scan_and_thinned_before_the_shuffle(plan_of):

@@ -16,7 +16,9 @@ class Vectors:
     """The non-zero vectors of a `word_vectors` table."""
 
     def __init__(self, data_dir: str):
-        self.raw = {word: np.array(vector) for word, vector in sorted(table_rows(data_dir, "word_vectors")) if any(vector)}
+        self.raw = {
+            word: np.array(vector) for word, vector in sorted(table_rows(data_dir, "word_vectors")) if any(vector)
+        }
         self.words = list(self.raw)
         self.index = {word: number for number, word in enumerate(self.words)}
         self.units = np.array([vector / np.linalg.norm(vector) for vector in self.raw.values()])

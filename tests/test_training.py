@@ -36,7 +36,9 @@ def test_exactly_nine_tenths_of_each_decade_train(spark, strata_dir):
 
 def test_the_shuffle_is_gapless_random_and_the_same_on_any_cluster(spark, strata_dir):
     rows = training.shuffled_song_offsets(spark, strata_dir).orderBy("song_order").collect()
-    assert_same_rows((row[:2] for row in rows), training.stratified_song_split(spark, strata_dir).select("song_id", "split_name"))
+    assert_same_rows(
+        (row[:2] for row in rows), training.stratified_song_split(spark, strata_dir).select("song_id", "split_name")
+    )
     for name in ("test", "train"):
         songs = [row for row in rows if row.split_name == name]
         assert [row.song_order for row in songs] == list(range(len(songs)))
