@@ -5,12 +5,13 @@ Everything after the join with the catalog works within a row, so no level needs
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartverse.functions.columns import computed_once
 from chartverse.functions.text import LINE_END, NOT_FOUND, SECTION_END, is_word, piece_count, prep_text, split_at
 from chartverse.operators.joins import validated_join
+from chartverse.scratch import materialize
 
 SONG_COLUMNS = ["song_id", "song_decade", "song_year", "gender", "artist_strip", "title"]
 
@@ -105,27 +106,38 @@ def structure_totals(prepared: DataFrame) -> DataFrame:
 
     Each marker opens one more section or line, so a single count of the pieces gives all the totals.
     """
-    keys, piece = ["song_decade", "gender"], F.col("piece")
+    keys, piece, songs = ["song_decade", "gender"], F.col("piece"), F.col("songs")
     counts = _pieces(prepared, keys).groupBy(*keys, "piece")
     counts = counts.agg(F.count("*").alias("n"), F.count_if("starts_song").alias("songs"))
+    # A word is new to a decade, or to the corpus, in the first of the few groups that use it.
+    counts = counts.withColumn("earlier", F.lag("song_decade").over(Window.partitionBy("piece").orderBy(*keys)))
 
-    def occurrences(condition):
+    def occurrences(condition: Column) -> Column:
         return F.when(condition, F.col("n")).otherwise(0)
 
-    summands = {
-        "n_songs": F.col("songs"),
-        "n_sections": F.col("songs") + occurrences(piece == SECTION_END),
-        "n_lines": F.col("songs") + occurrences(piece.isin(SECTION_END, LINE_END)),
+    sizes = {
+        "n_songs": songs,
+        "n_sections": songs + occurrences(piece == SECTION_END),
+        "n_lines": songs + occurrences(piece.isin(SECTION_END, LINE_END)),
         "n_words": occurrences(is_word(piece)),
     }
-    totals = [F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in summands.items()]
-    totals.append(F.count_distinct(F.when(is_word(piece), piece)).alias("n_distinct_words"))
-    level = F.when(F.grouping("gender") == 0, "decade_gender").otherwise("decade")
-    groups = counts.groupingSets([keys, keys[:1]], *keys).agg(level.alias("level_name"), *totals)
-    # Unlike a grouping set, a plain aggregate gives its row for an empty corpus too.
-    overall = counts.agg(F.lit("all").alias("level_name"), *totals)
-    levels = groups.unionByName(overall, allowMissingColumns=True)
-    return levels.select("level_name", *keys, *summands, "n_distinct_words")
+    groups = counts.groupBy(*keys).agg(
+        *(F.sum(size).alias(name) for name, size in sizes.items()),
+        F.count_if(is_word(piece)).alias("new_to_decade_gender"),
+        F.count_if(is_word(piece) & ~F.col("earlier").eqNullSafe(F.col("song_decade"))).alias("new_to_decade"),
+        F.count_if(is_word(piece) & F.col("earlier").isNull()).alias("new_to_all"),
+    )
+    groups = materialize(groups)
+
+    def level(name: str, *by: str) -> DataFrame:
+        summed = {size: size for size in sizes} | {"n_distinct_words": f"new_to_{name}"}
+        totals = groups.groupBy(*by).agg(
+            *(F.zeroifnull(F.sum(column)).alias(total) for total, column in summed.items())
+        )
+        return totals.select(F.lit(name).alias("level_name"), "*")
+
+    subtotals = level("decade", "song_decade").unionByName(level("all"), allowMissingColumns=True)
+    return level("decade_gender", *keys).unionByName(subtotals, allowMissingColumns=True)
 
 
 def vocabulary_sizes(prepared: DataFrame, by: str) -> DataFrame:

@@ -30,7 +30,7 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Order) -> Data
 
 
 def with_positions(table: Sized, order: Order, by: Sequence[str] = (), weight: Column | None = None) -> Sized:
-    """Place every row in its group `by`, in an `order` without ties. Four columns are added:
+    """Place every row in its non-null group `by`, in an `order` without ties. Four columns are added:
 
     - `position`, from 0 without gaps, and `group_rows`, the size of the group;
     - `weight_before`, the total `weight` of the earlier rows, and `group_weight`, that of all.
@@ -38,32 +38,28 @@ def with_positions(table: Sized, order: Order, by: Sequence[str] = (), weight: C
     The rows are cut into ranges of similar size. Each range is numbered by itself and then shifted
     by the totals of the ranges before it, so a group may be as large as the table.
     """
-    weighted = table.frame.withColumn("_weight", (F.lit(0) if weight is None else weight).cast("bigint"))
-    n_slices = _slice_count(table)
-    local = Window.partitionBy("_slice", *by)
+    weight = (F.lit(0) if weight is None else weight).cast("bigint")
+    n_slices, local = _slice_count(table), Window.partitionBy("_slice", *by)
+    so_far = local.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position, weight_before = F.row_number().over(so_far).cast("bigint") - 1, F.sum(weight).over(so_far) - weight
     if n_slices == 1:
-        sliced = weighted.coalesce(1).withColumn("_slice", F.spark_partition_id())
-        sliced = sliced.withColumns(
-            {
-                "_rows_before": F.lit(0).cast("bigint"),
-                "_weight_before": F.lit(0),
-                "group_rows": F.count("*").over(local),
-                "group_weight": F.sum("_weight").over(local),
-            }
-        )
+        sliced = table.frame.coalesce(1).withColumn("_slice", F.spark_partition_id())
+        group_rows, group_weight = F.count("*").over(local), F.sum(weight).over(local)
     else:
         # Range bounds are sampled, so the ranges are stored before two steps rely on them.
-        ranges = weighted.repartitionByRange(n_slices, *by, *order)
+        ranges = table.frame.repartitionByRange(n_slices, *by, *order)
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        sliced = sliced.join(measure(_slice_offsets(sliced, by)).hinted(), ["_slice", *by])
-    so_far = local.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sliced = sliced.join(measure(_slice_offsets(sliced, by, weight)).hinted(), ["_slice", *by])
+        sliced = sliced.repartitionById(n_slices, "_slice")
+        position, weight_before = position + F.col("_rows_before"), weight_before + F.col("_weight_before")
+        group_rows, group_weight = F.col("group_rows"), F.col("group_weight")
     return table.reshaped(
         sliced.select(
             *table.frame.columns,
-            (F.col("_rows_before") + F.row_number().over(so_far) - 1).alias("position"),
-            "group_rows",
-            (F.col("_weight_before") + F.sum("_weight").over(so_far) - F.col("_weight")).alias("weight_before"),
-            "group_weight",
+            position.alias("position"),
+            group_rows.alias("group_rows"),
+            weight_before.alias("weight_before"),
+            group_weight.alias("group_weight"),
         )
     )
 
@@ -74,9 +70,9 @@ def _slice_count(table: Sized) -> int:
     return max(1, to_use_all_cores, math.ceil(table.n_rows / _MAX_SLICE_ROWS))
 
 
-def _slice_offsets(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
+def _slice_offsets(sliced: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
     """Per range and group, the totals before it and overall. The windows see one row per range."""
-    totals = sliced.groupBy("_slice", *by).agg(F.count("*").alias("rows"), F.sum("_weight").alias("weight"))
+    totals = sliced.groupBy("_slice", *by).agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
     so_far = Window.partitionBy(*by).orderBy("_slice")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return totals.select(

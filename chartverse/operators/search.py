@@ -9,17 +9,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_hash
 from chartverse.operators.arrays import is_present, to_lists, to_matrix
-from chartverse.operators.joins import lookup
 from chartverse.operators.ordering import top_per_group
 from chartverse.operators.sizing import Sized, measure
-from chartverse.scratch import materialize
 from chartverse.session import parallelism
+from chartverse.sources.tables import small_table
 
 # Cosines that agree to this many decimals are tied, and then the smaller word comes first.
 TIE_DECIMALS = 9
@@ -29,9 +28,11 @@ _SINGLE_PRECISION_ERROR = 1e-4
 _TILE_QUERIES, _TILE_WORDS = 32, 1024
 _MAX_SHORTLIST = 2_000_000
 _BLOCK_ROWS = 50_000
-_MAX_CELLS = 2048
+
+_MAX_CELLS = 1024
 _SAMPLE_PER_CELL = 32
-_CALIBRATION_QUERIES = 500
+_CLUSTERING_STEPS = 8
+_CALIBRATION_QUERIES = 2000
 
 
 def search_index(vectors: DataFrame) -> Sized:
@@ -105,21 +106,19 @@ def _sorted_words(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return table["word"].combine_chunks(), _directions(table["vector"])
 
 
-def _search_cells(probes: DataFrame, keys: Sequence[str], members: DataFrame, k: int) -> DataFrame:
+def _search_cells(
+    probes: DataFrame, keys: Sequence[str], members: DataFrame, cell_sizes: Sequence[tuple[float, float]], k: int
+) -> DataFrame:
     """Per `keys`, the `k` nearest `members` that share a `cell` with one of its `probes`.
 
-    Both sides of a cell are cut into blocks of bounded size, so a crowded cell becomes many tasks.
+    `cell_sizes` tells about how many probes and members each cell has. Both are cut into blocks of
+    bounded size, so a crowded cell becomes many tasks.
     """
-    sides = probes.select("cell", F.lit(True).alias("is_probe")).union(members.select("cell", F.lit(False)))
-    cuts = measure(
-        sides.groupBy("cell").agg(
-            (F.floor(F.count_if("is_probe") / _BLOCK_ROWS) + 1).alias("probe_blocks"),
-            (F.floor(F.count_if(~F.col("is_probe")) / _BLOCK_ROWS) + 1).alias("member_blocks"),
-        )
-    )
+    block_counts = [(cell, *(int(n // _BLOCK_ROWS) + 1 for n in sizes)) for cell, sizes in enumerate(cell_sizes)]
+    cuts = small_table(probes.sparkSession, block_counts, "cell bigint, probe_blocks bigint, member_blocks bigint")
 
-    def in_blocks(side: DataFrame, identity: Sequence[str], own: str, other: str):
-        blocks = lookup(side, cuts, ["cell"]).select(
+    def in_blocks(side: DataFrame, identity: Sequence[str], own: str, other: str) -> GroupedData:
+        blocks = side.join(F.broadcast(cuts), "cell").select(
             *side.columns,
             F.pmod(F.xxhash64(*identity), F.col(f"{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
@@ -155,10 +154,10 @@ def with_neighbors(queries: DataFrame, keys: Sequence[str], vector: str, index:
             return _best_matches(vectors, *shared.value, k)
 
         return queries.withColumn("neighbors", F.arrow_udf(search, _NEIGHBORS)(vector))
-    queries = materialize(queries)
-    one_cell = F.lit(0).alias("cell")
-    probes = queries.dropna(subset=vector).select(*keys, F.col(vector).alias("vector"), one_cell)
-    return queries.join(_search_cells(probes, keys, index.frame.select("*", one_cell), k), list(keys), "left")
+    stored, one_cell = measure(queries), F.lit(0).alias("cell")
+    probes = stored.frame.dropna(subset=vector).select(*keys, F.col(vector).alias("vector"), one_cell)
+    found = _search_cells(probes, keys, index.frame.select("*", one_cell), [(stored.n_rows, index.n_rows)], k)
+    return stored.frame.join(found, list(keys), "left")
 
 
 def _query_words(words: DataFrame, index: Sized) -> DataFrame:
@@ -177,51 +176,58 @@ def nearest_words(words: DataFrame, index: Sized, k: int) -> DataFrame:
     return _ranked_others(with_neighbors(_query_words(words, index), ["word"], "vector", index, k + 1), k)
 
 
-def _sample(words: DataFrame, size: int, seed: int, purpose: str) -> DataFrame:
-    return words.orderBy(seeded_hash(seed, purpose, "word"), "word").limit(size)
-
-
-def _cell_centres(sample: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means on a bounded sample: the centres, and how many sampled words each one holds."""
+def _cell_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
+    """Spherical k-means, started from the first vectors of a random sample."""
     centres = sample[:n_cells]
-    for _ in range(8):
+    for _ in range(_CLUSTERING_STEPS):
         sums = 1e-6 * centres
         np.add.at(sums, (sample @ centres.T).argmax(axis=1), sample)
         centres = _unit(sums)
-    return centres, np.bincount((sample @ centres.T).argmax(axis=1), minlength=n_cells)
+    return centres
+
+
+def _routes(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per vector, all cells from the closest to the farthest."""
+    return np.argsort(-(directions @ centres.T), axis=1, kind="stable")
+
+
+def _cells_needed(sample: np.ndarray, routes: np.ndarray, k: int, recall: float) -> int:
+    """How many cells of its route a sampled word must search to find `recall` of its `k` sampled neighbours."""
+    trial = slice(_CALIBRATION_QUERIES)
+    neighbors = _nearest(sample[trial], sample, min(k + 1, len(sample)))[0][:, 1:]
+    depths = np.take_along_axis(routes[trial].argsort(axis=1), routes[neighbors, 0], axis=1)
+    return int(np.quantile(depths, recall, method="higher")) + 1
 
 
 def approximate_neighbors(
-    words: DataFrame, index: Sized, k: int, recall: float = 0.97, seed: int = DEFAULT_SEED
+    words: DataFrame, index: Sized, k: int, recall: float = 0.98, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Like `nearest_words`, but finds only about the share `recall` of the true neighbours.
 
-    Words are clustered into cells and a query is compared only with the words of its closest cells.
-    How many cells that takes is measured, by searching exactly for a sample of the queries.
+    Words are clustered into cells, and a query is compared only with the words of its closest cells.
+    The cells, their sizes, and how many of them a query needs are all learnt from a bounded sample.
     """
     if index.n_rows <= k + 1:
         return nearest_words(words, index, k)
     n_cells = min(math.isqrt(index.n_rows), _MAX_CELLS)
-    sample = _sample(index.frame, n_cells * _SAMPLE_PER_CELL + k, seed, "centres").toArrow()
-    shared = words.sparkSession.sparkContext.broadcast(_cell_centres(_directions(sample["vector"]), n_cells))
+    drawn = index.frame.orderBy(seeded_hash(seed, "centres", "word"), "word").limit(n_cells * _SAMPLE_PER_CELL + k)
+    sample = _directions(drawn.toArrow()["vector"])
+    words_per_sampled = index.n_rows / len(sample)
+    centres = _cell_centres(sample, n_cells)
+    routes = _routes(sample, centres)
+    depth = _cells_needed(sample, routes, math.ceil(k / words_per_sampled), recall)
+    probed, held = (np.bincount(routes[:, :n].ravel(), minlength=n_cells) for n in (depth, 1))
 
-    def closest_cells(at_least: int, holding: int = 0) -> Column:
-        """The `at_least` closest cells, and more until they are sure to hold `holding` words."""
+    def in_closest_cells(frame: DataFrame, at_least: int, holding: int) -> DataFrame:
+        """A row for each of the `at_least` closest cells, and for more until they surely hold `holding` words."""
 
         def route(vectors: pa.Array) -> pa.Array:
-            centres, sizes = shared.value
-            order = np.argsort(-(_directions(vectors) @ centres.T), axis=1, kind="stable")
-            needed = np.maximum((sizes[order].cumsum(axis=1) < holding).sum(axis=1) + 1, at_least)
-            return pa.ListArray.from_arrays(np.append(0, needed.cumsum()), order[np.arange(n_cells) < needed[:, None]])
-
-        return F.arrow_udf(route, "array<bigint>")("vector")
-
-    queries = materialize(_query_words(words, index))
-    members = materialize(index.frame.withColumn("cell", closest_cells(1)[0]))
-    trial = _sample(queries, _CALIBRATION_QUERIES, seed, "trial").withColumn("route", closest_cells(n_cells))
-    truth = with_neighbors(trial, ["word"], "vector", index, k + 1).select("word", "route", F.inline("neighbors"))
-    homes = truth.where("word != neighbor").join(members.select(F.col("word").alias("neighbor"), "cell"), "neighbor")
-    depth = homes.agg(F.percentile_approx(F.array_position("route", F.col("cell")), recall)).first()[0]
-    probes = materialize(queries.withColumn("cells", closest_cells(depth or 1, holding=k + 1)))
-    probes = probes.select("word", "vector", F.explode("cells").alias("cell"))
-    return _ranked_others(_search_cells(probes, ["word"], members, k + 1), k)
+            cells = _routes(_directions(vectors), centres)
+            needed = np.maximum((held[cells].cumsum(axis=1) < holding).sum(axis=1) + 1, at_least)
+            return pa.ListArray.from_arrays(np.append(0, needed.cumsum()), cells[np.arange(n_cells) < needed[:, None]])
+
+        return frame.withColumn("cell", F.explode(F.arrow_udf(route, "array<bigint>")("vector")))
+
+    probes, members = in_closest_cells(_query_words(words, index), depth, k + 1), in_closest_cells(index.frame, 1, 0)
+    cell_sizes = list(zip(probed * words_per_sampled, held * words_per_sampled))
+    return _ranked_others(_search_cells(probes, ["word"], members, cell_sizes, k + 1), k)

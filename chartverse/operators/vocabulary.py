@@ -7,7 +7,7 @@ even the commonest word sends one row per task.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartverse.functions.text import MARKERS, PLACEHOLDER, words_of
@@ -42,8 +42,11 @@ def _is_marker() -> Column:
 
 def kept_words(counts: DataFrame, size: int = KEPT_WORDS) -> DataFrame:
     """The at most `size` words that the models keep: the markers, and the commonest others."""
-    commonest = counts.where(~_is_marker()).orderBy(F.desc("n"), "word").limit(size - len(MARKERS))
-    return commonest.union(counts.where(_is_marker())).select("word")
+    order = [_is_marker().desc(), F.desc("n"), "word"]
+    leading = counts.orderBy(*order).limit(size).withColumn("is_marker", _is_marker())
+    # A marker that never occurs does not pass its place on to another word.
+    place = F.row_number().over(Window.partitionBy("is_marker").orderBy(*order))
+    return leading.withColumn("place", place).where(f"is_marker OR place <= {size - len(MARKERS)}").select("word")
 
 
 def ranked_words(counts: DataFrame, size: int = KEPT_WORDS) -> DataFrame:
@@ -74,8 +77,10 @@ def frequent_words(prepared: DataFrame, k: int = KEPT_WORDS, error: float = 5e-5
 
 def reduce_to_vocab(prepared: DataFrame, vocabulary: list[str], unknown: str = PLACEHOLDER) -> DataFrame:
     """Each song's text with `unknown` for every word outside `vocabulary`, rewritten within its row."""
-    known = F.transform(words_of(F.col("prepped")), lambda word: F.when(word.isin(vocabulary), word))
-    return prepared.select("song_id", known.alias("words")).select(
+    # One SQL list is far quicker to build than a thousand columns, and hex literals need no escaping.
+    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in vocabulary) or "NULL"
+    words = prepared.select("song_id", words_of(F.col("prepped")).alias("words"))
+    return words.withColumn("words", F.expr(f"transform(words, word -> if(word IN ({listed}), word, NULL))")).select(
         "song_id",
         F.array_join("words", " ", unknown).alias("reduced_text"),
         F.size("words").cast("bigint").alias("n_words"),
@@ -89,18 +94,21 @@ def bag_of_words(tokens: DataFrame, *keys: str) -> DataFrame:
 
 
 def top_words(tokens: DataFrame, levels: Mapping[str, str], k: int) -> DataFrame:
-    """The `k` commonest real words, and their shares, per value of each level's column.
-
-    The tokens are read once, and only their counts at the finest grain are copied to the levels.
-    """
-    finest = bag_of_words(tokens.where(~F.col("token").isin(*MARKERS, PLACEHOLDER)), *levels.values())
-    group = ["level_name", "level_value"]
-    values = [F.col(column).cast("string").alias(name) for name, column in levels.items()]
-    by_level = finest.unpivot(["token", "n"], values, *group).dropna(subset="level_value")
-    counts = by_level.groupBy(*group, "token").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy(*group).agg(F.sum("n").alias("total"))
-    top = top_per_group(counts, group, [F.desc("n"), "token"], k, "word_rank").join(totals, group)
-    return top.select(*group, "word_rank", "token", "n", (F.col("n") / F.col("total")).alias("share"))
+    """The `k` commonest real words, and their shares, per value of each level's column, in one pass."""
+    columns, group = list(levels.values()), ["level_name", "level_value"]
+    words = tokens.where(~F.col("token").isin(*MARKERS, PLACEHOLDER))
+    counts = words.groupingSets([[column, "token"] for column in columns], *columns, "token").count()
+    # A count has a value in the column of its own level at most.
+    counts = counts.dropna(how="all", subset=columns).select(
+        F.coalesce(*(F.when(F.col(column).isNotNull(), name) for name, column in levels.items())).alias("level_name"),
+        F.coalesce(*(F.col(column).cast("string") for column in columns)).alias("level_value"),
+        "token",
+        F.col("count").alias("n"),
+    )
+    # After counting, even the largest group has only one row per vocabulary token.
+    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*group)))
+    top = top_per_group(shares, group, [F.desc("n"), "token"], k, "word_rank")
+    return top.select(*group, "word_rank", "token", "n", "share")
 
 
 def number_entries(entries: DataFrame, order: Order) -> Sized:

@@ -1,5 +1,6 @@
 """Scoring and sampling with the counting model, against a dense model built in NumPy."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -104,7 +105,8 @@ def test_songs_are_the_steered_draws_varied_and_cut(spark, awkward_dir, tmp_path
     swaps = set()
     for row in rows:
         assert row.songs == row.generated_text.split("<e>")
-        words = row.generated_text.split(" ")
+        # The token "only last" has a space of its own.
+        words = re.split(" (?!last)", row.generated_text)
         assert words[:-1000] == [row.start_token] * (row.start_token is not None)
         swaps |= set(zip(row.drawn_tokens, words[-1000:]))
     assert {new for old, new in swaps if old == "w4"} == {"w3"}

@@ -62,6 +62,6 @@ def test_number_ones_are_filtered_in_the_scan_and_thinned_before_the_shuffle(pla
 
 
 @pytest.mark.parametrize("name", ["token_stream", "pos_tagged_tokens", "nearest_words"])
-def test_only_hot_keys_are_broadcast_when_nothing_is_small(plan_of, at_scale, name):
+def test_only_hot_keys_and_block_counts_are_broadcast_when_nothing_is_small(plan_of, at_scale, name):
     broadcasts = re.findall(r"\) BroadcastExchange\n(.*)", plan_of(name))
-    assert all("_salts" in columns for columns in broadcasts)
+    assert all(re.search("_salts|probe_blocks", columns) for columns in broadcasts)
