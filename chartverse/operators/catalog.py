@@ -29,14 +29,13 @@ def distinct_songs(charts: DataFrame) -> DataFrame:
     return song_spans(charts).select(*SONG, "song_id")
 
 
-def _widest_spans(spans: DataFrame, *extra: Column) -> DataFrame:
+def _widest_spans(spans: DataFrame) -> DataFrame:
     """Fold partial spans into one per song. Their order and any repeats don't matter."""
     widest = spans.groupBy(*SONG).agg(
         _song_id(),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.min("min_rank").alias("min_rank"),
-        *extra,
     )
     year, decade = year_decade(F.col("first_date"))
     return widest.withColumns({"song_year": year, "song_decade": decade})

@@ -45,9 +45,9 @@ def newest_pages(parsed: DataFrame) -> DataFrame:
 
 
 def newest_weeks(rows: DataFrame, version: Sequence[str]) -> DataFrame:
-    """Per week, all rows that have its greatest value of the `version` columns."""
-    newest = rows.groupBy(*WEEK).agg(F.max(F.struct(*version)).alias("newest")).select(*WEEK, "newest.*")
-    return rows.join(newest, [*WEEK, *version], "left_semi")
+    """Per week, the rows of one file or page: those with the greatest value of the `version` columns."""
+    age = F.rank().over(Window.partitionBy(*WEEK).orderBy(*map(F.desc, version)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def audit_weeks(charts: DataFrame) -> DataFrame:

@@ -202,7 +202,7 @@ def fit_topics(
     n_topics: int = N_TOPICS,
     seed: int = DEFAULT_SEED,
     max_iterations: int = 30,
-    tolerance: float = 0.01,
+    tolerance: float = 0.005,
 ) -> TopicModel:
     """Fit topics to a stored `doc_term_matrix`, with both priors at 1 / `n_topics`.
 

@@ -139,6 +139,5 @@ def chart_weeks_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     replace_weeks = partial(replace_groups, keys=charts.WEEK)
     store.merge(normalized_charts(spark, data_dir), replace_weeks, batch_id=0)
     records = chart_files.valid_records(chart_files.file_records(read_table(spark, data_dir, "chart_files")))
-    incoming = materialize(charts.normalize_charts(records))
-    store.merge(charts.newest_weeks(incoming, ["modified_at", "file_path"]), replace_weeks)
+    store.merge(charts.normalize_charts(charts.newest_weeks(records, ["modified_at", "file_path"])), replace_weeks)
     return store.read()

@@ -8,7 +8,7 @@ from chartverse.operators import generation, steering
 from chartverse.operators.generation import TEXT_LENGTH
 from chartverse.operators.sizing import Sized
 from chartverse.operators.topics import topic_weights
-from chartverse.plans.language import model_of_all_songs
+from chartverse.plans.language import model_of_all_songs, read_model
 from chartverse.plans.words import word_index
 from chartverse.scratch import new_folder
 from chartverse.session import run_together
@@ -62,17 +62,23 @@ def generate_songs(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    model_dir: str = "",
     length: int = TEXT_LENGTH,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write topic-steered text for every prompt, vary its words, and store it cut into `songs`.
 
+    The model is fitted on all songs, unless `model_dir` names one that `next_token_train_eval` stored.
     Labels that prompts ask for in vain go to `unknown_labels`, and tokens that a named topic can never
     draw to `unweighted_tokens`.
     """
     out_dir = out_dir or new_folder(spark, "generate_songs")
     prompts, terms, labels = (read_table(spark, data_dir, name) for name in ("prompts", "topic_terms", "topic_labels"))
-    model, index = run_together(spark, lambda: model_of_all_songs(spark, data_dir), lambda: word_index(spark, data_dir))
+    model, index = run_together(
+        spark,
+        lambda: read_model(spark, model_dir) if model_dir else model_of_all_songs(spark, data_dir),
+        lambda: word_index(spark, data_dir),
+    )
 
     def write_songs() -> DataFrame:
         texts = generation.generate(model, stored_steering(model.tokens, data_dir), prompts, length, seed)

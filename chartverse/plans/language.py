@@ -1,6 +1,5 @@
 """Fitting, tuning and judging the counting next-token model."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.operators import language, sequences, training
 from chartverse.operators.language import MIX_WEIGHT, NextTokenModel
+from chartverse.operators.sizing import measure
 from chartverse.plans.tokens import encoded_blocks
 from chartverse.plans.training import split_songs
 from chartverse.scratch import materialize, new_folder
@@ -32,6 +32,26 @@ def model_of_all_songs(spark: SparkSession, data_dir: str, mix_weight: float = M
     return language.fit_next_token(blocks, known, mix_weight)
 
 
+def write_model(model: NextTokenModel, path: str) -> None:
+    """Store a next-token model in the folder `path`."""
+    tokens = model.tokens.frame.withColumn("mix_weight", F.lit(model.mix_weight))
+    run_together(
+        tokens.sparkSession,
+        lambda: write_table(tokens, f"{path}/tokens"),
+        lambda: write_table(model.pairs.frame, f"{path}/pairs"),
+    )
+
+
+def read_model(spark: SparkSession, path: str) -> NextTokenModel:
+    """The model that `write_model` stored."""
+    tokens, pairs = run_together(
+        spark,
+        lambda: measure(spark.read.parquet(f"{path}/tokens"), mix_weight=f"coalesce(max(mix_weight), {MIX_WEIGHT})"),
+        lambda: measure(spark.read.parquet(f"{path}/pairs")),
+    )
+    return NextTokenModel(tokens.reshaped(tokens.frame.drop("mix_weight")), pairs, tokens.metrics["mix_weight"])
+
+
 def next_token_model(spark: SparkSession, data_dir: str, *, mix_weight: float = MIX_WEIGHT) -> DataFrame:
     """The smoothed probability of each token after the one before it."""
     return model_of_all_songs(spark, data_dir, mix_weight).seen_pairs()
@@ -95,12 +115,8 @@ def next_token_train_eval(
     split = split_songs(sequences.songs_of(blocks), data_dir, seed)
     split = split.reshaped(materialize(split.frame.select("song_id", "split_name")))
     fitted = language.fit_next_token(training.split_tokens(blocks, split, training.TRAIN), known, mix_weight)
-    tokens, pairs = run_together(
-        spark,
-        lambda: write_table(fitted.tokens.frame, f"{out_dir}/model/tokens"),
-        lambda: write_table(fitted.pairs.frame, f"{out_dir}/model/pairs"),
-    )
-    model = replace(fitted, tokens=fitted.tokens.reshaped(tokens), pairs=fitted.pairs.reshaped(pairs))
+    write_model(fitted, f"{out_dir}/model")
+    model = read_model(spark, f"{out_dir}/model")
     losses = split.frame.join(language.song_losses(model, blocks), "song_id", "left").fillna({"n_targets": 0})
     losses = write_table(losses, f"{out_dir}/song_losses")
     per_target = F.try_divide(F.sum(F.col("n_targets") * F.col("loss")), F.sum("n_targets"))

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.operators import search, synonyms, vocabulary
-from chartverse.operators.content import SONG_COLUMNS
+from chartverse.operators.content import SONG_COLUMNS, prepare
 from chartverse.operators.ordering import first_per_group
 from chartverse.operators.sizing import Sized
 from chartverse.operators.synonyms import NEIGHBORS, NOISE_VARIANCE
 from chartverse.operators.vocabulary import KEPT_WORDS
 from chartverse.plans.catalog import charted_songs, tagged_songs
 from chartverse.plans.content import prepared_lyrics
+from chartverse.plans.lyrics import collected_lyrics
 from chartverse.scratch import materialize, new_folder
 from chartverse.sources.tables import read_table, write_table
 
@@ -86,15 +87,21 @@ def model_tokens_build(
 
 
 def song_tokens_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size: int = KEPT_WORDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, collection_dir: str = "", size: int = KEPT_WORDS
 ) -> DataFrame:
     """Write the model tokens of the catalog's songs as `song_tokens.parquet`, the input of all models.
 
-    The models know a song by its id, so of songs that share one, the first to chart gets the tokens.
+    Catalog and lyrics come from the input tables, or from the output of `charts_to_tokens_run` in
+    `collection_dir`. Models know a song by its id, so of songs that share one, the first to chart counts.
     """
-    songs = first_per_group(tagged_songs(spark, data_dir), ["song_id"], ["first_date", "title"])
+    if collection_dir:
+        catalog = spark.read.parquet(f"{collection_dir}/catalog")
+        lyrics = collected_lyrics(spark, collection_dir).read().drop("added")
+    else:
+        catalog, lyrics = tagged_songs(spark, data_dir), read_table(spark, data_dir, "stored_lyrics")
+    songs = first_per_group(catalog, ["song_id"], ["first_date", "title"]).select(*SONG_COLUMNS)
     # Lyrics outside the catalog still count toward the vocabulary, as they do in `model_tokens_build`.
-    texts = prepared_lyrics(spark, data_dir).join(songs.select(*SONG_COLUMNS), "song_id", "left")
+    texts = prepare(lyrics).join(songs, "song_id", "left")
     tokens = synonyms.model_tokens(texts, word_index(spark, data_dir), size).dropna(subset="title")
     return write_table(tokens, f"{out_dir or new_folder(spark, 'song_tokens_build')}/song_tokens.parquet")
 

@@ -40,7 +40,7 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * parallelism(spark)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, 2 * parallelism(spark))),
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
@@ -48,7 +48,7 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that can run at once."""
+    """The number of tasks that can run at once: `spark.default.parallelism`, or else the present cores."""
     return spark.sparkContext.defaultParallelism
 
 

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from chartverse.operators.joins import CheckFailed
-from chartverse.plans import catalog, charts, collection, content, lyrics
-from chartverse.sources.tables import SchemaMismatch
+from chartverse.plans import catalog, charts, collection, content, lyrics, words
+from chartverse.sources.tables import SchemaMismatch, check_schema
 from tests.awkward_tables import awkward_tables, hour, week
 from tests.support import assert_same_rows, data_files, defined_rows, stopped_before, write_tables
 
@@ -125,6 +125,10 @@ def test_the_whole_run_restarts_at_the_unfinished_stage(spark, awkward_dir, tmp_
     assert counts == sizes | {table: len(rows) for table, rows in expected.items()}
     assert data_files(out / "invalid_records") and data_files(out / "conflicting_tags")
 
+    model_input = words.song_tokens_build(spark, awkward_dir, f"{tmp_path}/models", collection_dir=str(out))
+    assert_same_rows(model_input, defined_rows("song_tokens_build", f"{tmp_path}/collected"))
+    check_schema(spark, f"{tmp_path}/models", "song_tokens")
+
     files = data_files(out)
     assert dict(collection.charts_to_tokens_run(spark, awkward_dir, str(out)).collect()) == counts
     assert data_files(out) == files

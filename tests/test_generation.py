@@ -133,6 +133,14 @@ def test_songs_are_scored_by_a_model_of_the_training_songs_only(spark, awkward_d
     )
 
 
+def test_a_stored_model_generates_without_the_songs(spark, tmp_path):
+    songs_dir = write_tables(tmp_path / "songs", song_tokens=token_rows({"song": ["la", "di", "<e>", "la"]}))
+    language.write_model(language.model_of_all_songs(spark, songs_dir, mix_weight=1 - 1e-12), f"{tmp_path}/model")
+    data_dir = write_tables(tmp_path, prompts=[(1, "la", None)], topic_terms=[], topic_labels=[], word_vectors=[])
+    row = generation.generate_songs(spark, data_dir, model_dir=f"{tmp_path}/model", length=299).first()
+    assert row.songs == ["la di ", *[" la di "] * 99, ""]
+
+
 def test_tuning_goes_on_after_the_last_saved_step(spark, awkward_dir, tmp_path):
     with stopped_before("step-8"):
         language.smoothing_weight_fit(spark, awkward_dir, str(tmp_path))
