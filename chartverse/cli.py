@@ -5,8 +5,11 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from chartverse.jobs import all_jobs
 from chartverse.session import build_session
+from chartverse.sources.csv_tables import write_csv
 from chartverse.sources.tables import write_table
 
 
@@ -16,6 +19,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
     command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
     command.add_argument("--input", required=True, help="folder of the input tables")
     command.add_argument("--output", help="folder to write to; without it, the first rows are printed")
+    command.add_argument("--csv", action="store_true", help="export the resulting rows to <output>/<JOB>.csv")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
@@ -36,6 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         _add_job(commands, name, job)
     options = vars(parser.parse_args(argv))
     name, data_dir, out_dir = options.pop("job"), options.pop("input"), options.pop("output")
+    as_csv = options.pop("csv")
+    if as_csv and out_dir is None:
+        parser.error("--csv needs --output")
 
     writes_tables = "out_dir" in inspect.signature(jobs[name]).parameters
     if writes_tables:
@@ -43,5 +50,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = jobs[name](build_session(), data_dir, **options)
     if out_dir is None:
         result.show(truncate=60)
+    elif as_csv:
+        lists = {column: F.to_json(column) for column, kind in result.dtypes if kind.startswith("array")}
+        write_csv(result.withColumns(lists), f"{out_dir}/{name}.csv")
     elif not writes_tables:
         write_table(result, f"{out_dir}/{name}")

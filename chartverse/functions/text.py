@@ -59,7 +59,7 @@ def clean_lyrics(raw: Column) -> Column:
     Both patterns consume a failed attempt instead of retrying inside it, which keeps them linear on
     wrong pulls full of open brackets or digits.
     """
-    text = F.regexp_replace(raw, r"\[[^\]]*+\]|(\[[^\]]*+\z)", "$1")
+    text = F.regexp_replace(raw, r"(?=\[)(?:[^\]]*+\]|([^\]]*+))", "$1")
     text = F.regexp_replace(text, r"[0-9](?<![0-9]{2})[0-9]*+Embed", "")
     return F.regexp_replace(text, r"\A[^\n]*+\n?", "")
 

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_uniform
 from chartverse.functions.text import SONG_END, split_at
 from chartverse.operators.arrays import to_lists, to_matrix
+from chartverse.operators.jitter import NOISE_VARIANCE, jitter_sequences
 from chartverse.operators.language import NextTokenModel
 from chartverse.operators.sizing import Sized
 from chartverse.operators.steering import NO_CONTEXT, SITUATION, Steering
 from chartverse.operators.stepwise import draw_by_joins
-from chartverse.operators.synonyms import NOISE_VARIANCE, jitter_sequences
 from chartverse.session import parallelism, run_together
 
 TEXT_LENGTH = 1000

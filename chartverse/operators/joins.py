@@ -43,23 +43,38 @@ def validated_join(
     return left.join(right, list(on), how)
 
 
+def _broadcast_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    kinds = dict(facts.dtypes)
+    if any(kinds[key] != "string" for key in on):
+        return facts.join(F.broadcast(table), on, how)
+    # Tasks that share a broadcast probe it several times faster by a number than by text. The texts are
+    # still compared, as a range, because Spark would put an equality back into the hash key.
+    theirs = [f"_{key}" for key in on]
+    same_hash = f"xxhash64({', '.join(on)}) = xxhash64({', '.join(theirs)})"
+    same_key = " AND ".join([same_hash, *(f"{key} BETWEEN _{key} AND _{key}" for key in on)])
+    renamed = table.withColumnsRenamed(dict(zip(on, theirs)))
+    return facts.join(F.broadcast(renamed), F.expr(same_key), how).drop(*theirs)
+
+
+def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    n_salts = F.least("count", F.lit(parallelism(facts.sparkSession)))
+    commonest = facts.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(_SALTED_KEYS)
+    hot = F.broadcast(materialize(commonest.select(*on, n_salts.alias("_salts"))))
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = facts.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
 def lookup(facts: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of any kind from `facts`, whose keys may be very uneven, to few rows per key.
 
     A small table is broadcast. Otherwise the facts of the commonest keys stay as spread out as they
     came in, and only the table rows of those keys are copied to meet them. Spark's own skew handling
     is not enough here, as it gives up when one side comes straight from an aggregate on the key.
+    The order of the resulting columns is not fixed.
     """
-    on = list(on)
-    if table.is_small:
-        return facts.join(F.broadcast(table.frame), on, how)
-    n_salts = parallelism(facts.sparkSession)
-    commonest = facts.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(_SALTED_KEYS)
-    hot = F.broadcast(materialize(commonest.select(*on, F.least("count", F.lit(n_salts)).alias("_salts"))))
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.frame.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    return (_broadcast_join if table.is_small else _salted_join)(facts, table.frame, list(on), how)
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

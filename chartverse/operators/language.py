@@ -1,4 +1,4 @@
-"""A next-token model fitted by counting, and the losses that judge it.
+"""A next-token model fitted by counting, and the losses that measure it.
 
 With `n` the count of a pair of neighbouring tokens and `c` that of all pairs with its context,
 
@@ -30,11 +30,18 @@ class NextTokenModel:
     pairs: Sized
     mix_weight: float = MIX_WEIGHT
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.mix_weight < 1:
+            raise ValueError("The mixing weight must be at least 0 and below 1.")
+
+    @property
+    def contexts(self) -> Sized:
+        """`context_n` by `context_id`."""
+        return self.tokens.select("token_id AS context_id", "context_n")
+
     def _with_probability(self, counted: DataFrame) -> DataFrame:
-        frame = self.tokens.frame
-        contexts = self.tokens.reshaped(frame.select(F.col("token_id").alias("context_id"), "context_n"))
-        rows = lookup(counted, contexts, ["context_id"], "left")
-        rows = lookup(rows, self.tokens.reshaped(frame.select("token_id", "unigram")), ["token_id"])
+        rows = lookup(counted, self.contexts, ["context_id"], "left")
+        rows = lookup(rows, self.tokens.select("token_id", "unigram"), ["token_id"])
         seen = F.coalesce("n", F.lit(0)) / F.col("context_n")
         mixed = self.mix_weight * seen + (1 - self.mix_weight) * F.col("unigram")
         prob = F.when(F.col("context_n") > 0, mixed).otherwise(F.col("unigram"))
@@ -54,8 +61,7 @@ def _spell_out(rows: DataFrame, vocabulary: Sized, **names: str) -> DataFrame:
     """`rows` with each id column in `names` replaced, in place, by a column of tokens."""
     result = rows
     for id_column, name in names.items():
-        renamed = vocabulary.frame.select(F.col("token_id").alias(id_column), F.col("token").alias(name))
-        result = lookup(result, vocabulary.reshaped(renamed), [id_column])
+        result = lookup(result, vocabulary.select(f"token_id AS {id_column}", f"token AS {name}"), [id_column])
     return result.select(*(names.get(column, column) for column in rows.columns))
 
 
@@ -99,6 +105,7 @@ def two_token_counts(blocks: DataFrame, vocabulary: Sized) -> DataFrame:
 
 
 def _loss(probability: Column | str) -> Column:
+    """-ln of a probability, and never the negative zero."""
     return F.abs(F.log(probability))
 
 
@@ -134,10 +141,9 @@ def held_out_pairs(blocks: DataFrame, vocabulary: Sized, by: str = "song_decade"
             by, "token_id", unigram.alias("unigram"), elsewhere("context_n", "token_id").alias("context_n")
         )
     )
-    contexts = tokens.frame.select(by, F.col("token_id").alias("context_id"), "context_n")
     pairs = counts.frame.dropna(subset="context_id").withColumn("pair_n", elsewhere("n", *PAIR))
-    pairs = lookup(pairs, tokens.reshaped(contexts), [by, "context_id"])
-    pairs = lookup(pairs, tokens.reshaped(tokens.frame.drop("context_n")), [by, "token_id"])
+    pairs = lookup(pairs, tokens.select(by, "token_id AS context_id", "context_n"), [by, "context_id"])
+    pairs = lookup(pairs, tokens.select(by, "token_id", "unigram"), [by, "token_id"])
     return pairs.select(by, "n", F.try_divide("pair_n", "context_n").alias("seen"), "unigram")
 
 

@@ -86,7 +86,7 @@ def _with_weights(matrix: DataFrame, terms: Sized) -> tuple[DataFrame, Callable]
     Small models are broadcast. With a large one, each song is joined with the weights of its own terms.
     """
     if terms.is_small:
-        table = terms.reshaped(terms.frame.select("token_id", "weights")).to_arrow().sort_by("token_id")
+        table = terms.select("token_id", "weights").to_arrow().sort_by("token_id")
         shared = matrix.sparkSession.sparkContext.broadcast(to_matrix(table["weights"]))
     else:
         cells = matrix.select("song_id", F.explode("token_ids").alias("token_id"))

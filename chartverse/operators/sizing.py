@@ -34,6 +34,10 @@ class Sized:
         added = max(0, len(frame.columns) - len(self.frame.columns))
         return replace(self, frame=frame, n_bytes=self.n_bytes + 8 * added * self.n_rows)
 
+    def select(self, *columns: str) -> "Sized":
+        """Some of the columns, each perhaps renamed as in `old AS new`."""
+        return self.reshaped(self.frame.selectExpr(*columns))
+
     def to_arrow(self) -> pa.Table:
         """Fetch a small table in order to broadcast it."""
         if not self.is_small:

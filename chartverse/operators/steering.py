@@ -14,6 +14,7 @@ from chartverse.operators.language import NextTokenModel
 from chartverse.operators.ordering import top_per_group
 from chartverse.operators.sizing import Sized, measure
 from chartverse.operators.topics import label_rows, steer_weights
+from chartverse.scratch import materialize
 
 PLAIN_STYLE = 0
 NO_CONTEXT = -1
@@ -39,10 +40,10 @@ class Steering:
 
     def requests(self, prompts: DataFrame, vocabulary: Sized) -> DataFrame:
         """Add each prompt's `style`, whether it is `steered`, and its start token's `context_id`."""
-        ids = vocabulary.frame.select(F.col("token").alias("start_token"), F.col("token_id").alias("context_id"))
+        ids = vocabulary.select("token AS start_token", "token_id AS context_id")
         style = F.coalesce(_mapped("topic_label", self.styles, "string"), F.lit(PLAIN_STYLE))
         return (
-            lookup(prompts, vocabulary.reshaped(ids), ["start_token"], "left")
+            lookup(prompts, ids, ["start_token"], "left")
             .fillna({"context_id": NO_CONTEXT})
             .withColumns({"style": style, "steered": style != PLAIN_STYLE})
         )
@@ -70,28 +71,32 @@ def topic_steering(vocabulary: Sized, topic_terms: DataFrame, labels: DataFrame)
     return Steering({label: style for label, style in styles.items() if style in weights.metrics["styles"]}, weights)
 
 
-def likeliest_next(model: NextTokenModel, steering: Steering, prompts: DataFrame, k: int) -> DataFrame:
-    """The `k` most probable tokens after each prompt's start token, in its style.
+def _backoff() -> Column:
+    return F.col("unigram") * F.col("steer_weight")
 
-    Equal requests are worked out once. Tokens never seen after a context keep the same order after
-    every context, so only those near the top of that order have to compete with the seen ones.
-    """
-    requests = steering.requests(prompts, model.tokens)
-    contexts = model.tokens.hinted().select(F.col("token_id").alias("context_id"), "context_n")
-    asked = requests.select(*SITUATION).distinct().join(contexts, "context_id", "left").fillna({"context_n": 0})
 
-    backoff = F.col("unigram") * F.col("steer_weight")
-    style = Window.partitionBy("style").orderBy(backoff.desc())
+def _styled_tokens(model: NextTokenModel, steering: Steering, k: int) -> Sized:
+    """Each style's tokens with its `backoff_total`, and whether a token `competes` even if never seen.
+
+    Unseen tokens keep the same order after every context, so only the first `k` of that order, and
+    those that may tie with the last of them, can be among the `k` likeliest.
+    """
+    style = Window.partitionBy("style").orderBy(_backoff().desc())
     style = style.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     may_tie = 2 * 10.0**-TIE_DECIMALS * F.max("steer_weight").over(style) / (1 - model.mix_weight)
-    tokens = measure(
-        steering.weights.frame.join(model.tokens.hinted().drop("context_n"), "token_id").withColumns(
-            {
-                "backoff_total": F.sum(backoff).over(style),
-                "competes": backoff >= F.coalesce(F.nth_value(backoff, k).over(style), F.lit(0)) - may_tie,
-            }
-        )
-    )
+    competes = _backoff() >= F.zeroifnull(F.nth_value(_backoff(), k).over(style)) - may_tie
+    tokens = lookup(steering.weights.frame, model.tokens.select("token_id", "token", "unigram"), ["token_id"])
+    return measure(tokens.withColumns({"backoff_total": F.sum(_backoff()).over(style), "competes": competes}))
+
+
+def likeliest_next(model: NextTokenModel, steering: Steering, prompts: DataFrame, k: int) -> DataFrame:
+    """The `k` most probable tokens after each prompt's start token, in its style.
+
+    Equal requests are worked out once, and none is scored against the whole vocabulary.
+    """
+    requests, tokens = steering.requests(prompts, model.tokens), _styled_tokens(model, steering, k)
+    asked = lookup(requests.select(*SITUATION).distinct(), model.contexts, ["context_id"], "left")
+    asked = materialize(asked.fillna({"context_n": 0}))
     seen = asked.join(model.pairs.frame, "context_id")
     unseen = asked.join(tokens.hinted().where("competes").select("style", "token_id", F.lit(0).alias("n")), "style")
     candidates = seen.unionByName(unseen).groupBy(*SITUATION, "context_n", "token_id").agg(F.max("n").alias("n"))
@@ -100,7 +105,7 @@ def likeliest_next(model: NextTokenModel, steering: Steering, prompts: DataFrame
     from_pairs = mix * F.col("n") / F.greatest("context_n", F.lit(1)) * F.col("steer_weight")
     total = F.sum(from_pairs).over(Window.partitionBy(*SITUATION)) + (1 - mix) * F.col("backoff_total")
     scored = lookup(candidates, tokens, ["style", "token_id"]).select(
-        *SITUATION, "token", ((from_pairs + (1 - mix) * backoff) / total).alias("prob")
+        *SITUATION, "token", ((from_pairs + (1 - mix) * _backoff()) / total).alias("prob")
     )
     top = top_per_group(scored, SITUATION, [F.rint(F.col("prob") * 10**TIE_DECIMALS).desc(), "token"], k, "token_rank")
     return lookup(requests, measure(top), SITUATION).select("prompt_id", "token_rank", "steered", "token", "prob")

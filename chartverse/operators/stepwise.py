@@ -28,8 +28,7 @@ _BACKOFF = NO_CONTEXT - 1
 def _intervals(model: NextTokenModel, steering: Steering) -> Sized:
     """Per situation and token, its `mass` from `low` to `high`, and the line's `total` and `n_cells`."""
     tokens, mix = model.tokens.frame, model.mix_weight
-    contexts = model.tokens.reshaped(tokens.select(F.col("token_id").alias("context_id"), "context_n"))
-    seen = lookup(model.pairs.frame, contexts, ["context_id"])
+    seen = lookup(model.pairs.frame, model.contexts, ["context_id"])
     masses = seen.select("context_id", "token_id", (mix * F.col("n") / F.col("context_n")).alias("mass"))
     masses = masses.union(tokens.select(F.lit(_BACKOFF), "token_id", (1 - mix) * F.col("unigram")))
     line = Window.partitionBy(*SITUATION)
@@ -77,7 +76,7 @@ def _points(prompts: DataFrame, uniform: Column) -> DataFrame:
 
 def _gathered(steps: DataFrame, intervals: Sized, vocabulary: Sized) -> DataFrame:
     """`draws` per prompt. A token could have come from either line, so both add to its probability."""
-    masses = intervals.reshaped(intervals.frame.select(*SITUATION, "token_id", "mass"))
+    masses = intervals.select(*SITUATION, "token_id", "mass")
     steps = lookup(steps.withColumnRenamed("drawn_after", "context_id"), masses, [*SITUATION, "token_id"], "left")
     steps = lookup(steps.fillna({"mass": 0.0}), _backoff_rows(masses, "mass"), ["style", "token_id"])
     draws = F.struct(

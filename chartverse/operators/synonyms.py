@@ -1,40 +1,29 @@
-"""Swapping words for their neighbours in vector space: to shrink a vocabulary, or to widen it again."""
+"""Shrinking a vocabulary: a word that is not kept becomes the nearest kept word, if one is near enough."""
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.functions.seeded import DEFAULT_SEED, seeded_hash
-from chartverse.functions.text import MARKERS, NO_MATCH, PLACEHOLDER, is_word, words_of
-from chartverse.operators.arrays import is_present, to_lists, to_matrix
+from chartverse.functions.text import NO_MATCH, PLACEHOLDER, is_word, words_of
 from chartverse.operators.joins import lookup
-from chartverse.operators.search import nearest_rows, nearest_words, with_neighbors
-from chartverse.operators.sequences import collect_in_order
+from chartverse.operators.search import nearest_words
 from chartverse.operators.sizing import Sized, measure
 from chartverse.operators.vocabulary import KEPT_WORDS, kept_words, word_counts
 from chartverse.scratch import materialize
 
-# How many neighbours are searched for a kept word, and the variance of the noise that varies a word.
+# How many of a word's neighbours are searched for a kept word.
 NEIGHBORS = 100
-NOISE_VARIANCE = 0.2
-
-_TOKENS_AT_ONCE = 10_000
 
 
 def _replacements(counts: DataFrame, index: Sized, size: int, top_n: int) -> Sized:
     """The kept words, and the other words that have a kept one among their `top_n` neighbours."""
-    kept = F.broadcast(materialize(kept_words(counts, size)))
-    neighbors = nearest_words(counts.join(kept, "word", "left_anti"), index, top_n)
+    kept = measure(kept_words(counts, size))
+    neighbors = nearest_words(lookup(counts, kept, ["word"], "left_anti"), index, top_n)
     similar = (
-        neighbors.join(kept.withColumnRenamed("word", "neighbor"), "neighbor")
+        lookup(neighbors, kept.select("word AS neighbor"), ["neighbor"])
         .groupBy("word")
         .agg(F.min_by("neighbor", "neighbor_rank").alias("replacement"), F.min("neighbor_rank").alias("neighbor_rank"))
     )
-    return measure(similar.unionByName(kept.withColumn("replacement", F.col("word")), allowMissingColumns=True))
+    return measure(similar.unionByName(kept.frame.withColumn("replacement", F.col("word")), allowMissingColumns=True))
 
 
 def _outcome() -> Column:
@@ -87,76 +76,3 @@ def coverage(
     totals = words.join(replacements.hinted(), "word", "left").groupBy("song_decade")
     totals = totals.agg(F.sum("n").alias("n_words"), *outcomes)
     return totals.withColumn("coverage", (F.col("n_kept") + F.col("n_similar")) / F.col("n_words"))
-
-
-def _with_noise(vectors: np.ndarray, keys: np.ndarray, steps: np.ndarray, variance: float) -> np.ndarray:
-    """Each vector plus normal noise: a stretch of its key's SplitMix64 sequence, put through Box-Muller."""
-    counters = steps.astype(np.int64)[:, None] * vectors.shape[1] + np.arange(vectors.shape[1])
-    state = keys.view(np.uint64)[:, None] + counters.view(np.uint64) * 0x9E3779B97F4A7C15
-    state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
-    state = (state ^ (state >> 27)) * 0x94D049BB133111EB
-    state ^= state >> 31
-    radius = np.sqrt(-2 * variance * np.log(((state >> 32) + 0.5) / 2**32))
-    return vectors + radius * np.cos((state & 0xFFFFFFFF) * (2 * np.pi / 2**32))
-
-
-def _jitter_rows(
-    rows: DataFrame, key: str, column: str, index: Sized, variance: float, seed: int, unvaried: Sequence[str]
-) -> DataFrame:
-    """`jitter_words` for rows that `key` and `step` identify together."""
-
-    def add_noise(vectors: pa.Array, keys: pa.Array, steps: pa.Array) -> pa.Array:
-        present = is_present(vectors)
-        noisy = _with_noise(to_matrix(vectors), keys.to_numpy()[present], steps.to_numpy()[present], variance)
-        return to_lists(noisy.ravel(), len(vectors), present)
-
-    variable = index.frame.where(~F.col("word").isin(*unvaried)).withColumnRenamed("word", column)
-    noisy_vector = F.arrow_udf(add_noise, "array<double>")("vector", seeded_hash(seed, "noise", key), "step")
-    noisy = lookup(rows, index.reshaped(variable), [column], "left")
-    noisy = noisy.select(*rows.columns, noisy_vector.alias("noisy_vector"))
-    found = with_neighbors(noisy, [key, "step"], "noisy_vector", index, 1)
-    return found.select(*noisy.columns, F.coalesce(F.get("neighbors", 0)["neighbor"], column).alias("new_word"))
-
-
-def jitter_words(
-    rows: DataFrame, key: str, column: str, index: Sized, variance: float = NOISE_VARIANCE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Add `noisy_vector`, the vector of the word in `column` plus noise, and the `new_word` nearest to it.
-
-    The noise depends only on `seed` and the row's unique `key`. A word without a vector stays.
-    """
-    return _jitter_rows(rows.withColumn("step", F.lit(0)), key, column, index, variance, seed, ()).drop("step")
-
-
-def jitter_sequences(
-    rows: DataFrame, key: str, column: str, index: Sized, variance: float = NOISE_VARIANCE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Add `varied_tokens`: `jitter_words` applied afresh to each token of the array `column` but the markers.
-
-    With a broadcast index the arrays stay whole. Otherwise they are taken apart, with the same result.
-    """
-    if not index.is_small:
-        rows = materialize(rows)
-        tokens = rows.select(key, F.posexplode(column).alias("step", "token"))
-        varied = _jitter_rows(tokens, key, "token", index, variance, seed, MARKERS).groupBy(key)
-        return rows.join(varied.agg(collect_in_order("new_word", "step").alias("varied_tokens")), key, "left")
-    shared = rows.sparkSession.sparkContext.broadcast(index.to_arrow().sort_by("word"))
-
-    def vary(sequences: pa.Array, keys: pa.Array) -> pa.Array:
-        words, vectors = shared.value["word"].combine_chunks(), to_matrix(shared.value["vector"])
-        tokens, row = sequences.flatten(), sequences.value_parent_indices().to_numpy()
-        starts = np.append(0, sequences.value_lengths().to_numpy().cumsum())
-        own = pc.index_in(tokens, words)
-        varies = is_present(own) & ~is_present(pc.index_in(tokens, pa.array(MARKERS)))
-        steps = np.flatnonzero(varies) - starts[row[varies]]
-        noisy = _with_noise(vectors[own.filter(varies)], keys.to_numpy()[row[varies]], steps, variance)
-        new_words = words.take(nearest_rows(noisy, vectors))
-        return pa.ListArray.from_arrays(starts, pc.replace_with_mask(tokens, varies, new_words))
-
-    def vary_in_parts(sequences: pa.Array, keys: pa.Array) -> pa.Array:
-        step = max(1, _TOKENS_AT_ONCE * len(keys) // max(1, len(sequences.flatten())))
-        parts = (slice(at, at + step) for at in range(0, len(keys), step))
-        return pa.concat_arrays([vary(sequences[part], keys[part]) for part in parts])
-
-    varied = F.arrow_udf(vary_in_parts, "array<string>")
-    return rows.withColumn("varied_tokens", varied(column, seeded_hash(seed, "noise", key)))

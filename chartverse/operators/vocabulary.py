@@ -132,9 +132,9 @@ def first_seen_vocab(tokens: DataFrame) -> Sized:
 
 def encode_tokens(tokens: DataFrame, vocabulary: Sized) -> DataFrame:
     """Add `token_id`; it is null for a null or unknown `token`."""
-    return lookup(tokens, vocabulary.reshaped(vocabulary.frame.select("token", "token_id")), ["token"], "left")
+    return lookup(tokens, vocabulary.select("token", "token_id"), ["token"], "left")
 
 
 def decode_tokens(ids: DataFrame, vocabulary: Sized) -> DataFrame:
     """Add `token`; it is null for a null or unknown `token_id`."""
-    return lookup(ids, vocabulary.reshaped(vocabulary.frame.select("token", "token_id")), ["token_id"], "left")
+    return lookup(ids, vocabulary.select("token", "token_id"), ["token_id"], "left")

@@ -21,6 +21,7 @@ __all__ = [
     "artist_genders",
     "catalog_merge_refresh",
     "gender_share_by_decade",
+    "hits_by_decade",
     "join_key_violations",
     "song_catalog_build",
     "top_artists_by_decade",
@@ -48,6 +49,11 @@ def artist_genders(spark: SparkSession, data_dir: str) -> DataFrame:
     return artist_labels(spark, data_dir).drop("n_genders")
 
 
+def hits_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many songs every artist first charted in each decade."""
+    return catalog.hits_by_decade(charted_songs(spark, data_dir))
+
+
 def top_artists_by_decade(spark: SparkSession, data_dir: str, *, k: int = catalog.TOP_ARTISTS) -> DataFrame:
     """The artists with the most charting songs in each decade."""
     return catalog.top_artists(charted_songs(spark, data_dir), k)

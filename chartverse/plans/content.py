@@ -1,5 +1,6 @@
 """From stored lyrics to the corpus and its section, line and token tables."""
 
+import string
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ __all__ = [
     "content_tables_build",
     "lyric_lines",
     "lyric_sections",
+    "lyric_tokens",
     "pos_tag_guesser",
     "pos_tagged_tokens",
     "prepared_lyrics",
@@ -28,8 +30,9 @@ __all__ = [
     "song_structure_rollup",
 ]
 
-# Anything but plain lower-case letters, digits, spaces and the brackets of the markers.
-UNWANTED_CHARACTERS = "[^a-z0-9 <>]"
+# Anything but plain lower-case letters, digits, spaces and the brackets of the markers. They are
+# spelt out because Java matches a class made of several ranges about ten times more slowly.
+UNWANTED_CHARACTERS = f"[^{string.ascii_lowercase}{string.digits} <>]"
 
 LENGTH_PERCENTS = (25, 50, 75, 90, 99)
 
@@ -55,6 +58,11 @@ def lyric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.lines(lyric_sections(spark, data_dir))
 
 
+def lyric_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared lyrics as numbered tokens within their lines, also for songs outside the catalog."""
+    return content.tokens(lyric_lines(spark, data_dir))
+
+
 def pruned_lyric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines left by the limits on sections per song, lines per section and words per line."""
     return content.pruned_lines(prepared_lyrics(spark, data_dir))
@@ -91,7 +99,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of lyric length per decade, to judge the limit that removes wrong pulls."""
+    """Quantiles of lyric length per decade, to check the limit that removes wrong pulls."""
     return content.length_quantiles(_untagged_corpus(spark, data_dir), "song_decade", LENGTH_PERCENTS)
 
 

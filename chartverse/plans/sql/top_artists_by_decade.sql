@@ -1,7 +1,5 @@
 -- The 200 artists with the most songs in each decade.
--- uses: song_catalog_build
-SELECT song_decade, artist_strip, count(*) AS num_hits,
-       row_number() OVER (PARTITION BY song_decade ORDER BY num_hits DESC, artist_strip)::INT AS artist_rank
-FROM song_catalog_build
-GROUP BY song_decade, artist_strip
+-- uses: hits_by_decade
+SELECT *, row_number() OVER (PARTITION BY song_decade ORDER BY num_hits DESC, artist_strip)::INT AS artist_rank
+FROM hits_by_decade
 QUALIFY artist_rank <= 200

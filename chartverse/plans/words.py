@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.operators import search, synonyms, vocabulary
 from chartverse.operators.content import SONG_COLUMNS, prepare
+from chartverse.operators.jitter import NOISE_VARIANCE, jitter_words
 from chartverse.operators.ordering import first_per_group
 from chartverse.operators.sizing import Sized
-from chartverse.operators.synonyms import NEIGHBORS, NOISE_VARIANCE
+from chartverse.operators.synonyms import NEIGHBORS
 from chartverse.operators.vocabulary import KEPT_WORDS
 from chartverse.plans.catalog import charted_songs, tagged_songs
 from chartverse.plans.content import prepared_lyrics
@@ -111,4 +112,4 @@ def jittered_words(
 ) -> DataFrame:
     """Each prompt's first word swapped for a random near neighbour, by adding noise to its vector."""
     prompts = read_table(spark, data_dir, "prompts").select("prompt_id", "start_token")
-    return synonyms.jitter_words(prompts, "prompt_id", "start_token", word_index(spark, data_dir), variance, seed)
+    return jitter_words(prompts, "prompt_id", "start_token", word_index(spark, data_dir), variance, seed)

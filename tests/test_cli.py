@@ -1,10 +1,13 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from chartverse.cli import main
 from chartverse.jobs import all_jobs
 from chartverse.operators.joins import CheckFailed
+from chartverse.sources.csv_tables import scan_csv
 from tests.support import assert_same_rows, defined_rows
 
 
@@ -14,6 +17,12 @@ def test_a_report_is_written_under_its_name(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/top_artists_by_decade"), leaders)
 
 
+def test_csv_export_spells_lists_as_json(spark, awkward_dir, tmp_path):
+    main(["encoded_songs", "--input", awkward_dir, "--output", str(tmp_path), "--csv"])
+    rows = scan_csv(spark, f"{tmp_path}/encoded_songs.csv", "song_id string, token_ids string").collect()
+    assert_same_rows([(song, json.loads(ids)) for song, ids in rows], defined_rows("encoded_songs", awkward_dir))
+
+
 def test_a_job_gets_its_folder_and_date(spark, awkward_dir, tmp_path):
     main(["chart_backfill", "--input", awkward_dir, "--output", str(tmp_path), "--as-of", "1960-01-01"])
     assert [path.name for path in tmp_path.glob("chart_weeks/*/chart_date=*")] == ["chart_date=1958-12-27"]
