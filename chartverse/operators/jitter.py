@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_hash
 from chartverse.functions.text import MARKERS
 from chartverse.operators.arrays import is_present, to_lists, to_matrix
+from chartverse.operators.cosine import nearest_rows
 from chartverse.operators.joins import lookup
-from chartverse.operators.search import nearest_rows, with_neighbors
+from chartverse.operators.search import with_neighbors
 from chartverse.operators.sequences import collect_in_order
 from chartverse.operators.sizing import Sized
 from chartverse.scratch import materialize

@@ -1,7 +1,7 @@
 """Cosine search over word vectors, exact or approximate.
 
-Spark hands every task a block of queries and a block of words. The task compares them in one matrix
-product and returns only each query's best, so no row is ever made for a pair of words.
+Spark hands every task a block of queries and a block of words. The task compares them by matrix
+products and returns only each query's best, so no row is ever made for a pair of words.
 """
 
 import math
@@ -15,18 +15,13 @@ from pyspark.sql.types import StructType
 
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_hash
 from chartverse.operators.arrays import is_present, to_lists, to_matrix
+from chartverse.operators.cosine import TIE_DECIMALS, nearest, unit
 from chartverse.operators.ordering import top_per_group
 from chartverse.operators.sizing import Sized, measure
 from chartverse.session import parallelism
 from chartverse.sources.tables import small_table
 
-# Cosines that agree to this many decimals are tied, and then the smaller word comes first.
-TIE_DECIMALS = 9
-
 _NEIGHBORS = "array<struct<neighbor: string, cosine: double>>"
-_SINGLE_PRECISION_ERROR = 1e-4
-_TILE_QUERIES, _TILE_WORDS = 32, 1024
-_MAX_SHORTLIST = 2_000_000
 _BLOCK_ROWS = 50_000
 
 _MAX_CELLS = 1024
@@ -40,63 +35,13 @@ def search_index(vectors: DataFrame) -> Sized:
     return measure(vectors.select("word", "vector").where(F.exists("vector", lambda value: value != 0)))
 
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return _unit(to_matrix(vectors))
-
-
-def _contenders(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's `k` best scores, and of any others too close to rule out."""
-    rows = np.arange(len(scores))[:, None]
-    best = scores.argmax(axis=1)[:, None] if k == 1 else np.argpartition(scores, -k, axis=1)[:, -k:]
-    floor = scores[rows, best].min(axis=1) - _SINGLE_PRECISION_ERROR
-    scores[rows, best] = -np.inf
-    doubtful = np.flatnonzero(scores.max(axis=1) >= floor)
-    close_rows, close_columns = np.nonzero(scores[doubtful] >= floor[doubtful, None])
-    return np.append(rows.repeat(k), doubtful[close_rows]), np.append(best, close_columns)
-
-
-def _shortlist(queries: np.ndarray, tiles: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
-    """`_contenders` in single precision, from products small enough to stay in the processor's cache."""
-    buffer, found = np.empty((_TILE_QUERIES, sum(tile.shape[1] for tile in tiles)), np.float32), []
-    for start in range(0, len(queries), _TILE_QUERIES):
-        block = queries[start : start + _TILE_QUERIES].astype(np.float32)
-        scores = buffer[: len(block)]
-        for number, tile in enumerate(tiles):
-            np.matmul(block, tile, out=scores[:, number * _TILE_WORDS : (number + 1) * _TILE_WORDS])
-        rows, columns = _contenders(scores, k)
-        found.append((start + rows, columns))
-    return np.concatenate(found, axis=1)
-
-
-def _nearest(queries: np.ndarray, directions: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per unit query, the numbers and cosines of its `k` nearest `directions`, ranked in double precision."""
-    found, cosines = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    rough = directions.astype(np.float32)
-    tiles = [rough[start : start + _TILE_WORDS].T.copy() for start in range(0, len(rough), _TILE_WORDS)]
-    # Equal vectors are all shortlisted together, so a step must have room for every word.
-    step = max(1, _MAX_SHORTLIST // max(len(rough), 1))
-    for start in range(0, len(queries) if k else 0, step):
-        block = queries[start : start + step]
-        rows, columns = _shortlist(block, tiles, k)
-        exact = (block[rows] * directions[columns]).sum(axis=1)
-        order = np.lexsort((columns, -exact.round(TIE_DECIMALS), rows))
-        kept = order[np.searchsorted(rows[order], np.arange(len(block)))[:, None] + np.arange(k)]
-        found[start : start + step], cosines[start : start + step] = columns[kept], exact[kept]
-    return found, cosines
-
-
-def nearest_rows(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Per query, the row of `vectors` with the highest cosine; of tied rows, the first."""
-    return _nearest(_unit(queries), _unit(vectors), 1)[0][:, 0]
+    return unit(to_matrix(vectors))
 
 
 def _best_matches(vectors: pa.Array, words: pa.Array, directions: np.ndarray, k: int) -> pa.Array:
     """Per vector, the `k` nearest of the sorted `words`, with their cosines."""
-    found, cosines = _nearest(_directions(vectors), directions, min(k, len(words)))
+    found, cosines = nearest(_directions(vectors), directions, k)
     matches = pa.StructArray.from_arrays([words.take(found.ravel()), cosines.ravel()], ["neighbor", "cosine"])
     return to_lists(matches, len(vectors), is_present(vectors))
 
@@ -182,7 +127,7 @@ def _cell_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
     for _ in range(_CLUSTERING_STEPS):
         sums = 1e-6 * centres
         np.add.at(sums, (sample @ centres.T).argmax(axis=1), sample)
-        centres = _unit(sums)
+        centres = unit(sums)
     return centres
 
 
@@ -194,7 +139,7 @@ def _routes(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _cells_needed(sample: np.ndarray, routes: np.ndarray, k: int, recall: float) -> int:
     """How many cells of its route a sampled word must search to find `recall` of its `k` sampled neighbours."""
     trial = slice(_CALIBRATION_QUERIES)
-    neighbors = _nearest(sample[trial], sample, min(k + 1, len(sample)))[0][:, 1:]
+    neighbors = nearest(sample[trial], sample, min(k + 1, len(sample)))[0][:, 1:]
     depths = np.take_along_axis(routes[trial].argsort(axis=1), routes[neighbors, 0], axis=1)
     return int(np.quantile(depths, recall, method="higher")) + 1
 

@@ -1,9 +1,9 @@
 """Songs as ordered sequences of tokens.
 
-The token table is the largest there is, so it is shuffled once, as packed integers, into *blocks*:
-the ids of one song within a stretch of 4,096 positions. A normal song is one block. A wrong pull of
-any length becomes many, which spread over the cluster like other rows. Streams, windows and n-grams
-are all cut from blocks.
+The token table is the largest there is, so its rows are never shuffled one by one. They are gathered
+into *blocks*: the ids of one song within a stretch of 4,096 positions. A normal song is one block. A
+wrong pull of any length becomes many, which spread over the cluster like other rows. Streams, windows
+and n-grams are all cut from blocks.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from chartverse.operators.vocabulary import encode_tokens
 # The longest context that `ngrams` can give a token.
 MAX_CONTEXT = 4
 
+_RUN_LENGTH = 2**5
 _BLOCK_BITS = 12
 _BLOCK = ["song_id", "block_num"]
 
@@ -27,14 +28,16 @@ def collect_in_order(value: Column | str, order: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
 
 
-def _block_num() -> Column:
-    return F.shiftright("token_num", _BLOCK_BITS).alias("block_num")
+def _block_num(position: str) -> Column:
+    return F.shiftright(position, _BLOCK_BITS).alias("block_num")
 
 
 def assemble_text(tokens: DataFrame, keys: Sequence[str] = ("song_id",)) -> DataFrame:
     """Per `keys`, the non-null tokens in order as one text, `lyrics`, and their number."""
     text = F.when(F.count("token") > 0, F.array_join(collect_in_order("token", "token_num"), " "))
-    passages = tokens.groupBy(*keys, _block_num()).agg(text.alias("text"), F.count("token").alias("n_tokens"))
+    passages = tokens.groupBy(*keys, _block_num("token_num")).agg(
+        text.alias("text"), F.count("token").alias("n_tokens")
+    )
     return passages.groupBy(*keys).agg(
         F.array_join(collect_in_order("text", "block_num"), " ").alias("lyrics"),
         F.sum("n_tokens").alias("n_tokens"),
@@ -48,6 +51,25 @@ def song_summaries(tokens: DataFrame) -> DataFrame:
     )
 
 
+def _runs(encoded: DataFrame) -> DataFrame:
+    """Per song and short run of positions, its `token_ids` in order and their `token_nums`.
+
+    Collecting tokens into lists would make Spark sort them all. With one slot per position, a hash
+    aggregate puts them in order instead, and only the far fewer runs are shuffled and sorted.
+    """
+    slots = ", ".join(f"max(token_id) FILTER (WHERE slot = {slot})" for slot in range(_RUN_LENGTH))
+    return (
+        encoded.selectExpr("*", f"token_num & {_RUN_LENGTH - 1} AS slot")
+        .groupBy("song_id", F.expr("token_num - slot AS run_start"))
+        .agg(F.expr("min_by(song_decade, slot) AS song_decade"), F.expr(f"array({slots}) AS slots"))
+        .selectExpr(
+            "* EXCEPT (slots)",
+            "array_compact(slots) AS token_ids",
+            "array_compact(transform(slots, (id, slot) -> if(id IS NULL, NULL, run_start + slot))) AS token_nums",
+        )
+    )
+
+
 def song_blocks(tokens: DataFrame, vocabulary: Sized, keep_numbers: bool = False) -> DataFrame:
     """The encoded songs in blocks, stored in the shared folder. Each row has:
 
@@ -57,20 +79,13 @@ def song_blocks(tokens: DataFrame, vocabulary: Sized, keep_numbers: bool = False
     - `starts_song`, `song_offset`, the number of the song's ids in earlier blocks, and `recent_ids`,
       the last few of those, newest first.
     """
-    # Position and id in one integer sort as plain numbers and shuffle in a fifth of the bytes.
-    packed = F.shiftleft(F.col("token_num").cast("bigint"), 32) + F.col("token_id")
-    unpacked = {"token_ids": F.transform("packed", lambda both: both.bitwiseAND(2**31 - 1).cast("int"))}
-    if keep_numbers:
-        unpacked["token_nums"] = F.transform("packed", lambda both: F.shiftright(both, 32).cast("int"))
-    gathered = (
-        encode_tokens(tokens.select("song_id", "song_decade", "token_num", "token"), vocabulary)
-        .groupBy("song_id", _block_num())
-        .agg(
-            F.min_by("song_decade", "token_num").alias("song_decade"),
-            F.sort_array(F.collect_list(packed)).alias("packed"),
-        )
+    runs = _runs(encode_tokens(tokens.select("song_id", "song_decade", "token_num", "token"), vocabulary))
+    arrays = ["token_ids", "token_nums"] if keep_numbers else ["token_ids"]
+    gathered = runs.groupBy("song_id", _block_num("run_start")).agg(
+        F.min_by("song_decade", "run_start").alias("song_decade"),
+        *(F.flatten(collect_in_order(name, "run_start")).alias(name) for name in arrays),
     )
-    blocks = measure(gathered.withColumns(unpacked).drop("packed"), any_cut="bool_or(block_num != 0)")
+    blocks = measure(gathered, any_cut="bool_or(block_num != 0)")
     if blocks.metrics["any_cut"]:
         return blocks.frame.drop("song_decade").join(measure(_links(blocks.frame)).hinted(), _BLOCK)
     return blocks.frame.withColumns(

@@ -19,6 +19,7 @@ from chartverse.operators.sizing import Sized, measure
 KEPT_WORDS = 1000
 
 _SKETCHES_PER_MERGE = 512
+_BOUND_SAMPLE = 0.01
 
 
 def word_counts(prepared: DataFrame, *by: str) -> DataFrame:
@@ -125,8 +126,13 @@ def frequency_vocab(tokens: DataFrame) -> Sized:
 
 def first_seen_vocab(tokens: DataFrame) -> Sized:
     """Every `token` with the place of its first use and its `token_id`, from 0 in that order."""
+    uses = tokens.select("token", "song_id", "token_num").where(F.col("token").isNotNull())
+    # A minimum over text makes Spark sort its input. No token's first song comes after its first in a
+    # sample, so that bound rules out nearly all rows beforehand without changing the result.
+    bounds = measure(uses.sample(_BOUND_SAMPLE, seed=0).groupBy("token").agg(F.min("song_id").alias("bound")))
+    early = lookup(uses, bounds, ["token"], "left").where("bound IS NULL OR song_id <= bound")
     place = F.struct(F.col("song_id").alias("first_song_id"), F.col("token_num").alias("first_token_num"))
-    firsts = tokens.where(F.col("token").isNotNull()).groupBy("token").agg(F.min(place).alias("place"))
+    firsts = early.groupBy("token").agg(F.min(place).alias("place"))
     return number_entries(firsts.select("token", "place.*"), ["first_song_id", "first_token_num"])
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from chartverse.operators import search
+from chartverse.operators import cosine, search
 from chartverse.plans import words
 from chartverse.session import MAX_BROADCAST_BYTES
 from chartverse.sources.tables import read_table
@@ -30,6 +30,16 @@ class Vectors:
         return self.words[self.cosines(vector).round(9).argmax()]
 
 
+@pytest.mark.parametrize("k", [1, 40])
+def test_ties_go_to_the_earlier_word_across_tiles_and_slabs(k):
+    draw = np.random.default_rng(0)
+    directions = cosine.unit(draw.normal(size=(3000, 5)))[draw.integers(3000, size=20_000)]
+    found, cosines = cosine.nearest(directions[:300], directions, k)
+    all_cosines = directions[:300] @ directions.T
+    assert (found == np.argsort(-all_cosines.round(9), axis=1, kind="stable")[:, :k]).all()
+    assert np.allclose(cosines, np.take_along_axis(all_cosines, found, axis=1), rtol=1e-12)
+
+
 def test_search_in_many_blocks_is_exact(spark, awkward_dir, at_scale, monkeypatch):
     monkeypatch.setattr(search, "_BLOCK_ROWS", 8)
     assert_same_rows(words.nearest_words(spark, awkward_dir), defined_rows("nearest_words", awkward_dir))
