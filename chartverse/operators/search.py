@@ -163,16 +163,17 @@ def approximate_neighbors(
     depth = _cells_needed(sample, routes, math.ceil(k / words_per_sampled), recall)
     probed, held = (np.bincount(routes[:, :n].ravel(), minlength=n_cells) for n in (depth, 1))
 
-    def in_closest_cells(frame: DataFrame, at_least: int, holding: int) -> DataFrame:
-        """A row for each of the `at_least` closest cells, and for more until they surely hold `holding` words."""
-
-        def route(vectors: pa.Array) -> pa.Array:
-            cells = _routes(_directions(vectors), centres)
-            needed = np.maximum((held[cells].cumsum(axis=1) < holding).sum(axis=1) + 1, at_least)
-            return pa.ListArray.from_arrays(np.append(0, needed.cumsum()), cells[np.arange(n_cells) < needed[:, None]])
-
-        return frame.withColumn("cell", F.explode(F.arrow_udf(route, "array<bigint>")("vector")))
-
-    probes, members = in_closest_cells(_query_words(words, index), depth, k + 1), in_closest_cells(index.frame, 1, 0)
+    def home_cell(vectors: pa.Array) -> pa.Array:
+        return pa.array((_directions(vectors) @ centres.T).argmax(axis=1))
+
+    def cells_to_search(vectors: pa.Array) -> pa.Array:
+        """The `depth` closest cells, and more until they surely hold `k` other words."""
+        cells = _routes(_directions(vectors), centres)
+        needed = np.maximum((held[cells].cumsum(axis=1) <= k).sum(axis=1) + 1, depth)
+        return pa.ListArray.from_arrays(np.append(0, needed.cumsum()), cells[np.arange(n_cells) < needed[:, None]])
+
+    members = index.frame.withColumn("cell", F.arrow_udf(home_cell, "bigint")("vector"))
+    searched = F.arrow_udf(cells_to_search, "array<bigint>")("vector")
+    probes = _query_words(words, index).withColumn("cell", F.explode(searched))
     cell_sizes = list(zip(probed * words_per_sampled, held * words_per_sampled))
     return _ranked_others(_search_cells(probes, ["word"], members, cell_sizes, k + 1), k)

@@ -135,7 +135,7 @@ def chart_weeks_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     On the first run the store is filled with the loaded chart rows.
     """
     out_dir = out_dir or new_folder(spark, "chart_weeks_upsert")
-    store = UpsertTable(spark, f"{out_dir}/chart_store", CHARTS_SCHEMA, bucket_by=["chart_date"])
+    store = UpsertTable(spark, f"{out_dir}/chart_store", CHARTS_SCHEMA, bucket_by=["chart_date"], writers=4)
     replace_weeks = partial(replace_groups, keys=charts.WEEK)
     store.merge(normalized_charts(spark, data_dir), replace_weeks, batch_id=0)
     records = chart_files.valid_records(chart_files.file_records(read_table(spark, data_dir, "chart_files")))

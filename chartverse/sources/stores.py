@@ -92,12 +92,14 @@ class DatedCsvTable(AppendTable):
 class UpsertTable(_BatchedTable):
     """A Parquet table in hash buckets. A merge rewrites only the buckets that its rows fall into.
 
-    A batch's marker lists, for every bucket, the batch that holds its rows from then on.
+    A batch's marker lists, for every bucket, the batch that holds its rows from then on. If many rows
+    can share a value of `bucket_by`, give several `writers` so that a crowded bucket is not left to one task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str], writers: int = 1):
         super().__init__(spark, path, schema)
         self.bucket_by = bucket_by
+        self.writers = writers
 
     def read(self, as_of_batch: int | None = None) -> DataFrame:
         """The current rows, or those just after an earlier batch."""
@@ -124,8 +126,9 @@ class UpsertTable(_BatchedTable):
             rows = combine(self._rows(self._bucket_folders((n, holders[n]) for n in touched)), rows)
 
         folder = self._folder(batch_id)
-        rows = rows.select(*self.schema.names, bucket).hint("rebalance", "bucket")
-        rows.write.parquet(folder, mode="overwrite", partitionBy="bucket")
+        writer = (F.spark_partition_id() % self.writers).alias("writer")
+        rows = rows.select(*self.schema.names, bucket, writer).hint("rebalance", "bucket", "writer")
+        rows.drop("writer").write.parquet(folder, mode="overwrite", partitionBy="bucket")
         changes = dict.fromkeys(touched) | dict.fromkeys(_numbers(self.spark, f"{folder}/bucket=*"), batch_id)
         self._commit(batch_id, json.dumps([changes.get(n, holder) for n, holder in enumerate(holders)]))
 
