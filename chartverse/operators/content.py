@@ -154,16 +154,25 @@ def vocabulary_sizes(prepared: DataFrame, by: str) -> DataFrame:
     )
 
 
-def length_quantiles(corpus: DataFrame, by: str, percents: Sequence[int], limit: int = MAX_SONG_PIECES) -> DataFrame:
-    """Lyric lengths at `percents`, to within 0.01% of rank, and how many songs reach `limit`."""
-    groups = (
-        corpus.select(by, piece_count(F.col("lyrics")).alias("length"))
-        .groupBy(by)
-        .agg(
-            F.count("*").alias("n_songs"),
-            F.count_if(F.col("length") >= limit).alias("n_too_long"),
-            F.percentile_approx("length", [percent / 100 for percent in percents], 10_000).alias("lengths"),
-        )
+def song_lengths(lyrics: DataFrame) -> DataFrame:
+    """The `length` of every found text, so that a later join need not move the texts."""
+    return drop_missing_lyrics(lyrics).select("song_id", piece_count(F.col("lyrics")).alias("length"))
+
+
+def length_quantiles(songs: DataFrame, by: str, percents: Sequence[int], limit: int = MAX_SONG_PIECES) -> DataFrame:
+    """The `length` at each of `percents`, and how many songs reach `limit`.
+
+    Lengths are small whole numbers, so a histogram is both smaller than a sketch and free of error.
+    """
+    histogram = songs.groupBy(by, "length").agg(F.count("*").alias("n"))
+    group = Window.partitionBy(by)
+    steps = histogram.withColumns(
+        {
+            "n_songs": F.sum("n").over(group),
+            "n_too_long": F.sum(F.when(F.col("length") >= limit, F.col("n")).otherwise(0)).over(group),
+            "up_to": F.sum("n").over(group.orderBy("length")),
+        }
     )
-    quantiles = F.explode(F.map_from_arrays(F.lit(list(percents)), "lengths")).alias("pct", "approx_length")
-    return groups.select("*", quantiles).select(by, "pct", "n_songs", "n_too_long", "approx_length")
+    reached = steps.withColumn("pct", F.explode(F.lit(list(percents))))
+    reached = reached.where("100 * (up_to - n) < pct * n_songs AND pct * n_songs <= 100 * up_to")
+    return reached.select(by, "pct", "n_songs", "n_too_long", F.col("length").alias("approx_length"))

@@ -89,18 +89,17 @@ def song_structure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.structure_totals(content.prepare(song_corpus(spark, data_dir)))
 
 
-def _untagged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content.build_corpus(read_table(spark, data_dir, "stored_lyrics"), charted_songs(spark, data_dir))
-
-
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each year's vocabulary size, without shuffling its words."""
-    return content.vocabulary_sizes(content.prepare(_untagged_corpus(spark, data_dir)), "song_year")
+    corpus = content.build_corpus(read_table(spark, data_dir, "stored_lyrics"), charted_songs(spark, data_dir))
+    return content.vocabulary_sizes(content.prepare(corpus), "song_year")
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of lyric length per decade, to check the limit that removes wrong pulls."""
-    return content.length_quantiles(_untagged_corpus(spark, data_dir), "song_decade", LENGTH_PERCENTS)
+    lengths = content.song_lengths(read_table(spark, data_dir, "stored_lyrics"))
+    songs = charted_songs(spark, data_dir).join(lengths, "song_id")
+    return content.length_quantiles(songs, "song_decade", LENGTH_PERCENTS)
 
 
 def write_content_tables(lyrics: DataFrame, catalog: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
