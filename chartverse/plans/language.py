@@ -1,6 +1,6 @@
 """Fitting, tuning and judging the counting next-token model."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,11 +86,18 @@ def smoothing_weight_fit(
     Each step is saved under `out_dir`, and a restart goes on after the last saved one.
     """
     progress = Progress(spark, f"{out_dir or new_folder(spark, 'smoothing_weight_fit')}/mixing_steps")
-    known, blocks = encoded_blocks(spark, data_dir)
-    evidence = language.mixing_evidence(language.held_out_pairs(blocks, known))
+
+    @cache
+    def evidence() -> DataFrame:
+        known, blocks = encoded_blocks(spark, data_dir)
+        return language.mixing_evidence(language.held_out_pairs(blocks, known))
+
+    def improve(mix_weight: float) -> tuple[float | None, float | None]:
+        return language.mixing_step(evidence(), mix_weight)
+
     history, weight = [], MIX_WEIGHT
     for step in range(iterations + 1):
-        loss, better = progress.once(f"step-{step}", partial(language.mixing_step, evidence, weight))
+        loss, better = progress.once(f"step-{step}", partial(improve, weight))
         if loss is None:
             break
         history.append((step, weight, loss))
