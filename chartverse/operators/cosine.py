@@ -69,4 +69,4 @@ def nearest(queries: np.ndarray, directions: np.ndarray, k: int) -> tuple[np.nda
 
 def nearest_rows(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Per query, the row of `vectors` with the highest cosine; of tied rows, the first."""
-    return nearest(unit(queries), unit(vectors), 1)[0][:, 0]
+    return nearest(unit(queries), unit(vectors), 1)[0].ravel()

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartverse.session import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -17,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="chartverse-")
     if context.getCheckpointDir() is None:

@@ -44,11 +44,18 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, 2 * parallelism(spark))),
     }
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(2 * parallelism(spark))
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that can run at once: `spark.default.parallelism`, or else the present cores."""
     return spark.sparkContext.defaultParallelism
