@@ -36,3 +36,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: smaller for large tables, and later steps read only their columns."""
+    path = new_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -28,11 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark)
+    _apply_defaults(spark)
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
+def _apply_defaults(spark: SparkSession) -> None:
     """Tune the session for text work. Settings that the session already has are left alone.
 
     Text compresses well and costs much CPU per stored byte, so scans and shuffles have to be cut
@@ -53,7 +53,7 @@ def apply_defaults(spark: SparkSession) -> None:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -61,6 +61,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that may be sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(256 * 2**20)))

@@ -4,8 +4,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chartverse.session import apply_defaults
-
 SCHEMAS = {
     "chart_pages": "page_id bigint, chart_id bigint, chart_date date, fetched_at timestamp_ntz, html string",
     "chart_files": "file_path string, chart_id bigint, modified_at timestamp_ntz, csv_text string",
@@ -34,13 +32,11 @@ class SchemaMismatch(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    apply_defaults(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
-    apply_defaults(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file that is copied in may carry any date, and must not be skipped for it.
     reader = reader.option("maxFileAge", "36500d")
