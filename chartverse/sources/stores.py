@@ -7,6 +7,7 @@ finished one does nothing. A table has one writer at a time.
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
@@ -165,3 +166,21 @@ class Progress:
         result = work()
         filesystem.write_text(self.spark, record, json.dumps(result))
         return result
+
+    def table(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The Parquet table of a step, which is built only once. Every attempt writes to a folder of its own."""
+
+        def write() -> str:
+            folder = f"{step}-{uuid.uuid4().hex[:8]}"
+            build().write.parquet(f"{self.path}/{folder}")
+            return folder
+
+        return self.spark.read.parquet(f"{self.path}/{self.once(step, write)}")
+
+    def require_same(self, **settings: Any) -> None:
+        """Record the job's input and parameters, or fail if its finished steps were made with others."""
+        wanted = json.loads(json.dumps(settings))
+        recorded = self.once("settings", lambda: wanted)
+        changed = {name: recorded.get(name) for name in recorded | wanted if recorded.get(name) != wanted.get(name)}
+        if changed:
+            raise ValueError(f"{self.path} was begun with {changed}. Use those settings or another output folder.")
