@@ -1,31 +1,26 @@
 """Byte-level BPE encoding by a pair occurrence index, and decoding.
 
-A task takes a few megabytes of its partition at a time and lays out their distinct pieces (words, numbers,
-runs of symbols) as one linked list of tokens. An index maps every mergeable pair to all its positions. The
-ranks that occur are applied in ascending order, each to all its positions at once, and only the pairs beside
-those positions are indexed anew. The ids are those of the `tokenizers` library for the same file.
+A task takes a few megabytes of its partition at a time and lays out their distinct `pieces` as one linked
+list of tokens. An index maps every mergeable pair to all its positions. The ranks that occur are applied in
+ascending order, each to all its positions at once, and only the pairs beside those positions are indexed
+anew. The ids are those of the `tokenizers` library for the same file.
 """
 
 import heapq
 import itertools
 import json
-from collections import defaultdict
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
-from chartverse.llm.characters import chunked_udf, offsets_of, strings
+from chartverse.llm.characters import chunked_udf, chunks, offsets_of, strings
+from chartverse.llm.pieces import split_pieces
 
-# How byte-level BPE cuts a text into the pieces within which tokens may merge.
-PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_INDEXED_BYTES = 4 * 2**20
+_INDEXED_BYTES = 8 * 2**20
 _BETWEEN_PIECES, _MERGED_AWAY = -1, -2
 
 
@@ -40,22 +35,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        # Pieces are numbered as they first appear, after the special tokens.
-        n_special, find_pieces = len(self.special_ids), regex.compile(PIECE_PATTERN).findall
-        special_numbers = {token: number for number, token in enumerate(self.special_ids)}
-        longest_first = "|".join(map(regex.escape, sorted(self.special_ids, key=len, reverse=True)))
-        split_at_special = regex.compile(f"({longest_first or '(?!)'})").split
-        numbers, numbered = defaultdict(itertools.count(n_special).__next__), []
-        for text in strings(texts):
-            found = []
-            for place, part in enumerate(split_at_special(text)):
-                found += [special_numbers[part]] if place % 2 else map(numbers.__getitem__, find_pieces(part))
-            numbered.append(np.array(found, np.int32))
-
-        special = pa.array([[token_id] for token_id in self.special_ids.values()], pa.list_(pa.int32()))
-        by_piece = pa.concat_arrays([special, _PairIndex(self, [piece.encode() for piece in numbers]).merge_all()])
-        tokens = by_piece.take(np.concatenate(numbered))
-        return pa.ListArray.from_arrays(tokens.offsets.take(offsets_of([*map(len, numbered)])), tokens.values)
+        by_text = pa.concat_arrays([split_pieces(strings(texts[part]), self.special_ids) for part in chunks(texts)])
+        pieces = by_text.values.dictionary_encode()
+        tokens = _PairIndex(self, pieces.dictionary).merge_all().take(pieces.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(by_text.offsets), tokens.values)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -131,12 +114,19 @@ class _PairIndex:
     Positions are not removed when a neighbouring merge breaks up their pair; they are checked when used.
     """
 
-    def __init__(self, vocabulary: Vocabulary, pieces: list[bytes]):
+    def __init__(self, vocabulary: Vocabulary, pieces: pa.BinaryArray):
         self.merges = vocabulary.merges
-        self.rank_of = pd.Index(_pair_keys(self.merges[:, 0], self.merges[:, 1])).get_indexer
-        self.rank_type = np.min_scalar_type(len(self.merges))
-        bytes_as_ids = vocabulary.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-        self.tokens = np.insert(bytes_as_ids, offsets_of([*map(len, pieces)]), _BETWEEN_PIECES)
+        keys = _pair_keys(self.merges[:, 0], self.merges[:, 1])
+        self.ranks_by_key = keys.argsort().astype(np.min_scalar_type(len(keys)))
+        self.sorted_keys = np.append(keys[self.ranks_by_key], np.iinfo(np.int64).max)
+
+        offsets = offsets_of(pc.binary_length(pieces).to_numpy())
+        tokens = vocabulary.byte_ids[np.frombuffer(pieces.buffers()[2], np.uint8, offsets[-1])]
+        for token, token_id in vocabulary.special_ids.items():
+            if (number := pieces.index(token.encode()).as_py()) >= 0:
+                tokens[offsets[number] : offsets[number + 1]] = _MERGED_AWAY
+                tokens[offsets[number]] = token_id
+        self.tokens = np.insert(tokens, offsets, _BETWEEN_PIECES)
         everywhere = np.arange(len(self.tokens), dtype=np.int32)
         self.following, self.preceding = everywhere + 1, everywhere - 1
         self.positions: dict[int, list[np.ndarray]] = {}
@@ -153,9 +143,10 @@ class _PairIndex:
 
     def _index(self, starts: np.ndarray) -> None:
         """Add the mergeable pairs that begin at these positions to the lists of their ranks."""
-        ranks = self.rank_of(_pair_keys(self.tokens.take(starts), self.tokens.take(self.following.take(starts))))
-        mergeable = ranks >= 0
-        starts, ranks = starts[mergeable], ranks[mergeable].astype(self.rank_type)
+        keys = _pair_keys(self.tokens.take(starts), self.tokens.take(self.following.take(starts)))
+        places = self.sorted_keys.searchsorted(keys)
+        mergeable = self.sorted_keys.take(places) == keys
+        starts, ranks = starts[mergeable], self.ranks_by_key.take(places[mergeable])
         if not len(ranks):
             return
         order = ranks.argsort(kind="stable")
