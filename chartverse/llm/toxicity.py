@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from chartverse.llm.characters import Characters, Words, chunked_udf, chunks, count_values, scramble, strings
 from chartverse.llm.documents import with_fields
-from chartverse.llm.training import SampleBound, draw_sample, sigmoid
+from chartverse.llm.training import Sample, SampleBound, draw_sample, sigmoid
 
 # What ends a sentence before white space, and what ends one wherever it stands.
 _STOPS, _BREAKS = ".!?…", "\n。！？"
@@ -22,7 +22,9 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # The least G statistic with which a cue must lean toward toxic documents: the 1% level.
 _MIN_EVIDENCE = 6.6
-_STEPS, _LEARNING_RATE, _INITIAL_BIAS = 300, 0.2, -7.0
+_STEPS, _LEARNING_RATE = 300, 0.2
+_FIRST_WEIGHT, _FIRST_BIAS = 2.0, -7.0
+_HIDDEN_SHARE, _LEAK = 0.6, 0.03
 _FILTER_BITS = 20
 
 
@@ -89,11 +91,11 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, l1: float = 0.1, bound: SampleBound = SampleBound()
+    docs: DataFrame, labels: DataFrame, *, l1: float = 0.1, l2: float = 0.03, bound: SampleBound = SampleBound()
 ) -> ToxicityModel:
     """Learn from a sample, within `bound`, of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-    `l1` is the penalty on each weight. Without examples of both kinds no cue is learned.
+    `l1` and `l2` are the penalties on each weight. Without examples of both kinds no cue is learned.
     """
     sample = draw_sample(docs, "toxic", bound, labels)
     texts, is_toxic = sample.inputs["text"], np.array(sample.labels, bool)
@@ -109,7 +111,7 @@ def fit_toxicity(
         n_sentences += len(sentences.text)
     if not n_sentences:
         return ToxicityModel(cues, np.zeros(0), -np.inf)
-    weights, bias = _maximise(*map(np.concatenate, (holders, held, owners)), is_toxic, sample.weights, l1)
+    weights, bias = _maximise(*map(np.concatenate, (holders, held, owners)), sample, l1, l2, bound.seed)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
@@ -156,19 +158,26 @@ def _telling_cues(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
 
 
 def _maximise(
-    holder: np.ndarray, cue: np.ndarray, owners: np.ndarray, is_toxic: np.ndarray, shares: np.ndarray, l1: float
+    holder: np.ndarray, cue: np.ndarray, owners: np.ndarray, sample: Sample, l1: float, l2: float, seed: int
 ) -> tuple[np.ndarray, float]:
-    """The cue weights and the bias with the best penalised noisy-or likelihood, by projected Adam steps."""
-    n_cues = cue.max() + 1
-    parameters, penalty = np.append(np.zeros(n_cues), _INITIAL_BIAS), np.append(np.full(n_cues, l1), 0.0)
-    momentum, scale = np.zeros((2, n_cues + 1))
+    """The cue weights and the bias with the best penalised noisy-or likelihood, by projected Adam steps.
+
+    One sentence is enough to explain a toxic document, which would leave its other cues unlearned. So every
+    step hides a random part of the toxic documents' sentences. A small leak explains a document that has lost
+    all its offending ones; else the bias would, and long harmless texts would pay for it.
+    """
+    is_toxic, n_cues, generator = np.array(sample.labels, bool), cue.max() + 1, np.random.default_rng(seed)
+    chance_hidden = _HIDDEN_SHARE * is_toxic[owners]
+    parameters = np.append(np.full(n_cues, _FIRST_WEIGHT), _FIRST_BIAS)
+    weights, (momentum, scale) = parameters[:-1], np.zeros((2, n_cues + 1))
     for step in range(1, _STEPS + 1):
-        logits = parameters[-1] + np.bincount(holder, parameters[cue], len(owners))
-        hazards = np.clip(_hazards(logits, owners, len(is_toxic)), 1e-30, 50.0)
-        blame = (shares * np.where(is_toxic, -1 / np.expm1(hazards), 1.0))[owners] * sigmoid(logits)
-        gradient = np.append(np.bincount(cue, blame[holder], n_cues), blame.sum()) + penalty
+        shown = (generator.random(len(owners)) >= chance_hidden)[holder]
+        logits = parameters[-1] + np.bincount(holder, weights[cue] * shown, len(owners))
+        hazards = np.minimum(_LEAK + _hazards(logits, owners, len(is_toxic)), 50.0)
+        blame = (sample.weights * np.where(is_toxic, -1 / np.expm1(hazards), 1.0))[owners] * sigmoid(logits)
+        gradient = np.append(np.bincount(cue, blame[holder] * shown, n_cues) + l1 + l2 * weights, blame.sum())
         momentum += 0.1 * (gradient - momentum)
         scale += 0.05 * (gradient**2 - scale)
         parameters -= _LEARNING_RATE * momentum / (1 - 0.9**step) / np.sqrt(scale / (1 - 0.95**step) + 1e-12)
-        parameters[:-1].clip(min=0.0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])
+        weights.clip(min=0.0, out=weights)
+    return weights, float(parameters[-1])
