@@ -43,7 +43,8 @@ def default_vocabulary(tokenizer_file: str = "") -> bpe.Vocabulary:
 
 
 def _decision(threshold: float) -> list[Column | str]:
-    return ["doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")]
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
 
 
 def toxicity_scores(
@@ -97,7 +98,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str, *, index_dir: str = "")
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str, *, shingle_words: int = 3, threshold: float = 0.85) -> DataFrame:
+def near_duplicates(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, threshold: float = 0.85
+) -> DataFrame:
     """Group the documents that share most of their word shingles, and keep the first of each group."""
     return near_dedup.near_duplicates(read_documents(spark, data_dir), shingle_words=shingle_words, threshold=threshold)
 

@@ -154,15 +154,15 @@ def _sample_sizes(undecided: DataFrame) -> DataFrame:
         F.sum("chance").alias("chances"),
         (F.sum(F.col("chance") * F.col("size")) / F.sum("chance")).alias("mean_size"),
     )
+    kind = "struct<length_class: bigint, n_taken: bigint, owed: double>"
 
     def round_next(done: Column, this: Column) -> Column:
         owed = F.coalesce(F.try_element_at(done, F.lit(-1)).owed, F.lit(0.0)) + this.chances * this.mean_size
         n_taken = F.least(F.greatest(F.floor(F.round(owed / this.mean_size, 6) + 0.5), F.lit(0)), this.n_rows)
-        left = (owed - n_taken * this.mean_size).alias("owed")
-        return F.concat(done, F.array(F.struct(this.length_class.alias("length_class"), n_taken.alias("n_taken"), left)))
+        return F.concat(done, F.array(F.struct(this.length_class, n_taken, owed - n_taken * this.mean_size).cast(kind)))
 
     longest_first = F.sort_array(F.collect_list(F.struct("length_class", "n_rows", "chances", "mean_size")), False)
-    nothing = F.array().cast("array<struct<length_class: bigint, n_taken: bigint, owed: double>>")
+    nothing = F.array().cast(f"array<{kind}>")
     rounded = classes.groupBy("source_key").agg(F.aggregate(longest_first, nothing, round_next).alias("classes"))
     return rounded.select("source_key", F.inline("classes"))
 

@@ -86,7 +86,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null or empty text is scored by its statistics and metadata alone. Rows are independent, repeated or not.
     """
-    return docs.withColumn("score", chunked_udf(model.scores, "double")("text", _metadata_features(docs, model.metadata)))
+    score = chunked_udf(model.scores, "double")
+    return docs.withColumn("score", score("text", _metadata_features(docs, model.metadata)))
 
 
 def _gradient(rows: np.ndarray, x: np.ndarray, is_good: np.ndarray, shares: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_uniform
-from chartverse.llm.characters import count_values, offsets_of
+from chartverse.llm.characters import count_values
 from chartverse.llm.documents import whole_text
 from chartverse.operators.sizing import collect_at_most
 from chartverse.scratch import materialize
