@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.llm.groups import attach
-from chartverse.operators.sizing import Sized, measure
+from chartverse.llm.groups import attach, settle
+from chartverse.operators.sizing import Sized
 from chartverse.scratch import materialize
 from chartverse.session import min_slice_rows
 
@@ -20,23 +20,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest node of a component has no row. Each round is stored, and their number grows with the
     logarithm of the longest path. Links too few to be worth a second task are finished by union-find in one.
     """
-    edges = _stored(links)
+    edges = _stored(_downward(links))
     while edges.n_rows > min_slice_rows(links.sparkSession):
-        before, edges = edges, _stored(_small_star(_stored(_large_star(edges.frame)).frame))
+        halfway = _stored(_downward(_large_star(edges.frame)).distinct())
+        before, edges = edges, _stored(_downward(_small_star(halfway.frame)).distinct())
         if (edges.n_rows, edges.metrics) == (before.n_rows, before.metrics):
             return edges.frame
     return materialize(edges.frame.repartition(1).mapInArrow(_union_find, LINKS_SCHEMA))
 
 
-def _stored(links: DataFrame) -> Sized:
-    """The distinct links, each from its larger to its smaller end, with a checksum."""
+def _downward(links: DataFrame) -> DataFrame:
+    """The links between different nodes, each from its larger to its smaller end."""
     ends = (F.greatest("node", "component").alias("node"), F.least("node", "component").alias("component"))
-    proper = links.where(F.col("node") != F.col("component")).select(*ends).distinct()
-    return measure(proper, checksum="bit_xor(xxhash64(node, component))")
+    return links.where(F.col("node") != F.col("component")).select(*ends)
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("component").alias("least"), F.count("*").alias("n_rows")))
+def _stored(edges: DataFrame) -> Sized:
+    return settle(edges, checksum="bit_xor(xxhash64(node, component))")
+
+
+def _least_neighbours(edges: DataFrame) -> Sized:
+    return settle(edges.groupBy("node").agg(F.min("component").alias("least"), F.count("*").alias("n_rows")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     least = _least_neighbours(edges)
     neighbours = attach(edges, least, "node").select("component", "least")
-    return least.select("node", "least").union(neighbours).toDF("node", "component")
+    return least.frame.select("node", "least").union(neighbours).toDF("node", "component")
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartverse.llm.documents import WHITESPACE, whole_text
-from chartverse.llm.groups import attach
-from chartverse.scratch import materialize, store
+from chartverse.llm.groups import attach, settle
+from chartverse.scratch import store
 from chartverse.session import shuffle_partitions
 from chartverse.sources.stores import Progress
 
@@ -68,7 +68,7 @@ class DigestIndex:
         self._append(self.unseen(groups.select("digest", "best_id")))
 
         resolved = groups.repartition(self.n_buckets, "digest").join(self.entries(), "digest")
-        copied = materialize(resolved.where((F.col("n_rows") > 1) | (F.col("keep_id") != F.col("best_id"))))
+        copied = settle(resolved.where((F.col("n_rows") > 1) | (F.col("keep_id") != F.col("best_id"))))
         judged = attach(named, copied, "digest", "left")
         keep_id = F.coalesce("keep_id", "doc_id")
         return judged.unionByName(digests.where(F.col("doc_id").isNull()), allowMissingColumns=True).select(

@@ -1,20 +1,33 @@
 """Joining rows back to a summary of their group when one group may hold much of the table."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartverse.operators.sizing import Sized, measure
 from chartverse.scratch import materialize
+from chartverse.session import parallelism
 
 _BROADCAST_GROUPS = 1000
+_PARTITION_BYTES = 32 * 2**20
+
+
+def settle(frame: DataFrame, **metrics: str) -> Sized:
+    """`measure` a table, and give it only the partitions that its size calls for; unions would pile them up."""
+    table = measure(frame, **metrics)
+    n_partitions = max(parallelism(frame.sparkSession), math.ceil(table.n_bytes / _PARTITION_BYTES))
+    return table.reshaped(table.frame.coalesce(n_partitions))
 
 
-def attach(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Inner or left join of `rows` to `groups`, which has one short row per `key` with its count `n_rows`.
+def attach(rows: DataFrame, groups: Sized, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of stored `rows` to `groups`, which has one short row per `key` with its count `n_rows`.
 
     The thousand largest groups are broadcast, so their rows stay where they are. Only the other rows
-    are shuffled, and no key among them holds more than a thousandth of the table. Both inputs are
-    read twice and should be stored.
+    are shuffled, and no key among them holds more than a thousandth of the table.
     """
-    largest = F.broadcast(materialize(groups.orderBy(F.desc("n_rows"), key).limit(_BROADCAST_GROUPS)))
-    others = rows.join(largest, key, "left_anti").join(groups, key, how)
+    if groups.n_rows <= _BROADCAST_GROUPS:
+        return rows.join(F.broadcast(groups.frame), key, how)
+    largest = F.broadcast(materialize(groups.frame.orderBy(F.desc("n_rows"), key).limit(_BROADCAST_GROUPS)))
+    others = rows.join(largest, key, "left_anti").join(groups.frame, key, how)
     return rows.join(largest, key).unionByName(others)

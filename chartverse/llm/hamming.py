@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.llm.expressions import literal_array
-from chartverse.llm.groups import attach
+from chartverse.llm.groups import attach, settle
 from chartverse.llm.linking import link_groups
-from chartverse.scratch import materialize, store
+from chartverse.scratch import store
 
 _CHUNK_BITS = 63
 
@@ -94,14 +94,11 @@ def hamming_components(signatures: DataFrame, layout: SignatureLayout, block_row
     # Ranges of key and node spread even one huge bucket over many tasks.
     ranges = index_keys(signatures, layout).repartitionByRange("key", "node").sortWithinPartitions("key")
     entries = store(ranges.mapInArrow(_without_lone_keys, ranges.schema), "index")
-    buckets = entries.groupBy("key").agg(
-        F.count("*").alias("n_rows"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("content")
-    )
-    # Close signatures share most of their keys, and one of the buckets with the same members is enough.
-    distinct = buckets.where(F.col("n_rows") > 1).groupBy("n_rows", "first", "content").agg(F.min("key").alias("key"))
-    members = attach(entries, materialize(distinct.select("key", "n_rows")), "key")
-    members = materialize(members.select(F.col("key").alias("group"), "node", F.lit(1 / block_rows).alias("load")))
-    return link_groups(members, signatures, layout.within_radius)
+    buckets = entries.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("node").alias("group"))
+    # Close signatures share most of their keys, so the buckets with one first member are searched as one.
+    members = attach(entries, settle(buckets.where(F.col("n_rows") > 1)), "key").select("group", "node").distinct()
+    members = settle(members.withColumn("load", F.lit(1 / block_rows)))
+    return link_groups(members.frame, signatures, layout.within_radius)
 
 
 def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

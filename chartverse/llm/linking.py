@@ -18,9 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.llm.components import LINKS_SCHEMA, connected_components
-from chartverse.llm.groups import attach
-from chartverse.operators.sizing import measure
-from chartverse.scratch import materialize
+from chartverse.llm.groups import attach, settle
 
 # Given rows with their payloads, a test of one row against others, all by row number, that says which pass.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
@@ -30,11 +28,12 @@ def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> Da
     """The `connected_components` of all pairs of nodes that share a group and pass the matcher's test.
 
     `members` has `group`, `node` and `load`, the share of a block that the node fills. `payloads` has one
-    row per `node` with the columns that the matcher reads. Both should be stored.
+    row per `node` with the columns that the matcher reads. Both should be stored. Nodes of different groups
+    may be tested too, if links have already connected those groups.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("n_rows"), F.ceil(F.sum("load")).alias("n_blocks"))
-    large = measure(sizes.where(F.col("n_blocks") > 2))
-    placed = attach(members, large.frame, "group", "left") if large.n_rows else members.withColumn("n_blocks", F.lit(1))
+    large = settle(sizes.where(F.col("n_blocks") > 2))
+    placed = attach(members, large, "group", "left") if large.n_rows else members.withColumn("n_blocks", F.lit(1))
     first = placed.select("node", F.col("node").alias("component"), _tree_tiles().alias("tiles"))
     components = connected_components(_links(first, payloads, matcher))
     if not large.n_rows:
@@ -58,20 +57,24 @@ def _tree_tiles() -> Column:
 
 
 def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles for every pair of blocks but those that both lie in their group's main component."""
+    """Tiles for every pair of blocks but those that both lie in their group's main component.
+
+    Groups with the same main component become one, named after it, so that it is gone through only once.
+    """
     known = members.join(components, "node", "left")
-    known = materialize(known.select("group", "node", "load", F.coalesce("component", "node").alias("component")))
-    parts = known.groupBy("group", "component").agg(F.sum("load").alias("load"), F.count("*").alias("n_rows"))
-    divided = parts.groupBy("group").agg(
-        F.count("*").alias("n_components"),
-        F.sum("n_rows").alias("n_rows"),
-        F.max_by("component", F.struct("load", "component")).alias("main"),
-        F.ceil(F.max("load")).alias("n_main"),
-        F.greatest(F.ceil(F.sum("load") - F.max("load")), F.lit(1)).alias("n_loose"),
+    known = settle(known.select("group", "node", "load", F.coalesce("component", "node").alias("component"))).frame
+    parts = known.groupBy("group", "component").count().groupBy("group")
+    mains = parts.agg(F.sum("count").alias("n_rows"), F.max(F.struct("count", "component"))["component"].alias("main"))
+    regrouped = attach(known, settle(mains), "group").select(F.col("main").alias("group"), "node", "load", "component")
+    regrouped = settle(regrouped.distinct()).frame
+
+    is_loose, n_loose, n_main = F.col("component") != F.col("group"), F.col("n_loose"), F.col("n_main")
+    sizes = regrouped.groupBy("group").agg(
+        F.count("*").alias("n_rows"),
+        F.ceil(F.sum(F.when(is_loose, F.col("load")))).alias("n_loose"),
+        F.ceil(F.sum(F.when(~is_loose, F.col("load")))).alias("n_main"),
     )
-    placed = attach(known, materialize(divided.where(F.col("n_components") > 1)), "group")
-
-    is_loose, n_loose, n_main = F.col("component") != F.col("main"), F.col("n_loose"), F.col("n_main")
+    placed = attach(regrouped, settle(sizes), "group").where(n_loose > 0)
     placed = placed.withColumn("block", F.when(is_loose, _block(n_loose)).otherwise(n_loose + _block(n_main)))
     n_opposite = F.when(is_loose, n_loose + n_main).otherwise(n_loose)
     tiles = F.transform(

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.llm.characters import Characters, Words, chunked_udf, count_values, offsets_of, scramble, strings
 from chartverse.llm.documents import match_ids
-from chartverse.llm.groups import attach
+from chartverse.llm.groups import attach, settle
 from chartverse.llm.hamming import SignatureLayout, hamming_components
 from chartverse.llm.linking import link_groups
 from chartverse.operators.arrays import to_lists
-from chartverse.scratch import materialize, store
+from chartverse.scratch import store
 
 _BLOCK_SHINGLES = 2**19
 _SIGNED = "n_shingles bigint, set_digest binary, signature array<bigint>"
@@ -60,16 +60,16 @@ def near_duplicates(
     close = hamming_components(sets.select("node", "signature"), layout, block_rows)
     neighbours = close.union(close.select("component", "component").distinct()).toDF("node", "group")
     load = F.least(F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block_rows)), F.lit(1.0))
-    members = materialize(neighbours.join(sets, "node").withColumn("load", load))
+    members = settle(neighbours.join(sets, "node").withColumn("load", load)).frame
     payloads = _full_sets(docs, members, shingle_words).join(members, ["node", "set_digest"])
     linked = link_groups(
         members.select("group", "node", "load"),
-        materialize(payloads.select("node", "n_shingles", "signature", "shingles")),
+        settle(payloads.select("node", "n_shingles", "signature", "shingles")).frame,
         functools.partial(_similar, layout, Fraction(str(threshold))),
     )
 
     shared = sets.join(linked, "node", "left").where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
-    shared = materialize(shared.select("set_digest", "n_rows", F.coalesce("component", "node").alias("component_id")))
+    shared = settle(shared.select("set_digest", "n_rows", F.coalesce("component", "node").alias("component_id")))
     judged = attach(signed.where(is_compared), shared, "set_digest", "left")
     component_id = F.coalesce("component_id", "doc_id")
     return judged.unionByName(signed.where(~is_compared), allowMissingColumns=True).select(
