@@ -24,7 +24,9 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _MIN_EVIDENCE = 6.6
 _STEPS, _LEARNING_RATE = 300, 0.2
 _FIRST_WEIGHT, _FIRST_BIAS = 2.0, -7.0
-_HIDDEN_SHARE, _LEAK = 0.6, 0.03
+_HIDDEN_SHARE = 0.6
+# A sentence without cues is taken to be next to harmless, which no small sample could show by itself.
+_PRIOR_BIAS = -14.0
 _FILTER_BITS = 20
 
 
@@ -163,19 +165,21 @@ def _maximise(
     """The cue weights and the bias with the best penalised noisy-or likelihood, by projected Adam steps.
 
     One sentence is enough to explain a toxic document, which would leave its other cues unlearned. So every
-    step hides a random part of the toxic documents' sentences. A small leak explains a document that has lost
-    all its offending ones; else the bias would, and long harmless texts would pay for it.
+    step hides a random part of the toxic documents' sentences. A leak explains the documents that have lost
+    all their offending ones; else the bias would, and long harmless texts would pay for it.
     """
     is_toxic, n_cues, generator = np.array(sample.labels, bool), cue.max() + 1, np.random.default_rng(seed)
     chance_hidden = _HIDDEN_SHARE * is_toxic[owners]
+    leak = np.log1p(_HIDDEN_SHARE * sample.weights[is_toxic].sum() / sample.weights[~is_toxic].sum())
     parameters = np.append(np.full(n_cues, _FIRST_WEIGHT), _FIRST_BIAS)
     weights, (momentum, scale) = parameters[:-1], np.zeros((2, n_cues + 1))
     for step in range(1, _STEPS + 1):
         shown = (generator.random(len(owners)) >= chance_hidden)[holder]
         logits = parameters[-1] + np.bincount(holder, weights[cue] * shown, len(owners))
-        hazards = np.minimum(_LEAK + _hazards(logits, owners, len(is_toxic)), 50.0)
+        hazards = np.minimum(leak + _hazards(logits, owners, len(is_toxic)), 50.0)
         blame = (sample.weights * np.where(is_toxic, -1 / np.expm1(hazards), 1.0))[owners] * sigmoid(logits)
-        gradient = np.append(np.bincount(cue, blame[holder] * shown, n_cues) + l1 + l2 * weights, blame.sum())
+        by_weight = np.bincount(cue, blame[holder] * shown, n_cues) + l1 + l2 * weights
+        gradient = np.append(by_weight, blame.sum() + parameters[-1] - _PRIOR_BIAS)
         momentum += 0.1 * (gradient - momentum)
         scale += 0.05 * (gradient**2 - scale)
         parameters -= _LEARNING_RATE * momentum / (1 - 0.9**step) / np.sqrt(scale / (1 - 0.95**step) + 1e-12)
