@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from chartverse.operators.sizing import Sized, measure
 from chartverse.operators.vocabulary import encode_tokens
-
-# The longest context that `ngrams` can give a token.
-MAX_CONTEXT = 4
+from chartverse.scratch import store
 
 _RUN_LENGTH = 2**5
 _BLOCK_BITS = 12
@@ -70,14 +68,14 @@ def _runs(encoded: DataFrame) -> DataFrame:
     )
 
 
-def song_blocks(tokens: DataFrame, vocabulary: Sized, keep_numbers: bool = False) -> DataFrame:
+def song_blocks(tokens: DataFrame, vocabulary: Sized, keep_numbers: bool = False, max_context: int = 2) -> DataFrame:
     """The encoded songs in blocks, stored in the shared folder. Each row has:
 
     - `song_id`, `block_num`, and `token_ids`, the ids of its non-null tokens in order;
     - `token_nums`, their positions, if `keep_numbers` is set;
     - `song_decade` and `n_tokens` of the whole song, as in `song_summaries`;
     - `starts_song`, `song_offset`, the number of the song's ids in earlier blocks, and `recent_ids`,
-      the last few of those, newest first.
+      the last `max_context` of those, newest first.
     """
     runs = _runs(encode_tokens(tokens.select("song_id", "song_decade", "token_num", "token"), vocabulary))
     arrays = ["token_ids", "token_nums"] if keep_numbers else ["token_ids"]
@@ -85,9 +83,9 @@ def song_blocks(tokens: DataFrame, vocabulary: Sized, keep_numbers: bool = False
         F.min_by("song_decade", "run_start").alias("song_decade"),
         *(F.flatten(collect_in_order(name, "run_start")).alias(name) for name in arrays),
     )
-    blocks = measure(gathered, any_cut="bool_or(block_num != 0)")
+    blocks = measure(gathered, store, any_cut="bool_or(block_num != 0)")
     if blocks.metrics["any_cut"]:
-        return blocks.frame.drop("song_decade").join(measure(_links(blocks.frame)).hinted(), _BLOCK)
+        return blocks.frame.drop("song_decade").join(measure(_links(blocks.frame, max_context)).hinted(), _BLOCK)
     return blocks.frame.withColumns(
         {
             "n_tokens": F.size("token_ids").cast("bigint"),
@@ -98,25 +96,25 @@ def song_blocks(tokens: DataFrame, vocabulary: Sized, keep_numbers: bool = False
     )
 
 
-def _links(blocks: DataFrame) -> DataFrame:
+def _links(blocks: DataFrame, max_context: int) -> DataFrame:
     """What each block must know of its song. Positions are 32-bit, so a song has at most 2**20 blocks."""
     ends = blocks.select(
         *_BLOCK,
         "song_decade",
         F.size("token_ids").alias("size"),
-        F.slice(F.reverse("token_ids"), 1, MAX_CONTEXT).alias("tail"),
+        F.slice(F.reverse("token_ids"), 1, max_context).alias("tail"),
     )
     so_far = Window.partitionBy("song_id").orderBy("block_num")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Empty blocks are kept apart, so that each block in the frame adds at least one id.
-    just_before = Window.partitionBy("song_id", F.col("size") > 0).orderBy("block_num").rowsBetween(-MAX_CONTEXT, -1)
+    just_before = Window.partitionBy("song_id", F.col("size") > 0).orderBy("block_num").rowsBetween(-max_context, -1)
     return ends.select(
         *_BLOCK,
         F.first("song_decade").over(so_far).alias("song_decade"),
         F.sum("size").over(whole).alias("n_tokens"),
         (F.row_number().over(so_far) == 1).alias("starts_song"),
         (F.sum("size").over(so_far) - F.col("size")).alias("song_offset"),
-        F.slice(F.flatten(F.reverse(F.collect_list("tail").over(just_before))), 1, MAX_CONTEXT).alias("recent_ids"),
+        F.slice(F.flatten(F.reverse(F.collect_list("tail").over(just_before))), 1, max_context).alias("recent_ids"),
     )
 
 
@@ -137,10 +135,9 @@ def whole_songs(blocks: DataFrame) -> DataFrame:
 def ngrams(blocks: DataFrame, contexts: Sequence[str], *keep: str) -> DataFrame:
     """One row per token: `keep`, the ids before it under the names `contexts`, oldest first, and `token_id`.
 
-    A context never reaches into another song; at a song's start it is null.
+    A context never reaches into another song; at a song's start it is null. The blocks must have been made
+    with a `max_context` that is as long.
     """
-    if len(contexts) > MAX_CONTEXT:
-        raise ValueError(f"A context has at most {MAX_CONTEXT} tokens.")
     index = F.col("index")
     earlier = [
         F.coalesce(F.get("token_ids", index - back), F.get("recent_ids", back - index - 1)).alias(name)

@@ -1,10 +1,11 @@
 """Measured tables: the check that stands in front of every broadcast and every collect."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from chartverse.scratch import materialize
@@ -46,22 +47,34 @@ class Sized:
 
 
 def _value_bytes(name: str, kind: str) -> str:
-    if kind == "string":
+    if kind in ("string", "binary"):
         return f"16L + coalesce(octet_length(`{name}`), 0)"
     return f"24L + 8L * coalesce(array_size(`{name}`), 0)" if kind.startswith("array") else "8L"
 
 
-def measure(frame: DataFrame, **metrics: str) -> Sized:
-    """Compute a table of scalars and numeric arrays once, and take its size in the same pass.
+def _aggregates(frame: DataFrame, metrics: dict[str, str]) -> list[Column]:
+    row_bytes = " + ".join(_value_bytes(*column) for column in frame.dtypes)
+    wanted = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum(8L + {row_bytes}), 0)", **metrics}
+    return [F.expr(f"{value} AS {name}") for name, value in wanted.items()]
+
+
+def _sized(frame: DataFrame, found: dict[str, Any]) -> Sized:
+    return Sized(frame, found.pop("n_rows"), found.pop("n_bytes"), found)
+
+
+def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **metrics: str) -> Sized:
+    """Compute a table of scalars and numeric arrays once, by `keep`, and take its size in the same pass.
 
     `metrics` are further aggregates to take on the way, written in SQL.
     """
-    row_bytes = " + ".join(_value_bytes(*column) for column in frame.dtypes)
-    wanted = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum(8L + {row_bytes}), 0)", **metrics}
     observation = Observation()
-    observed = frame.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in wanted.items()))
-    stored, found = materialize(observed), dict(observation.get)
-    return Sized(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
+    stored = keep(frame.observe(observation, *_aggregates(frame, metrics)))
+    return _sized(stored, dict(observation.get))
+
+
+def measure_stored(frame: DataFrame, **metrics: str) -> Sized:
+    """Like `measure`, for a table that is stored already and needs no copy."""
+    return _sized(frame, frame.agg(*_aggregates(frame, metrics)).collect()[0].asDict())
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:

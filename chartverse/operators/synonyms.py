@@ -8,7 +8,7 @@ from chartverse.operators.joins import lookup
 from chartverse.operators.search import nearest_words
 from chartverse.operators.sizing import Sized, measure
 from chartverse.operators.vocabulary import KEPT_WORDS, kept_words, word_counts
-from chartverse.scratch import materialize
+from chartverse.scratch import materialize, store
 
 # How many of a word's neighbours are searched for a kept word.
 NEIGHBORS = 100
@@ -51,7 +51,7 @@ def replace_with_similar(counts: DataFrame, index: Sized, size: int = KEPT_WORDS
 
 def model_tokens(prepared: DataFrame, index: Sized, size: int = KEPT_WORDS, top_n: int = NEIGHBORS) -> DataFrame:
     """The tokens that the models read: kept words, else their near synonym, else the placeholder."""
-    texts = materialize(prepared.drop("lyrics", "n_pieces"))
+    texts = store(prepared.drop("lyrics", "n_pieces"), "prepared")
     song = texts.drop("prepped").columns
     replacements = _replacements(materialize(word_counts(texts)), index, size, top_n)
     words = texts.select(*song, F.posexplode(words_of(F.col("prepped"))).alias("token_num", "word"))

@@ -27,10 +27,10 @@ def token_vocabulary(spark: SparkSession, data_dir: str) -> Sized:
     return vocabulary.frequency_vocab(read_table(spark, data_dir, "song_tokens"))
 
 
-def encoded_blocks(spark: SparkSession, data_dir: str, keep_numbers: bool = False) -> tuple[Sized, DataFrame]:
-    """The vocabulary, and the songs as blocks of its ids."""
+def encoded_blocks(spark: SparkSession, data_dir: str, **options) -> tuple[Sized, DataFrame]:
+    """The vocabulary, and the songs as blocks of its ids. `options` are those of `song_blocks`."""
     known = token_vocabulary(spark, data_dir)
-    return known, sequences.song_blocks(read_table(spark, data_dir, "song_tokens"), known, keep_numbers)
+    return known, sequences.song_blocks(read_table(spark, data_dir, "song_tokens"), known, **options)
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:

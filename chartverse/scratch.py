@@ -1,5 +1,7 @@
 """Shared storage for intermediate results, so that losing an executor loses no work."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -14,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
     Only a local session may leave it unset, because only there can every task reach a temporary
-    folder of this machine.
+    folder of this machine. Such a folder is made here, and goes when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -22,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="chartverse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -38,7 +41,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, label: str) -> DataFrame:
+def store(frame: DataFrame, label: str = "table") -> DataFrame:
     """Like `materialize`, but as Parquet: smaller for large tables, and later steps read only their columns."""
     path = new_folder(frame.sparkSession, label)
     frame.write.parquet(path)

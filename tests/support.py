@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -95,13 +96,36 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, has the physical plan of every query that ran in it, checkpoints included."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        count = history.executionsCount()
+        return history.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    before = latest()
+    yield plans
+    runs = (history.execution(number) for number in range(before + 1, latest() + 1))
+    plans += [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
+
+
+def plan_operators(plan: str) -> list[str]:
+    """The operators in the tree of a formatted plan; of an adaptive one, those that it started with."""
+    tree = plan.split("\n\n")[0].split("== Initial Plan ==")[-1]
+    return re.findall(r"^[ :+*-]*(\w+).* \(\d+\)", tree, re.MULTILINE)
 
 
 class Stopped(Exception):

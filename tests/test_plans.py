@@ -5,6 +5,7 @@ import re
 import pytest
 
 from chartverse.jobs import all_jobs
+from tests.support import executed_plans, plan_operators
 
 
 @pytest.fixture
@@ -27,16 +28,18 @@ def operators(plan: str) -> list[str]:
         ("lyric_lines", 0),
         ("pruned_lyric_lines", 0),
         ("pos_tagged_tokens", 0),
-        ("reduced_lyrics", 0),
+        ("reduced_lyrics", 1),
         ("bag_of_words", 1),
-        ("lane_batches", 1),
+        ("lane_batches", 4),
         ("number_one_reigns", 2),
         ("top_artists_by_decade", 3),
     ],
 )
-def test_shuffles_are_few_and_nothing_runs_in_python_or_on_all_pairs(plan_of, name, shuffles):
-    used = operators(plan_of(name))
-    assert used.count("Exchange") == shuffles
+def test_shuffles_of_all_stages_are_few_and_nothing_runs_in_python_or_on_all_pairs(spark, sample_dir, name, shuffles):
+    with executed_plans(spark) as plans:
+        all_jobs()[name](spark, sample_dir).write.format("noop").mode("append").save()
+    used = [operator for plan in plans for operator in plan_operators(plan)]
+    assert "Scan" in used and used.count("Exchange") == shuffles
     assert not [operator for operator in used if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", operator)]
 
 
