@@ -12,6 +12,7 @@ from chartverse.operators.sizing import measure
 
 SONG = ["title", "artist_strip"]
 SPAN = ["first_date", "last_date", "min_rank"]
+ORIGINAL_SPAN = {"original_first_date": "date", "original_last_date": "date", "original_min_rank": "int"}
 SPANS_SCHEMA = (
     "title string, artist_strip string, song_id string, first_date date, last_date date, min_rank int, "
     "song_year int, song_decade int"
@@ -29,13 +30,17 @@ def distinct_songs(charts: DataFrame) -> DataFrame:
     return song_spans(charts).select(*SONG, "song_id")
 
 
-def _widest_spans(spans: DataFrame) -> DataFrame:
-    """Fold partial spans into one per song. Their order and any repeats don't matter."""
+def merge_spans(spans: DataFrame, *carried: str) -> DataFrame:
+    """Fold partial spans into one per song. Their order and any repeats don't matter.
+
+    Each `carried` column keeps its value, of which a song must have at most one that is not null.
+    """
     widest = spans.groupBy(*SONG).agg(
         _song_id(),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.min("min_rank").alias("min_rank"),
+        *(F.max(name).alias(name) for name in carried),
     )
     year, decade = year_decade(F.col("first_date"))
     return widest.withColumns({"song_year": year, "song_decade": decade})
@@ -44,23 +49,14 @@ def _widest_spans(spans: DataFrame) -> DataFrame:
 def song_spans(charts: DataFrame) -> DataFrame:
     """Per song, its id, first and last chart date, best rank, and the year and decade of its debut."""
     appearances = drop_badge_rows(charts).select(*SONG, "chart_date", "chart_date", "chart_rank")
-    return _widest_spans(appearances.toDF(*SONG, *SPAN))
-
+    return merge_spans(appearances.toDF(*SONG, *SPAN))
 
-def merge_spans(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """`song_spans` of two sets of chart rows together, from the spans of each alone."""
-    return _widest_spans(stored.select(*SONG, *SPAN).unionByName(incoming.select(*SONG, *SPAN)))
 
-
-def span_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """`after`, with each song marked `inserted`, `updated` or `unchanged` in `change_kind`."""
-    earlier = before.select(*SONG, F.struct(*SPAN).alias("earlier"))
-    kind = (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("earlier") == F.struct(*SPAN), "unchanged")
-        .otherwise("updated")
-    )
-    return after.join(earlier, SONG, "left").withColumn("change_kind", kind).drop("earlier")
+def span_changes(spans: DataFrame) -> DataFrame:
+    """Replace the `ORIGINAL_SPAN` of each song by `change_kind`: `inserted`, `updated` or `unchanged` since."""
+    is_same = F.expr(" AND ".join(f"{now} = {original}" for now, original in zip(SPAN, ORIGINAL_SPAN)))
+    kind = F.when(is_same, "unchanged").when(~is_same, "updated").otherwise("inserted")
+    return spans.withColumn("change_kind", kind).drop(*ORIGINAL_SPAN)
 
 
 def override_labels(tags: DataFrame) -> DataFrame:

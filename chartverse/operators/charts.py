@@ -85,19 +85,20 @@ def _history() -> WindowSpec:
     return Window.partitionBy("chart_id").orderBy("chart_date")
 
 
-def _flag_changes(leaders: DataFrame) -> DataFrame:
+def flag_changes(leaders: DataFrame) -> DataFrame:
+    """The `weekly_leaders` with `is_change`, whether a week is among the `leader_changes`."""
     differs = F.col("title") != F.lag("title").over(_history())
     return leaders.withColumn("is_change", F.coalesce(differs, F.lit(True)))
 
 
 def leader_changes(leaders: DataFrame) -> DataFrame:
     """The `weekly_leaders` whose title differs from the one before. A null title always differs."""
-    return _flag_changes(leaders).where("is_change").select(*WEEK, "title", "artist", "artist_strip")
+    return flag_changes(leaders).where("is_change").select(*WEEK, "title", "artist", "artist_strip")
 
 
 def leader_reigns(leaders: DataFrame) -> DataFrame:
     """One row per unbroken run of a title among the `weekly_leaders`. Missing weeks don't end a run."""
-    numbered = _flag_changes(leaders).withColumn("reign_num", F.count_if("is_change").over(_history()).cast("int"))
+    numbered = flag_changes(leaders).withColumn("reign_num", F.count_if("is_change").over(_history()).cast("int"))
     return numbered.groupBy("chart_id", "reign_num").agg(
         F.min_by("title", "chart_date").alias("title"),
         F.min_by("artist_strip", "chart_date").alias("artist_strip"),

@@ -57,6 +57,7 @@ def _broadcast_join(facts: DataFrame, table: DataFrame, on: list[str], how: str)
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    facts = materialize(facts)
     n_salts = F.least("count", F.lit(parallelism(facts.sparkSession)))
     commonest = facts.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(_SALTED_KEYS)
     hot = F.broadcast(materialize(commonest.select(*on, n_salts.alias("_salts"))))
@@ -80,8 +81,3 @@ def lookup(facts: DataFrame, table: Sized, on: Sequence[str], how: str = "inner"
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose key is not in `unwanted`. Either side may repeat a key any number of times."""
     return lookup(rows, measure(unwanted.select(*keys).distinct()), keys, "left_anti")
-
-
-def replace_groups(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All of `incoming`, and the stored rows whose key it doesn't mention."""
-    return without_keys(stored, incoming, keys).unionByName(incoming)

@@ -10,10 +10,9 @@ from chartverse.operators.charts import normalize_charts
 from chartverse.operators.joins import repeated_keys, require_empty
 from chartverse.operators.lyrics import ambiguous_hits
 from chartverse.operators.sizing import measure
-from chartverse.plans.charts import normalized_charts, number_one_changes
+from chartverse.plans.charts import merge_new_files, normalized_charts, number_one_changes
 from chartverse.scratch import materialize, new_folder
 from chartverse.session import run_together
-from chartverse.sources.chart_files import file_records, valid_records
 from chartverse.sources.stores import UpsertTable
 from chartverse.sources.tables import read_table, write_table
 
@@ -101,18 +100,28 @@ def song_catalog_build(
     return write_catalog(charts, labels, out_dir)
 
 
+def catalog_store(spark: SparkSession, out_dir: str) -> UpsertTable:
+    """The table that `catalog_merge_refresh` keeps under `out_dir`: each song's span now and in the first run."""
+    schema = ", ".join([catalog.SPANS_SCHEMA, *map(" ".join, catalog.ORIGINAL_SPAN.items())])
+
+    def widen(spans: DataFrame) -> DataFrame:
+        return catalog.merge_spans(spans, *catalog.ORIGINAL_SPAN)
+
+    return UpsertTable(spark, f"{out_dir}/catalog_store", schema, catalog.SONG, widen)
+
+
 def catalog_merge_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the weekly files into `catalog_store` without going over the chart history again.
+    """Merge the new weekly files into `catalog_store` without going over the chart history again.
 
     Only the first run reads the loaded chart rows. `change_kind` compares with that first catalog, so
     a restarted or repeated merge reports the same changes.
     """
-    out_dir = out_dir or new_folder(spark, "catalog_merge_refresh")
-    store = UpsertTable(spark, f"{out_dir}/catalog_store", catalog.SPANS_SCHEMA, bucket_by=catalog.SONG)
-    store.merge(charted_songs(spark, data_dir), catalog.merge_spans, batch_id=0)
-    new_rows = normalize_charts(valid_records(file_records(read_table(spark, data_dir, "chart_files"))))
-    store.merge(catalog.song_spans(new_rows), catalog.merge_spans)
-    return catalog.span_changes(store.read(as_of_batch=0), store.read())
+    store = catalog_store(spark, out_dir or new_folder(spark, "catalog_merge_refresh"))
+    original = dict(zip(catalog.ORIGINAL_SPAN, map(F.col, catalog.SPAN)))
+    unknown = {name: F.lit(None).cast(kind) for name, kind in catalog.ORIGINAL_SPAN.items()}
+    store.merge(charted_songs(spark, data_dir).withColumns(original), batch_id=0)
+    merge_new_files(store, data_dir, lambda rows: catalog.song_spans(normalize_charts(rows)).withColumns(unknown))
+    return catalog.span_changes(store.read())
 
 
 def join_key_violations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

@@ -1,19 +1,20 @@
 """Collecting and checking the weekly charts."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartverse import scratch
 from chartverse.functions.songs import chart_calendar, on_calendar
 from chartverse.operators import charts
-from chartverse.operators.joins import replace_groups
 from chartverse.operators.sizing import measure
-from chartverse.scratch import materialize, new_folder
+from chartverse.scratch import new_folder
 from chartverse.session import run_together
 from chartverse.sources import chart_files, chart_pages
-from chartverse.sources.stores import DatedCsvTable, UpsertTable
+from chartverse.sources.stores import AppendTable, DatedCsvTable, UpsertTable
 from chartverse.sources.tables import read_table, write_table
 
 __all__ = [
@@ -119,7 +120,7 @@ def chart_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_files_combine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine the valid records of all weekly files in `file_charts`; the rest go to `invalid_records`."""
     out_dir = out_dir or new_folder(spark, "chart_files_combine")
-    records = materialize(chart_files.file_records(read_table(spark, data_dir, "chart_files")))
+    records = scratch.store(chart_files.file_records(read_table(spark, data_dir, "chart_files")), "records")
     combined = charts.normalize_charts(chart_files.valid_records(records)).select("file_path", *charts.CHART_COLUMNS)
     stored, _ = run_together(
         spark,
@@ -129,15 +130,36 @@ def chart_files_combine(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored
 
 
+def merge_new_files(store: UpsertTable, data_dir: str, rows_of: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge `rows_of` the valid records of the weekly files that are new or modified since the last merge.
+
+    The files are noted only after their rows are stored, so a stop between the two merges them once more.
+    """
+    spark, version = store.spark, ["file_path", "modified_at"]
+    merged = AppendTable(spark, f"{store.path}/merged_files", "file_path string, modified_at timestamp_ntz")
+    files = read_table(spark, data_dir, "chart_files")
+    new = measure(files.select(*version).join(merged.read(), version, "left_anti"))
+    if new.n_rows:
+        records = chart_files.file_records(files.join(new.hinted(), version, "left_semi"))
+        store.merge(rows_of(chart_files.valid_records(records)))
+        merged.append(new.frame)
+
+
 def chart_weeks_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the weekly files into `chart_store`, where a week's newest file replaces the whole week.
 
-    On the first run the store is filled with the loaded chart rows.
+    On the first run the store is filled with the loaded chart rows. Later runs parse and write only the
+    files that are new.
     """
-    out_dir = out_dir or new_folder(spark, "chart_weeks_upsert")
-    store = UpsertTable(spark, f"{out_dir}/chart_store", CHARTS_SCHEMA, bucket_by=["chart_date"], writers=4)
-    replace_weeks = partial(replace_groups, keys=charts.WEEK)
-    store.merge(normalized_charts(spark, data_dir), replace_weeks, batch_id=0)
-    records = chart_files.valid_records(chart_files.file_records(read_table(spark, data_dir, "chart_files")))
-    store.merge(charts.normalize_charts(charts.newest_weeks(records, ["modified_at", "file_path"])), replace_weeks)
-    return store.read()
+    out_dir, version = out_dir or new_folder(spark, "chart_weeks_upsert"), ["modified_at", "file_path"]
+    store = UpsertTable(
+        spark,
+        f"{out_dir}/chart_store",
+        f"{CHARTS_SCHEMA}, modified_at timestamp_ntz, file_path string",
+        charts.WEEK,
+        partial(charts.newest_weeks, version=[*version, "run"]),
+    )
+    no_file = {"modified_at": F.lit(None).cast("timestamp_ntz"), "file_path": F.lit(None).cast("string")}
+    store.merge(normalized_charts(spark, data_dir).withColumns(no_file), batch_id=0)
+    merge_new_files(store, data_dir, lambda records: charts.normalize_charts(charts.newest_weeks(records, version)))
+    return store.read().drop(*version)

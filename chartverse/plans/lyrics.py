@@ -11,7 +11,7 @@ from chartverse.plans.catalog import charted_songs
 from chartverse.plans.charts import normalized_charts
 from chartverse.scratch import new_folder
 from chartverse.sources.csv_tables import scan_csv, write_csv
-from chartverse.sources.stores import AppendTable
+from chartverse.sources.stores import UpsertTable, newest_row
 from chartverse.sources.tables import SCHEMAS, read_table
 
 __all__ = ["cleaned_lyric_hits", "lyrics_backfill", "lyrics_completeness", "lyrics_csv_round_trip", "pending_songs"]
@@ -35,22 +35,34 @@ def lyrics_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs.groupBy("song_decade", "status").agg(F.count("*").alias("n_songs"))
 
 
-def collected_lyrics(spark: SparkSession, out_dir: str) -> AppendTable:
+def collected_lyrics(spark: SparkSession, out_dir: str) -> UpsertTable:
     """The table that `lyrics_backfill` keeps under `out_dir`."""
-    return AppendTable(spark, f"{out_dir}/lyrics", f"{SCHEMAS['stored_lyrics']}, added boolean")
+    schema = f"{SCHEMAS['stored_lyrics']}, added boolean"
+    return UpsertTable(spark, f"{out_dir}/lyrics", schema, ["song_id"], newest_row("song_id"))
+
+
+def _adopt(store: UpsertTable, given: DataFrame) -> None:
+    """Merge the `given` rows that the store lacks or has otherwise. They are compared by hash, so no text moves."""
+    if not store.batches():
+        store.merge(given)
+        return
+    ours, theirs = (rows.select("song_id", F.xxhash64("lyrics"), "added") for rows in (store.read(), given))
+    differing = measure(theirs.exceptAll(ours).select("song_id"))
+    if differing.n_rows:
+        store.merge(given.join(differing.hinted(), "song_id", "left_semi"))
 
 
 def append_lyrics(songs: DataFrame, data_dir: str, out_dir: str, strict: bool = False) -> None:
-    """Bring `collected_lyrics` up to date with `songs`, and check that none is left pending."""
+    """Bring `collected_lyrics` up to date with the stored lyrics and `songs`, and check that none is pending."""
     spark = songs.sparkSession
     store, hits = collected_lyrics(spark, out_dir), read_table(spark, data_dir, "lyric_hits")
-    store.append(read_table(spark, data_dir, "stored_lyrics").withColumn("added", F.lit(False)), batch_id=0)
-    pending = measure(lyrics.songs_without_lyrics(songs.select(*SONG, "song_id"), store.read()))
+    _adopt(store, read_table(spark, data_dir, "stored_lyrics").withColumn("added", F.lit(False)))
+    pending = measure(lyrics.songs_without_lyrics(songs.select(*SONG, "song_id"), store.known_keys()))
     if strict:
         require_empty(lyrics.ambiguous_hits(pending, hits), "A song must have at most one search answer")
     if pending.n_rows:
-        store.append(lyrics.lookup_lyrics(pending, hits).withColumn("added", F.lit(True)))
-        require_empty(lyrics.songs_without_lyrics(pending.frame, store.read()), "No song may still be pending")
+        store.merge(lyrics.lookup_lyrics(pending, hits).withColumn("added", F.lit(True)))
+        require_empty(lyrics.songs_without_lyrics(pending.frame, store.known_keys()), "No song may still be pending")
 
 
 def lyrics_backfill(
@@ -58,9 +70,9 @@ def lyrics_backfill(
 ) -> DataFrame:
     """Look up, clean and append to `lyrics` the text of every catalog song that is not stored yet.
 
-    The table starts as a copy of the stored lyrics. Misses are appended too, so that they are not
-    searched again, and running it again adds only songs that are new to the catalog. Of several
-    answers for a song the earliest is taken; with `strict`, they fail the job.
+    Every run first takes over the stored lyrics that the table lacks, and these replace what an earlier
+    run looked up. Misses are appended too, so that they are not searched again. Of several answers for
+    a song the earliest is taken; with `strict`, they fail the job.
     """
     out_dir = out_dir or new_folder(spark, "lyrics_backfill")
     append_lyrics(charted_songs(spark, data_dir), data_dir, out_dir, strict)

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.chartverse.maxBroadcastBytes"
 MIN_SLICE_ROWS = "spark.chartverse.minSliceRows"
-STORE_BUCKETS = "spark.chartverse.storeBuckets"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -76,11 +75,6 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "100000"))
 
 
-def store_buckets(spark: SparkSession) -> int:
-    """The number of buckets that a newly created upsert table gets."""
-    return int(spark.conf.get(STORE_BUCKETS, str(parallelism(spark))))
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

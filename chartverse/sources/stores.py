@@ -8,22 +8,23 @@ finished one does nothing. A table has one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartverse.scratch import materialize
-from chartverse.session import store_buckets
+from chartverse.operators.ordering import first_per_group
+from chartverse.operators.sizing import measure
 from chartverse.sources import filesystem
 from chartverse.sources.csv_tables import scan_csv, write_by_date
 from chartverse.sources.tables import small_table
 
 _MARKER = "_COMMITTED"
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Resolve = Callable[[DataFrame], DataFrame]
 
 
 def _numbers(spark: SparkSession, pattern: str) -> list[int]:
@@ -90,65 +91,75 @@ class DatedCsvTable(AppendTable):
         return scan_csv(self.spark, folders, self.schema, basePath=self.path)
 
 
+def newest_row(*key: str) -> Resolve:
+    """For an `UpsertTable` in which a row replaces any earlier one with its key."""
+    return lambda rows: first_per_group(rows, key, [F.desc("run")])
+
+
 class UpsertTable(_BatchedTable):
-    """A Parquet table in hash buckets. A merge rewrites only the buckets that its rows fall into.
+    """A Parquet table into which rows are merged by key, at a cost that follows the batch and not the table.
 
-    A batch's marker lists, for every bucket, the batch that holds its rows from then on. If many rows
-    can share a value of `bucket_by`, give several `writers` so that a crowded bucket is not left to one task.
+    A batch is written as a *run* of its own. `resolve` makes the current rows from those of several runs,
+    which it can tell apart by the column `run`, greater for later ones. It must treat each value of the
+    non-null columns `keys` on its own. Runs are folded together only when the later ones have grown half
+    as large as the one before them, so there are few runs, and a row is rewritten a logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str], writers: int = 1):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], resolve: Resolve):
         super().__init__(spark, path, schema)
-        self.bucket_by = bucket_by
-        self.writers = writers
-
-    def read(self, as_of_batch: int | None = None) -> DataFrame:
-        """The current rows, or those just after an earlier batch."""
-        return self._rows(self._bucket_folders(enumerate(self._holders(as_of_batch))))
+        self.keys = list(keys)
+        self.resolve = resolve
 
-    def read_rewritten(self, batch_id: int) -> DataFrame:
-        """All rows of the buckets that a batch rewrote."""
-        return self._rows(self._written_by(batch_id))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._folded(list(self._runs()))
 
-    def merge(self, incoming: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """Replace the buckets that `incoming` touches by `combine(their rows, incoming)`.
+    def known_keys(self) -> DataFrame:
+        """Every value of `keys` in the table, perhaps more than once. This resolves nothing, and so is cheap."""
+        return self._rows([f"{self.path}/{run}" for run in self._runs()]).select(*self.keys)
 
-        The first batch is stored as it is, so `incoming` has to be valid as a table of its own.
-        """
+    def merge(self, incoming: DataFrame, batch_id: int | None = None) -> None:
+        """Merge rows that are valid as a table of their own, as the given batch or as the next one."""
         batch_id = self._to_write(batch_id)
         if batch_id is None:
             return
-        holders = self._holders() or [None] * store_buckets(self.spark)
-        bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(len(holders))).alias("bucket")
-        rows, touched = incoming.select(*self.schema.names), []
-        if any(holder is not None for holder in holders):
-            rows = materialize(rows)
-            touched = [row.bucket for row in rows.select(bucket).distinct().collect()]
-            rows = combine(self._rows(self._bucket_folders((n, holders[n]) for n in touched)), rows)
-
-        folder = self._folder(batch_id)
-        writer = (F.spark_partition_id() % self.writers).alias("writer")
-        rows = rows.select(*self.schema.names, bucket, writer).hint("rebalance", "bucket", "writer")
-        rows.drop("writer").write.parquet(folder, mode="overwrite", partitionBy="bucket")
-        changes = dict.fromkeys(touched) | dict.fromkeys(_numbers(self.spark, f"{folder}/bucket=*"), batch_id)
-        self._commit(batch_id, json.dumps([changes.get(n, holder) for n, holder in enumerate(holders)]))
+        runs, fresh = self._runs(), self._write(incoming, f"batch={batch_id}/incoming")
+        while runs and runs[next(reversed(runs))] <= 2 * sum(fresh.values()):
+            fresh = dict([runs.popitem()]) | fresh
+        if len(fresh) > 1:
+            fresh = self._write(self._folded(list(fresh)), f"batch={batch_id}/folded")
+        self._commit(batch_id, json.dumps(runs | fresh))
 
     def superseded_folders(self) -> list[str]:
-        """Bucket folders that later batches replaced. Only reads of earlier batches still need them."""
-        current = set(self._bucket_folders(enumerate(self._holders())))
-        return [folder for n in self.batches() for folder in self._written_by(n) if folder not in current]
-
-    def _holders(self, batch_id: int | None = None) -> list[int | None]:
-        batch_id = max(self.batches(), default=None) if batch_id is None else batch_id
-        if batch_id is None:
-            return []
-        return json.loads(filesystem.read_text(self.spark, f"{self._folder(batch_id)}/{_MARKER}"))
-
-    def _bucket_folders(self, holders: Iterable[tuple[int, int | None]]) -> list[str]:
-        return [f"{self._folder(holder)}/bucket={bucket}" for bucket, holder in holders if holder is not None]
-
-    def _written_by(self, batch_id: int) -> list[str]:
-        return self._bucket_folders(pair for pair in enumerate(self._holders(batch_id)) if pair[1] == batch_id)
+        """The runs that were folded into later ones. Nothing reads them any more, so they may be expired."""
+        current = tuple(f"/{run}" for run in self._runs())
+        written = filesystem.glob(self.spark, f"{self.path}/batch=*/{{incoming,folded}}")
+        return [folder for folder in written if not folder.endswith(current)]
+
+    def _runs(self) -> dict[str, int]:
+        """The folder and the number of rows of each current run, oldest first, from the last marker."""
+        markers = [f"{self._folder(batch_id)}/{_MARKER}" for batch_id in self.batches()]
+        return json.loads(filesystem.read_text(self.spark, markers[-1])) if markers else {}
+
+    def _write(self, rows: DataFrame, run: str) -> dict[str, int]:
+        written = Observation()
+        counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("n_rows"))
+        counted.write.parquet(f"{self.path}/{run}", mode="overwrite")
+        return {run: written.get["n_rows"]} if written.get["n_rows"] else {}
+
+    def _folded(self, runs: list[str]) -> DataFrame:
+        folders = [f"{self.path}/{run}" for run in runs]
+        if len(folders) < 2:
+            return self._rows(folders)
+        oldest, *later = (self._scan([folder]).withColumn("run", F.lit(n)) for n, folder in enumerate(folders))
+        later = reduce(DataFrame.union, later)
+        touched = measure(later.select(*self.keys).distinct())
+        if not touched.is_small:
+            return self.resolve(oldest.union(later)).select(*self.schema.names)
+        # The oldest run is the largest, and its rows whose key no later run has need no shuffle.
+        changed, unchanged = (oldest.join(touched.hinted(), self.keys, how) for how in ("left_semi", "left_anti"))
+        parts = (self.resolve(changed.unionByName(later)), unchanged)
+        return DataFrame.union(*(part.select(*self.schema.names) for part in parts))
 
 
 class Progress:
@@ -177,6 +188,10 @@ class Progress:
 
         return self.spark.read.parquet(f"{self.path}/{self.once(step, write)}")
 
+    def settings(self) -> dict[str, Any]:
+        """What `require_same` recorded."""
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/settings.json"))
+
     def require_same(self, **settings: Any) -> None:
         """Record the job's input and parameters, or fail if its finished steps were made with others."""
         wanted = json.loads(json.dumps(settings))

@@ -5,21 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartverse.operators import catalog, charts
-from chartverse.operators.joins import replace_groups
 from chartverse.plans.catalog import artist_labels
 from chartverse.plans.charts import CHARTS_SCHEMA
 from chartverse.scratch import materialize, new_folder
 from chartverse.session import run_together
 from chartverse.sources import chart_files, chart_pages
-from chartverse.sources.stores import AppendTable, UpsertTable
+from chartverse.sources.stores import AppendTable, UpsertTable, newest_row
 from chartverse.streaming.ingest import FILES_PER_BATCH, ingest_incremental
 
 __all__ = ["stream_chart_files", "stream_chart_pages", "stream_number_one_changes", "stream_song_catalog"]
 
 _PAGE = "page_id bigint, chart_id bigint, chart_date date, fetched_at timestamp_ntz"
 _PAGE_ROW = f"{_PAGE}, chart_rank int, song string, artist string"
-_LEADER = "chart_id bigint, chart_date date, title string, artist string, artist_strip string"
-_LOADED_LEADER = f"{_LEADER}, chart_rank int, loaded_at timestamp_ntz"
+_LEADER = f"{CHARTS_SCHEMA}, loaded_at timestamp_ntz, is_change boolean"
 _INVALID_RECORD = "file_path string, chart_id bigint, record_num int, record string, problem string"
 
 
@@ -28,18 +26,16 @@ def stream_chart_pages(
 ) -> DataFrame:
     """Keep the newest usable page of every week in `page_weeks`; pages without a chart go to `rowless_pages`."""
     out_dir = out_dir or new_folder(spark, "stream_chart_pages")
-    weeks = UpsertTable(spark, f"{out_dir}/page_weeks", _PAGE_ROW, ["chart_date"])
+    keep_newest = partial(charts.newest_weeks, version=["fetched_at", "page_id", "run"])
+    weeks = UpsertTable(spark, f"{out_dir}/page_weeks", _PAGE_ROW, charts.WEEK, keep_newest)
     quarantine = AppendTable(spark, f"{out_dir}/rowless_pages", _PAGE)
 
-    def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return charts.newest_weeks(stored.unionByName(incoming), ["fetched_at", "page_id"])
-
     def handle(pages: DataFrame, batch_id: int) -> None:
         parsed = materialize(chart_pages.parse_pages(pages))
         run_together(
             spark,
             lambda: quarantine.append(chart_pages.rowless_pages(parsed), batch_id),
-            lambda: weeks.merge(chart_pages.ranked_entries(charts.newest_pages(parsed)), keep_newest, batch_id),
+            lambda: weeks.merge(chart_pages.ranked_entries(charts.newest_pages(parsed)), batch_id),
         )
 
     ingest_incremental(spark, data_dir, "chart_pages", out_dir, handle, files_per_batch)
@@ -71,15 +67,15 @@ def stream_song_catalog(
 ) -> DataFrame:
     """Keep the song `catalog` current while chart rows arrive in any order."""
     out_dir = out_dir or new_folder(spark, "stream_song_catalog")
-    songs = UpsertTable(spark, f"{out_dir}/catalog", f"{catalog.SPANS_SCHEMA}, gender string", catalog.SONG)
-    labels = artist_labels(spark, data_dir)
+    schema, labels = f"{catalog.SPANS_SCHEMA}, gender string", artist_labels(spark, data_dir)
+
+    def widen(spans: DataFrame) -> DataFrame:
+        return catalog.attach_labels(catalog.merge_spans(spans), labels)
 
-    def widen(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return catalog.attach_labels(catalog.merge_spans(stored, incoming), labels)
+    songs = UpsertTable(spark, f"{out_dir}/catalog", schema, catalog.SONG, widen)
 
     def handle(entries: DataFrame, batch_id: int) -> None:
-        spans = catalog.song_spans(charts.normalize_charts(entries))
-        songs.merge(catalog.attach_labels(spans, labels), widen, batch_id)
+        songs.merge(catalog.attach_labels(catalog.song_spans(charts.normalize_charts(entries)), labels), batch_id)
 
     ingest_incremental(spark, data_dir, "chart_entries", out_dir, handle, files_per_batch)
     return songs.read()
@@ -90,20 +86,17 @@ def stream_number_one_changes(
 ) -> DataFrame:
     """Keep each chart's succession of `number_ones` right while weeks arrive late or are corrected.
 
-    A late week can add and withdraw changes, so every week's number one is kept in `weekly_leaders`
-    and the changes of the charts that a batch touches are worked out again from those.
+    A late week can add and withdraw changes, so the table has every week's number one, with `is_change`.
+    The charts that a batch touches are worked out again, and only the weeks that differ are written.
     """
     out_dir = out_dir or new_folder(spark, "stream_number_one_changes")
-    leaders = UpsertTable(spark, f"{out_dir}/weekly_leaders", _LOADED_LEADER, ["chart_id"])
-    changes = UpsertTable(spark, f"{out_dir}/number_ones", _LEADER, ["chart_id"])
-
-    def keep_leaders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return charts.weekly_leaders(stored.unionByName(incoming))
+    leaders = UpsertTable(spark, f"{out_dir}/number_ones", _LEADER, charts.WEEK, newest_row(*charts.WEEK))
 
     def handle(entries: DataFrame, batch_id: int) -> None:
-        leaders.merge(charts.weekly_leaders(charts.normalize_charts(entries)), keep_leaders, batch_id)
-        revised = charts.leader_changes(leaders.read_rewritten(batch_id))
-        changes.merge(revised, partial(replace_groups, keys=["chart_id"]), batch_id)
+        arrived = materialize(charts.weekly_leaders(charts.normalize_charts(entries)))
+        stored = leaders.read().join(arrived.select("chart_id").distinct(), "chart_id", "left_semi")
+        revised = charts.flag_changes(charts.weekly_leaders(stored.drop("is_change").unionByName(arrived)))
+        leaders.merge(revised.select(*stored.columns).exceptAll(stored), batch_id)
 
     ingest_incremental(spark, data_dir, "chart_entries", out_dir, handle, files_per_batch)
-    return changes.read()
+    return leaders.read().where("is_change").drop("chart_rank", "loaded_at", "is_change")

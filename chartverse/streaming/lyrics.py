@@ -34,19 +34,16 @@ def stream_lyric_hits(
 ) -> DataFrame:
     """Keep one cleaned text per title and artist in `lyrics`; answers without both go to `unnamed_hits`."""
     out_dir = out_dir or new_folder(spark, "stream_lyric_hits")
-    texts = UpsertTable(spark, f"{out_dir}/lyrics", _ANSWER, ["title", "artist"])
+    texts = UpsertTable(spark, f"{out_dir}/lyrics", _ANSWER, ["title", "artist"], _best_answers)
     quarantine = AppendTable(spark, f"{out_dir}/unnamed_hits", SCHEMAS["lyric_hits"])
 
-    def keep_best(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return _best_answers(stored.unionByName(incoming))
-
     def handle(hits: DataFrame, batch_id: int) -> None:
         answers = lyrics.named_hits(hits).withColumn("hit_id", F.when(F.col("raw_text").isNotNull(), F.col("hit_id")))
         cleaned = _best_answers(answers).withColumn("lyrics", lyrics.hit_lyrics(F.col("raw_text")))
         run_together(
             spark,
             lambda: quarantine.append(hits.where("title IS NULL OR artist IS NULL"), batch_id),
-            lambda: texts.merge(cleaned, keep_best, batch_id),
+            lambda: texts.merge(cleaned, batch_id),
         )
 
     ingest_incremental(spark, data_dir, "lyric_hits", out_dir, handle, files_per_batch)
@@ -73,14 +70,14 @@ def stream_vocabulary(
 ) -> DataFrame:
     """Keep running counts of every word's occurrences and songs in `word_counts` as new lyrics arrive."""
     out_dir = out_dir or new_folder(spark, "stream_vocabulary")
-    counts = UpsertTable(spark, f"{out_dir}/word_counts", "word string, n bigint, n_songs bigint", ["word"])
 
-    def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming).groupBy("word")
-        return both.agg(F.sum("n").alias("n"), F.sum("n_songs").alias("n_songs"))
+    def add(runs: DataFrame) -> DataFrame:
+        return runs.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_songs").alias("n_songs"))
+
+    counts = UpsertTable(spark, f"{out_dir}/word_counts", "word string, n bigint, n_songs bigint", ["word"], add)
 
     def handle(songs: DataFrame, batch_id: int) -> None:
-        counts.merge(word_and_song_counts(content.prepare(songs)), add, batch_id)
+        counts.merge(word_and_song_counts(content.prepare(songs)), batch_id)
 
     ingest_incremental(spark, data_dir, "stored_lyrics", out_dir, handle, files_per_batch)
     return counts.read()

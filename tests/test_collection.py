@@ -1,5 +1,6 @@
 """The collection jobs: what they write beside their result, and how they restart."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -57,8 +58,65 @@ def test_invalid_records_are_quarantined_with_their_file(spark, awkward_dir, tmp
 def test_a_stopped_or_repeated_update_gives_the_same_table(spark, awkward_dir, tmp_path, job):
     with stopped_before("batch=1/"):
         job(spark, awkward_dir, str(tmp_path))
-    for _ in range(2):
-        assert_same_rows(job(spark, awkward_dir, str(tmp_path)), defined_rows(job.__name__, awkward_dir))
+    assert_same_rows(job(spark, awkward_dir, str(tmp_path)), defined_rows(job.__name__, awkward_dir))
+    files = data_files(tmp_path)
+    assert_same_rows(job(spark, awkward_dir, str(tmp_path)), defined_rows(job.__name__, awkward_dir))
+    assert data_files(tmp_path) == files
+
+
+def weekly_file(name: str, saved_at: int, chart_date: date, *songs: str) -> tuple:
+    records = "".join(f"{index},{song},Ann,{index + 1},{chart_date}\n" for index, song in enumerate(songs))
+    return f"CHARTS_{name}.csv", 1, hour(saved_at), f",song,artist,rank,date\n{records}"
+
+
+def test_one_more_week_is_all_that_a_merge_into_a_large_store_writes(spark, tmp_path):
+    history = [(1, week(n), rank, f"s{rank}", "Ann", hour(0)) for n in range(200) for rank in range(1, 11)]
+    pulled_again = weekly_file("a", 5, week(3), *"abcde")
+    data_dir = write_tables(tmp_path / "in", chart_entries=history, chart_files=[pulled_again])
+    charts.chart_weeks_upsert(spark, data_dir, f"{tmp_path}/out")
+    before = data_files(tmp_path / "out")
+
+    next_week, outdated = weekly_file("b", 6, week(200), "new"), weekly_file("c", 4, week(3), "old")
+    write_tables(tmp_path / "in", chart_files=[next_week, outdated])
+    stored = charts.chart_weeks_upsert(spark, data_dir, f"{tmp_path}/out")
+    assert stored.count() == 1990 + 5 + 1
+    assert sorted(row.title for row in stored.where("title NOT LIKE 's%'").collect()) == [*"abcde", "new"]
+    added = [str(file) for file in data_files(tmp_path / "out") - before if "merged_files" not in file.parts]
+    assert before < data_files(tmp_path / "out") and spark.read.parquet(*added).count() == 2
+
+
+def test_the_catalog_needs_none_of_its_superseded_folders(spark, tmp_path):
+    entries = [(1, week(0), rank, song, "Ann", hour(0)) for rank, song in enumerate(["same", "longer"], 1)]
+    next_week = weekly_file("a", 1, week(1), "longer", "new")
+    data_dir = write_tables(tmp_path, chart_entries=entries, chart_files=[next_week])
+    catalog.catalog_merge_refresh(spark, data_dir, f"{tmp_path}/out")
+    superseded = catalog.catalog_store(spark, f"{tmp_path}/out").superseded_folders()
+    assert any("batch=0" in folder for folder in superseded)
+    for folder in superseded:
+        shutil.rmtree(tmp_path.joinpath("out", "catalog_store", *Path(folder).parts[-2:]))
+    changes = catalog.catalog_merge_refresh(spark, data_dir, f"{tmp_path}/out").select("title", "change_kind")
+    assert_same_rows(changes, [("same", "unchanged"), ("longer", "updated"), ("new", "inserted")])
+
+
+@pytest.mark.parametrize("whole_run", [False, True])
+def test_lyrics_stored_between_two_runs_stay_as_they_are(spark, tmp_path, whole_run):
+    def collect(as_of: date, **tables):
+        data_dir, out_dir = write_tables(tmp_path / "in", **tables), f"{tmp_path}/out"
+        if not whole_run:
+            return lyrics.lyrics_backfill(spark, data_dir, out_dir)
+        collection.charts_to_tokens_run(spark, data_dir, out_dir, as_of=as_of)
+        return lyrics.collected_lyrics(spark, out_dir).read()
+
+    def charted(*songs: str) -> list[tuple]:
+        return [(1, week(0), 1, song, "Ann", hour(0)) for song in songs]
+
+    first = {"chart_entries": charted("One", "Lost", "Late"), "stored_lyrics": [("one-ann", "la")]}
+    unchanged = [("one-ann", "la", False), ("lost-ann", "song not found", True)]
+    begun = collect(date(2022, 4, 27), **dict.fromkeys(collection.INPUTS, ()) | first)
+    assert_same_rows(begun, [*unchanged, ("late-ann", "song not found", True)])
+    more = [("two-ann", "real text"), ("x-y", "orphan"), ("late-ann", None)]
+    grown = collect(date(2022, 5, 4), chart_entries=charted("Two"), stored_lyrics=more)
+    assert_same_rows(grown, unchanged + [(*row, False) for row in more])
 
 
 def test_the_catalog_job_writes_its_reports(spark, awkward_dir, tmp_path):
@@ -119,7 +177,9 @@ def test_the_whole_run_restarts_at_the_unfinished_stage(spark, awkward_dir, tmp_
 
     expected = expected_collection(tmp_path)
     for table, rows in expected.items():
-        assert_same_rows(spark.read.parquet(f"{out}/{table}").drop("batch"), rows)
+        is_store = table == "lyrics"
+        stored = lyrics.collected_lyrics(spark, str(out)).read() if is_store else spark.read.parquet(f"{out}/{table}")
+        assert_same_rows(stored, rows)
     levels = {"corpus_reduced": 6, "sections": 7, "lines": 8}
     sizes = {table: len({row[:width] for row in expected["tokens"]}) for table, width in levels.items()}
     assert counts == sizes | {table: len(rows) for table, rows in expected.items()}

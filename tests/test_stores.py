@@ -1,20 +1,17 @@
 """Stores and scratch space under stops and repeats."""
 
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from chartverse.operators.joins import replace_groups
 from chartverse.scratch import CHECKPOINT_DIR, materialize, new_folder, shared_folder
-from chartverse.session import STORE_BUCKETS, apply_defaults
-from chartverse.sources.stores import AppendTable, Progress, UpsertTable
-from chartverse.sources.tables import small_table
-from tests.support import Stopped, assert_same_rows, settings, stopped_before
+from chartverse.session import MAX_BROADCAST_BYTES, build_session
+from chartverse.sources.stores import AppendTable, Progress, UpsertTable, newest_row
+from chartverse.sources.tables import read_table, small_table
+from tests.support import Stopped, assert_same_rows, data_files, settings, stopped_before
 
 SCHEMA = "key int, value string"
-replace_keys = partial(replace_groups, keys=["key"])
 
 
 def test_an_append_counts_once_and_only_when_finished(spark, tmp_path):
@@ -29,21 +26,30 @@ def test_an_append_counts_once_and_only_when_finished(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "a"), (2, "b")])
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    table, first = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"]), {key: "old" for key in range(50)}
-    with settings(spark, {STORE_BUCKETS: "5"}):
-        table.merge(small_table(spark, list(first.items()), SCHEMA), replace_keys)
-    with stopped_before("batch=1/"):
-        table.merge(small_table(spark, [(key, "lost") for key in range(50)], SCHEMA), replace_keys)
-    assert_same_rows(table.read(), first.items())
+def test_a_merge_writes_only_its_batch_until_the_runs_are_worth_folding(spark, tmp_path):
+    table, expected = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], newest_row("key")), {}
+
+    def merge(keys, value: str) -> None:
+        table.merge(small_table(spark, [(key, value) for key in keys], SCHEMA))
+        expected.update(dict.fromkeys(keys, value))
 
-    with settings(spark, {STORE_BUCKETS: "3"}):
-        table.merge(small_table(spark, [(7, "new")], SCHEMA), replace_keys)
-        table.merge(small_table(spark, [], SCHEMA), replace_keys)
-    assert_same_rows(table.read(), (first | {7: "new"}).items())
-    assert_same_rows(table.read(as_of_batch=0), first.items())
-    (rewritten,) = tmp_path.glob("batch=[12]/bucket=*")
-    assert [Path(folder).parts[-2:] for folder in table.superseded_folders()] == [("batch=0", rewritten.name)]
+    merge(range(50), "old")
+    first_files = data_files(tmp_path)
+    with stopped_before("batch=1/"):
+        merge([1, 2], "lost")
+    for keys, value in (([7], "new"), ([], "none"), ([7, 50], "newer")):
+        merge(keys, value)
+    assert_same_rows(table.read(), expected.items())
+    with settings(spark, {MAX_BROADCAST_BYTES: "0"}):
+        assert_same_rows(table.read(), expected.items())
+    assert first_files < data_files(tmp_path)
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - first_files)).count() == 1 + 2 + 2
+    assert not [folder for folder in table.superseded_folders() if "batch=0" in folder]
+
+    merge(range(20, 60), "latest")
+    assert_same_rows(table.read(), expected.items())
+    assert all("batch=4/folded" in file for file in table.read().inputFiles())
+    assert len(table.superseded_folders()) == 6
 
 
 def test_a_finished_step_is_not_repeated_but_a_failed_one_is(spark, tmp_path):
@@ -56,6 +62,14 @@ def test_a_finished_step_is_not_repeated_but_a_failed_one_is(spark, tmp_path):
     assert Progress(spark, str(tmp_path)).once("step", stop) == [0.1, "é"]
 
 
+def test_a_job_resumes_only_with_the_settings_that_it_began_with(spark, tmp_path):
+    progress = Progress(spark, str(tmp_path))
+    for _ in range(2):
+        progress.require_same(input="here", sizes=(1, 2))
+    with pytest.raises(ValueError, match="'input': 'here'"):
+        progress.require_same(input="there", sizes=(1, 2))
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get(CHECKPOINT_DIR))
     before = set(folder.glob("*/rdd-*"))
@@ -65,14 +79,18 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "job") != new_folder(spark, "job")
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_defaults_never_replace_a_setting(spark):
+def test_defaults_never_replace_a_setting_and_reading_sets_none(spark, sample_dir):
     key = "spark.sql.files.openCostInBytes"
     with settings(spark, {key: "9m"}):
-        apply_defaults(spark)
-        assert spark.conf.get(key) == "9m"
+        assert build_session().conf.get(key) == "9m"
+    spark.conf.unset(key)
+    read_table(spark, sample_dir, "prompts")
+    assert spark.conf.get(key, None) is None
+    assert build_session().conf.get(key) == "128k"
