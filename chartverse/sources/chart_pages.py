@@ -6,8 +6,11 @@ regular expressions can express neither, so a small Arrow function reads each pa
 
 import html
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_right
+from collections.abc import Iterator
 from itertools import islice
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,18 +33,33 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
 _ROWS_TYPE = pa.list_(pa.struct([("song", pa.string()), ("artist", pa.string())]))
 
 
-def _contents(markup: str, name: str, wanted: Callable[[str], bool] | None = None) -> Iterator[str]:
-    """What is inside each `name` element whose attributes are `wanted`. An unclosed one runs to the end."""
-    for opening in _TAGS[name].finditer(markup):
-        if opening[1] or (wanted and not wanted(opening[2])):
-            continue
-        depth, end = 1, len(markup)
-        for tag in _TAGS[name].finditer(markup, opening.end()):
-            depth += -1 if tag[1] else 1
-            if not depth:
-                end = tag.start()
-                break
-        yield markup[opening.end() : end]
+class _Element(NamedTuple):
+    """Where an element's content starts and ends in its page, and the attributes of its opening tag."""
+
+    start: int
+    end: int
+    attributes: str = ""
+
+
+def _elements(page: str, name: str) -> list[_Element]:
+    """All `name` elements in page order, balanced in one pass. An unclosed one runs to the end."""
+    found, still_open = [], []
+    for tag in _TAGS[name].finditer(page):
+        if not tag[1]:
+            found.append([tag.end(), len(page), tag[2]])
+            still_open.append(found[-1])
+        elif still_open:
+            still_open.pop()[1] = tag.start()
+    return list(map(_Element._make, found))
+
+
+def _inside(outer: _Element, elements: list[_Element]) -> Iterator[_Element]:
+    """The `elements` that open within `outer`, each cut off where that ends."""
+    for index in range(bisect_right(elements, outer.start, key=attrgetter("start")), len(elements)):
+        start, end, attributes = elements[index]
+        if start > outer.end:
+            return
+        yield _Element(start, min(end, outer.end), attributes)
 
 
 def _attribute(attributes: str, name: str) -> str:
@@ -52,15 +70,17 @@ def _is_row(attributes: str) -> bool:
     return ROW_CLASS in attributes and ROW_CLASS in _attribute(attributes, "class").split()
 
 
-def _text(row: str, name: str, index: int) -> str | None:
-    markup = next(islice(_contents(row, name), index, None), None)
-    return None if markup is None else html.unescape(_ANY_TAG.sub("", markup)).strip()
+def _page_rows(markup: str) -> list[tuple[str | None, str | None]]:
+    page, nothing = _NOT_MARKUP.sub("", markup), _Element(0, 0)
+    divs, mains, headings, spans = (_elements(page, name) for name in _TAGS)
 
+    def text(row: _Element, elements: list[_Element], index: int) -> str | None:
+        found = next(islice(_inside(row, elements), index, None), None)
+        return found and html.unescape(_ANY_TAG.sub("", page[found.start : found.end])).strip()
 
-def _page_rows(page: str) -> list[tuple[str | None, str | None]]:
-    wrappers = _contents(_NOT_MARKUP.sub("", page), "div", lambda found: _attribute(found, "id") == WRAPPER_ID)
-    main = next(_contents(next(wrappers, ""), "main"), "")
-    return [(_text(row, "h3", 0), _text(row, "span", 1)) for row in _contents(main, "div", _is_row)]
+    wrapper = next((div for div in divs if _attribute(div.attributes, "id") == WRAPPER_ID), nothing)
+    rows = (div for div in _inside(next(_inside(wrapper, mains), nothing), divs) if _is_row(div.attributes))
+    return [(text(row, headings, 0), text(row, spans, 1)) for row in rows]
 
 
 def _read_pages(pages: pa.Array) -> pa.Array:

@@ -72,3 +72,9 @@ def test_unusual_markup(spark):
     }
     parsed = parse_pages(small_table(spark, list(enumerate(cases)), "page_id int, html string")).orderBy("page_id")
     assert [page.entries for page in parsed.collect()] == list(cases.values())
+
+
+def test_unclosed_rows_take_linear_time(spark):
+    page = '<div id="main-wrapper"><main>' + f'<div class="{ROW_CLASS}"><h3>T</h3>' * 50_000
+    parsed = parse_pages(small_table(spark, [(page,)], "html string"))
+    assert parsed.selectExpr("size(entries)", "array_distinct(entries)").first() == (50_000, [("T", None)])
