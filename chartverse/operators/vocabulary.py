@@ -5,8 +5,11 @@ models read, one row per occurrence. All counts are combined within each task be
 even the commonest word sends one row per task.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +22,6 @@ from chartverse.scratch import materialize
 # The size of the models' vocabulary, the three markers included and the placeholder not.
 KEPT_WORDS = 1000
 
-_SKETCHES_PER_MERGE = 512
 _BOUND_SAMPLE = 0.01
 
 
@@ -59,20 +61,22 @@ def ranked_words(counts: DataFrame, size: int = KEPT_WORDS) -> DataFrame:
 
 
 def frequent_words(prepared: DataFrame, k: int = KEPT_WORDS, error: float = 5e-5) -> DataFrame:
-    """The `k` commonest words by a sketch whose counts are off by at most `error` times all occurrences.
+    """The `k` commonest words, in one pass, with counts that are short by at most `error` times all occurrences.
 
-    Each task sends one sketch of fixed size instead of its distinct words. A sketch forgets words that
-    are rarer than its error; if fewer than `k` are left, the words are counted exactly after all.
+    Each task sends only its 1 / `error` commonest words, or `k` if that is more, instead of all that it has
+    seen. A word that it leaves out makes up less than the share `error` of its text.
     """
-    tracked = max(k, int(3.5 / error))
-    words = prepared.select(F.explode(words_of(F.col("prepped"))).alias("word"))
-    sketches = words.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).agg(
-        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch")
-    )
-    estimates = sketches.selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k}) AS top")
-    top = measure(estimates.select(F.inline("top")).toDF("word", "n"))
-    if top.n_rows < k:
-        top = measure(word_counts(prepared).orderBy(F.desc("n"), "word").limit(k))
+    n_sent = max(k, math.ceil(1 / error))
+
+    def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [pc.split_pattern(batch["prepped"], " ").flatten().value_counts() for batch in batches]
+        if counts:
+            totals = pa.table(pa.chunked_array(counts)).group_by("values").aggregate([("counts", "sum")])
+            words = totals.rename_columns(["word", "n"]).filter(pc.field("word") != "")
+            yield from words.sort_by([("n", "descending"), ("word", "ascending")])[:n_sent].to_batches()
+
+    sent = prepared.select("prepped").mapInArrow(commonest, "word string, n bigint")
+    top = measure(sent.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(k))
     ranked = with_positions(top, [F.desc("n"), "word"]).frame
     return ranked.select((F.col("position") + 1).cast("int").alias("word_rank"), "word", F.col("n").alias("approx_n"))
 
@@ -125,6 +129,11 @@ def frequency_vocab(tokens: DataFrame) -> Sized:
     return number_entries(bag_of_words(tokens), [F.desc("n"), "token"])
 
 
+def bag_vocab(bag: DataFrame) -> Sized:
+    """The `frequency_vocab` of tokens that are already counted in a `bag_of_words`."""
+    return number_entries(bag.groupBy("token").agg(F.sum("n").alias("n")), [F.desc("n"), "token"])
+
+
 def first_seen_vocab(tokens: DataFrame) -> Sized:
     """Every `token` with the place of its first use and its `token_id`, from 0 in that order."""
     uses = tokens.select("token", "song_id", "token_num").where(F.col("token").isNotNull())

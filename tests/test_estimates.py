@@ -31,7 +31,7 @@ def test_top_vocabulary(spark, data_dir):
 
 
 @pytest.mark.parametrize("k", [5, 400])
-def test_top_words_when_the_sketch_overflows(spark, k):
+def test_top_words_when_tasks_see_more_words_than_they_send(spark, k):
     common = F.floor(1 / ((F.col("id") % 997 + 1) / 997))
     prepared = spark.range(60_000, numPartitions=6).select(F.format_string("c%d rare%d", common, "id").alias("prepped"))
     check_top_words(frequent_words(prepared, k, error=0.002), dict(word_counts(prepared).collect()), k, 0.002)
