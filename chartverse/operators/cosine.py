@@ -1,5 +1,7 @@
 """The matrix products with which one task of `search` compares its queries with its words."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # Cosines that agree to this many decimals are tied, and then the earlier word comes first.
@@ -38,35 +40,84 @@ def _shortlist(queries: np.ndarray, tiles: list[np.ndarray], k: int) -> tuple[np
     return np.concatenate(found, axis=1)
 
 
-def _nearest_in_slab(queries: np.ndarray, directions: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    found, cosines = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    rough = directions.astype(np.float32)
-    tiles = [rough[start : start + _TILE_WORDS].T.copy() for start in range(0, len(rough), _TILE_WORDS)]
-    for start in range(0, len(queries), _SLAB_QUERIES):
-        block = queries[start : start + _SLAB_QUERIES]
-        rows, columns = _shortlist(block, tiles, k)
-        exact = (block[rows] * directions[columns]).sum(axis=1)
-        order = np.lexsort((columns, -exact.round(TIE_DECIMALS), rows))
-        kept = order[np.searchsorted(rows[order], np.arange(len(block)))[:, None] + np.arange(k)]
-        found[start : start + len(block)], cosines[start : start + len(block)] = columns[kept], exact[kept]
-    return found, cosines
+def _best(
+    queries: np.ndarray, directions: np.ndarray, rows: np.ndarray, columns: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `k` best of each query's shortlisted directions, of which it must have that many, in double precision."""
+    exact = (queries[rows] * directions[columns]).sum(axis=1)
+    order = np.lexsort((columns, -exact.round(TIE_DECIMALS), rows))
+    kept = order[np.searchsorted(rows[order], np.arange(len(queries)))[:, None] + np.arange(k)]
+    return columns[kept], exact[kept]
 
 
-def nearest(queries: np.ndarray, directions: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per unit query, the numbers and cosines of up to `k` nearest `directions`, ranked in double precision.
+class ExactSearch:
+    """Unit `directions`, converted and cut into tiles once for any number of searches.
 
     Equal vectors are all shortlisted together, so the words are taken in slabs to bound the shortlist.
     """
-    found, cosines = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0))
-    for start in range(0, len(directions), _SLAB_WORDS):
-        slab = directions[start : start + _SLAB_WORDS]
-        in_slab, slab_cosines = _nearest_in_slab(queries, slab, min(k, len(slab)))
-        found, cosines = np.hstack([found, start + in_slab]), np.hstack([cosines, slab_cosines])
-        kept = np.argsort(-cosines.round(TIE_DECIMALS), axis=1, kind="stable")[:, :k]
-        found, cosines = np.take_along_axis(found, kept, axis=1), np.take_along_axis(cosines, kept, axis=1)
-    return found, cosines
-
-
-def nearest_rows(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Per query, the row of `vectors` with the highest cosine; of tied rows, the first."""
-    return nearest(unit(queries), unit(vectors), 1)[0].ravel()
+
+    def __init__(self, directions: np.ndarray):
+        self._slabs = []
+        for start in range(0, len(directions), _SLAB_WORDS):
+            slab = directions[start : start + _SLAB_WORDS]
+            tiles = [slab[at : at + _TILE_WORDS].T.astype(np.float32, "C") for at in range(0, len(slab), _TILE_WORDS)]
+            self._slabs.append((start, slab, tiles))
+        self._size = len(directions)
+
+    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per unit query, the numbers and cosines of up to `k` nearest directions, ranked in double precision."""
+        shape = len(queries), min(k, self._size)
+        found, cosines = np.zeros(shape, np.int64), np.full(shape, -np.inf)
+        for start, slab, tiles in self._slabs:
+            for rows in (slice(at, at + _SLAB_QUERIES) for at in range(0, len(queries), _SLAB_QUERIES)):
+                n_wanted = min(k, len(slab))
+                in_slab, exact = _best(queries[rows], slab, *_shortlist(queries[rows], tiles, n_wanted), n_wanted)
+                numbers, values = np.hstack([found[rows], start + in_slab]), np.hstack([cosines[rows], exact])
+                kept = np.argsort(-values.round(TIE_DECIMALS), axis=1, kind="stable")[:, : shape[1]]
+                found[rows], cosines[rows] = (np.take_along_axis(both, kept, axis=1) for both in (numbers, values))
+        return found, cosines
+
+
+def nearest(queries: np.ndarray, directions: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """A single `ExactSearch`."""
+    return ExactSearch(directions).nearest(queries, k)
+
+
+class CellSearch:
+    """Unit `directions` that lie cell after cell, with `sizes[n]` of them in cell n."""
+
+    def __init__(self, directions: np.ndarray, sizes: np.ndarray):
+        self._directions, self._sizes, self._starts = directions, sizes, np.cumsum(sizes) - sizes
+        self._cells = [cell.T.astype(np.float32, "C") for cell in np.split(directions, self._starts[1:])]
+
+    def nearest(
+        self, queries: np.ndarray, askers: np.ndarray, cells: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Like `ExactSearch.nearest`, but query `askers[i]` looks only into `cells[i]`, its closest cells first.
+
+        Each query's cells must hold `k` directions. The k-th best score in the first that holds as many by
+        itself is a floor, which rules out nearly all directions of the others by one comparison each.
+        """
+        rough, floor = queries.astype(np.float32), np.full(len(queries), -np.inf, np.float32)
+        ample = np.flatnonzero(self._sizes[cells] >= k)
+        first = ample[np.unique(askers[ample], return_index=True)[1]]
+        for rows, _, scores in self._scores(rough, askers[first], cells[first]):
+            floor[rows] = np.partition(scores, -k, axis=1)[:, -k] - _SINGLE_PRECISION_ERROR
+
+        shortlist = []
+        for rows, start, scores in self._scores(rough, askers, cells):
+            hits = np.flatnonzero(scores >= floor[rows, None])
+            if len(hits) > 4 * k * len(rows):
+                shortlist.append((rows.repeat(k), start + np.argpartition(scores, -k, axis=1)[:, -k:].ravel()))
+            else:
+                shortlist.append((rows[hits // scores.shape[1]], start + hits % scores.shape[1]))
+        return _best(queries, self._directions, *np.concatenate(shortlist, axis=1), k)
+
+    def _scores(self, rough: np.ndarray, askers: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
+        """For bounded groups of the queries that ask one cell: their numbers, the cell's start, and all scores."""
+        order = cells.argsort(kind="stable")
+        asked, firsts = np.unique(cells[order], return_index=True)
+        for cell, rows in zip(asked.tolist(), np.split(askers[order], firsts[1:])):
+            step = max(1, _SLAB_QUERIES * _TILE_WORDS // max(self._sizes[cell], 1))
+            for part in (rows[at : at + step] for at in range(0, len(rows), step)):
+                yield part, self._starts[cell], rough.take(part, axis=0) @ self._cells[cell]

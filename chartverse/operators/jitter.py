@@ -1,6 +1,6 @@
 """Widening a vocabulary: a word becomes whichever word is nearest to its vector plus random noise."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_hash
 from chartverse.functions.text import MARKERS
 from chartverse.operators.arrays import is_present, to_lists, to_matrix
-from chartverse.operators.cosine import nearest_rows
+from chartverse.operators.cosine import ExactSearch, unit
 from chartverse.operators.joins import lookup
 from chartverse.operators.search import with_neighbors
 from chartverse.operators.sequences import collect_in_order
@@ -77,21 +77,20 @@ def jitter_sequences(
         return rows.join(varied.agg(collect_in_order("new_word", "step").alias("varied_tokens")), key, "left")
     shared = rows.sparkSession.sparkContext.broadcast(index.to_arrow().sort_by("word"))
 
-    def vary(sequences: pa.Array, keys: pa.Array) -> pa.Array:
+    def vary_in_parts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         words, vectors = shared.value["word"].combine_chunks(), to_matrix(shared.value["vector"])
-        tokens, row = sequences.flatten(), sequences.value_parent_indices().to_numpy()
-        starts = np.append(0, sequences.value_lengths().to_numpy().cumsum())
-        own = pc.index_in(tokens, words)
-        varies = is_present(own) & ~is_present(pc.index_in(tokens, pa.array(MARKERS)))
-        steps = np.flatnonzero(varies) - starts[row[varies]]
-        noisy = _with_noise(vectors[own.filter(varies)], keys.to_numpy()[row[varies]], steps, variance)
-        new_words = words.take(nearest_rows(noisy, vectors))
-        return pa.ListArray.from_arrays(starts, pc.replace_with_mask(tokens, varies, new_words))
-
-    def vary_in_parts(sequences: pa.Array, keys: pa.Array) -> pa.Array:
-        step = max(1, _TOKENS_AT_ONCE * len(keys) // max(1, len(sequences.flatten())))
-        parts = (slice(at, at + step) for at in range(0, len(keys), step))
-        return pa.concat_arrays([vary(sequences[part], keys[part]) for part in parts])
+        search = ExactSearch(unit(vectors))
+        for sequences, keys in batches:
+            tokens, row = sequences.flatten(), sequences.value_parent_indices().to_numpy()
+            starts = np.append(0, sequences.value_lengths().to_numpy().cumsum())
+            own = pc.index_in(tokens, words)
+            varies = is_present(own) & ~is_present(pc.index_in(tokens, pa.array(MARKERS)))
+            found, seeds = np.array(own.filter(varies)), keys.to_numpy()[row[varies]]
+            steps = np.flatnonzero(varies) - starts[row[varies]]
+            for part in (slice(at, at + _TOKENS_AT_ONCE) for at in range(0, len(found), _TOKENS_AT_ONCE)):
+                noisy = _with_noise(vectors[found[part]], seeds[part], steps[part], variance)
+                found[part] = search.nearest(unit(noisy), 1)[0].ravel()
+            yield pa.ListArray.from_arrays(starts, pc.replace_with_mask(tokens, varies, words.take(found)))
 
     varied = F.arrow_udf(vary_in_parts, "array<string>")
     return rows.withColumn("varied_tokens", varied(column, seeded_hash(seed, "noise", key)))

@@ -4,8 +4,7 @@ Spark hands every task a block of queries and a block of words. The task compare
 products and returns only each query's best, so no row is ever made for a pair of words.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +12,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartverse.functions.seeded import DEFAULT_SEED, seeded_hash
+from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.operators.arrays import is_present, to_lists, to_matrix
-from chartverse.operators.cosine import TIE_DECIMALS, nearest, unit
+from chartverse.operators.cells import fit_cells
+from chartverse.operators.cosine import TIE_DECIMALS, CellSearch, ExactSearch, nearest, unit
 from chartverse.operators.ordering import top_per_group
 from chartverse.operators.sizing import Sized, measure
 from chartverse.session import parallelism
@@ -24,11 +24,6 @@ from chartverse.sources.tables import small_table
 _NEIGHBORS = "array<struct<neighbor: string, cosine: double>>"
 _BLOCK_ROWS = 50_000
 
-_MAX_CELLS = 1024
-_SAMPLE_PER_CELL = 32
-_CLUSTERING_STEPS = 8
-_CALIBRATION_QUERIES = 2000
-
 
 def search_index(vectors: DataFrame) -> Sized:
     """The words that can take part in a search. An all-zero vector has no direction."""
@@ -39,9 +34,8 @@ def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit(to_matrix(vectors))
 
 
-def _best_matches(vectors: pa.Array, words: pa.Array, directions: np.ndarray, k: int) -> pa.Array:
-    """Per vector, the `k` nearest of the sorted `words`, with their cosines."""
-    found, cosines = nearest(_directions(vectors), directions, k)
+def _matches(vectors: pa.Array, words: pa.Array, found: np.ndarray, cosines: np.ndarray) -> pa.Array:
+    """Per vector, the `words` that a search found for it, with their cosines."""
     matches = pa.StructArray.from_arrays([words.take(found.ravel()), cosines.ravel()], ["neighbor", "cosine"])
     return to_lists(matches, len(vectors), is_present(vectors))
 
@@ -72,7 +66,8 @@ def _search_cells(
         return blocks.toDF(*blocks.columns).groupBy("cell", "probe_block", "member_block")
 
     def compare(asked: pa.Table, known: pa.Table) -> pa.Table:
-        matches = _best_matches(asked["vector"].combine_chunks(), *_sorted_words(known), k)
+        vectors, (words, directions) = asked["vector"].combine_chunks(), _sorted_words(known)
+        matches = _matches(vectors, words, *nearest(_directions(vectors), directions, k))
         return asked.select(list(keys)).append_column("neighbors", matches)
 
     schema = StructType([*probes.select(*keys).schema, *StructType.fromDDL(f"neighbors {_NEIGHBORS}")])
@@ -95,8 +90,9 @@ def with_neighbors(queries: DataFrame, keys: Sequence[str], vector: str, index:
     if index.is_small:
         shared = queries.sparkSession.sparkContext.broadcast(_sorted_words(index.to_arrow()))
 
-        def search(vectors: pa.Array) -> pa.Array:
-            return _best_matches(vectors, *shared.value, k)
+        def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            words, exact = shared.value[0], ExactSearch(shared.value[1])
+            return (_matches(vectors, words, *exact.nearest(_directions(vectors), k)) for vectors in batches)
 
         return queries.withColumn("neighbors", F.arrow_udf(search, _NEIGHBORS)(vector))
     stored, one_cell = measure(queries), F.lit(0).alias("cell")
@@ -121,59 +117,35 @@ def nearest_words(words: DataFrame, index: Sized, k: int) -> DataFrame:
     return _ranked_others(with_neighbors(_query_words(words, index), ["word"], "vector", index, k + 1), k)
 
 
-def _cell_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """Spherical k-means, started from the first vectors of a random sample."""
-    centres = sample[:n_cells]
-    for _ in range(_CLUSTERING_STEPS):
-        sums = 1e-6 * centres
-        np.add.at(sums, (sample @ centres.T).argmax(axis=1), sample)
-        centres = unit(sums)
-    return centres
-
-
-def _routes(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per vector, all cells from the closest to the farthest."""
-    return np.argsort(-(directions @ centres.T), axis=1, kind="stable")
-
-
-def _cells_needed(sample: np.ndarray, routes: np.ndarray, k: int, recall: float) -> int:
-    """How many cells of its route a sampled word must search to find `recall` of its `k` sampled neighbours."""
-    trial = slice(_CALIBRATION_QUERIES)
-    neighbors = nearest(sample[trial], sample, min(k + 1, len(sample)))[0][:, 1:]
-    depths = np.take_along_axis(routes[trial].argsort(axis=1), routes[neighbors, 0], axis=1)
-    return int(np.quantile(depths, recall, method="higher")) + 1
-
-
 def approximate_neighbors(
-    words: DataFrame, index: Sized, k: int, recall: float = 0.98, seed: int = DEFAULT_SEED
+    words: DataFrame, index: Sized, k: int, recall: float = 0.97, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Like `nearest_words`, but finds only about the share `recall` of the true neighbours.
 
-    Words are clustered into cells, and a query is compared only with the words of its closest cells.
-    The cells, their sizes, and how many of them a query needs are all learnt from a bounded sample.
+    All words are clustered into `cells`, and a query is compared only with the words of its closest ones.
     """
-    if index.n_rows <= k + 1:
+    if not index.n_rows:
         return nearest_words(words, index, k)
-    n_cells = min(math.isqrt(index.n_rows), _MAX_CELLS)
-    drawn = index.frame.orderBy(seeded_hash(seed, "centres", "word"), "word").limit(n_cells * _SAMPLE_PER_CELL + k)
-    sample = _directions(drawn.toArrow()["vector"])
-    words_per_sampled = index.n_rows / len(sample)
-    centres = _cell_centres(sample, n_cells)
-    routes = _routes(sample, centres)
-    depth = _cells_needed(sample, routes, math.ceil(k / words_per_sampled), recall)
-    probed, held = (np.bincount(routes[:, :n].ravel(), minlength=n_cells) for n in (depth, 1))
-
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array((_directions(vectors) @ centres.T).argmax(axis=1))
+    n_wanted, queries = min(k + 1, index.n_rows), _query_words(words, index)
+    cells = fit_cells(index, n_wanted, recall, seed)
+    members = index.reshaped(index.frame.withColumn("cell", cells.home_of("vector")))
+    if members.is_small:
+        table = members.to_arrow().sort_by([("cell", "ascending"), ("word", "ascending")])
+        shared = words.sparkSession.sparkContext.broadcast(table.select(["word", "vector"]))
+
+        def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            names = shared.value["word"].combine_chunks()
+            by_cell = CellSearch(_directions(shared.value["vector"]), cells.sizes)
+            for vectors in batches:
+                asked = _directions(vectors)
+                yield _matches(vectors, names, *by_cell.nearest(asked, *cells.probes(asked, n_wanted), n_wanted))
+
+        return _ranked_others(queries.withColumn("neighbors", F.arrow_udf(search, _NEIGHBORS)("vector")), k)
 
     def cells_to_search(vectors: pa.Array) -> pa.Array:
-        """The `depth` closest cells, and more until they surely hold `k` other words."""
-        cells = _routes(_directions(vectors), centres)
-        needed = np.maximum((held[cells].cumsum(axis=1) <= k).sum(axis=1) + 1, depth)
-        return pa.ListArray.from_arrays(np.append(0, needed.cumsum()), cells[np.arange(n_cells) < needed[:, None]])
-
-    members = index.frame.withColumn("cell", F.arrow_udf(home_cell, "bigint")("vector"))
-    searched = F.arrow_udf(cells_to_search, "array<bigint>")("vector")
-    probes = _query_words(words, index).withColumn("cell", F.explode(searched))
-    cell_sizes = list(zip(probed * words_per_sampled, held * words_per_sampled))
-    return _ranked_others(_search_cells(probes, ["word"], members, cell_sizes, k + 1), k)
+        askers, asked = cells.probes(_directions(vectors), n_wanted)
+        return pa.ListArray.from_arrays(askers.searchsorted(np.arange(len(vectors) + 1)), asked)
+
+    probes = queries.withColumn("cell", F.explode(F.arrow_udf(cells_to_search, "array<bigint>")("vector")))
+    cell_sizes = [(size * cells.depth, size) for size in cells.sizes.tolist()]
+    return _ranked_others(_search_cells(probes, ["word"], members.frame, cell_sizes, n_wanted), k)

@@ -70,6 +70,18 @@ def test_approximate_search_finds_nine_in_ten(spark, request, tables):
     assert hits / len(rows) >= 0.9
 
 
+def test_approximate_search_finds_the_same_without_a_broadcast(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    # A third of the words share one vector, so that one cell is crowded and several are empty.
+    vectors = [*draw.normal(size=(600, 6)).tolist(), *[[1.0, 2.0, 3.0, 4.0, 5.0, 6.0]] * 300]
+    data_dir = write_tables(tmp_path, word_vectors=[(f"w{n}", vector) for n, vector in enumerate(vectors)])
+    table = read_table(spark, data_dir, "word_vectors")
+    found = search.approximate_neighbors(table, search.search_index(table), 3).drop("neighbor").collect()
+    assert len(found) == 3 * 900
+    with settings(spark, {MAX_BROADCAST_BYTES: "0"}):
+        assert_same_rows(search.approximate_neighbors(table, search.search_index(table), 3).drop("neighbor"), found)
+
+
 def test_approximate_search_returns_all_of_a_few_words(spark, tmp_path):
     vectors = [("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("zero", [0.0, 0.0])]
     data_dir = write_tables(tmp_path, word_vectors=vectors, stored_lyrics=[("song", "a zero c")])
