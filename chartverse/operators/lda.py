@@ -6,11 +6,14 @@ counts in every iteration, and nothing is drawn per partition, so the fit is the
 up to the order of floating-point sums.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,10 @@ N_TOPICS = 40
 # How often a song's mixture is refined, starting from equal proportions.
 MIXTURE_STEPS = 10
 
+# A fit has converged when an iteration gains less than this share of the tokens' log-likelihood.
+TOLERANCE = 2e-4
+MAX_ITERATIONS = 200
+
 _MIXTURES = "song_id string, n_tokens bigint, proportions array<double>, log_likelihood double"
 _WEIGHTS_PER_GROUP = 100_000
 
@@ -71,17 +78,17 @@ def _explain(weights: np.ndarray, mixture: np.ndarray) -> np.ndarray:
     return (weights @ mixture[:, :, None])[:, :, 0] + 1e-300
 
 
-def _fit_mixtures(counts: np.ndarray, weights: np.ndarray, prior: float) -> np.ndarray:
+def _fit_mixtures(counts: np.ndarray, weights: np.ndarray, prior: float, steps: int) -> np.ndarray:
     """Per song, the tokens credited to each topic plus the prior. Without a prior this is plain EM."""
     mixture = np.ones((len(counts), weights.shape[2]))
-    for _ in range(MIXTURE_STEPS):
+    for _ in range(steps):
         credited = prior + mixture * ((counts / _explain(weights, mixture))[:, None, :] @ weights)[:, 0, :]
         mixture = _exp_digamma(credited) if prior else credited
     return credited
 
 
-def _with_weights(matrix: DataFrame, terms: Sized) -> tuple[DataFrame, Callable]:
-    """The matrix, and a function from a batch of it to term ids, their weights, and each cell's term.
+def _with_weights(matrix: DataFrame, terms: Sized) -> tuple[DataFrame, Callable, Broadcast | None]:
+    """The matrix, a function from a batch of it to term ids, their weights and each cell's term, and any broadcast.
 
     Small models are broadcast. With a large one, each song is joined with the weights of its own terms.
     """
@@ -98,19 +105,22 @@ def _with_weights(matrix: DataFrame, terms: Sized) -> tuple[DataFrame, Callable]
         ids, first, term = np.unique(batch["token_ids"].flatten(), return_index=True, return_inverse=True)
         return ids, shared.value[ids] if shared else to_matrix(batch["weights"].flatten())[first], term
 
-    return matrix, terms_of
+    return matrix, terms_of, shared
 
 
 @dataclass(frozen=True)
 class TopicModel:
     """Topics as `terms`, a table of dense `token_id` and `weights`, with each topic's total weight.
 
-    With a `prior`, the weights are Dirichlet parameters; with 0 they are taken as exact.
+    With a `prior`, the weights are Dirichlet parameters; with 0 they are taken as exact. `history` is
+    the tokens' log-likelihood bound as each iteration of the fit found it.
     """
 
     terms: Sized
     totals: Sequence[float]
     prior: float
+    mixture_steps: int = MIXTURE_STEPS
+    history: tuple[float, ...] = ()
 
     def _expected_weights(self) -> Callable[[np.ndarray], np.ndarray]:
         totals, soften = np.array(self.totals), _exp_digamma if self.prior else np.asarray
@@ -118,8 +128,8 @@ class TopicModel:
 
     def mixtures(self, matrix: DataFrame) -> DataFrame:
         """Per song, its `n_tokens`, its topic `proportions`, and its tokens' `log_likelihood` under them."""
-        matrix, terms_of = _with_weights(matrix, self.terms)
-        totals, prior, expect = np.array(self.totals), self.prior, self._expected_weights()
+        matrix, terms_of, _ = _with_weights(matrix, self.terms)
+        totals, prior, steps, expect = np.array(self.totals), self.prior, self.mixture_steps, self._expected_weights()
 
         def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -128,7 +138,7 @@ class TopicModel:
                 proportions = np.empty((len(batch), len(totals)))
                 n_tokens, likelihood = np.empty(len(batch), np.int64), np.empty(len(batch))
                 for rows, cells, counts in _similar_songs(batch, len(totals)):
-                    credited = _fit_mixtures(counts, expected[term[cells]], prior)
+                    credited = _fit_mixtures(counts, expected[term[cells]], prior, steps)
                     proportions[rows] = credited / credited.sum(axis=1, keepdims=True)
                     n_tokens[rows] = counts.sum(axis=1)
                     likelihood[rows] = (counts * np.log(_explain(shares[term[cells]], proportions[rows]))).sum(axis=1)
@@ -139,27 +149,35 @@ class TopicModel:
 
     def refined(self, matrix: DataFrame) -> "TopicModel":
         """The model after one more iteration over all songs."""
-        matrix, terms_of = _with_weights(matrix, self.terms)
-        n_topics, prior, expect = len(self.totals), self.prior, self._expected_weights()
+        matrix, terms_of, shared = _with_weights(matrix, self.terms)
+        n_topics, prior, steps, expect = len(self.totals), self.prior, self.mixture_steps, self._expected_weights()
+
+        def credit_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            """The terms of a batch, and for each its credit to every topic and then its log-likelihood."""
+            ids, weights, term = terms_of(batch)
+            expected, credit, fit = expect(weights), np.zeros(weights.shape), np.zeros(len(ids))
+            for _, cells, counts in _similar_songs(batch, n_topics):
+                own = expected.take(term[cells], axis=0)
+                credited = _fit_mixtures(counts, own, prior, steps)
+                mixture = _exp_digamma(credited) / _exp_digamma(credited.sum(axis=1, keepdims=True))
+                explained = _explain(own, mixture)
+                for terms, ratios, proportions in zip(term[cells], counts / explained, mixture):
+                    real = np.count_nonzero(ratios)
+                    credit[terms[:real]] += ratios[:real, None] * proportions
+                np.add.at(fit, term[cells].ravel(), (counts * np.log(explained)).ravel())
+            return ids, np.column_stack([credit * expected, fit])
 
         def credit_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids, weights, term = terms_of(batch)
-                expected, credit, fit = expect(weights), np.zeros(weights.size), np.zeros(len(ids))
-                for _, cells, counts in _similar_songs(batch, n_topics):
-                    own = expected[term[cells]]
-                    credited = _fit_mixtures(counts, own, prior)
-                    mixture = _exp_digamma(credited) / _exp_digamma(credited.sum(axis=1, keepdims=True))
-                    explained = _explain(own, mixture)
-                    slots = term[cells][:, :, None] * n_topics + np.arange(n_topics)
-                    np.add.at(credit, slots.ravel(), ((counts / explained)[:, :, None] * mixture[:, None, :]).ravel())
-                    np.add.at(fit, term[cells].ravel(), (counts * np.log(explained)).ravel())
-                columns = [ids, to_lists(credit * expected.ravel(), len(ids)), fit]
-                yield pa.record_batch(columns, ["token_id", "credit", "fit"])
+            ids, sums = reduce(_add_by_term, map(credit_batch, batches), (np.int32([]), np.zeros((0, n_topics + 1))))
+            credit = to_lists(sums[:, :-1].ravel(), len(ids))
+            yield pa.record_batch([ids, credit, sums[:, -1]], ["token_id", "credit", "fit"])
 
         partial = matrix.drop("song_id").mapInArrow(credit_terms, "token_id int, credit array<double>, fit double")
         weights = F.expr(_per_topic(f"sum(credit[{{}}]) + {prior!r}D", n_topics)).alias("weights")
-        return _stored_model(partial.groupBy("token_id").agg(weights, F.sum("fit").alias("fit")), n_topics, prior)
+        terms = _stored_terms(partial.groupBy("token_id").agg(weights, F.sum("fit").alias("fit")), n_topics)
+        if shared:
+            shared.destroy()
+        return replace(self, terms=terms, totals=terms.metrics["totals"], history=(*self.history, terms.metrics["fit"]))
 
     def topic_terms(self, vocabulary: Sized) -> DataFrame:
         """The model as a long table of `topic_id`, `term` and `weight`."""
@@ -172,12 +190,20 @@ def _per_topic(expression: str, n_topics: int) -> str:
     return f"array({', '.join(map(expression.format, range(n_topics)))})"
 
 
-def _stored_model(terms: DataFrame, n_topics: int, prior: float) -> TopicModel:
-    stored = measure(terms, totals=_per_topic("coalesce(sum(weights[{}]), 0D)", n_topics), fit="sum(fit)")
-    return TopicModel(stored, stored.metrics["totals"], prior)
+def _add_by_term(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of tables that are each ascending term ids and a row for every id."""
+    ids = reduce(np.union1d, (own for own, _ in parts))
+    total = np.zeros((len(ids), parts[0][1].shape[1]))
+    for own, rows in parts:
+        total[ids.searchsorted(own)] += rows
+    return ids, total
+
+
+def _stored_terms(terms: DataFrame, n_topics: int) -> Sized:
+    return measure(terms, totals=_per_topic("coalesce(sum(weights[{}]), 0D)", n_topics), fit="sum(fit)")
 
 
-def _first_model(matrix: DataFrame, vocabulary: Sized, n_topics: int, seed: int) -> TopicModel:
+def _first_terms(matrix: DataFrame, vocabulary: Sized, n_topics: int, seed: int) -> Sized:
     """Each topic starts as noise plus one random song, which converges sooner than noise alone."""
     drawn = matrix.orderBy(seeded_hash(seed, "topic seed", "song_id"), "song_id").limit(n_topics)
     songs = drawn.agg(collect_in_order(F.arrays_zip("token_ids", "token_counts"), "song_id").alias("songs"))
@@ -193,27 +219,30 @@ def _first_model(matrix: DataFrame, vocabulary: Sized, n_topics: int, seed: int)
     ids = matrix.sparkSession.range(vocabulary.n_rows).select(F.col("id").cast("int").alias("token_id"))
     weights = F.transform(F.sequence(F.lit(0), F.lit(n_topics - 1)), weight).alias("weights")
     terms = ids.join(boosts, "token_id", "left").select("token_id", weights, F.lit(-np.inf).alias("fit"))
-    return _stored_model(terms, n_topics, prior=1 / n_topics)
+    return _stored_terms(terms, n_topics)
 
 
 def fit_topics(
     matrix: DataFrame,
     vocabulary: Sized,
     n_topics: int = N_TOPICS,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+    mixture_steps: int = MIXTURE_STEPS,
     seed: int = DEFAULT_SEED,
-    max_iterations: int = 30,
-    tolerance: float = 0.005,
 ) -> TopicModel:
     """Fit topics to a stored `doc_term_matrix`, with both priors at 1 / `n_topics`.
 
-    The fit stops once an iteration improves the tokens' log-likelihood by less than `tolerance` of it.
+    The fit stops once an iteration improves the tokens' log-likelihood by less than `tolerance` of it. The
+    number of iterations is logged, as a warning if `max_iterations` ended the fit before that.
     """
-    model = _first_model(matrix, vocabulary, n_topics, seed)
-    for _ in range(max_iterations if vocabulary.n_rows else 0):
+    terms = _first_terms(matrix, vocabulary, n_topics, seed)
+    model, converged = TopicModel(terms, terms.metrics["totals"], 1 / n_topics, mixture_steps), not vocabulary.n_rows
+    while not converged and len(model.history) < max_iterations:
         before, model = model.terms.metrics["fit"], model.refined(matrix)
-        after = model.terms.metrics["fit"]
-        if after - before <= tolerance * abs(after):
-            break
+        converged = model.history[-1] - before <= tolerance * abs(model.history[-1])
+    level, outcome = (logging.INFO, "converged") if converged else (logging.WARNING, "had not converged")
+    logging.getLogger(__name__).log(level, "The topics %s after %d iterations.", outcome, len(model.history))
     return model
 
 
@@ -232,16 +261,17 @@ def topic_model_stats(mixtures: DataFrame, vocabulary: Sized, n_topics: int) ->
     return totals.withColumn("baseline_perplexity", F.exp(entropy))
 
 
-def infer_mixtures(bag: DataFrame, topic_terms: DataFrame, ids: Sequence[int]) -> DataFrame:
-    """`TopicModel.mixtures` under the stored topics `ids`. Tokens that they don't know are ignored."""
-    shares = relative_importance(topic_terms).withColumn("weight", F.col("share"))
+def infer_mixtures(bag: DataFrame, topic_terms: DataFrame, topics: Sized) -> DataFrame:
+    """`TopicModel.mixtures` under stored topics, in the order of `numbered_topics`. Unknown tokens are ignored."""
+    shares = lookup(relative_importance(topic_terms), topics, ["topic_id"])
+    positions = F.slice(F.sequence(F.lit(0), F.lit(topics.n_rows)), 1, topics.n_rows)
+    by_term = term_weights(shares.selectExpr("position AS topic_id", "term", "share AS weight"), positions)
     weights = F.transform("weights", lambda share: F.coalesce(share, F.lit(0.0))).alias("weights")
-    terms = number_entries(term_weights(shares, ids).select(F.col("term").alias("token"), weights), ["token"])
-    return TopicModel(terms, totals=[1.0] * len(ids), prior=0.0).mixtures(doc_term_matrix(bag, terms))
+    terms = number_entries(by_term.select(F.col("term").alias("token"), weights), ["token"])
+    return TopicModel(terms, totals=[1.0] * topics.n_rows, prior=0.0).mixtures(doc_term_matrix(bag, terms))
 
 
-def topic_proportions(mixtures: DataFrame, ids: Sequence[int], *keep: str) -> DataFrame:
+def topic_proportions(mixtures: DataFrame, topics: Sized, *keep: str) -> DataFrame:
     """One row per song and topic of `mixtures`: `keep`, `topic_id` and `proportion`."""
-    rows = mixtures.select(*keep, F.posexplode("proportions").alias("index", "proportion"))
-    topic_id = F.get(F.lit(list(ids)).cast("array<bigint>"), F.col("index"))
-    return rows.select(*keep, topic_id.alias("topic_id"), "proportion")
+    rows = mixtures.select(*keep, F.posexplode("proportions").alias("position", "proportion"))
+    return lookup(rows, topics, ["position"]).select(*keep, "topic_id", "proportion")

@@ -13,10 +13,11 @@ from chartverse.operators.joins import lookup
 from chartverse.operators.language import NextTokenModel
 from chartverse.operators.ordering import top_per_group
 from chartverse.operators.sizing import Sized, measure
-from chartverse.operators.topics import label_rows, steer_weights
 from chartverse.scratch import materialize
+from chartverse.sources.tables import small_table
 
-PLAIN_STYLE = 0
+# A topic's style is its id. The one id that this takes from them is the least that a bigint can hold.
+PLAIN_STYLE = -(2**63)
 NO_CONTEXT = -1
 
 # What a draw depends on.
@@ -26,49 +27,39 @@ SITUATION = ["style", "context_id"]
 TIE_DECIMALS = 12
 
 
-def _mapped(key: str, mapping: dict, key_type: str) -> Column:
-    keys, values = F.lit(list(mapping)).cast(f"array<{key_type}>"), F.lit(list(mapping.values())).cast("array<int>")
-    return F.try_element_at(F.map_from_arrays(keys, values), key)
-
-
 @dataclass(frozen=True)
 class Steering:
-    """The style of each label that can steer, and the positive `steer_weight` per `style` and `token_id`."""
+    """The `style` of each `topic_label` that can steer, and the positive `steer_weight` per style and `token_id`."""
 
-    styles: dict[str, int]
+    styles: Sized
     weights: Sized
 
     def requests(self, prompts: DataFrame, vocabulary: Sized) -> DataFrame:
         """Add each prompt's `style`, whether it is `steered`, and its start token's `context_id`."""
         ids = vocabulary.select("token AS start_token", "token_id AS context_id")
-        style = F.coalesce(_mapped("topic_label", self.styles, "string"), F.lit(PLAIN_STYLE))
-        return (
-            lookup(prompts, ids, ["start_token"], "left")
-            .fillna({"context_id": NO_CONTEXT})
-            .withColumns({"style": style, "steered": style != PLAIN_STYLE})
+        return lookup(lookup(prompts, ids, ["start_token"], "left"), self.styles, ["topic_label"], "left").withColumns(
+            {
+                "context_id": F.coalesce("context_id", F.lit(NO_CONTEXT)),
+                "steered": F.col("style").isNotNull(),
+                "style": F.coalesce("style", F.lit(PLAIN_STYLE)),
+            }
         )
 
 
 def no_steering(vocabulary: Sized) -> Steering:
     """Only the plain style, whatever label a prompt has."""
     weights = vocabulary.frame.select(F.lit(PLAIN_STYLE).alias("style"), "token_id", F.lit(1.0).alias("steer_weight"))
-    return Steering({}, vocabulary.reshaped(weights))
-
-
-def topic_steering(vocabulary: Sized, topic_terms: DataFrame, labels: DataFrame) -> Steering:
-    """The plain style, and one for every named topic that has a weight for any vocabulary token."""
-    named = label_rows(labels)
-    style_of = {topic: style for style, topic in enumerate(sorted({row.topic_id for row in named}), PLAIN_STYLE + 1)}
-    topical = (
-        steer_weights(topic_terms)
-        .withColumn("style", _mapped("topic_id", style_of, "bigint"))
-        .where(F.col("style").isNotNull() & (F.col("steer_weight") > 0))
-        .join(vocabulary.hinted(), "token")
-        .select("style", "token_id", "steer_weight")
-    )
-    weights = measure(topical.union(no_steering(vocabulary).weights.frame), styles="collect_set(style)")
-    styles = {row.topic_label: style_of[row.topic_id] for row in named}
-    return Steering({label: style for label, style in styles.items() if style in weights.metrics["styles"]}, weights)
+    no_labels = small_table(weights.sparkSession, [], "topic_label string, style bigint")
+    return Steering(Sized(no_labels, 0, 0), vocabulary.reshaped(weights))
+
+
+def topic_steering(vocabulary: Sized, steer_weights: DataFrame, labels: DataFrame) -> Steering:
+    """The plain style, and one for every named topic that has one of the `steer_weights` for a vocabulary token."""
+    named = steer_weights.where(F.col("steer_weight") > 0).join(labels, "topic_id", "left_semi")
+    topical = named.join(vocabulary.hinted(), "token").selectExpr("topic_id AS style", "token_id", "steer_weight")
+    weights = measure(topical.union(no_steering(vocabulary).weights.frame))
+    usable = weights.frame.select("style").distinct()
+    return Steering(measure(labels.selectExpr("topic_label", "topic_id AS style").join(usable, "style")), weights)
 
 
 def _backoff() -> Column:

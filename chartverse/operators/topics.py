@@ -2,27 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartverse.operators.ordering import first_per_group, top_per_group
+from chartverse.operators.joins import lookup
+from chartverse.operators.ordering import first_per_group, top_per_group, with_positions
 from chartverse.operators.sequences import collect_in_order
-from chartverse.operators.sizing import collect_at_most
+from chartverse.operators.sizing import Sized, collect_at_most, measure
+from chartverse.operators.vocabulary import decode_tokens
 
 TOP_TERMS = 10
 
-# People read and name topics, and the export gives each a column, so there can't be very many.
-MAX_TOPICS = 10_000
+# The export gives each topic a column beside that of the terms, and Spark reads CSV files of up to 20,480.
+MAX_EXPORTED_TOPICS = 20_479
 
 
-def topic_ids(topic_terms: DataFrame) -> list[int]:
-    """The distinct topics, in ascending order."""
-    return sorted(row[0] for row in collect_at_most(topic_terms.select("topic_id").distinct(), MAX_TOPICS, "topics"))
+def exported_topics(topic_terms: DataFrame) -> list[int]:
+    """The distinct topics in ascending order, as the columns of an export."""
+    rows = collect_at_most(topic_terms.select("topic_id").distinct(), MAX_EXPORTED_TOPICS, "topics to export")
+    return sorted(row.topic_id for row in rows)
 
 
-def label_rows(labels: DataFrame) -> list[Row]:
-    """All pairs of `topic_label` and `topic_id`."""
-    return collect_at_most(labels.select("topic_label", "topic_id"), MAX_TOPICS, "topic labels")
+def numbered_topics(topic_terms: DataFrame) -> Sized:
+    """Every `topic_id` with its `position` from 0 in ascending order."""
+    placed = with_positions(measure(topic_terms.select("topic_id").distinct()), ["topic_id"])
+    return placed.select("topic_id", "position")
 
 
 def relative_importance(topic_terms: DataFrame) -> DataFrame:
@@ -53,17 +57,17 @@ def describe_topics(topic_terms: DataFrame, mixtures: DataFrame, k: int = TOP_TE
     return terms.join(proportions.groupBy("topic_id").agg(F.avg("proportion").alias("prevalence")), "topic_id")
 
 
-def term_weights(topic_terms: DataFrame, ids: Sequence[int]) -> DataFrame:
-    """One row per `term`, with its `weights` in the topics `ids`; null where it has none."""
+def term_weights(topic_terms: DataFrame, ids: Column) -> DataFrame:
+    """One row per `term`, with its `weights` in the topics of the array `ids`; null where it has none."""
     by_topic = F.map_from_entries(F.collect_list(F.struct("topic_id", "weight")))
-    weights = F.transform(F.lit(list(ids)).cast("array<bigint>"), lambda topic: F.try_element_at("by_topic", topic))
+    weights = F.transform(ids.cast("array<bigint>"), lambda topic: F.try_element_at("by_topic", topic))
     return topic_terms.groupBy("term").agg(by_topic.alias("by_topic")).select("term", weights.alias("weights"))
 
 
 def topics_to_matrix(topic_terms: DataFrame, ids: Sequence[int]) -> DataFrame:
     """The wide form for export: `term_str`, then one column per topic, named by its id."""
     columns = [F.get("weights", index).alias(str(topic)) for index, topic in enumerate(ids)]
-    return term_weights(topic_terms, ids).select(F.col("term").alias("term_str"), *columns)
+    return term_weights(topic_terms, F.lit(list(ids))).select(F.col("term").alias("term_str"), *columns)
 
 
 def matrix_rows(matrix: DataFrame) -> DataFrame:
@@ -84,14 +88,10 @@ def steer_weights(topic_terms: DataFrame) -> DataFrame:
     return topic_terms.select("topic_id", F.col("term").alias("token"), F.sqrt("weight").alias("steer_weight"))
 
 
-def topic_weights(topic_terms: DataFrame, vocabulary: DataFrame, labels: DataFrame) -> DataFrame:
+def topic_weights(topic_terms: DataFrame, vocabulary: Sized, labels: DataFrame) -> DataFrame:
     """`steer_weights` for every label and vocabulary token; 0 where the topic lacks the token."""
-    named = label_rows(labels)
-    topic_of = F.map_from_arrays(
-        F.lit([row.topic_label for row in named]).cast("array<string>"),
-        F.lit([row.topic_id for row in named]).cast("array<bigint>"),
-    )
-    wanted = vocabulary.select("token", "token_id", F.explode(topic_of).alias("topic_label", "topic_id"))
+    token_ids = F.slice(F.sequence(F.lit(0), F.lit(vocabulary.n_rows)), 1, vocabulary.n_rows)
+    wanted = decode_tokens(labels.withColumn("token_id", F.explode(token_ids)), vocabulary)
     return wanted.join(steer_weights(topic_terms), ["topic_id", "token"], "left").select(
         "topic_label",
         "token",
@@ -102,6 +102,25 @@ def topic_weights(topic_terms: DataFrame, vocabulary: DataFrame, labels: DataFra
     )
 
 
+def move_labels(labels: DataFrame, old_terms: DataFrame, new_terms: DataFrame) -> DataFrame:
+    """Give each label of an old topic the `topic_id` of the most similar new one, and their `label_cosine`.
+
+    The new topics must weigh every one of their terms and be numbered from 0, as fitted ones are. A term
+    that a topic lacks counts as 0, and ties go to the lowest id.
+    """
+
+    def directions(terms: DataFrame, topic: str, value: str) -> DataFrame:
+        length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("topic_id")))
+        return terms.select(F.col("topic_id").alias(topic), "term", (F.col("weight") / length).alias(value))
+
+    old = directions(old_terms.join(labels, "topic_id", "left_semi"), "old_id", "old")
+    products = old.join(directions(new_terms, "topic_id", "new"), "term", "left").fillna({"topic_id": 0, "new": 0.0})
+    cosines = products.groupBy("old_id", "topic_id").agg(F.sum(F.col("old") * F.col("new")).alias("label_cosine"))
+    closest = first_per_group(cosines, ["old_id"], [F.desc("label_cosine"), "topic_id"])
+    moved = lookup(labels.withColumnRenamed("topic_id", "old_id"), measure(closest), ["old_id"])
+    return moved.select("topic_label", "topic_id", "label_cosine")
+
+
 def song_groups(tokens: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per song, the values of the columns `by` on its first row."""
     variants = tokens.groupBy("song_id", *by).agg(F.min("token_num").alias("token_num"))

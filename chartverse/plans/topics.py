@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.operators import lda, topics
 from chartverse.operators.joins import require_empty
-from chartverse.operators.lda import N_TOPICS
+from chartverse.operators.lda import MAX_ITERATIONS, MIXTURE_STEPS, N_TOPICS, TOLERANCE
 from chartverse.operators.sizing import Sized
+from chartverse.operators.vocabulary import bag_vocab
 from chartverse.plans.tokens import bag_of_words, token_vocabulary
-from chartverse.scratch import materialize, new_folder
+from chartverse.scratch import materialize, new_folder, store
 from chartverse.session import run_together
 from chartverse.sources.csv_tables import scan_csv, write_csv
-from chartverse.sources.tables import read_table, write_table
+from chartverse.sources.tables import read_table, small_table, write_table
 
 __all__ = [
     "song_topic_inference",
@@ -35,13 +36,15 @@ class _Fit:
     vocabulary: Sized
     topic_terms: DataFrame
     mixtures: DataFrame
+    history: tuple[float, ...]
 
 
-def _fit(bag: DataFrame, data_dir: str, n_topics: int, seed: int) -> _Fit:
-    known = token_vocabulary(bag.sparkSession, data_dir)
+def _fit(bag: DataFrame, *options) -> _Fit:
+    """Fit topics to a stored bag of words, with the `options` of `fit_topics`."""
+    known = bag_vocab(bag)
     matrix = materialize(lda.doc_term_matrix(bag, known).drop("n_terms"))
-    model = lda.fit_topics(matrix, known, n_topics, seed)
-    return _Fit(known, model.topic_terms(known), model.mixtures(matrix))
+    model = lda.fit_topics(matrix, known, *options)
+    return _Fit(known, model.topic_terms(known), model.mixtures(matrix), model.history)
 
 
 def topic_model_build(
@@ -50,18 +53,25 @@ def topic_model_build(
     out_dir: str | None = None,
     *,
     n_topics: int = N_TOPICS,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+    mixture_steps: int = MIXTURE_STEPS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit topics to the songs and store their weights as `topic_terms` and as the CSV `topic_matrix`.
+    """Fit topics to the songs and store their weights as `topic_terms.parquet` and as the CSV `topic_matrix`.
 
-    Also writes the `bag_of_words`, the `topic_descriptions` and the `model_stats`.
+    Also writes the `bag_of_words`, the `topic_descriptions`, the `model_stats`, and the log-likelihood at
+    every iteration as `fit_history`.
     """
     out_dir = out_dir or new_folder(spark, "topic_model_build")
-    fit = _fit(write_table(bag_of_words(spark, data_dir), f"{out_dir}/bag_of_words"), data_dir, n_topics, seed)
-    terms, mixtures = run_together(
+    bag = write_table(bag_of_words(spark, data_dir), f"{out_dir}/bag_of_words")
+    fit = _fit(bag, n_topics, max_iterations, tolerance, mixture_steps, seed)
+    history = small_table(spark, list(enumerate(fit.history, 1)), "iteration int, log_likelihood double")
+    terms, mixtures, _ = run_together(
         spark,
-        lambda: write_table(topics.relative_importance(fit.topic_terms), f"{out_dir}/topic_terms"),
+        lambda: write_table(topics.relative_importance(fit.topic_terms), f"{out_dir}/topic_terms.parquet"),
         lambda: materialize(fit.mixtures),
+        lambda: write_table(history.coalesce(1), f"{out_dir}/fit_history"),
     )
     run_together(
         spark,
@@ -73,27 +83,48 @@ def topic_model_build(
 
 
 def song_topic_mixtures(
-    spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_topics: int = N_TOPICS,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+    mixture_steps: int = MIXTURE_STEPS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit topics and give every song its mixture of them."""
-    mixtures = _fit(bag_of_words(spark, data_dir), data_dir, n_topics, seed).mixtures
+    fit = _fit(store(bag_of_words(spark, data_dir)), n_topics, max_iterations, tolerance, mixture_steps, seed)
     top_topic = F.array_position("proportions", F.array_max("proportions")) - 1
-    return mixtures.select("song_id", "n_tokens", "proportions", top_topic.alias("top_topic"))
+    return fit.mixtures.select("song_id", "n_tokens", "proportions", top_topic.alias("top_topic"))
 
 
 def topic_summaries(
-    spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_topics: int = N_TOPICS,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+    mixture_steps: int = MIXTURE_STEPS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit topics and describe each by its top terms and its prevalence, for people to name."""
-    fit = _fit(bag_of_words(spark, data_dir), data_dir, n_topics, seed)
+    fit = _fit(store(bag_of_words(spark, data_dir)), n_topics, max_iterations, tolerance, mixture_steps, seed)
     return topics.describe_topics(fit.topic_terms, fit.mixtures)
 
 
 def topic_model_stats(
-    spark: SparkSession, data_dir: str, *, n_topics: int = N_TOPICS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_topics: int = N_TOPICS,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+    mixture_steps: int = MIXTURE_STEPS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit topics and report how well they explain the songs, against plain token frequencies."""
-    fit = _fit(bag_of_words(spark, data_dir), data_dir, n_topics, seed)
+    fit = _fit(store(bag_of_words(spark, data_dir)), n_topics, max_iterations, tolerance, mixture_steps, seed)
     return lda.topic_model_stats(fit.mixtures, fit.vocabulary, n_topics)
 
 
@@ -112,7 +143,7 @@ def topic_matrix_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Export the stored topics as the CSV `topic_matrix`, a column per topic, and check it by reading it back."""
     path = f"{out_dir or new_folder(spark, 'topic_matrix_export')}/topic_matrix"
     terms = read_table(spark, data_dir, "topic_terms")
-    wide = topics.topics_to_matrix(terms, topics.topic_ids(terms))
+    wide = topics.topics_to_matrix(terms, topics.exported_topics(terms))
     write_csv(wide, path)
     matrix = scan_csv(spark, path, wide.schema)
     restored = topics.matrix_to_topics(matrix).withColumnRenamed("weight", "restored")
@@ -124,12 +155,12 @@ def topic_matrix_export(spark: SparkSession, data_dir: str, out_dir: str | None
 def topic_steering_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named topic aligned with the model vocabulary, its weights softened for steering."""
     terms, labels = read_table(spark, data_dir, "topic_terms"), read_table(spark, data_dir, "topic_labels")
-    return topics.topic_weights(terms, token_vocabulary(spark, data_dir).frame, labels)
+    return topics.topic_weights(terms, token_vocabulary(spark, data_dir), labels)
 
 
-def _stored_mixtures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
+def _stored_mixtures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sized]:
     terms = read_table(spark, data_dir, "topic_terms")
-    ids = topics.topic_ids(terms)
+    ids = topics.numbered_topics(terms)
     return lda.infer_mixtures(bag_of_words(spark, data_dir), terms, ids), ids
 
 
