@@ -3,11 +3,11 @@
 A text is drawn token by token, so the parallelism is across prompts. Each draw inverts a cumulative
 distribution at a uniform value hashed from the seed, the prompt and the step. A model that is small
 enough is broadcast, and a task walks its prompts through all steps at once. A larger one stays a
-table and is joined once per step by `stepwise`. Both ways draw the same tokens.
+table and is joined at every step by `stepwise`. Both ways draw the same tokens.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,99 +21,51 @@ from chartverse.operators.arrays import to_lists, to_matrix
 from chartverse.operators.jitter import NOISE_VARIANCE, jitter_sequences
 from chartverse.operators.language import NextTokenModel
 from chartverse.operators.sizing import Sized
-from chartverse.operators.steering import NO_CONTEXT, SITUATION, Steering
+from chartverse.operators.steering import SITUATION, Steering
 from chartverse.operators.stepwise import draw_by_joins
+from chartverse.operators.walking import context_levels, walk
 from chartverse.session import parallelism, run_together
 
 TEXT_LENGTH = 1000
 
-# From the prompts' styles, first contexts and uniform values: the vocabulary in id order, one row of
-# drawn ids per prompt, and each row's log-probability.
-Sampler = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[pa.Array, np.ndarray, np.ndarray]]
-
 _TOKENS_PER_TASK = 20_000_000
 
 
-def spread_prompts(prompts: DataFrame, length: int) -> DataFrame:
-    """Partition prompts by the text that they will become, which is far larger than they are."""
-    by_size = math.ceil(prompts.count() * length / _TOKENS_PER_TASK)
-    return prompts.repartition(max(parallelism(prompts.sparkSession), by_size))
+def task_count(prompts: DataFrame, length: int) -> int:
+    """How many tasks share the prompts, judged by the text that they will become, which is far larger."""
+    return max(parallelism(prompts.sparkSession), math.ceil(prompts.count() * length / _TOKENS_PER_TASK))
 
 
 def _uniform(seed: int, step: Column) -> Column:
     return seeded_uniform(seed, "draw", "prompt_id", step)
 
 
-def draw_in_tasks(requests: DataFrame, sampler: Sampler, length: int, seed: int) -> DataFrame:
-    """Add `draws`, a struct of `drawn_tokens` and `log_prob`, by passing batches of requests to `sampler`."""
-
-    def draw(styles: pa.Array, contexts: pa.Array, uniforms: pa.Array) -> pa.Array:
-        tokens, ids, log_prob = sampler(styles.to_numpy(), contexts.to_numpy(), to_matrix(uniforms))
-        drawn = to_lists(tokens.take(ids.ravel()), len(ids))
-        return pa.StructArray.from_arrays([drawn, log_prob], ["drawn_tokens", "log_prob"])
-
-    uniforms = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda step: _uniform(seed, step))
-    draws = F.arrow_udf(draw, "struct<drawn_tokens: array<string>, log_prob: double>")
-    return requests.withColumn("draws", draws(*SITUATION, uniforms))
+def step_uniforms(length: int, seed: int) -> Column:
+    """A prompt's uniform value for each of its steps."""
+    return F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda step: _uniform(seed, step))
 
 
-def style_weights(weights: pa.Table, style: int, n_tokens: int) -> np.ndarray:
-    """One style of fetched `Steering.weights`, as a weight per token id."""
-    own, dense = weights["style"].to_numpy() == style, np.zeros(n_tokens)
-    dense[weights["token_id"].to_numpy()[own]] = weights["steer_weight"].to_numpy()[own]
-    return dense
+def _draw_in_tasks(requests: DataFrame, names: Sized, entries: Sized, weights: Sized, uniforms: Column) -> DataFrame:
+    """Add `draws`, a struct of `drawn_tokens` and `log_prob`, from a broadcast model."""
+    spark = requests.sparkSession
+    shared = spark.sparkContext.broadcast(run_together(spark, names.to_arrow, entries.to_arrow, weights.to_arrow))
 
+    def draw(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known, listed, steer = shared.value
+        tokens, levels = known.sort_by("token_id")["token"].combine_chunks(), context_levels(listed, len(known))
+        style_of, token_of, steer_weight = (steer[name].to_numpy() for name in ("style", "token_id", "steer_weight"))
+        for styles, starts, values in batches:
+            styles, starts, values = styles.to_numpy(), starts.to_numpy(), to_matrix(values)
+            ids, log_prob = np.empty(values.shape, np.int64), np.empty(len(styles))
+            for style in np.unique(styles):
+                own, rows = styles == style, style_of == style
+                leaning = np.bincount(token_of[rows], steer_weight[rows], len(tokens))
+                ids[own], log_prob[own] = walk(levels, leaning, starts[own], values[own])
+            drawn = to_lists(tokens.take(ids.ravel()), len(ids))
+            yield pa.StructArray.from_arrays([drawn, log_prob], ["drawn_tokens", "log_prob"])
 
-def _walk(
-    pairs: np.ndarray, seen: np.ndarray, backoff: np.ndarray, contexts: np.ndarray, uniforms: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids and log-probability per prompt, all in one style.
-
-    With V tokens, `pairs` holds context * V + token in ascending order, and `seen` the mass that each
-    pair's count gives it. `backoff` is the mass of a token after any context. V is the empty context.
-    """
-    n_tokens = len(backoff)
-    # Pairs without mass are dropped, and one that follows all contexts keeps every search in bounds.
-    pairs, seen = np.append(pairs[seen > 0], np.iinfo(np.int64).max), np.append(seen[seen > 0], 0.0)
-    edges = np.searchsorted(pairs, np.arange(n_tokens + 2) * n_tokens)
-    seen_upto, backoff_upto = np.cumsum(seen[:-1]), np.cumsum(backoff)[: np.flatnonzero(backoff)[-1]]
-    seen_before = np.append(0.0, seen_upto)[edges]
-    seen_total = np.diff(seen_before)
-    total = seen_total + backoff.sum()
-
-    ids = np.empty((uniforms.shape[1] + 1, len(contexts)), np.int64)
-    ids[0] = context = np.where(contexts == NO_CONTEXT, n_tokens, contexts)
-    for step, uniform in enumerate(uniforms.T, 1):
-        point = uniform * total[context]
-        pair = seen_upto.searchsorted(seen_before[context] + point, "right")
-        fallback = backoff_upto.searchsorted(np.maximum(point - seen_total[context], 0), "right")
-        ids[step] = context = np.where(pair < edges[context + 1], pairs[pair] % n_tokens, fallback)
-
-    taken = ids[:-1] * n_tokens + ids[1:]
-    pair = pairs.searchsorted(taken)
-    mass = seen[pair] * (pairs[pair] == taken) + backoff[ids[1:]]
-    # A running sum adds in step order, whereas `sum` picks its order by the number of prompts.
-    return ids[1:].T, np.log(mass / total[ids[:-1]]).cumsum(axis=0)[-1]
-
-
-def _broadcast_sampler(model: NextTokenModel, steering: Steering) -> Sampler:
-    spark, mix = model.tokens.frame.sparkSession, model.mix_weight
-    tokens, pairs, weights = run_together(spark, model.tokens.to_arrow, model.pairs.to_arrow, steering.weights.to_arrow)
-    tokens, pairs = tokens.sort_by("token_id"), pairs.sort_by([("context_id", "ascending"), ("token_id", "ascending")])
-    shared = spark.sparkContext.broadcast((tokens, pairs, weights))
-
-    def sample(styles: np.ndarray, contexts: np.ndarray, uniforms: np.ndarray):
-        known, counted, steer = shared.value
-        after, token = counted["context_id"].to_numpy().astype(np.int64), counted["token_id"].to_numpy()
-        seen = mix * counted["n"].to_numpy() / known["context_n"].to_numpy()[after]
-        codes, backoff = after * len(known) + token, (1 - mix) * known["unigram"].to_numpy()
-        ids, log_prob = np.empty(uniforms.shape, np.int64), np.empty(len(styles))
-        for style in np.unique(styles):
-            own, weight = styles == style, style_weights(steer, style, len(known))
-            ids[own], log_prob[own] = _walk(codes, seen * weight[token], backoff * weight, contexts[own], uniforms[own])
-        return known["token"].combine_chunks(), ids, log_prob
-
-    return sample
+    draws = F.arrow_udf(draw, "struct<drawn_tokens: array<string>, log_prob: double>")
+    return requests.withColumn("draws", draws(*SITUATION, uniforms))
 
 
 def _text(tokens: str) -> Column:
@@ -128,12 +80,14 @@ def finished_texts(drawn: DataFrame, prompt_columns: Sequence[str]) -> DataFrame
 def generate(
     model: NextTokenModel, steering: Steering, prompts: DataFrame, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw `length` tokens for every prompt, each from the distribution after the one before."""
+    """Draw `length` tokens for every prompt, each from the distribution after those before it."""
     if not model.tokens.n_rows and not prompts.isEmpty():
         raise ValueError("A model without tokens cannot generate text.")
-    requests = steering.requests(spread_prompts(prompts, length), model.tokens)
-    if model.tokens.is_small and model.pairs.is_small and steering.weights.is_small:
-        drawn = draw_in_tasks(requests, _broadcast_sampler(model, steering), length, seed)
+    requests, entries = steering.requests(prompts, model.tokens), model.entries()
+    if model.tokens.is_small and entries.is_small and steering.weights.is_small:
+        # A task walks the prompts of one style together, so it should get few styles.
+        requests = requests.repartitionByRange(task_count(prompts, length), "style", "prompt_id")
+        drawn = _draw_in_tasks(requests, model.tokens, entries, steering.weights, step_uniforms(length, seed))
     else:
         drawn = draw_by_joins(requests, model, steering, length, partial(_uniform, seed))
     return finished_texts(drawn, prompts.columns)
@@ -144,7 +98,7 @@ def vary_words(texts: DataFrame, index: Sized, variance: float = NOISE_VARIANCE,
 
     This comes after all draws, so a substitute never affects what is drawn next. Markers stay.
     """
-    drawn = texts.drop("generated_text", "log_prob")
+    drawn = texts.drop("generated_text")
     varied = jitter_sequences(drawn, "prompt_id", "drawn_tokens", index, variance, seed)
     return varied.select(*drawn.columns, "varied_tokens", _text("varied_tokens"))
 

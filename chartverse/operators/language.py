@@ -5,9 +5,11 @@ With `n` the count of a pair of neighbouring tokens and `c` that of all pairs wi
     P(token | context) = mix * n / c + (1 - mix) * U(token)
 
 where U is the token's frequency with one added to every count. A context without pairs has P = U.
+A model may also have the counts of longer contexts, which `long_context` fits and explains.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +26,16 @@ PAIR = ["context_id", "token_id"]
 
 @dataclass(frozen=True)
 class NextTokenModel:
-    """`tokens` has `token_id`, `token`, `unigram` (U) and `context_n` (c); `pairs` has both ids and `n`."""
+    """`tokens` has `token_id`, `token`, `unigram` (U) and `context_n` (c); `pairs` has both ids and `n`.
+
+    With a `context_length` above 1, `longer` has `n` and `context_n` per `context` of several ids and `token_id`.
+    """
 
     tokens: Sized
     pairs: Sized
     mix_weight: float = MIX_WEIGHT
+    context_length: int = 1
+    longer: Sized | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.mix_weight < 1:
@@ -51,6 +58,25 @@ class NextTokenModel:
         """Add `prob`, the probability of each row's `token_id` after its `context_id`."""
         return self._with_probability(lookup(rows, self.pairs, PAIR, "left")).drop("n")
 
+    def entries(self) -> Sized:
+        """The whole model as rows of `context`, an array of ids, `token_id`, `mass` and `escape`.
+
+        A token's probability is its `mass`, if any, plus the context's `escape` times its probability after
+        the context without its oldest id. The empty context has every token, and an unlisted one escapes whole.
+        """
+        mix, smoothed = self.mix_weight, F.col("context_n") + self.tokens.n_rows
+        pairs = lookup(self.pairs.frame, self.contexts, ["context_id"])
+        levels = [
+            self.tokens.frame.select(F.array().cast("array<int>"), "token_id", "unigram", F.lit(1.0)),
+            pairs.select(F.array("context_id"), "token_id", mix * F.col("n") / F.col("context_n"), F.lit(1.0 - mix)),
+        ]
+        if self.longer:
+            escape = self.tokens.n_rows / smoothed
+            levels.append(self.longer.frame.select("context", "token_id", F.col("n") / smoothed, escape))
+        n_rows = sum(table.n_rows for table in (self.tokens, self.pairs, self.longer) if table)
+        rows = reduce(DataFrame.union, levels).toDF("context", "token_id", "mass", "escape")
+        return Sized(rows, n_rows, n_rows * (56 + 8 * self.context_length))
+
     def seen_pairs(self) -> DataFrame:
         """`context_token`, `token`, `n` and `prob` of every pair that occurred in training."""
         scored = self._with_probability(self.pairs.frame)
@@ -104,22 +130,28 @@ def two_token_counts(blocks: DataFrame, vocabulary: Sized) -> DataFrame:
     return _spell_out(shares, vocabulary, first_id="first_token", second_id="second_token", token_id="token")
 
 
-def _loss(probability: Column | str) -> Column:
+def surprise(probability: Column | str) -> Column:
     """-ln of a probability, and never the negative zero."""
     return F.abs(F.log(probability))
 
 
+def _scored_once(model: NextTokenModel, pairs: DataFrame) -> DataFrame:
+    """`model.score` for rows as many as the tokens: each distinct pair is worked out once, then looked up once."""
+    return lookup(pairs, measure(model.score(pairs.select(*PAIR).distinct())), PAIR)
+
+
 def song_losses(model: NextTokenModel, blocks: DataFrame) -> DataFrame:
     """For every song with a pair of tokens, the number of pairs and their mean cross-entropy."""
-    scored = model.score(ngrams(blocks, ["context_id"], "song_id").dropna(subset="context_id"))
-    return scored.groupBy("song_id").agg(F.count("*").alias("n_targets"), F.avg(_loss("prob")).alias("loss"))
+    scored = _scored_once(model, ngrams(blocks, ["context_id"], "song_id").dropna(subset="context_id"))
+    return scored.groupBy("song_id").agg(F.count("*").alias("n_targets"), F.avg(surprise("prob")).alias("loss"))
 
 
 def sequence_loss(model: NextTokenModel, batches: DataFrame) -> DataFrame:
     """The mean cross-entropy of each of the `lane_batches`, and the mean over all of them."""
     inputs = batches.select("batch_num", "y", F.posexplode("x").alias("index", "context_id"))
     pairs = inputs.select("batch_num", "context_id", F.get("y", F.col("index")).alias("token_id"))
-    losses = measure(model.score(pairs).groupBy("batch_num").agg(F.avg(_loss("prob")).alias("loss")), mean="avg(loss)")
+    per_batch = _scored_once(model, pairs).groupBy("batch_num").agg(F.avg(surprise("prob")).alias("loss"))
+    losses = measure(per_batch, mean="avg(loss)")
     return losses.frame.withColumn("mean_loss", F.lit(losses.metrics["mean"]).cast("double"))
 
 
@@ -160,8 +192,8 @@ def held_out_loss(pairs: DataFrame, by: str = "song_decade", mix_weight: float =
     return pairs.groupBy(by).agg(
         F.sum("n").alias("n_targets"),
         F.sum(F.when(F.col("seen") > 0, 0).otherwise(F.col("n"))).alias("n_unseen"),
-        _mean_per_occurrence(_loss(F.coalesce(_mixed(mix_weight), "unigram"))).alias("loss"),
-        _mean_per_occurrence(_loss("unigram")).alias("baseline_loss"),
+        _mean_per_occurrence(surprise(F.coalesce(_mixed(mix_weight), "unigram"))).alias("loss"),
+        _mean_per_occurrence(surprise("unigram")).alias("baseline_loss"),
     )
 
 
@@ -174,4 +206,4 @@ def mixing_step(evidence: DataFrame, mix_weight: float) -> tuple[float | None, f
     """One EM step: the held-out loss at `mix_weight`, and a weight that does at least as well."""
     mixed = _mixed(mix_weight)
     credit = mix_weight * F.col("seen") / mixed
-    return tuple(evidence.agg(_mean_per_occurrence(_loss(mixed)), _mean_per_occurrence(credit)).collect()[0])
+    return tuple(evidence.agg(_mean_per_occurrence(surprise(mixed)), _mean_per_occurrence(credit)).collect()[0])

@@ -1,89 +1,101 @@
-"""Sampling from a next-token model that is too large to broadcast: one join per step, for all prompts.
+"""Sampling from a next-token model that is too large to broadcast: one Spark job per step, for all prompts.
 
-The tokens seen in a situation (a style and a context) are laid side by side as intervals as long as
-their mass, followed by those of the style's backoff, which is the same after every context. A draw is
-a point on that line. The line is also cut into as many equal cells as it has intervals, so that a
-point meets about two intervals in an equi-join on its cell, and prompts that share a common context
-are spread over all of that context's cells.
+The tokens seen in a style and a context are laid side by side as intervals as long as their mass: a *line*.
+A draw is a point on the lines of a prompt's contexts, from the longest to the empty one. Each line is also cut
+into equal cells, so that a point meets about two intervals in an equi-join on its cell.
+
+Lines and cells are partitioned and sorted once, and only the prompts move at each step. Many prompts share a
+short context, so those lines are kept in several copies and cut into more cells.
 """
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartverse.operators.joins import lookup
 from chartverse.operators.language import NextTokenModel
+from chartverse.operators.long_context import last_ids
 from chartverse.operators.sequences import collect_in_order
 from chartverse.operators.sizing import Sized, measure
-from chartverse.operators.steering import NO_CONTEXT, SITUATION, Steering
+from chartverse.operators.steering import NO_CONTEXT, Steering
 from chartverse.operators.vocabulary import decode_tokens
-from chartverse.scratch import new_folder
+from chartverse.scratch import new_folder, store
+from chartverse.session import shuffle_partitions
 from chartverse.sources.tables import write_table
 
-# The context under which the backoff's intervals are kept.
-_BACKOFF = NO_CONTEXT - 1
+_LINE = ["style", "context"]
+_RUNG = "struct<context: array<int>, total: double, n_cells: bigint, escape: double, scale: double, before: double>"
 
 
 def _intervals(model: NextTokenModel, steering: Steering) -> Sized:
-    """Per situation and token, its `mass` from `low` to `high`, and the line's `total` and `n_cells`."""
-    tokens, mix = model.tokens.frame, model.mix_weight
-    seen = lookup(model.pairs.frame, model.contexts, ["context_id"])
-    masses = seen.select("context_id", "token_id", (mix * F.col("n") / F.col("context_n")).alias("mass"))
-    masses = masses.union(tokens.select(F.lit(_BACKOFF), "token_id", (1 - mix) * F.col("unigram")))
-    line = Window.partitionBy(*SITUATION)
+    """Per line and token, its `mass` from `low` to `high`, and the line's `escape`, `total` and `n_intervals`."""
+    line = Window.partitionBy(*_LINE)
     so_far = line.orderBy("token_id")
     return measure(
-        lookup(masses, steering.weights, ["token_id"])
+        lookup(model.entries().frame, steering.weights, ["token_id"])
         .withColumn("mass", F.col("mass") * F.col("steer_weight"))
-        .select(*SITUATION, "token_id", "mass", F.sum("mass").over(so_far).alias("high"))
+        .where(F.col("mass") > 0)
+        .select(*_LINE, "token_id", "mass", "escape", F.sum("mass").over(so_far).alias("high"))
         .withColumn("low", F.lag("high", default=0.0).over(so_far))
-        .withColumns({"total": F.max("high").over(line), "n_cells": F.count("*").over(line)})
+        .withColumns({"total": F.max("high").over(line), "n_intervals": F.count("*").over(line)}),
+        store,
     )
 
 
-def _cell(point: Column | str, line: str = "") -> Column:
-    point = F.col(point) if isinstance(point, str) else point
-    return F.floor(point / F.col(f"{line}total") * F.col(f"{line}n_cells"))
+def _copies(intervals: Sized, context_length: int) -> Column:
+    """In how many copies a `context`'s line is kept: one per partition, unless that would outgrow the model."""
+    n_lines = dict(intervals.frame.where(F.col("low") == 0).groupBy(F.size("context")).count().collect())
+    most = shuffle_partitions(intervals.frame.sparkSession)
+    by_length = [min(intervals.n_rows // n_lines.get(length, 1), most) for length in range(context_length + 1)]
+    return F.get(F.lit(by_length).cast("array<bigint>"), F.size("context"))
+
+
+def _resident(table: DataFrame, *key: str) -> DataFrame:
+    """A table kept on the executors as the ready side of a merge join. A lost part is rebuilt from its source."""
+    dealt = table.repartition(shuffle_partitions(table.sparkSession), *key).sortWithinPartitions(*key)
+    dealt.persist(StorageLevel.MEMORY_AND_DISK).count()
+    return dealt
+
+
+def _cell(point: str) -> Column:
+    return F.floor(F.col(point) / F.col("total") * F.col("n_cells"))
 
 
-def _backoff_rows(table: Sized, *columns: str) -> Sized:
-    """The backoff's rows of `table`, without a context and with `backoff_` in front of `columns`."""
-    rows = table.frame.where(F.col("context_id") == _BACKOFF).drop("context_id")
-    return measure(rows.withColumnsRenamed({name: f"backoff_{name}" for name in columns}))
+def _rungs() -> Column:
+    """Aggregate: a prompt's lines from the longest context down, with the `scale` of each and the mass `before` it."""
+
+    def add(done: Column, line: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        scale = F.coalesce(last.scale * last.escape, F.lit(1.0))
+        before = F.coalesce(last.before + last.scale * last.total, F.lit(0.0))
+        rung = F.struct(line.context, line.total, line.n_cells, line.escape, scale, before)
+        return F.concat(done, F.array(rung.cast(_RUNG)))
+
+    lines = collect_in_order(F.struct("context", "total", "n_cells", "escape"), -F.size("context"))
+    return F.aggregate(lines, F.array().cast(f"array<{_RUNG}>"), add).alias("rungs")
 
 
 def _points(prompts: DataFrame, uniform: Column) -> DataFrame:
-    """For prompts with the sizes of both their lines: on which line, and where on it, the draw falls."""
-    seen_total = F.coalesce("total", F.lit(0.0))
-    whole = seen_total + F.col("backoff_total")
-    point = uniform * whole
-    beyond = F.least(point - seen_total, F.col("backoff_total") * (1 - 1e-15))
-
-    def either(seen: Column, backoff: Column | int) -> Column:
-        return F.when(point < seen_total, seen).otherwise(backoff)
-
-    return prompts.select(
-        "prompt_id",
-        "style",
-        F.col("context_id").alias("drawn_after"),
-        whole.alias("whole"),
-        either(F.col("context_id"), _BACKOFF).alias("context_id"),
-        either(point, beyond).alias("point"),
-        either(_cell(point), _cell(beyond, "backoff_")).alias("cell"),
-    )
+    """For prompts with their `rungs`: on which line, and where on it, the draw falls."""
+    last = F.element_at("rungs", -1)
+    drawn = prompts.withColumn("whole", last.before + last.scale * last.total)
+    drawn = drawn.withColumn("reach", uniform * F.col("whole"))
+    drawn = drawn.withColumn("rung", F.element_at(F.filter("rungs", lambda rung: rung.before <= F.col("reach")), -1))
+    point = F.least((F.col("reach") - F.col("before")) / F.col("scale"), F.col("total") * (1 - 1e-15))
+    placed = drawn.select("*", "rung.*").withColumn("point", point)
+    return placed.select(*prompts.columns, "whole", "context", "point", _cell("point").alias("cell"))
 
 
 def _gathered(steps: DataFrame, intervals: Sized, vocabulary: Sized) -> DataFrame:
-    """`draws` per prompt. A token could have come from either line, so both add to its probability."""
-    masses = intervals.select(*SITUATION, "token_id", "mass")
-    steps = lookup(steps.withColumnRenamed("drawn_after", "context_id"), masses, [*SITUATION, "token_id"], "left")
-    steps = lookup(steps.fillna({"mass": 0.0}), _backoff_rows(masses, "mass"), ["style", "token_id"])
-    draws = F.struct(
-        collect_in_order("token", "step").alias("drawn_tokens"),
-        F.sum(F.log((F.col("mass") + F.col("backoff_mass")) / F.col("whole"))).alias("log_prob"),
-    )
-    return decode_tokens(steps, vocabulary).groupBy("prompt_id").agg(draws.alias("draws"))
+    """`draws` per prompt. A token could have come from any of its lines, so all add to its probability."""
+    rungs = steps.select("prompt_id", "step", "style", "token_id", "whole", F.inline("rungs"))
+    parts = lookup(rungs, intervals.select(*_LINE, "token_id", "mass"), [*_LINE, "token_id"])
+    chance = F.sum(F.col("scale") * F.col("mass") / F.col("whole"))
+    tokens = decode_tokens(parts.groupBy("prompt_id", "step", "token_id").agg(chance.alias("chance")), vocabulary)
+    draws = F.struct(collect_in_order("token", "step").alias("drawn_tokens"), F.sum(F.log("chance")).alias("log_prob"))
+    return tokens.groupBy("prompt_id").agg(draws.alias("draws"))
 
 
 def draw_by_joins(
@@ -94,15 +106,26 @@ def draw_by_joins(
     Every step is written to the shared folder, so the plan stays short and no step is drawn twice.
     """
     intervals = _intervals(model, steering)
-    cells = intervals.frame.withColumn("cell", F.explode(F.sequence(_cell("low"), _cell("high"))))
-    lines = measure(intervals.frame.select(*SITUATION, "total", "n_cells").distinct())
-    backoff_lines = _backoff_rows(lines, "total", "n_cells")
-
-    folder, prompts = new_folder(requests.sparkSession, "draws"), requests.select("prompt_id", *SITUATION)
-    for step in range(length):
-        sized = lookup(lookup(prompts, lines, SITUATION, "left"), backoff_lines, ["style"])
-        hits = _points(sized, uniform(F.lit(step))).join(cells, [*SITUATION, "cell"])
-        drawn = hits.where("low <= point AND point < high")
-        drawn = write_table(drawn["prompt_id", "style", "drawn_after", "token_id", "whole"], f"{folder}/step={step}")
-        prompts = drawn.select("prompt_id", "style", F.col("token_id").alias("context_id"))
+    copies = _copies(intervals, model.context_length)
+    cut = intervals.frame.withColumn("n_cells", F.greatest("n_intervals", copies))
+    copy = F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy")
+    lines = _resident(cut.where(F.col("low") == 0).select(*_LINE, "total", "n_cells", "escape", copy), *_LINE, "copy")
+    cell = F.explode(F.sequence(_cell("low"), _cell("high"))).alias("cell")
+    cells = _resident(cut.select(*_LINE, "token_id", "low", "high", cell), *_LINE, "cell")
+
+    contexts = F.explode(F.transform(F.sequence(F.lit(0), F.size("recent")), lambda n: last_ids("recent", n)))
+    own_copy, rungs = F.pmod(F.xxhash64("prompt_id"), copies), _rungs()
+    moved_on = last_ids(F.array_append("recent", F.col("token_id")), model.context_length).alias("recent")
+    folder = new_folder(requests.sparkSession, "draws")
+    prompts = requests.select("prompt_id", "style", F.array_remove(F.array("context_id"), NO_CONTEXT).alias("recent"))
+    try:
+        for step in range(length):
+            asking = prompts.withColumn("context", contexts).withColumn("copy", own_copy)
+            sized = asking.join(lines.hint("merge"), [*_LINE, "copy"]).groupBy(*prompts.columns).agg(rungs)
+            hits = _points(sized, uniform(F.lit(step))).join(cells.hint("merge"), [*_LINE, "cell"])
+            drawn = hits.where("low <= point AND point < high").select(*sized.columns, "whole", "token_id")
+            prompts = write_table(drawn, f"{folder}/step={step}").select("prompt_id", "style", moved_on)
+    finally:
+        lines.unpersist()
+        cells.unpersist()
     return requests.join(_gathered(requests.sparkSession.read.parquet(folder), intervals, model.tokens), "prompt_id")

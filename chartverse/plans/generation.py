@@ -1,4 +1,8 @@
-"""Writing new lyrics for the prompts with the counting next-token model."""
+"""Writing new lyrics for the prompts with the counting next-token model.
+
+Every job fits the model to all songs, unless `model_dir` names a stored one. Topics and their labels come from
+the input folder, unless `topics_dir` names another folder with `topic_terms` and `topic_labels`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,55 +10,113 @@ from pyspark.sql import functions as F
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.operators import generation, steering
 from chartverse.operators.generation import TEXT_LENGTH
+from chartverse.operators.language import NextTokenModel
+from chartverse.operators.long_context import CONTEXT_LENGTH
 from chartverse.operators.sizing import Sized
-from chartverse.operators.topics import topic_weights
-from chartverse.plans.language import model_of_all_songs, read_model
+from chartverse.operators.topics import steer_weights, topic_weights
+from chartverse.plans.language import fit_once, model_of_all_songs, read_model
 from chartverse.plans.words import word_index
 from chartverse.scratch import new_folder
 from chartverse.session import run_together
 from chartverse.sources.tables import read_table, write_table
 
-__all__ = ["generate_plain", "generate_songs", "generate_steered", "generate_substituted", "steered_next_tokens"]
+__all__ = [
+    "generate_long_context",
+    "generate_plain",
+    "generate_songs",
+    "generate_steered",
+    "generate_substituted",
+    "steered_next_tokens",
+]
+
 
+def _model(spark: SparkSession, data_dir: str, model_dir: str) -> NextTokenModel:
+    return read_model(spark, model_dir) if model_dir else model_of_all_songs(spark, data_dir)
 
-def stored_steering(vocabulary: Sized, data_dir: str) -> steering.Steering:
+
+def stored_steering(vocabulary: Sized, topics_dir: str) -> steering.Steering:
     """Steering by the stored topics and the names that people gave them."""
     spark = vocabulary.frame.sparkSession
-    terms, labels = read_table(spark, data_dir, "topic_terms"), read_table(spark, data_dir, "topic_labels")
-    return steering.topic_steering(vocabulary, terms, labels)
+    terms, labels = read_table(spark, topics_dir, "topic_terms"), read_table(spark, topics_dir, "topic_labels")
+    return steering.topic_steering(vocabulary, steer_weights(terms), labels)
+
+
+def compose_songs(
+    model: NextTokenModel, styles: steering.Steering, prompts: DataFrame, index: Sized, length: int, seed: int
+) -> DataFrame:
+    """Steered text for every prompt, with its words varied, cut into `songs`, and with the draws' `log_prob`."""
+    texts = generation.generate(model, styles, prompts, length, seed)
+    return generation.split_generated(generation.vary_words(texts, index, seed=seed))
+
+
+def unknown_labels(prompts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each `topic_label` that prompts ask for in vain, with their number `n_prompts`."""
+    asked = prompts.dropna(subset="topic_label").groupBy("topic_label").agg(F.count("*").alias("n_prompts"))
+    return asked.join(labels, "topic_label", "left_anti")
 
 
-def steered_next_tokens(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def steered_next_tokens(
+    spark: SparkSession, data_dir: str, *, model_dir: str = "", topics_dir: str = "", k: int = 10
+) -> DataFrame:
     """The likeliest next tokens for every prompt under its topic."""
-    model, prompts = model_of_all_songs(spark, data_dir), read_table(spark, data_dir, "prompts")
-    return steering.likeliest_next(model, stored_steering(model.tokens, data_dir), prompts, k)
+    model, prompts = _model(spark, data_dir, model_dir), read_table(spark, data_dir, "prompts")
+    return steering.likeliest_next(model, stored_steering(model.tokens, topics_dir or data_dir), prompts, k)
 
 
 def generate_plain(
-    spark: SparkSession, data_dir: str, *, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, model_dir: str = "", length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Text for every prompt, sampled from the next-token model."""
-    model, prompts = model_of_all_songs(spark, data_dir), read_table(spark, data_dir, "prompts")
+    model, prompts = _model(spark, data_dir, model_dir), read_table(spark, data_dir, "prompts")
     texts = generation.generate(model, steering.no_steering(model.tokens), prompts, length, seed)
     return texts.drop("topic_label", "steered")
 
 
 def generate_steered(
-    spark: SparkSession, data_dir: str, *, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str = "",
+    topics_dir: str = "",
+    length: int = TEXT_LENGTH,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Text for every prompt, leaning toward the words of the topic that it asks for."""
-    model, prompts = model_of_all_songs(spark, data_dir), read_table(spark, data_dir, "prompts")
-    return generation.generate(model, stored_steering(model.tokens, data_dir), prompts, length, seed)
+    model, prompts = _model(spark, data_dir, model_dir), read_table(spark, data_dir, "prompts")
+    return generation.generate(model, stored_steering(model.tokens, topics_dir or data_dir), prompts, length, seed)
 
 
 def generate_substituted(
-    spark: SparkSession, data_dir: str, *, length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, model_dir: str = "", length: int = TEXT_LENGTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Text for every prompt, its vocabulary widened by swapping words for random near neighbours."""
     texts, index = run_together(
-        spark, lambda: generate_plain(spark, data_dir, length=length, seed=seed), lambda: word_index(spark, data_dir)
+        spark,
+        lambda: generate_plain(spark, data_dir, model_dir=model_dir, length=length, seed=seed),
+        lambda: word_index(spark, data_dir),
     )
-    return generation.vary_words(texts, index, seed=seed)
+    return generation.vary_words(texts, index, seed=seed).drop("log_prob")
+
+
+def generate_long_context(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    context_length: int = CONTEXT_LENGTH,
+    model_dir: str = "",
+    topics_dir: str = "",
+    length: int = TEXT_LENGTH,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Write topic-steered `texts` for every prompt from a model that remembers several tokens.
+
+    Without `model_dir`, the first run fits and stores the `model`, and later runs only read it.
+    """
+    out_dir, prompts = out_dir or new_folder(spark, "generate_long_context"), read_table(spark, data_dir, "prompts")
+    model = read_model(spark, model_dir) if model_dir else fit_once(spark, data_dir, f"{out_dir}/model", context_length)
+    texts = generation.generate(model, stored_steering(model.tokens, topics_dir or data_dir), prompts, length, seed)
+    return write_table(texts, f"{out_dir}/texts")
 
 
 def generate_songs(
@@ -63,32 +125,27 @@ def generate_songs(
     out_dir: str | None = None,
     *,
     model_dir: str = "",
+    topics_dir: str = "",
     length: int = TEXT_LENGTH,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write topic-steered text for every prompt, vary its words, and store it cut into `songs`.
 
-    The model is fitted on all songs, unless `model_dir` names one that `next_token_train_eval` stored.
     Labels that prompts ask for in vain go to `unknown_labels`, and tokens that a named topic can never
     draw to `unweighted_tokens`.
     """
-    out_dir = out_dir or new_folder(spark, "generate_songs")
-    prompts, terms, labels = (read_table(spark, data_dir, name) for name in ("prompts", "topic_terms", "topic_labels"))
-    model, index = run_together(
-        spark,
-        lambda: read_model(spark, model_dir) if model_dir else model_of_all_songs(spark, data_dir),
-        lambda: word_index(spark, data_dir),
-    )
+    out_dir, topics_dir = out_dir or new_folder(spark, "generate_songs"), topics_dir or data_dir
+    prompts = read_table(spark, data_dir, "prompts")
+    model, index = run_together(spark, lambda: _model(spark, data_dir, model_dir), lambda: word_index(spark, data_dir))
 
     def write_songs() -> DataFrame:
-        texts = generation.generate(model, stored_steering(model.tokens, data_dir), prompts, length, seed)
-        varied = generation.vary_words(texts, index, seed=seed)
-        return write_table(generation.split_generated(varied), f"{out_dir}/songs")
+        songs = compose_songs(model, stored_steering(model.tokens, topics_dir), prompts, index, length, seed)
+        return write_table(songs.drop("log_prob"), f"{out_dir}/songs")
 
     def write_reports() -> None:
-        asked = prompts.dropna(subset="topic_label").groupBy("topic_label").agg(F.count("*").alias("n_prompts"))
-        write_table(asked.join(labels, "topic_label", "left_anti"), f"{out_dir}/unknown_labels")
-        unweighted = topic_weights(terms, model.tokens.frame, labels).where(~F.col("has_weight"))
+        terms, labels = read_table(spark, topics_dir, "topic_terms"), read_table(spark, topics_dir, "topic_labels")
+        write_table(unknown_labels(prompts, labels), f"{out_dir}/unknown_labels")
+        unweighted = topic_weights(terms, model.tokens, labels).where(~F.col("has_weight"))
         write_table(unweighted.select("topic_label", "token"), f"{out_dir}/unweighted_tokens")
 
     return run_together(spark, write_songs, write_reports)[0]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartverse.functions.seeded import DEFAULT_SEED
-from chartverse.operators import language, sequences, training
+from chartverse.operators import language, long_context, sequences, training
 from chartverse.operators.language import MIX_WEIGHT, NextTokenModel
-from chartverse.operators.sizing import measure
+from chartverse.operators.sizing import Sized, measure_stored
 from chartverse.plans.tokens import encoded_blocks
 from chartverse.plans.training import split_songs
 from chartverse.scratch import materialize, new_folder
@@ -19,6 +19,7 @@ from chartverse.sources.tables import small_table, write_table
 __all__ = [
     "batch_losses",
     "held_out_decade_loss",
+    "long_context_train_eval",
     "next_token_model",
     "next_token_train_eval",
     "smoothing_weight_fit",
@@ -34,22 +35,37 @@ def model_of_all_songs(spark: SparkSession, data_dir: str, mix_weight: float = M
 
 def write_model(model: NextTokenModel, path: str) -> None:
     """Store a next-token model in the folder `path`."""
-    tokens = model.tokens.frame.withColumn("mix_weight", F.lit(model.mix_weight))
-    run_together(
-        tokens.sparkSession,
-        lambda: write_table(tokens, f"{path}/tokens"),
-        lambda: write_table(model.pairs.frame, f"{path}/pairs"),
-    )
+    settings = {"mix_weight": F.lit(float(model.mix_weight)), "context_length": F.lit(model.context_length)}
+    tables = {"tokens": model.tokens.frame.withColumns(settings), "pairs": model.pairs.frame}
+    tables |= {"longer": model.longer.frame} if model.longer else {}
+    writes = (partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items())
+    run_together(model.tokens.frame.sparkSession, *writes)
 
 
 def read_model(spark: SparkSession, path: str) -> NextTokenModel:
     """The model that `write_model` stored."""
+    settings = {"mix_weight": f"coalesce(max(mix_weight), {MIX_WEIGHT})", "context_length": "max(context_length)"}
     tokens, pairs = run_together(
         spark,
-        lambda: measure(spark.read.parquet(f"{path}/tokens"), mix_weight=f"coalesce(max(mix_weight), {MIX_WEIGHT})"),
-        lambda: measure(spark.read.parquet(f"{path}/pairs")),
+        lambda: measure_stored(spark.read.parquet(f"{path}/tokens"), **settings),
+        lambda: measure_stored(spark.read.parquet(f"{path}/pairs")),
     )
-    return NextTokenModel(tokens.reshaped(tokens.frame.drop("mix_weight")), pairs, tokens.metrics["mix_weight"])
+    mix_weight, context_length = tokens.metrics["mix_weight"], tokens.metrics["context_length"] or 1
+    longer = measure_stored(spark.read.parquet(f"{path}/longer")) if context_length > 1 else None
+    return NextTokenModel(tokens.reshaped(tokens.frame.drop(*settings)), pairs, mix_weight, context_length, longer)
+
+
+def fit_once(spark: SparkSession, data_dir: str, path: str, context_length: int = 1) -> NextTokenModel:
+    """The model in the folder `path`. Only if none is there yet is one fitted to all songs and stored."""
+
+    def fit() -> None:
+        known, blocks = encoded_blocks(spark, data_dir, max_context=max(context_length, 1))
+        write_model(long_context.fit_long_context(blocks, known, context_length), path)
+
+    progress = Progress(spark, path)
+    progress.require_same(context_length=context_length)
+    progress.once("fitted", fit)
+    return read_model(spark, path)
 
 
 def next_token_model(spark: SparkSession, data_dir: str, *, mix_weight: float = MIX_WEIGHT) -> DataFrame:
@@ -83,9 +99,10 @@ def smoothing_weight_fit(
 ) -> DataFrame:
     """Tune the model's mixing weight on held-out decades, and return the weight and loss at every step.
 
-    Each step is saved under `out_dir`, and a restart goes on after the last saved one.
+    Each step is saved under `out_dir`, and a restart with the same input goes on after the last saved one.
     """
     progress = Progress(spark, f"{out_dir or new_folder(spark, 'smoothing_weight_fit')}/mixing_steps")
+    progress.require_same(input=data_dir, first_weight=MIX_WEIGHT)
 
     @cache
     def evidence() -> DataFrame:
@@ -105,6 +122,20 @@ def smoothing_weight_fit(
     return small_table(spark, history, "round_num int, mix_weight double, loss double")
 
 
+def _song_split(blocks: DataFrame, data_dir: str, seed: int) -> Sized:
+    split = split_songs(sequences.songs_of(blocks), data_dir, seed)
+    return split.reshaped(materialize(split.frame.select("song_id", "split_name")))
+
+
+def _write_losses(losses: DataFrame, out_dir: str, *by: str) -> DataFrame:
+    """Write `song_losses`, and their mean per target, by split and `by`, as `split_losses`."""
+    losses = write_table(losses, f"{out_dir}/song_losses")
+    per_target = F.try_divide(F.sum(F.col("n_targets") * F.col("loss")), F.sum("n_targets"))
+    splits = losses.groupBy("split_name", *by).agg(F.sum("n_targets").alias("n_targets"), per_target.alias("loss"))
+    write_table(splits, f"{out_dir}/split_losses")
+    return losses
+
+
 def next_token_train_eval(
     spark: SparkSession,
     data_dir: str,
@@ -119,14 +150,34 @@ def next_token_train_eval(
     """
     out_dir = out_dir or new_folder(spark, "next_token_train_eval")
     known, blocks = encoded_blocks(spark, data_dir)
-    split = split_songs(sequences.songs_of(blocks), data_dir, seed)
-    split = split.reshaped(materialize(split.frame.select("song_id", "split_name")))
+    split = _song_split(blocks, data_dir, seed)
     fitted = language.fit_next_token(training.split_tokens(blocks, split, training.TRAIN), known, mix_weight)
     write_model(fitted, f"{out_dir}/model")
     model = read_model(spark, f"{out_dir}/model")
     losses = split.frame.join(language.song_losses(model, blocks), "song_id", "left").fillna({"n_targets": 0})
-    losses = write_table(losses, f"{out_dir}/song_losses")
-    per_target = F.try_divide(F.sum(F.col("n_targets") * F.col("loss")), F.sum("n_targets"))
-    splits = losses.groupBy("split_name").agg(F.sum("n_targets").alias("n_targets"), per_target.alias("loss"))
-    write_table(splits, f"{out_dir}/split_losses")
-    return losses
+    return _write_losses(losses, out_dir)
+
+
+def long_context_train_eval(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    context_length: int = long_context.CONTEXT_LENGTH,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit and store a `model` that remembers several tokens, and score every song at each length of context.
+
+    Writes each song's losses to `song_losses`, and each split's mean losses per target to `split_losses`.
+    """
+    out_dir = out_dir or new_folder(spark, "long_context_train_eval")
+    known, blocks = encoded_blocks(spark, data_dir, max_context=max(context_length, 1))
+    split = _song_split(blocks, data_dir, seed)
+    fitted = long_context.fit_long_context(training.split_tokens(blocks, split, training.TRAIN), known, context_length)
+    write_model(fitted, f"{out_dir}/model")
+    scored = long_context.song_losses_by_length(read_model(spark, f"{out_dir}/model"), blocks)
+    length = F.explode(F.sequence(F.lit(0), F.lit(context_length)))
+    losses = split.frame.join(scored, "song_id", "left").fillna({"n_targets": 0}).withColumn("context_length", length)
+    loss = F.get("losses", "context_length").alias("loss")
+    rows = losses.select("song_id", "context_length", "split_name", "n_targets", loss)
+    return _write_losses(rows, out_dir, "context_length")

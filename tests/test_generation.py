@@ -141,11 +141,30 @@ def test_a_stored_model_generates_without_the_songs(spark, tmp_path):
     assert row.songs == ["la di ", *[" la di "] * 99, ""]
 
 
+def test_every_generator_takes_a_stored_model_and_stored_topics(spark, tmp_path):
+    songs_dir = write_tables(tmp_path / "songs", song_tokens=token_rows({"song": ["la", "di", "la"]}))
+    language.write_model(language.model_of_all_songs(spark, songs_dir, mix_weight=1 - 1e-12), f"{tmp_path}/model")
+    labels = [(f"label {number}", number % 2) for number in range(10_500)]
+    topics_dir = write_tables(tmp_path / "topics", topic_terms=[(0, "la", 1.0), (1, "di", 1.0)], topic_labels=labels)
+    data_dir = write_tables(tmp_path, prompts=[(1, "la", "label 10498"), (2, "la", "label 10499")], word_vectors=[])
+    model, both = {"model_dir": f"{tmp_path}/model"}, {"model_dir": f"{tmp_path}/model", "topics_dir": topics_dir}
+
+    for job in (generation.generate_plain, generation.generate_substituted):
+        assert_same_rows(job(spark, data_dir, length=2, **model).select("generated_text"), [("la di la",)] * 2)
+    for job in (generation.generate_steered, generation.generate_long_context, generation.generate_songs):
+        texts = job(spark, data_dir, length=2, **both).select("generated_text")
+        assert_same_rows(texts, [("la la la",), ("la di di",)])
+    likeliest = generation.steered_next_tokens(spark, data_dir, **both)
+    assert_same_rows(likeliest, [(1, 1, True, "la", 1.0), (2, 1, True, "di", 1.0)])
+
+
 def test_tuning_goes_on_after_the_last_saved_step(spark, awkward_dir, tmp_path):
     with stopped_before("step-8"):
         language.smoothing_weight_fit(spark, awkward_dir, str(tmp_path))
-    saved = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.json")}
+    saved = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("step-*.json")}
     history = language.smoothing_weight_fit(spark, awkward_dir, str(tmp_path)).collect()
     assert len(saved) == 8 and saved == {path: path.stat().st_mtime_ns for path in saved}
     assert_same_rows(history, defined_rows("smoothing_weight_fit", awkward_dir))
     assert all(later.loss <= earlier.loss + 1e-12 for earlier, later in pairwise(history))
+    with pytest.raises(ValueError, match="was begun with"):
+        language.smoothing_weight_fit(spark, "elsewhere", str(tmp_path))
