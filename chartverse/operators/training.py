@@ -7,7 +7,7 @@ A *stream* is never one value. It is the `song_blocks` of a split, each with its
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_hash
@@ -142,15 +142,18 @@ def misshapen_windows(windows: DataFrame, length: int = WINDOW) -> DataFrame:
     return windows.where((F.size("x") != length) | (F.size("y") != length)).drop("x", "y")
 
 
-def decode_windows(windows: DataFrame, keys: Sequence[str], vocabulary: Sized) -> DataFrame:
-    """Per window, its input as `x_text` and its last target as `next_token`."""
-    ids = F.array_append("x", F.element_at("y", -1))
+def decode_sequences(rows: DataFrame, keys: Sequence[str], ids: Column, vocabulary: Sized) -> DataFrame:
+    """The `keys`, which must identify a row, and the `tokens` for its array of `ids`."""
     if vocabulary.is_small:
         names = vocabulary.frame.agg(collect_in_order("token", "token_id")).scalar()
         tokens = F.transform(ids, lambda token_id: F.get("names", token_id))
-        decoded = windows.withColumn("names", names).select(*keys, tokens.alias("tokens"))
-    else:
-        rows = decode_tokens(windows.select(*keys, F.posexplode(ids).alias("index", "token_id")), vocabulary)
-        decoded = rows.groupBy(*keys).agg(collect_in_order("token", "index").alias("tokens"))
+        return rows.withColumn("names", names).select(*keys, tokens.alias("tokens"))
+    singly = decode_tokens(rows.select(*keys, F.posexplode(ids).alias("index", "token_id")), vocabulary)
+    return singly.groupBy(*keys).agg(collect_in_order("token", "index").alias("tokens"))
+
+
+def decode_windows(windows: DataFrame, keys: Sequence[str], vocabulary: Sized) -> DataFrame:
+    """Per window, its input as `x_text` and its last target as `next_token`."""
+    decoded = decode_sequences(windows, keys, F.array_append("x", F.element_at("y", -1)), vocabulary)
     x_text = F.array_join(F.slice("tokens", 1, F.size("tokens") - 1), " ")
     return decoded.select(*keys, x_text.alias("x_text"), F.element_at("tokens", -1).alias("next_token"))
