@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -17,10 +17,13 @@ def _add_job(commands, name: str, job: Callable) -> None:
     """A subcommand whose help is the job's docstring and whose options are its keyword parameters."""
     about = inspect.getdoc(job)
     command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-    command.add_argument("--input", required=True, help="folder of the input tables")
-    command.add_argument("--output", help="folder to write to; without it, the first rows are printed")
+    parameters = inspect.signature(job).parameters
+    if "data_dir" in parameters:
+        command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
+    needs_output = "out_dir" in parameters and parameters["out_dir"].default is inspect.Parameter.empty
+    command.add_argument("--output", required=needs_output, help="folder to write to, instead of printing some rows")
     command.add_argument("--csv", action="store_true", help="export the resulting rows to <output>/<JOB>.csv")
-    for parameter in inspect.signature(job).parameters.values():
+    for parameter in parameters.values():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
@@ -31,23 +34,22 @@ def _add_job(commands, name: str, job: Callable) -> None:
             command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. A report's rows are written to `<output>/<name>`; a job names its own tables."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of `jobs`. A report's rows are written to `<output>/<name>`; a job names its own tables."""
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="chartverse", description="Spark jobs for song charts and lyrics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         _add_job(commands, name, job)
     options = vars(parser.parse_args(argv))
-    name, data_dir, out_dir = options.pop("job"), options.pop("input"), options.pop("output")
-    as_csv = options.pop("csv")
+    name, out_dir, as_csv = options.pop("job"), options.pop("output"), options.pop("csv")
     if as_csv and out_dir is None:
         parser.error("--csv needs --output")
 
     writes_tables = "out_dir" in inspect.signature(jobs[name]).parameters
     if writes_tables:
         options["out_dir"] = out_dir
-    result = jobs[name](build_session(), data_dir, **options)
+    result = jobs[name](build_session(), **options)
     if out_dir is None:
         result.show(truncate=60)
     elif as_csv:

@@ -20,6 +20,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names the absolute form of `path` has."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).depth()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     filesystem, location = _locate(spark, path)

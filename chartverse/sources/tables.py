@@ -32,7 +32,12 @@ class SchemaMismatch(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies in its folder."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -46,7 +51,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail unless the stored table has the declared columns; a missing one would just read as null."""
-    stored = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
+    stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
     problems = [
         f"{column} should be {kind} but is {stored.get(column, 'missing')}"
