@@ -18,9 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from chartverse.llm.characters import chunked_udf, chunks, offsets_of, strings
+from chartverse.llm.documents import with_fields
 from chartverse.llm.pieces import split_pieces
 
 _INDEXED_BYTES = 8 * 2**20
+_PAIRS_AT_ONCE = 2**18
 _BETWEEN_PIECES, _MERGED_AWAY = -1, -2
 
 
@@ -91,6 +93,23 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", chunked_udf(vocabulary.decode, "string")("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, with one Python process per task instead of two.
+
+    If `packed`, the `token_ids` are bytes, as training code reads them: little-endian unsigned 32-bit integers.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        id_lists = vocabulary.encode(texts)
+        decoded = pa.concat_arrays([vocabulary.decode(id_lists[part]) for part in chunks(id_lists)])
+        if packed:
+            id_lists = pa.array((ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists), pa.binary())
+        return pa.StructArray.from_arrays([id_lists, decoded], ["token_ids", "decoded"])
+
+    returns = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    return with_fields(docs, chunked_udf(both_ways, returns, _INDEXED_BYTES)("text"), ["token_ids", "decoded"])
+
+
 def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -131,7 +150,8 @@ class _PairIndex:
         self.following, self.preceding = everywhere + 1, everywhere - 1
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        self._index(everywhere[:-1])
+        for start in range(0, len(everywhere) - 1, _PAIRS_AT_ONCE):
+            self._index(everywhere[:-1][start : start + _PAIRS_AT_ONCE])
 
     def merge_all(self) -> pa.ListArray:
         """Apply every rank that occurs, lowest first, and return the tokens of each piece."""

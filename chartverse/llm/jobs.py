@@ -4,17 +4,13 @@ The classifiers learn from four fifths of the documents and mark the rest as `he
 results can be checked against labels which they never saw.
 """
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.llm import bpe, language_id, mixing, near_dedup, quality, secret_scan, sharding, syncmers, toxicity
-from chartverse.llm.characters import chunked_udf
 from chartverse.llm.documents import is_held_out, read_documents, read_labels
 from chartverse.llm.exact_dedup import DigestIndex
 from chartverse.llm.training import SampleBound
@@ -115,19 +111,12 @@ def source_mix(
     return mix.report().select("doc_id", *mixing.MIX_COLUMNS)
 
 
-def _id_digests(id_lists: pa.ListArray) -> pa.Array:
-    packed = (np.asarray(ids.values).astype("<u4") for ids in id_lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_file: str = "") -> DataFrame:
     """Encode and decode every document, and report its number of tokens and a checksum of each result."""
-    vocabulary = default_vocabulary(tokenizer_file)
-    encoded = bpe.encode_documents(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return bpe.round_trip(read_documents(spark, data_dir), default_vocabulary(tokenizer_file), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        chunked_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.floor(F.length("token_ids") / 4).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
