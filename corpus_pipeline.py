@@ -9,7 +9,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartverse.llm.bpe import decode_documents, encode_documents
+from chartverse.llm.bpe import round_trip
 from chartverse.llm.documents import keep_documents, read_documents, whole_text
 from chartverse.llm.exact_dedup import DigestIndex
 from chartverse.llm.jobs import SOURCE_WEIGHTS, default_vocabulary
@@ -55,8 +55,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, repeats included: its `token_ids`, none for a null text, and whether they decode to the text."""
-    vocabulary = default_vocabulary()
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, default_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
