@@ -24,9 +24,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Learn the languages from the documents that name theirs, and keep the texts that are likely in one of them.
 
     Null texts and texts without a letter go. A null `lang` is no reason to go, and repeated rows share
-    their fate. If no document names its language, nothing can be recognised and nothing stays.
+    their fate. If no document names its language, there is nothing to judge by, and every text with a letter stays.
     """
-    return keep_languages(docs, fit_language_id(docs))
+    model = fit_language_id(docs)
+    return keep_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
