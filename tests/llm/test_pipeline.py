@@ -37,3 +37,8 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample_dir,
 def test_an_empty_table(spark, sample_dir, tmp_path):
     nothing = pq.read_table(f"{sample_dir}/documents.parquet")[:0]
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents=nothing)).collect() == []
+
+
+def test_without_any_language_label_only_texts_without_a_letter_go(spark):
+    kept = corpus_pipeline.known_languages(spark, documents(spark, [(1, "é"), (2, "42"), (3, None)]), "unused")
+    assert [row.doc_id for row in kept.collect()] == [1]
