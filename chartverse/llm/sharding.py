@@ -75,7 +75,12 @@ def plan_shards(docs: DataFrame, n_shards: int, *, tolerance: float = 0.005, see
         ranged = records.frame.withColumn("range", range_number(F.col("key"), cuts))
         ranges = _weigh(ranged)
         starts = list(itertools.accumulate((span.size for span in ranges), initial=0))
-        overfull = [span for span, start in zip(ranges, starts) if _is_overfull(span, start, quota, tolerance)]
+        parted_texts = {cut >> _COPY_BITS for cut in cuts if cut % 2**_COPY_BITS}
+        overfull = [
+            span
+            for span, start in zip(ranges, starts)
+            if _holds_a_boundary(span, start, quota, tolerance) and _may_be_cut(span, quota, parted_texts)
+        ]
         if not overfull:
             break
         draw = seeded_uniform(seed, f"splitters {attempt}", "key")
@@ -102,10 +107,14 @@ def _has_one_text(span: Row) -> bool:
     return span.low >> _COPY_BITS == span.high >> _COPY_BITS
 
 
-def _is_overfull(span: Row, start: int, quota: float, tolerance: float) -> bool:
-    """Whether a range can be cut and has the ideal end of a shard well inside it."""
-    if span.low == span.high or _has_one_text(span) and span.size <= _MAX_WHOLE_GROUP * quota:
-        return False
+def _may_be_cut(span: Row, quota: float, parted_texts: set[int]) -> bool:
+    if not _has_one_text(span):
+        return True
+    return span.low < span.high and (span.size > _MAX_WHOLE_GROUP * quota or span.low >> _COPY_BITS in parted_texts)
+
+
+def _holds_a_boundary(span: Row, start: int, quota: float, tolerance: float) -> bool:
+    """Whether the ideal end of a shard lies well inside a range."""
     return math.floor(start / quota + tolerance) + 1 < (start + span.size) / quota - tolerance
 
 
