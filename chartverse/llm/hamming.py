@@ -97,8 +97,7 @@ def hamming_components(signatures: DataFrame, layout: SignatureLayout, block_row
     buckets = entries.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("node").alias("group"))
     # Close signatures share most of their keys, so the buckets with one first member are searched as one.
     members = attach(entries, settle(buckets.where(F.col("n_rows") > 1)), "key").select("group", "node").distinct()
-    members = settle(members.withColumn("load", F.lit(1 / block_rows)))
-    return link_groups(members.frame, signatures, layout.within_radius)
+    return link_groups(members.withColumn("load", F.lit(1 / block_rows)), signatures, layout.within_radius)
 
 
 def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,8 +3,8 @@
 A group is cut into blocks of bounded size, and a task compares two blocks at a time: a tile. It skips members
 that are already connected, and returns at most one link per member.
 
-The first round sets each block against one other, along a binary tree. That settles small groups, and connects
-a crowd of mutually similar members of any size at linear cost. The second round makes the result exact: the
+The first pass sets each block against one other, along a binary tree. That settles small groups, and connects
+a crowd of mutually similar members of any size at linear cost. The second pass makes the result exact: the
 members that stayed outside their group's main component meet all members of the group.
 """
 
@@ -19,19 +19,26 @@ from pyspark.sql import functions as F
 
 from chartverse.llm.components import LINKS_SCHEMA, connected_components
 from chartverse.llm.groups import attach, settle
+from chartverse.session import shuffle_partitions
 
 # Given rows with their payloads, a test of one row against others, all by row number, that says which pass.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
+_LEAST_BLOCK = 1 / 8
+
 
 def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """The `connected_components` of all pairs of nodes that share a group and pass the matcher's test.
 
-    `members` has `group`, `node` and `load`, the share of a block that the node fills. `payloads` has one
-    row per `node` with the columns that the matcher reads. Both should be stored. Nodes of different groups
-    may be tested too, if links have already connected those groups.
+    `members` has `group`, `node` and `load`, the share of a block that the node fills. The stored `payloads`
+    have one row per `node` with the columns that the matcher reads. Nodes of different groups may be tested
+    too, if links have already connected those groups.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("n_rows"), F.ceil(F.sum("load")).alias("n_blocks"))
+    listed = settle(members, load="coalesce(sum(load), 0D)")
+    members, per_task = listed.frame, listed.metrics["load"] / shuffle_partitions(members.sparkSession)
+    # A block of the first pass is no larger than a task's fair share, so that a crowd keeps all tasks busy.
+    n_blocks = F.ceil(F.sum("load") / min(max(per_task, _LEAST_BLOCK), 1.0))
+    sizes = members.groupBy("group").agg(F.count("*").alias("n_rows"), n_blocks.alias("n_blocks"))
     large = settle(sizes.where(F.col("n_blocks") > 2))
     placed = attach(members, large, "group", "left") if large.n_rows else members.withColumn("n_blocks", F.lit(1))
     first = placed.select("node", F.col("node").alias("component"), _tree_tiles().alias("tiles"))
