@@ -38,8 +38,8 @@ def chunked_udf(function: Callable[..., pa.Array], returns: str, max_bytes: int
 
 
 def strings(texts: pa.Array) -> list[str]:
-    """The texts of a column, empty in place of null."""
-    return [text or "" for text in texts.to_pylist()]
+    """The texts of a column, empty in place of null, and with U+FFFD for bytes that are no UTF-8."""
+    return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

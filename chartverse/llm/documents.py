@@ -60,13 +60,13 @@ def match_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFr
     return docs.join(side, docs["doc_id"] == side["listed_id"], how)
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of `docs` that a deduplication kept, given its `doc_id` and `kept` for each of them.
 
     A `doc_id` on several rows stays if any of them was kept, with one row for each of its texts.
     Rows without a `doc_id` all stay.
     """
-    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    per_id = decisions.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
     affected = materialize(per_id.where(~F.col("kept") | (F.col("n_rows") > 1)))
     repeated = match_ids(docs, affected.where("kept")).dropDuplicates(["doc_id", "text"])
     return match_ids(docs, affected, "left_anti").union(repeated)

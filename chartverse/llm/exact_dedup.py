@@ -56,9 +56,9 @@ class DigestIndex:
         the most code points stays, and then the smallest `doc_id`.
 
         Returns `doc_id`, `keep_id`, `group_size` (equal texts in this batch), `kept` and `digest`. Repeated
-        rows count in `group_size` and share one verdict. A row without a `doc_id` cannot be named in the
+        rows count in `group_size` and share one decision. A row without a `doc_id` cannot be named in the
         index: it is kept, alone, with a null `keep_id`. Entries never change, so a batch that is added
-        again, after a failure at any point, gets the same verdicts and appends only what is missing.
+        again, after a failure at any point, gets the same decisions and appends only what is missing.
         """
         text = whole_text()
         digests = store(docs.select("doc_id", text_digest(text).alias("digest"), F.length(text).alias("n")), "digests")

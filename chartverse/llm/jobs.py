@@ -1,7 +1,8 @@
 """Each operator applied to the tables `documents` and `labels` of an input folder, with one row per document.
 
 The classifiers learn from four fifths of the documents and mark the rest as `held_out`, so that their
-results can be checked against labels which they never saw.
+results can be checked against labels which they never saw. Given a `model_dir`, the first run stores its model
+there, and later runs score their documents with it and need no labels.
 """
 
 import os
@@ -13,7 +14,7 @@ from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.llm import bpe, language_id, mixing, near_dedup, quality, secret_scan, sharding, syncmers, toxicity
 from chartverse.llm.documents import is_held_out, read_documents, read_labels
 from chartverse.llm.exact_dedup import DigestIndex
-from chartverse.llm.training import SampleBound
+from chartverse.llm.training import SampleBound, stored_model
 from chartverse.scratch import new_folder
 
 __all__ = [
@@ -38,6 +39,10 @@ def default_vocabulary(tokenizer_file: str = "") -> bpe.Vocabulary:
     return bpe.load_vocabulary(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
 
 
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_labels(spark, data_dir).where(~is_held_out())
+
+
 def _decision(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
@@ -48,12 +53,17 @@ def toxicity_scores(
     data_dir: str,
     *,
     threshold: float = 0.5,
+    model_dir: str = "",
     sample_rows: int = SampleBound.max_rows,
     sample_bytes: int = SampleBound.max_bytes,
 ) -> DataFrame:
     """Score every document for toxicity and locate its offending sentences."""
-    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir).where(~is_held_out())
-    model = toxicity.fit_toxicity(docs, labels, bound=SampleBound(sample_rows, sample_bytes))
+    docs, bound = read_documents(spark, data_dir), SampleBound(sample_rows, sample_bytes)
+
+    def fit() -> toxicity.ToxicityModel:
+        return toxicity.fit_toxicity(docs, _training_labels(spark, data_dir), bound=bound)
+
+    model = stored_model(spark, model_dir, toxicity.ToxicityModel, fit) if model_dir else fit()
     return toxicity.score_toxicity(docs, model).select(*_decision(threshold), "offending")
 
 
@@ -62,12 +72,17 @@ def quality_scores(
     data_dir: str,
     *,
     threshold: float = 0.3,
+    model_dir: str = "",
     sample_rows: int = SampleBound.max_rows,
     sample_bytes: int = SampleBound.max_bytes,
 ) -> DataFrame:
     """Score every document for quality, from its words, its structure and its recorded length."""
-    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir).where(~is_held_out())
-    model = quality.fit_quality(docs, labels, metadata=["n_chars"], bound=SampleBound(sample_rows, sample_bytes))
+    docs, bound = read_documents(spark, data_dir), SampleBound(sample_rows, sample_bytes)
+
+    def fit() -> quality.QualityModel:
+        return quality.fit_quality(docs, _training_labels(spark, data_dir), metadata=["n_chars"], bound=bound)
+
+    model = stored_model(spark, model_dir, quality.QualityModel, fit) if model_dir else fit()
     return quality.score_quality(docs, model).select(*_decision(threshold))
 
 
@@ -75,12 +90,17 @@ def document_languages(
     spark: SparkSession,
     data_dir: str,
     *,
+    model_dir: str = "",
     sample_rows: int = SampleBound.max_rows,
     sample_bytes: int = SampleBound.max_bytes,
 ) -> DataFrame:
     """Predict the language of every document, with a calibrated probability."""
-    docs = read_documents(spark, data_dir)
-    model = language_id.fit_language_id(docs.where(~is_held_out()), bound=SampleBound(sample_rows, sample_bytes))
+    docs, bound = read_documents(spark, data_dir), SampleBound(sample_rows, sample_bytes)
+
+    def fit() -> language_id.LanguageModel:
+        return language_id.fit_language_id(docs.where(~is_held_out()), bound=bound)
+
+    model = stored_model(spark, model_dir, language_id.LanguageModel, fit) if model_dir else fit()
     identified = language_id.identify_languages(docs, model)
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
@@ -90,8 +110,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str, *, index_dir: str = "")
 
     With `index_dir`, they are also held against all documents of earlier runs, and added for later ones.
     """
-    verdicts = DigestIndex(spark, index_dir or new_folder(spark, "digest-index")).add(read_documents(spark, data_dir))
-    return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+    decisions = DigestIndex(spark, index_dir or new_folder(spark, "digest-index")).add(read_documents(spark, data_dir))
+    return decisions.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def near_duplicates(

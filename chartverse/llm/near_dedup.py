@@ -44,7 +44,7 @@ def near_duplicates(
     threshold itself. A task compares blocks of about `block_rows` documents, or fewer if they are long.
 
     Returns per row: `doc_id`, `n_shingles`, `component_id` (the smallest `doc_id` reachable over links) and
-    `kept` (whether that is its own). Repeated rows get one verdict. Different texts under one `doc_id` are
+    `kept` (whether that is its own). Repeated rows get one decision. Different texts under one `doc_id` are
     each compared, and that id may connect their groups. A row without a `doc_id` is kept and not compared.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:

@@ -36,7 +36,7 @@ class QualityModel:
     """Per feature, a row of its linear weight and then its factors; and the metadata columns that it reads."""
 
     parameters: np.ndarray
-    metadata: tuple[str, ...]
+    metadata: Sequence[str]
 
     def logit(self, features: np.ndarray, values: np.ndarray) -> float:
         """The logit of one sparse vector, in time linear in its features."""

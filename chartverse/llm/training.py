@@ -1,13 +1,15 @@
-"""What the classifiers share: a bounded sample of labelled documents, and sparse rows of features."""
+"""What the classifiers share: a bounded sample of labelled documents, sparse rows of features, and storage."""
 
+import io
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_uniform
@@ -15,10 +17,13 @@ from chartverse.llm.characters import count_values
 from chartverse.llm.documents import whole_text
 from chartverse.operators.sizing import collect_at_most
 from chartverse.scratch import materialize
+from chartverse.sources.stores import Progress
 from chartverse.sources.tables import small_table
 
 MAX_CLASSES = 1000
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -90,6 +95,26 @@ def _choose(index: DataFrame, counts: dict, bound: SampleBound) -> list[Row]:
     return chosen
 
 
+def stored_model(spark: SparkSession, folder: str, kind: type[Model], fit: Callable[[], Model]) -> Model:
+    """The model of a `kind` in `folder`. Only if there is none yet is one made by `fit` and stored there.
+
+    A model is a dataclass of arrays and plain values, and is stored as one Parquet row per field.
+    """
+
+    def as_table() -> DataFrame:
+        rows = []
+        for name, value in vars(fit()).items():
+            np.save(content := io.BytesIO(), value, allow_pickle=False)
+            rows.append((name, isinstance(value, np.ndarray), content.getvalue()))
+        return small_table(spark, rows, "name string, is_array boolean, content binary")
+
+    fields = {}
+    for name, is_array, content in Progress(spark, folder).table(kind.__name__, as_table).collect():
+        value = np.load(io.BytesIO(content))
+        fields[name] = value if is_array else value.tolist()
+    return kind(**fields)
+
+
 def minibatches(rows: np.ndarray, size: int, n_steps: int, seed: int) -> Iterator[np.ndarray]:
     """Batches from whole shuffled passes over `rows`, until at least `n_steps` have been given."""
     generator, per_pass = np.random.default_rng(seed), -(-len(rows) // size)

@@ -34,7 +34,8 @@ def is_held_out(doc_id: int) -> bool:
 def test_held_out_labels_are_predicted_and_never_read(
     spark, corpus_dir, tmp_path, job, table, label, prediction, least_recall
 ):
-    rows, truth = job(spark, corpus_dir).collect(), stored_column(corpus_dir, table, label)
+    rows = job(spark, corpus_dir, model_dir=f"{tmp_path}/model").collect()
+    truth = stored_column(corpus_dir, table, label)
     assert sorted(row.doc_id for row in rows) == sorted(stored_column(corpus_dir, "documents", "text"))
     assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
     tested = [(truth[row.doc_id], row[prediction]) for row in rows if row.held_out and row.doc_id in truth]
@@ -43,6 +44,8 @@ def test_held_out_labels_are_predicted_and_never_read(
         assert np.mean([found == value for wanted, found in tested if wanted == value]) >= least_recall
 
     tables = {name: pq.read_table(f"{corpus_dir}/{name}.parquet")[::-1] for name in ("documents", "labels")}
+    unlabelled_dir = write_corpus(tmp_path, documents=tables["documents"].drop(["lang", "source"]))
+    assert_same_rows(job(spark, unlabelled_dir, model_dir=f"{tmp_path}/model"), rows)
     own = tables[table]
     falsified = pc.if_else([*map(is_held_out, own["doc_id"].to_pylist())], own[label][0], own[label])
     tables[table] = own.set_column(own.column_names.index(label), label, falsified)

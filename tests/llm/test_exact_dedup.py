@@ -16,11 +16,11 @@ def test_the_job_returns_its_definition(spark, sample_dir):
 
 def test_odd_rows(spark, tmp_path):
     docs = with_clashes(documents(spark, ODD_ROWS))
-    verdicts = DigestIndex(spark, str(tmp_path)).add(docs)
+    decisions = DigestIndex(spark, str(tmp_path)).add(docs)
     blank, tied = [(1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True)], [(6, 6, 2, True), (7, 6, 2, False)]
     alone = [(doc_id, doc_id, 1, True) for doc_id in (4, 5, 9, 9, -(2**63), None, None)]
-    assert_same_rows(verdicts.drop("digest"), [*blank, *tied, *[(8, 8, 2, True)] * 2, *alone])
-    kept = keep_documents(docs, verdicts)
+    assert_same_rows(decisions.drop("digest"), [*blank, *tied, *[(8, 8, 2, True)] * 2, *alone])
+    kept = keep_documents(docs, decisions)
     assert kept.columns == docs.columns
     assert_same_rows((row[:5] for row in kept.collect()), {row for row in ODD_ROWS if row[0] not in (1, 2, 7)})
 
