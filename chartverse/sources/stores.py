@@ -133,8 +133,8 @@ class UpsertTable(_BatchedTable):
     def superseded_folders(self) -> list[str]:
         """The runs that were folded into later ones. Nothing reads them any more, so they may be expired."""
         current = tuple(f"/{run}" for run in self._runs())
-        written = filesystem.glob(self.spark, f"{self.path}/batch=*/{{incoming,folded}}")
-        return [folder for folder in written if not folder.endswith(current)]
+        written = (filesystem.glob(self.spark, f"{self._folder(n)}/{{incoming,folded}}") for n in self.batches())
+        return [folder for folders in written for folder in folders if not folder.endswith(current)]
 
     def _runs(self) -> dict[str, int]:
         """The folder and the number of rows of each current run, oldest first, from the last marker."""
