@@ -36,8 +36,9 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    def logits(self, rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The uncalibrated scores by language of some TF-IDF rows."""
+    def logits(self, texts: pa.Array) -> np.ndarray:
+        """The uncalibrated scores of each text by language."""
+        rows = _tf_idf(texts, self.idf)
         scores = [values @ self.weights.take(self.row_of.take(buckets), axis=0) for buckets, values in rows]
         return np.array(scores, np.float64).reshape(len(rows), len(self.languages))
 
@@ -46,7 +47,7 @@ class LanguageModel:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             has_letter = np.array([any(map(str.isalpha, text)) for text in strings(texts)], bool)
-            chances = np.exp(_log_softmax(self.logits(_tf_idf(texts, self.idf)) / self.temperature))[has_letter]
+            chances = np.exp(_log_softmax(self.logits(texts) / self.temperature))[has_letter]
             languages[has_letter] = np.array(self.languages, object)[chances.argmax(axis=1)]
             scores[has_letter] = chances.max(axis=1)
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
@@ -59,20 +60,18 @@ def fit_language_id(
     labelled = docs.where(F.col("lang").isNotNull())
     idf, sample = _inverse_frequencies(labelled), draw_sample(labelled, "lang", bound)
     languages, classes = np.unique(np.array(sample.labels, object), return_inverse=True)
-    texts = sample.inputs["text"]
-    rows = [row for part in chunks(texts) for row in _tf_idf(texts[part], idf)]
-
-    kept_back = np.zeros(len(rows), bool)
+    texts, kept_back = sample.inputs["text"], np.zeros(len(classes), bool)
     for language in range(len(languages)):
         kept_back[np.flatnonzero(classes == language)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
     leader = _Leader(len(languages), l1, l2)
     for batch in minibatches(np.flatnonzero(~kept_back), _BATCH_SIZE, _STEPS, bound.seed):
-        leader.step(*densify(rows[i] for i in batch), classes[batch])
+        leader.step(*densify(_tf_idf(texts.take(batch), idf)), classes[batch])
 
     model = LanguageModel(languages.tolist(), idf, *leader.sparse_weights())
     if not kept_back.any():
         return model
-    logits = model.logits([rows[i] for i in np.flatnonzero(kept_back)])
+    unseen = texts.filter(kept_back)
+    logits = np.concatenate([model.logits(unseen[part]) for part in chunks(unseen)])
     return replace(model, temperature=_best_temperature(logits, classes[kept_back], sample.weights[kept_back]))
 
 

@@ -62,20 +62,23 @@ def draw_sample(
     counts = dict(collect_at_most(index.groupBy("label").count(), MAX_CLASSES, f"values of {label}"))
     chosen = _choose(index, counts, bound) if counts else []
 
-    keys = [row.key for row in chosen]
-    wanted = F.broadcast(small_table(docs.sparkSession, [(value,) for value in keys], "key bigint"))
     rows = docs.select(key, F.struct(whole_text().alias("text"), *extra).alias("inputs"))
+    inputs = _fetch(rows, [row.key for row in chosen])
+    # Arrow would keep the memory of the copies that fetching made.
+    pa.default_memory_pool().release_unused()
+
+    classes = [row.label for row in chosen]
+    drawn, scale = Counter(classes), len(chosen) / max(sum(counts.values()), 1)
+    return Sample(inputs, classes, np.array([scale * counts[value] / drawn[value] for value in classes]))
+
+
+def _fetch(rows: DataFrame, keys: list[int]) -> dict[str, pa.Array]:
+    """The fields of `inputs` on one row for each of the `keys`, in their order."""
+    wanted = F.broadcast(small_table(rows.sparkSession, [(key,) for key in keys], "key bigint"))
     fetched = rows.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("inputs").alias("inputs"))
-    table = fetched.select("key", "inputs.*").toArrow()
-    order = pc.index_in(pa.array(keys, pa.int64()), table["key"].combine_chunks())
-
-    drawn = Counter(row.label for row in chosen)
-    scale = len(chosen) / max(sum(counts.values()), 1)
-    return Sample(
-        {name: table[name].combine_chunks().take(order) for name in table.column_names[1:]},
-        [row.label for row in chosen],
-        np.array([scale * counts[row.label] / drawn[row.label] for row in chosen]),
-    )
+    table = fetched.select("key", "inputs.*").toArrow().combine_chunks()
+    table = table.take(pc.index_in(pa.array(keys, pa.int64()), table["key"]))
+    return {name: table[name].combine_chunks() for name in table.column_names[1:]}
 
 
 def _choose(index: DataFrame, counts: dict, bound: SampleBound) -> list[Row]:
