@@ -99,18 +99,14 @@ def _prediction(model: LanguageModel) -> Column:
 
 def _ngram_counts(texts: pa.Array) -> SparseRows:
     """Per text, the counts of its hashed n-grams of lower-case letters, in which anything else is a gap."""
-    # With this much padding an n-gram that runs off the end of a text sees only gaps, never the next text.
-    characters = Characters([f" {text}{' ' * (_MAX_ORDER - 1)}" for text in strings(texts)])
-    letters = characters.lowered() * characters.are(np.strings.isalpha) + np.uint32(1)
-    n_starts = len(letters) - _MAX_ORDER + 1
-    state, buckets = np.zeros(n_starts, np.uint32), np.empty((_MAX_ORDER, n_starts), np.uint32)
-    for order in range(_MAX_ORDER):
-        state = ((state ^ state >> 15) + letters[order : order + n_starts]) * np.uint32(0x9E3779B1)
-        buckets[order] = state >> (32 - _BUCKET_BITS)
-    # N-grams that begin in the last of the padding would reach the next text. They count as plain gaps.
-    for distance in range(1, _MAX_ORDER):
-        buckets[:, characters.bounds[1:-1] - distance] = buckets[:, -1:]
-    buckets = np.pad(buckets, ((0, 0), (0, _MAX_ORDER - 1)), "edge")
+    # An n-gram belongs to the text in which it ends. With these gaps between texts, none reaches into another.
+    characters = Characters([text + " " * (_MAX_ORDER - 2) for text in strings(texts)])
+    letters = np.pad(characters.lowered() * characters.are(np.strings.isalpha), (_MAX_ORDER - 1, 0)) + np.uint32(1)
+    n_ends = len(characters.points)
+    state, buckets = np.zeros(n_ends, np.uint32), np.empty((_MAX_ORDER, n_ends), np.uint32)
+    for first in reversed(range(_MAX_ORDER)):
+        state = ((state ^ state >> 15) + letters[first : first + n_ends]) * np.uint32(0x9E3779B1)
+        buckets[first] = state >> (32 - _BUCKET_BITS)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(characters.bounds))
     return SparseRows.counting(rows, buckets, len(texts), _BUCKET_BITS)
 

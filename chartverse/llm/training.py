@@ -160,7 +160,10 @@ class SparseRows:
 def densify(rows: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The columns that any of a few sparse rows uses, and the rows as a dense matrix over those columns."""
     columns, values = zip(*rows)
-    used, places = np.unique(np.concatenate(columns), return_inverse=True)
+    used, _ = count_values(np.concatenate(columns))
+    place_of = np.empty(used[-1] + 1, np.int32)
+    place_of[used] = np.arange(len(used))
     matrix = np.zeros((len(columns), len(used)), np.float32)
-    matrix[np.repeat(np.arange(len(columns)), [*map(len, columns)]), places] = np.concatenate(values)
+    for row, own, own_values in zip(matrix, columns, values):
+        row[place_of.take(own)] = own_values
     return used, matrix
