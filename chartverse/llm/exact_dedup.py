@@ -40,6 +40,13 @@ class DigestIndex:
         )
         spark.catalog.refreshTable(self.table)
 
+    def __enter__(self) -> "DigestIndex":
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Take the index out of the session's catalog. Its table is external, so its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         """The whole index, as the side of a sort-merge join that is read bucket by bucket."""
         return self.spark.table(self.table).hint("merge")

@@ -110,7 +110,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str, *, index_dir: str = "")
 
     With `index_dir`, they are also held against all documents of earlier runs, and added for later ones.
     """
-    decisions = DigestIndex(spark, index_dir or new_folder(spark, "digest-index")).add(read_documents(spark, data_dir))
+    with DigestIndex(spark, index_dir or new_folder(spark, "digest-index")) as index:
+        decisions = index.add(read_documents(spark, data_dir))
     return decisions.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

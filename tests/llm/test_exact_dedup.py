@@ -27,10 +27,10 @@ def test_odd_rows(spark, tmp_path):
 
 def test_later_batches_are_merged_against_the_stored_index(spark, tmp_path):
     path = f"{tmp_path}/it's an index"
-    index = DigestIndex(spark, path, n_buckets=2)
-    assert index.add(documents(spark, [])).isEmpty()
-    index.add(documents(spark, [(10, "old"), (11, "other")]))
-    spark.sql(f"DROP TABLE {index.table}")
+    with DigestIndex(spark, path, n_buckets=2) as index:
+        assert index.add(documents(spark, [])).isEmpty()
+        index.add(documents(spark, [(10, "old"), (11, "other")]))
+    assert not spark.catalog.tableExists(index.table)
 
     later = documents(spark, [(1, "o l d"), (2, "new"), (3, "n e w")])
     expected = [(1, 10, 1, False), (2, 3, 2, False), (3, 3, 2, True)]
