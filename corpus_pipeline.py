@@ -35,7 +35,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and blank texts are copies of each other. Repeated rows become one; rows without a `doc_id` stay.
     """
-    return keep_documents(docs, DigestIndex(spark, new_folder(spark, "digest-index")).add(docs))
+    with DigestIndex(spark, new_folder(spark, "digest-index")) as index:
+        return keep_documents(docs, index.add(docs))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
