@@ -5,7 +5,8 @@ that are already connected, and returns at most one link per member.
 
 The first pass sets each block against one other, along a binary tree. That settles small groups, and connects
 a crowd of mutually similar members of any size at linear cost. The second pass makes the result exact: the
-members that stayed outside their group's main component meet all members of the group.
+members that stayed outside their group's main component, the loose ones, meet all members of the group. Where
+many are loose, a sieve first rules out the meetings that are certain to be in vain.
 """
 
 import functools
@@ -18,21 +19,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.llm.components import LINKS_SCHEMA, connected_components
+from chartverse.llm.expressions import indexes
 from chartverse.llm.groups import attach, settle
 from chartverse.session import shuffle_partitions
 
 # Given rows with their payloads, a test of one row against others, all by row number, that says which pass.
 Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+# Given distinct nodes, each `node` that may have a partner among them, and whether it is `weak`.
+# No two weak nodes are partners.
+Sieve = Callable[[DataFrame], DataFrame]
 
 _LEAST_BLOCK = 1 / 8
+# Up to this many blocks of loose members are cheaper to compare than to sift.
+_FEW_BLOCKS = 4
+# A member's kind is a sum of these flags. Members that have a flag in common need not meet.
+_MAIN, _WEAK = 1, 2
+_KINDS = range(_MAIN + _WEAK + 1)
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, sieve: Sieve | None = None) -> DataFrame:
     """The `connected_components` of all pairs of nodes that share a group and pass the matcher's test.
 
     `members` has `group`, `node` and `load`, the share of a block that the node fills. The stored `payloads`
     have one row per `node` with the columns that the matcher reads. Nodes of different groups may be tested
-    too, if links have already connected those groups.
+    too, if links have already connected those groups. Pairs that `sieve` rules out may go untested.
     """
     listed = settle(members, load="coalesce(sum(load), 0D)")
     members, per_task = listed.frame, listed.metrics["load"] / shuffle_partitions(members.sparkSession)
@@ -45,7 +55,8 @@ def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> Da
     components = connected_components(_links(first, payloads, matcher))
     if not large.n_rows:
         return components
-    second = _remaining_tiles(placed.where(F.col("n_blocks").isNotNull()), components)
+    regrouped = _by_main_component(placed.where(F.col("n_blocks").isNotNull()), components)
+    second = _remaining_tiles(_sifted(regrouped, sieve))
     return connected_components(components.union(_links(second, payloads, matcher)))
 
 
@@ -63,8 +74,8 @@ def _tree_tiles() -> Column:
     return F.transform(numbers, lambda tile: F.xxhash64("group", tile))
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles for every pair of blocks but those that both lie in their group's main component.
+def _by_main_component(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, each with its `component` so far.
 
     Groups with the same main component become one, named after it, so that it is gone through only once.
     """
@@ -73,22 +84,53 @@ def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     parts = known.groupBy("group", "component").count().groupBy("group")
     mains = parts.agg(F.sum("count").alias("n_rows"), F.max(F.struct("count", "component"))["component"].alias("main"))
     regrouped = attach(known, settle(mains), "group").select(F.col("main").alias("group"), "node", "load", "component")
-    regrouped = settle(regrouped.distinct()).frame
+    return settle(regrouped.distinct()).frame
 
-    is_loose, n_loose, n_main = F.col("component") != F.col("group"), F.col("n_loose"), F.col("n_main")
-    sizes = regrouped.groupBy("group").agg(
-        F.count("*").alias("n_rows"),
-        F.ceil(F.sum(F.when(is_loose, F.col("load")))).alias("n_loose"),
-        F.ceil(F.sum(F.when(~is_loose, F.col("load")))).alias("n_main"),
+
+def _is_loose() -> Column:
+    return F.col("component") != F.col("group")
+
+
+def _sifted(members: DataFrame, sieve: Sieve | None) -> DataFrame:
+    """The members that may still have a partner, marked as `weak` or not. Only crowds of loose ones are sifted."""
+    if sieve is not None:
+        loose_load = F.sum(F.when(_is_loose(), F.col("load"))).alias("loose_load")
+        sizes = members.groupBy("group").agg(F.count("*").alias("n_rows"), loose_load)
+        crowds = settle(sizes.where(F.col("loose_load") > _FEW_BLOCKS))
+        if crowds.n_rows:
+            marked, in_crowd = attach(members, crowds, "group", "left"), F.col("loose_load").isNotNull()
+            crowded, others = marked.where(in_crowd), marked.where(~in_crowd).withColumn("weak", F.lit(False))
+            hopeful = crowded.join(sieve(crowded.select("node").distinct()), "node")
+            return settle(hopeful.unionByName(others).select(*members.columns, "weak")).frame
+    return members.withColumn("weak", F.lit(False))
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Tiles for every pair of blocks but those that both lie in their group's main component, or are both weak.
+
+    A block holds members of one kind, and the blocks of a group are numbered kind by kind.
+    """
+    flags = F.when(_is_loose(), 0).otherwise(_MAIN) + F.when(F.col("weak"), _WEAK).otherwise(0)
+    members, kind = members.withColumn("kind", flags), F.col("kind")
+    per_kind = (F.ceil(F.sum(F.when(kind == each, F.col("load")).otherwise(0.0))).cast("int") for each in _KINDS)
+    sizes = members.groupBy("group").agg(F.count("*").alias("n_rows"), F.array(*per_kind).alias("n_blocks"))
+
+    n_blocks = F.col("n_blocks")
+    firsts = F.array(*itertools.accumulate((n_blocks[each] for each in _KINDS), initial=F.lit(0)))
+
+    def blocks_to_meet(other_kind: int) -> Column:
+        count = F.when(kind.bitwiseAND(other_kind) == 0, n_blocks[other_kind])
+        return F.transform(indexes(count), lambda number: (firsts[other_kind] + number).cast("bigint"))
+
+    placed = attach(members, settle(sizes), "group").withColumns(
+        {"block": firsts[kind] + _block(n_blocks[kind]), "opposite": F.concat(*map(blocks_to_meet, _KINDS))}
     )
-    placed = attach(regrouped, settle(sizes), "group").where(n_loose > 0)
-    placed = placed.withColumn("block", F.when(is_loose, _block(n_loose)).otherwise(n_loose + _block(n_main)))
-    n_opposite = F.when(is_loose, n_loose + n_main).otherwise(n_loose)
+    # Every tile also compares each of its blocks with itself, so only a lone block needs a tile of its own.
+    opposite = F.filter("opposite", lambda other: (other != F.col("block")) | (F.size("opposite") == 1))
     tiles = F.transform(
-        F.array_remove(F.sequence(F.lit(0), n_opposite - 1), F.col("block")),
-        lambda other: F.xxhash64("group", F.least("block", other), F.greatest("block", other)),
+        opposite, lambda other: F.xxhash64("group", F.least("block", other), F.greatest("block", other))
     )
-    return placed.select("node", "component", tiles.alias("tiles"))
+    return placed.where(F.size("opposite") > 0).select("node", "component", tiles.alias("tiles"))
 
 
 def _links(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:

@@ -2,6 +2,8 @@
 
 Documents with the same shingles are first reduced to one. The Hamming join then gathers the others into
 neighbourhoods of close signatures, and only the documents of a neighbourhood have their sets compared.
+Pages made from one template crowd a neighbourhood without being near copies. Counting the shingles that
+each has to itself rules them out exactly, at linear cost.
 """
 
 import functools
@@ -57,7 +59,9 @@ def near_duplicates(
     same_set = signed.where(is_compared).groupBy("set_digest", "n_shingles", "signature")
     sets = store(same_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows")), "sets")
 
-    close = hamming_components(sets.select("node", "signature"), layout, block_rows)
+    ratio = Fraction(str(threshold)).limit_denominator(10**6)
+    sieve = functools.partial(_hopeful, docs, sets, shingle_words, ratio)
+    close = hamming_components(sets.select("node", "signature"), layout, block_rows, sieve)
     neighbours = close.union(close.select("component", "component").distinct()).toDF("node", "group")
     load = F.least(F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block_rows)), F.lit(1.0))
     members = settle(neighbours.join(sets, "node").withColumn("load", load)).frame
@@ -65,7 +69,8 @@ def near_duplicates(
     linked = link_groups(
         members.select("group", "node", "load"),
         settle(payloads.select("node", "n_shingles", "signature", "shingles")).frame,
-        functools.partial(_similar, layout, Fraction(str(threshold))),
+        functools.partial(_similar, layout, ratio),
+        sieve,
     )
 
     shared = sets.join(linked, "node", "left").where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
@@ -128,11 +133,39 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
     return described.select("node", "packed.set_digest", "packed.shingles").dropDuplicates(["node", "set_digest"])
 
 
+def _hopeful(docs: DataFrame, sets: DataFrame, shingle_words: int, threshold: Fraction, nodes: DataFrame) -> DataFrame:
+    """A `Sieve` by the share of a set's shingles that any other of the `nodes` has too.
+
+    At a similarity of t, the intersection of two sets fills at least t of the larger and 2t / (1 + t) of the
+    smaller. A set that shares less than the first has no partner, and one that shares less than the second is weak.
+    """
+
+    def listed(texts: pa.Array) -> pa.StructArray:
+        found = shingle_sets(texts, shingle_words)
+        offsets = offsets_of([*map(len, found)]).astype(np.int32)
+        return _describe(found, "shingles", pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int64)))
+
+    nodes, set_key = settle(nodes).frame, F.xxhash64("set_digest").alias("set_key")
+    texts = match_ids(docs.select("doc_id", "text"), nodes.toDF("doc_id"))
+    described = chunked_udf(listed, "n_shingles bigint, set_digest binary, shingles array<bigint>")("text")
+    held = texts.select("doc_id", described.alias("set")).select("doc_id", "set.*")
+    holders = held.select("doc_id", set_key, F.explode("shingles").alias("shingle")).groupBy("shingle")
+    ends = holders.agg(F.min("doc_id").alias("node"), F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
+    own = ends.where(F.col("set_key") == F.col("last")).groupBy("node", "set_key").agg(F.count("*").alias("n_own"))
+
+    counted = nodes.join(sets, "node").select("node", set_key, "n_shingles").join(own, ["node", "set_key"], "left")
+    size, (least, whole) = F.col("n_shingles"), threshold.as_integer_ratio()
+    shared = size - F.coalesce("n_own", F.lit(0))
+    is_weak = (whole + least) * shared < 2 * least * size
+    hopeful = counted.where(whole * shared >= least * size).groupBy("node").agg(F.bool_and(is_weak).alias("weak"))
+    return settle(hopeful).frame
+
+
 def _similar(layout: SignatureLayout, threshold: Fraction, rows: pa.RecordBatch) -> Callable:
     """A test of one row against others: close signatures, and then the exact similarity of the sets."""
     is_close, sizes, packed = layout.within_radius(rows), rows["n_shingles"].to_numpy(), rows["shingles"]
     sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in packed]
-    least, whole = threshold.limit_denominator(10**6).as_integer_ratio()
+    least, whole = threshold.as_integer_ratio()
 
     def passes(row: int, others: np.ndarray) -> np.ndarray:
         result = is_close(row, others)

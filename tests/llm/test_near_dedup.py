@@ -6,8 +6,9 @@ from collections.abc import Iterable
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from chartverse.llm import groups, jobs
+from chartverse.llm import groups, jobs, linking
 from chartverse.llm.components import LINKS_SCHEMA, connected_components
 from chartverse.llm.hamming import SignatureLayout, hamming_components
 from chartverse.llm.near_dedup import near_duplicates
@@ -37,6 +38,19 @@ def edited(text: str, n_edits: int, seed: int) -> str:
     return " ".join(words)
 
 
+def every_pair_compared(rows: list[tuple]) -> list[tuple]:
+    sets = [(doc_id, shingles(text)) for doc_id, text, *_ in rows]
+    named = [(doc_id, own) for doc_id, own in sets if doc_id is not None and own]
+    links = [(a, b) for (a, x), (b, y) in itertools.combinations(named, 2) if 9 * len(x & y) >= 4 * (len(x) + len(y))]
+    components = smallest_reachable((doc_id for doc_id, _ in sets), links)
+    return [(doc_id, len(own), components[doc_id], components[doc_id] == doc_id) for doc_id, own in sets]
+
+
+def page(seed: int, n_own: int) -> str:
+    """The 80 shingles of one template, and `n_own` more."""
+    return " ".join([prose(6, 84), *(f"own{seed}x{place}" for place in range(n_own))])
+
+
 def test_the_job_returns_its_definition(spark, corpus_dir):
     columns, expected = defined_result("near_duplicates", corpus_dir)
     found = jobs.near_duplicates(spark, corpus_dir)
@@ -53,15 +67,36 @@ def test_a_crowd_chains_and_odd_rows_in_small_blocks(spark, monkeypatch):
     texts = [*crowd, *chain, *borderline, "TIED\ttext  here", "É", "é", edited(LONG_TEXT, 900, 0)]
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
 
-    sets = [(doc_id, shingles(text)) for doc_id, text, *_ in rows]
-    named = [(doc_id, own) for doc_id, own in sets if doc_id is not None and own]
-    links = [(a, b) for (a, x), (b, y) in itertools.combinations(named, 2) if 9 * len(x & y) >= 4 * (len(x) + len(y))]
-    components = smallest_reachable((doc_id for doc_id, _ in sets), links)
-    assert 5 < len({components[100 + number] for number in range(70)}) < 50
-    assert_same_rows(
-        near_duplicates(with_clashes(documents(spark, rows)), block_rows=6),
-        [(doc_id, len(own), components[doc_id], components[doc_id] == doc_id) for doc_id, own in sets],
-    )
+    expected = every_pair_compared(rows)
+    assert 5 < len({component for doc_id, _, component, _ in expected if doc_id in range(100, 170)}) < 50
+    assert_same_rows(near_duplicates(with_clashes(documents(spark, rows)), block_rows=6), expected)
+
+
+def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch):
+    tile_rows, links = [], linking._links
+
+    def counting(placed, *others):
+        tile_rows.append(placed.select(F.explode("tiles")).count())
+        return links(placed, *others)
+
+    monkeypatch.setattr(linking, "_links", counting)
+    near_copies = [page(seed, 12 + seed) for seed in (0, 10, 29)]
+    rows = list(enumerate([*(page(seed, 11 + seed % 30) for seed in range(400)), *near_copies]))
+    expected = every_pair_compared(rows)
+    assert sum(kept for *_, kept in expected) == 400
+    assert_same_rows(near_duplicates(documents(spark, rows), block_rows=8), expected)
+    # Were all 50 blocks to meet, the last pass would have about 50 rows per page.
+    assert len(tile_rows) == 4 and tile_rows[-1] < 2 * len(rows)
+
+
+@pytest.mark.parametrize("n_own_of_smallest", [0, 4, 10])
+def test_sifting_keeps_the_pairs_that_are_exactly_at_the_threshold(spark, monkeypatch, n_own_of_smallest):
+    monkeypatch.setattr(linking, "_FEW_BLOCKS", 0)
+    # Two pages are linked if they have at most 20 shingles of their own together.
+    texts = [page(99, n_own_of_smallest), page(98, 10), *(page(seed, 11 + seed % 12) for seed in range(48))]
+    repeated_and_second_text = [(102, texts[2]), (103, page(97, 20)), (103, texts[4])]
+    rows = [*enumerate(texts, 100), *repeated_and_second_text, (None, texts[5])]
+    assert_same_rows(near_duplicates(with_clashes(documents(spark, rows)), block_rows=2), every_pair_compared(rows))
 
 
 def test_an_empty_table(spark):
