@@ -21,7 +21,7 @@ from chartverse.llm.characters import chunked_udf, chunks, offsets_of, strings
 from chartverse.llm.documents import with_fields
 from chartverse.llm.pieces import split_pieces
 
-_INDEXED_BYTES = 8 * 2**20
+_INDEXED_BYTES = 2 * 2**20
 _PAIRS_AT_ONCE = 2**18
 _BETWEEN_PIECES, _MERGED_AWAY = -1, -2
 

@@ -1,5 +1,6 @@
 """Texts as NumPy arrays of code points, a bounded number at a time, for the steps that run inside tasks."""
 
+import functools
 import itertools
 from collections.abc import Callable, Iterator, Sequence
 
@@ -24,9 +25,31 @@ def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise(edges.tolist()))
 
 
+def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`task`, a function of a partition's batches, made to hand its freed memory back when it ends.
+
+    Spark keeps idle Python workers for later stages, and each would hold on to much of its peak. The task
+    runs on the system's allocator, which gives up more than Arrow's own.
+    """
+
+    @functools.wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+        pa.set_memory_pool(system)
+        try:
+            yield from task(batches)
+        finally:
+            pa.set_memory_pool(usual)
+            usual.release_unused()
+            system.release_unused()
+
+    return run
+
+
 def chunked_udf(function: Callable[..., pa.Array], returns: str, max_bytes: int = CHUNK_BYTES) -> Callable[..., Column]:
     """An Arrow function that sees its columns in chunks, sized by the first, whatever batches Spark sends."""
 
+    @returning_memory
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)

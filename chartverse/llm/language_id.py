@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.llm.characters import Characters, chunked_udf, chunks, strings
+from chartverse.llm.characters import Characters, chunked_udf, chunks, returning_memory, strings
 from chartverse.llm.documents import with_fields
 from chartverse.llm.training import SampleBound, SparseRows, densify, draw_sample, minibatches
 
@@ -120,6 +120,7 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """The smoothed inverse document frequency of every bucket. Each task sends one count per bucket."""
     n_buckets = 2**_BUCKET_BITS
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One bucket more than the n-grams use counts the documents themselves.
         totals = np.zeros(n_buckets + 1, np.int64)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartverse.llm.characters import returning_memory
 from chartverse.llm.components import LINKS_SCHEMA, connected_components
 from chartverse.llm.expressions import indexes
 from chartverse.llm.groups import attach, settle
@@ -136,7 +137,7 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
 def _links(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     rows = placed.join(payloads, "node").withColumn("tile", F.explode("tiles")).drop("tiles")
     tiled = rows.repartition("tile").sortWithinPartitions("tile", "node")
-    return tiled.mapInArrow(functools.partial(_link_tiles, matcher), LINKS_SCHEMA)
+    return tiled.mapInArrow(returning_memory(functools.partial(_link_tiles, matcher)), LINKS_SCHEMA)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
