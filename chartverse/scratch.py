@@ -11,6 +11,9 @@ from chartverse.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Readers hold a whole row group, and Parquet by default looks at a group's size only every hundred rows.
+_LONG_ROWS = {"compression": "zstd", "parquet.block.size": str(2**23), "parquet.page.size.row.check.min": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -41,8 +44,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, label: str = "table") -> DataFrame:
+def store(frame: DataFrame, label: str = "table", **options: str) -> DataFrame:
     """Like `materialize`, but as Parquet: smaller for large tables, and later steps read only their columns."""
     path = new_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def store_long_rows(frame: DataFrame, label: str = "table") -> DataFrame:
+    """`store` for a table whose rows may take megabytes."""
+    return store(frame, label, **_LONG_ROWS)
