@@ -1,4 +1,4 @@
-"""The tables of documents and labels, and steps on documents that several operators share."""
+"""The input tables, and steps on documents that several operators share."""
 
 import uuid
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from chartverse.sources import filesystem
 
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS_SCHEMA = "doc_id bigint, quality int, toxic int"
+PAGES_SCHEMA = "page_id bigint, url string, html string"
 
 # ASCII white space, as the inside of a regex character class.
 WHITESPACE = r"\x20\x09-\x0D"
@@ -22,11 +23,25 @@ _MIN_BYTES_PER_CORE = 4 * 2**20
 _MAX_BROADCAST_IDS = 1_000_000
 
 
+def _read_texts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of texts. One that is too small to be split by its files is dealt out to all cores."""
+    rows, cores = spark.read.schema(schema).parquet(path), parallelism(spark)
+    return rows.repartition(cores) if filesystem.stored_bytes(spark, path) < cores * _MIN_BYTES_PER_CORE else rows
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `documents`. One that is too small to be split by its files is dealt out to all cores."""
-    path, cores = f"{data_dir}/documents.parquet", parallelism(spark)
-    docs = spark.read.schema(DOCUMENTS_SCHEMA).parquet(path)
-    return docs.repartition(cores) if filesystem.stored_bytes(spark, path) < cores * _MIN_BYTES_PER_CORE else docs
+    """The table `documents`."""
+    return _read_texts(spark, f"{data_dir}/documents.parquet", DOCUMENTS_SCHEMA)
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `pages`, of raw web pages."""
+    return _read_texts(spark, f"{data_dir}/pages.parquet", PAGES_SCHEMA)
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`vec_id` and `embedding` of the table `embeddings`, in the precision in which it is stored."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each operator applied to the tables `documents` and `labels` of an input folder, with one row per document.
+"""Each operator applied to the tables `documents`, `labels`, `embeddings` or `pages` of an input folder.
 
 The classifiers learn from four fifths of the documents and mark the rest as `held_out`, so that their
 results can be checked against labels which they never saw. Given a `model_dir`, the first run stores its model
@@ -10,11 +10,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartverse.functions.columns import computed_once
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.llm import bpe, language_id, mixing, near_dedup, quality, secret_scan, sharding, syncmers, toxicity
-from chartverse.llm.documents import is_held_out, read_documents, read_labels
+from chartverse.llm.collocations import mine_collocations
+from chartverse.llm.documents import is_held_out, read_documents, read_embeddings, read_labels, read_pages
 from chartverse.llm.exact_dedup import DigestIndex
+from chartverse.llm.expressions import literal_array
+from chartverse.llm.html_extraction import Recurrence, extract_main_text
 from chartverse.llm.training import SampleBound, stored_model
+from chartverse.llm.whitening import quantised, squared_deviation, whiten_embeddings
 from chartverse.scratch import new_folder
 
 __all__ = [
@@ -22,12 +27,15 @@ __all__ = [
     "document_languages",
     "exact_duplicates",
     "near_duplicates",
+    "page_texts",
+    "phrase_collocations",
     "quality_scores",
     "secret_spans",
     "shard_manifest",
     "source_mix",
     "token_round_trip",
     "toxicity_scores",
+    "whitened_embeddings",
 ]
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -178,3 +186,52 @@ def secret_spans(spark: SparkSession, data_dir: str, *, min_score: float = 0.5)
         F.sha2(listed(of_kind(*secret_scan.RULE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, *, top_k: int = 2000, min_count: int = 100, max_words: int = 5
+) -> DataFrame:
+    """Rank the most cohesive frequent phrases of each language."""
+    return mine_collocations(read_documents(spark, data_dir), top_k=top_k, min_count=min_count, max_words=max_words)
+
+
+def whitened_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_components: int = 8,
+    scale: int = 1024,
+    offset: int = 100_000,
+    count_copies: bool = True,
+) -> DataFrame:
+    """Quantise and whiten every embedding, with one row per component and the figures to judge the fit by.
+
+    `deviation` is the squared distance from the mean times n squared, `explained` the component's share of the
+    variance, and `identity_error` how far the covariance of the results is from the identity.
+    """
+    vectors = computed_once(read_embeddings(spark, data_dir), "embedding", quantised("embedding", scale, offset))
+    result = whiten_embeddings(vectors, n_components=n_components, count_copies=count_copies)
+    moments = result.model.moments
+    rows = result.rows.select("vec_id", "whitened", squared_deviation("embedding", moments).alias("deviation"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(moments.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        literal_array(result.model.explained, "double")[F.col("pos")].alias("explained"),
+        F.lit(result.identity_error()).alias("identity_error"),
+    )
+
+
+def page_texts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_pages: int = Recurrence.min_pages,
+    min_share: float = Recurrence.min_share,
+    prose_share: float = Recurrence.prose_share,
+) -> DataFrame:
+    """Extract the main text of every web page, without what its site repeats from page to page."""
+    texts = extract_main_text(read_pages(spark, data_dir), Recurrence(min_pages, min_share, prose_share))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_template_blocks")
