@@ -14,7 +14,7 @@ from chartverse.operators.vocabulary import bag_vocab
 from chartverse.plans.tokens import bag_of_words, token_vocabulary
 from chartverse.scratch import materialize, new_folder, store
 from chartverse.session import run_together
-from chartverse.sources.csv_tables import scan_csv, write_csv
+from chartverse.sources.csv_tables import scan_written_csv, write_csv
 from chartverse.sources.tables import read_table, small_table, write_table
 
 __all__ = [
@@ -145,7 +145,7 @@ def topic_matrix_export(spark: SparkSession, data_dir: str, out_dir: str | None
     terms = read_table(spark, data_dir, "topic_terms")
     wide = topics.topics_to_matrix(terms, topics.exported_topics(terms))
     write_csv(wide, path)
-    matrix = scan_csv(spark, path, wide.schema)
+    matrix = scan_written_csv(spark, path, wide.schema)
     restored = topics.matrix_to_topics(matrix).withColumnRenamed("weight", "restored")
     both = terms.join(restored, ["topic_id", "term"], "full")
     require_empty(both.where(~F.col("weight").eqNullSafe(F.col("restored"))), "The export must restore every weight")

@@ -1,5 +1,7 @@
 """Markers and small state files, on whichever file system Spark is configured to reach."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,23 @@ def depth(spark: SparkSession, path: str) -> int:
     return filesystem.makeQualified(location).depth()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with its scheme."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def file_versions(spark: SparkSession, *paths: str) -> dict[str, int]:
+    """For each data file of some tables, a hash of its path, size and time of change. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return dict(files.selectExpr("path", "xxhash64(path, length, modificationTime)").collect())
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes whenever a file of the tables is added, removed or rewritten."""
+    return hashlib.sha256(repr(sorted(file_versions(spark, *paths).values())).encode()).hexdigest()[:16]
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     filesystem, location = _locate(spark, path)

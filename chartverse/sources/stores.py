@@ -19,10 +19,11 @@ from pyspark.sql.types import StructType
 from chartverse.operators.ordering import first_per_group
 from chartverse.operators.sizing import measure
 from chartverse.sources import filesystem
-from chartverse.sources.csv_tables import scan_csv, write_by_date
+from chartverse.sources.csv_tables import scan_written_csv, write_by_date
 from chartverse.sources.tables import small_table
 
 _MARKER = "_COMMITTED"
+_MAX_RUN_FOLDERS = 8
 
 Resolve = Callable[[DataFrame], DataFrame]
 
@@ -88,7 +89,7 @@ class DatedCsvTable(AppendTable):
         write_by_date(rows, folder)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return scan_csv(self.spark, folders, self.schema, basePath=self.path)
+        return scan_written_csv(self.spark, folders, self.schema, basePath=self.path)
 
 
 def newest_row(*key: str) -> Resolve:
@@ -116,14 +117,21 @@ class UpsertTable(_BatchedTable):
 
     def known_keys(self) -> DataFrame:
         """Every value of `keys` in the table, perhaps more than once. This resolves nothing, and so is cheap."""
-        return self._rows([f"{self.path}/{run}" for run in self._runs()]).select(*self.keys)
+        return self._rows(self._folders(*self._runs())).select(*self.keys)
 
-    def merge(self, incoming: DataFrame, batch_id: int | None = None) -> None:
-        """Merge rows that are valid as a table of their own, as the given batch or as the next one."""
+    def merge(self, incoming: DataFrame, batch_id: int | None = None, new_keys: bool = False) -> None:
+        """Merge rows that are valid as a table of their own, as the given batch or as the next one.
+
+        Rows that are known to have `new_keys` replace nothing, so their folder can just join the oldest run.
+        """
         batch_id = self._to_write(batch_id)
         if batch_id is None:
             return
         runs, fresh = self._runs(), self._write(incoming, f"batch={batch_id}/incoming")
+        oldest = next(iter(runs), "")
+        if new_keys and fresh and 0 < len(oldest.split()) < _MAX_RUN_FOLDERS:
+            grown = {" ".join([oldest, *fresh]): runs.pop(oldest) + sum(fresh.values())}
+            runs, fresh = grown | runs, {}
         while runs and runs[next(reversed(runs))] <= 2 * sum(fresh.values()):
             fresh = dict([runs.popitem()]) | fresh
         if len(fresh) > 1:
@@ -132,15 +140,18 @@ class UpsertTable(_BatchedTable):
 
     def superseded_folders(self) -> list[str]:
         """The runs that were folded into later ones. Nothing reads them any more, so they may be expired."""
-        current = tuple(f"/{run}" for run in self._runs())
+        current = tuple(f"/{name}" for run in self._runs() for name in run.split())
         written = (filesystem.glob(self.spark, f"{self._folder(n)}/{{incoming,folded}}") for n in self.batches())
         return [folder for folders in written for folder in folders if not folder.endswith(current)]
 
     def _runs(self) -> dict[str, int]:
-        """The folder and the number of rows of each current run, oldest first, from the last marker."""
+        """The folders and the number of rows of each current run, oldest first, from the last marker."""
         markers = [f"{self._folder(batch_id)}/{_MARKER}" for batch_id in self.batches()]
         return json.loads(filesystem.read_text(self.spark, markers[-1])) if markers else {}
 
+    def _folders(self, *runs: str) -> list[str]:
+        return [f"{self.path}/{name}" for run in runs for name in run.split()]
+
     def _write(self, rows: DataFrame, run: str) -> dict[str, int]:
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("n_rows"))
@@ -148,10 +159,9 @@ class UpsertTable(_BatchedTable):
         return {run: written.get["n_rows"]} if written.get["n_rows"] else {}
 
     def _folded(self, runs: list[str]) -> DataFrame:
-        folders = [f"{self.path}/{run}" for run in runs]
-        if len(folders) < 2:
-            return self._rows(folders)
-        oldest, *later = (self._scan([folder]).withColumn("run", F.lit(n)) for n, folder in enumerate(folders))
+        if len(runs) < 2:
+            return self._rows(self._folders(*runs))
+        oldest, *later = (self._rows(self._folders(run)).withColumn("run", F.lit(n)) for n, run in enumerate(runs))
         later = reduce(DataFrame.union, later)
         touched = measure(later.select(*self.keys).distinct())
         if not touched.is_small:
@@ -188,6 +198,10 @@ class Progress:
 
         return self.spark.read.parquet(f"{self.path}/{self.once(step, write)}")
 
+    def has_settings(self) -> bool:
+        """Whether `require_same` has recorded anything."""
+        return filesystem.exists(self.spark, f"{self.path}/settings.json")
+
     def settings(self) -> dict[str, Any]:
         """What `require_same` recorded."""
         return json.loads(filesystem.read_text(self.spark, f"{self.path}/settings.json"))
