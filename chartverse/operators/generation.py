@@ -1,14 +1,14 @@
 """Sampling text for a table of prompts.
 
 A text is drawn token by token, so the parallelism is across prompts. Each draw inverts a cumulative
-distribution at a uniform value hashed from the seed, the prompt and the step. A model that is small
-enough is broadcast, and a task walks its prompts through all steps at once. A larger one stays a
-table and is joined at every step by `stepwise`. Both ways draw the same tokens.
+distribution at a uniform value hashed from the seed, the prompt and the step. A task walks its prompts
+through all steps at once, so the number of Spark jobs does not depend on the length. A model that is small
+enough is broadcast. Of a larger one, tasks read the pages that they need from a sorted index in shared
+storage. Both ways draw the same tokens.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +20,29 @@ from chartverse.functions.text import SONG_END, split_at
 from chartverse.operators.arrays import to_lists, to_matrix
 from chartverse.operators.jitter import NOISE_VARIANCE, jitter_sequences
 from chartverse.operators.language import NextTokenModel
+from chartverse.operators.paged_walking import walk_pages
 from chartverse.operators.sizing import Sized
 from chartverse.operators.steering import SITUATION, Steering
-from chartverse.operators.stepwise import draw_by_joins
+from chartverse.operators.training import decode_sequences
 from chartverse.operators.walking import context_levels, walk
 from chartverse.session import parallelism, run_together
+from chartverse.sources.paged import PageReader
 
 TEXT_LENGTH = 1000
 
 _TOKENS_PER_TASK = 20_000_000
+_PAGED_TOKENS_PER_TASK = 500_000
 
 
-def task_count(prompts: DataFrame, length: int) -> int:
+def task_count(prompts: DataFrame, length: int, tokens_per_task: int = _TOKENS_PER_TASK) -> int:
     """How many tasks share the prompts, judged by the text that they will become, which is far larger."""
-    return max(parallelism(prompts.sparkSession), math.ceil(prompts.count() * length / _TOKENS_PER_TASK))
-
-
-def _uniform(seed: int, step: Column) -> Column:
-    return seeded_uniform(seed, "draw", "prompt_id", step)
+    return max(parallelism(prompts.sparkSession), math.ceil(prompts.count() * length / tokens_per_task))
 
 
 def step_uniforms(length: int, seed: int) -> Column:
     """A prompt's uniform value for each of its steps."""
-    return F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda step: _uniform(seed, step))
+    steps = F.sequence(F.lit(0), F.lit(length - 1))
+    return F.transform(steps, lambda step: seeded_uniform(seed, "draw", "prompt_id", step))
 
 
 def _draw_in_tasks(requests: DataFrame, names: Sized, entries: Sized, weights: Sized, uniforms: Column) -> DataFrame:
@@ -68,6 +68,28 @@ def _draw_in_tasks(requests: DataFrame, names: Sized, entries: Sized, weights: S
     return requests.withColumn("draws", draws(*SITUATION, uniforms))
 
 
+def _draw_from_pages(requests: DataFrame, model: NextTokenModel, steering: Steering, uniforms: Column) -> DataFrame:
+    """`_draw_in_tasks` without a broadcast. A task holds a bounded cache, and a few numbers per vocabulary token."""
+    contexts, leanings = model.context_index, steering.style_index
+    n_tokens, context_length = model.tokens.n_rows, model.context_length
+
+    def draw(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        with PageReader(contexts) as index, PageReader(leanings, cached_pages=1) as weights:
+            for styles, starts, values in batches:
+                styles, starts, values = styles.to_numpy(), starts.to_numpy(), to_matrix(values)
+                ids, log_prob = np.empty(values.shape, np.int32), np.empty(len(styles))
+                for style in np.unique(styles):
+                    own, rows = styles == style, weights.rows([str(style)])[str(style)]
+                    leaning = np.bincount(rows["token_id"], rows["steer_weight"], n_tokens)
+                    ids[own], log_prob[own] = walk_pages(index, context_length, leaning, starts[own], values[own])
+                yield pa.StructArray.from_arrays([to_lists(ids.ravel(), len(ids)), log_prob], ["ids", "log_prob"])
+
+    draws = F.arrow_udf(draw, "struct<ids: array<int>, log_prob: double>").asNondeterministic()
+    drawn = requests.withColumn("draws", draws(*SITUATION, uniforms)).select(*requests.columns, "draws.*")
+    decoded = decode_sequences(drawn, [*requests.columns, "log_prob"], F.col("ids"), model.tokens)
+    return decoded.withColumn("draws", F.struct(F.col("tokens").alias("drawn_tokens"), "log_prob"))
+
+
 def _text(tokens: str) -> Column:
     return F.concat_ws(" ", "start_token", tokens).alias("generated_text")
 
@@ -83,13 +105,15 @@ def generate(
     """Draw `length` tokens for every prompt, each from the distribution after those before it."""
     if not model.tokens.n_rows and not prompts.isEmpty():
         raise ValueError("A model without tokens cannot generate text.")
-    requests, entries = steering.requests(prompts, model.tokens), model.entries()
-    if model.tokens.is_small and entries.is_small and steering.weights.is_small:
-        # A task walks the prompts of one style together, so it should get few styles.
-        requests = requests.repartitionByRange(task_count(prompts, length), "style", "prompt_id")
-        drawn = _draw_in_tasks(requests, model.tokens, entries, steering.weights, step_uniforms(length, seed))
+    entries, uniforms = model.entries(), step_uniforms(length, seed)
+    is_small = model.tokens.is_small and entries.is_small and steering.weights.is_small
+    n_tasks = task_count(prompts, length, _TOKENS_PER_TASK if is_small else _PAGED_TOKENS_PER_TASK)
+    # A task walks the prompts of one style together, so it should get few styles.
+    requests = steering.requests(prompts, model.tokens).repartitionByRange(n_tasks, "style", "prompt_id")
+    if is_small:
+        drawn = _draw_in_tasks(requests, model.tokens, entries, steering.weights, uniforms)
     else:
-        drawn = draw_by_joins(requests, model, steering, length, partial(_uniform, seed))
+        drawn = _draw_from_pages(requests, model, steering, uniforms)
     return finished_texts(drawn, prompts.columns)
 
 

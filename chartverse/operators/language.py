@@ -9,7 +9,7 @@ A model may also have the counts of longer contexts, which `long_context` fits a
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,18 +17,27 @@ from pyspark.sql import functions as F
 from chartverse.operators.joins import lookup
 from chartverse.operators.sequences import ngrams
 from chartverse.operators.sizing import Sized, measure
-from chartverse.scratch import materialize
+from chartverse.scratch import materialize, new_folder
+from chartverse.sources.paged import PagedTable, write_paged
 
 MIX_WEIGHT = 0.9
 
 PAIR = ["context_id", "token_id"]
 
+_EMPTY_KEY = "."
+
+
+def context_key(newest: int | None = None, older: str = _EMPTY_KEY) -> str:
+    """The key in a context index of the context that ends in the id `newest`, after that with the key `older`."""
+    return older if newest is None else f"{newest:08X}{older}"
+
 
 @dataclass(frozen=True)
 class NextTokenModel:
     """`tokens` has `token_id`, `token`, `unigram` (U) and `context_n` (c); `pairs` has both ids and `n`.
 
     With a `context_length` above 1, `longer` has `n` and `context_n` per `context` of several ids and `token_id`.
+    `index_path` is where `write_index` has put its entries, if it has.
     """
 
     tokens: Sized
@@ -36,6 +45,7 @@ class NextTokenModel:
     mix_weight: float = MIX_WEIGHT
     context_length: int = 1
     longer: Sized | None = None
+    index_path: str | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.mix_weight < 1:
@@ -77,6 +87,22 @@ class NextTokenModel:
         rows = reduce(DataFrame.union, levels).toDF("context", "token_id", "mass", "escape")
         return Sized(rows, n_rows, n_rows * (56 + 8 * self.context_length))
 
+    def write_index(self, path: str) -> None:
+        """Write the `entries` as a paged table by `context_key`."""
+        entries = self.entries()
+        ids = F.transform(F.reverse("context"), lambda token_id: F.lpad(F.hex(token_id), 8, "0"))
+        keyed = entries.frame.withColumn("key", F.concat_ws("", ids, F.lit(_EMPTY_KEY))).drop("context")
+        write_paged(keyed, entries.n_rows, path, ["token_id"])
+
+    @cached_property
+    def context_index(self) -> PagedTable:
+        """The stored index, or else one that is written to the shared folder when it is first asked for."""
+        spark = self.tokens.frame.sparkSession
+        path = self.index_path or new_folder(spark, "context-index")
+        if not self.index_path:
+            self.write_index(path)
+        return PagedTable.open(spark, path)
+
     def seen_pairs(self) -> DataFrame:
         """`context_token`, `token`, `n` and `prob` of every pair that occurred in training."""
         scored = self._with_probability(self.pairs.frame)
@@ -136,7 +162,9 @@ def surprise(probability: Column | str) -> Column:
 
 
 def _scored_once(model: NextTokenModel, pairs: DataFrame) -> DataFrame:
-    """`model.score` for rows as many as the tokens: each distinct pair is worked out once, then looked up once."""
+    """`model.score` for rows as many as the tokens. If it takes shuffles, only the distinct pairs go through them."""
+    if model.pairs.is_small and model.tokens.is_small:
+        return model.score(pairs)
     return lookup(pairs, measure(model.score(pairs.select(*PAIR).distinct())), PAIR)
 
 

@@ -5,6 +5,7 @@ scaled to sum to 1. Each named topic is a style. In the plain style all weights
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from chartverse.operators.joins import lookup
 from chartverse.operators.language import NextTokenModel
 from chartverse.operators.ordering import top_per_group
 from chartverse.operators.sizing import Sized, measure
-from chartverse.scratch import materialize
+from chartverse.scratch import materialize, new_folder
+from chartverse.sources.paged import PagedTable, write_paged
 from chartverse.sources.tables import small_table
 
 # A topic's style is its id. The one id that this takes from them is the least that a bigint can hold.
@@ -34,6 +36,14 @@ class Steering:
     styles: Sized
     weights: Sized
 
+    @cached_property
+    def style_index(self) -> PagedTable:
+        """The weights as a paged table by style, written to the shared folder when it is first asked for."""
+        rows = self.weights.frame.selectExpr("string(style) AS key", "token_id", "steer_weight")
+        path = new_folder(rows.sparkSession, "style-index")
+        write_paged(rows, self.weights.n_rows, path, ["token_id"])
+        return PagedTable.open(rows.sparkSession, path)
+
     def requests(self, prompts: DataFrame, vocabulary: Sized) -> DataFrame:
         """Add each prompt's `style`, whether it is `steered`, and its start token's `context_id`."""
         ids = vocabulary.select("token AS start_token", "token_id AS context_id")

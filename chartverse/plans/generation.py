@@ -111,10 +111,10 @@ def generate_long_context(
 ) -> DataFrame:
     """Write topic-steered `texts` for every prompt from a model that remembers several tokens.
 
-    Without `model_dir`, the first run fits and stores the `model`, and later runs only read it.
+    The model is read from `model_dir`, by default `model`, and is fitted and stored only if none is there.
     """
     out_dir, prompts = out_dir or new_folder(spark, "generate_long_context"), read_table(spark, data_dir, "prompts")
-    model = read_model(spark, model_dir) if model_dir else fit_once(spark, data_dir, f"{out_dir}/model", context_length)
+    model = fit_once(spark, data_dir, model_dir or f"{out_dir}/model", context_length)
     texts = generation.generate(model, stored_steering(model.tokens, topics_dir or data_dir), prompts, length, seed)
     return write_table(texts, f"{out_dir}/texts")
 

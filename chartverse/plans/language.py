@@ -1,5 +1,6 @@
 """Fitting, tuning and judging the counting next-token model."""
 
+import uuid
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from chartverse.plans.tokens import encoded_blocks
 from chartverse.plans.training import split_songs
 from chartverse.scratch import materialize, new_folder
 from chartverse.session import run_together
+from chartverse.sources import filesystem
 from chartverse.sources.stores import Progress
 from chartverse.sources.tables import small_table, write_table
 
@@ -26,6 +28,10 @@ __all__ = [
     "two_token_context_counts",
 ]
 
+_STORED_TOKENS = (
+    "token_id int, token string, unigram double, context_n bigint, mix_weight double, context_length int, index string"
+)
+
 
 def model_of_all_songs(spark: SparkSession, data_dir: str, mix_weight: float = MIX_WEIGHT) -> NextTokenModel:
     """The next-token model with no songs held out."""
@@ -34,38 +40,50 @@ def model_of_all_songs(spark: SparkSession, data_dir: str, mix_weight: float = M
 
 
 def write_model(model: NextTokenModel, path: str) -> None:
-    """Store a next-token model in the folder `path`."""
-    settings = {"mix_weight": F.lit(float(model.mix_weight)), "context_length": F.lit(model.context_length)}
-    tables = {"tokens": model.tokens.frame.withColumns(settings), "pairs": model.pairs.frame}
-    tables |= {"longer": model.longer.frame} if model.longer else {}
+    """Store a next-token model in the folder `path`, with its context index if it is too large to broadcast."""
+    index = "" if model.entries().is_small else f"index-{uuid.uuid4().hex}"
+    if index:
+        model.write_index(f"{path}/{index}")
+    settings = {"mix_weight": float(model.mix_weight), "context_length": model.context_length, "index": index}
+    tokens = model.tokens.frame.withColumns({name: F.lit(value) for name, value in settings.items()})
+    tables = {"tokens": tokens, "pairs": model.pairs.frame} | ({"longer": model.longer.frame} if model.longer else {})
     writes = (partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items())
-    run_together(model.tokens.frame.sparkSession, *writes)
+    run_together(tokens.sparkSession, *writes)
 
 
 def read_model(spark: SparkSession, path: str) -> NextTokenModel:
     """The model that `write_model` stored."""
-    settings = {"mix_weight": f"coalesce(max(mix_weight), {MIX_WEIGHT})", "context_length": "max(context_length)"}
+    defaults = {"mix_weight": MIX_WEIGHT, "context_length": 1, "index": ""}
+    settings = {name: f"coalesce(max({name}), {default!r})" for name, default in defaults.items()}
     tokens, pairs = run_together(
         spark,
-        lambda: measure_stored(spark.read.parquet(f"{path}/tokens"), **settings),
+        lambda: measure_stored(spark.read.schema(_STORED_TOKENS).parquet(f"{path}/tokens"), **settings),
         lambda: measure_stored(spark.read.parquet(f"{path}/pairs")),
     )
-    mix_weight, context_length = tokens.metrics["mix_weight"], tokens.metrics["context_length"] or 1
+    mix_weight, context_length, index = map(tokens.metrics.get, defaults)
     longer = measure_stored(spark.read.parquet(f"{path}/longer")) if context_length > 1 else None
-    return NextTokenModel(tokens.reshaped(tokens.frame.drop(*settings)), pairs, mix_weight, context_length, longer)
+    known, index_path = tokens.reshaped(tokens.frame.drop(*settings)), f"{path}/{index}" if index else None
+    return NextTokenModel(known, pairs, mix_weight, context_length, longer, index_path)
 
 
 def fit_once(spark: SparkSession, data_dir: str, path: str, context_length: int = 1) -> NextTokenModel:
-    """The model in the folder `path`. Only if none is there yet is one fitted to all songs and stored."""
+    """The model in the folder `path`. Only if none is there yet is one fitted to all songs and stored.
+
+    A stored model with another `context_length` is refused.
+    """
 
     def fit() -> None:
         known, blocks = encoded_blocks(spark, data_dir, max_context=max(context_length, 1))
         write_model(long_context.fit_long_context(blocks, known, context_length), path)
 
     progress = Progress(spark, path)
-    progress.require_same(context_length=context_length)
-    progress.once("fitted", fit)
-    return read_model(spark, path)
+    if progress.has_settings() or not filesystem.exists(spark, f"{path}/tokens"):
+        progress.require_same(context_length=context_length)
+        progress.once("fitted", fit)
+    model = read_model(spark, path)
+    if model.tokens.n_rows and model.context_length != max(context_length, 1):
+        raise ValueError(f"The model in {path} has a context_length of {model.context_length}.")
+    return model
 
 
 def next_token_model(spark: SparkSession, data_dir: str, *, mix_weight: float = MIX_WEIGHT) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -64,9 +65,9 @@ def test_steered_texts_follow_their_topics(spark, awkward_dir):
 
 
 def test_a_model_too_large_to_broadcast_draws_the_same_tokens(spark, awkward_dir):
-    expected = generation.generate_steered(spark, awkward_dir, length=4).collect()
+    expected = generation.generate_steered(spark, awkward_dir).collect()
     with settings(spark, {MAX_BROADCAST_BYTES: "0"}):
-        assert_same_rows(generation.generate_steered(spark, awkward_dir, length=4), expected)
+        assert_same_rows(generation.generate_steered(spark, awkward_dir), expected)
 
 
 def test_vectors_too_large_to_broadcast_give_the_same_substitutes(spark, awkward_dir):
@@ -151,7 +152,10 @@ def test_every_generator_takes_a_stored_model_and_stored_topics(spark, tmp_path)
 
     for job in (generation.generate_plain, generation.generate_substituted):
         assert_same_rows(job(spark, data_dir, length=2, **model).select("generated_text"), [("la di la",)] * 2)
-    for job in (generation.generate_steered, generation.generate_long_context, generation.generate_songs):
+    with pytest.raises(ValueError, match="context_length of 1"):
+        generation.generate_long_context(spark, data_dir, **both)
+    from_pairs = partial(generation.generate_long_context, context_length=1)
+    for job in (generation.generate_steered, from_pairs, generation.generate_songs):
         texts = job(spark, data_dir, length=2, **both).select("generated_text")
         assert_same_rows(texts, [("la la la",), ("la di di",)])
     likeliest = generation.steered_next_tokens(spark, data_dir, **both)

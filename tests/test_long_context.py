@@ -8,6 +8,7 @@ import pytest
 
 from chartverse.plans import generation, language
 from chartverse.session import MAX_BROADCAST_BYTES
+from chartverse.sources import paged
 from tests.support import assert_same_rows, data_files, executed_plans, settings, token_rows, write_tables
 
 TOKENS = ["rain", "and", "wind", "road", "dust", "<e>"]
@@ -93,10 +94,28 @@ def test_texts_follow_the_stored_model_whether_or_not_it_is_broadcast(spark, dat
         assert (np.abs([seen[*situation, token] for token in TOKENS] - counts) <= 5 * np.sqrt(counts) + 3).all()
 
     model_files = data_files(tmp_path / "model")
-    short = generation.generate_long_context(spark, data_dir, str(tmp_path), length=8).collect()
     with settings(spark, {MAX_BROADCAST_BYTES: "1000"}), executed_plans(spark) as plans:
-        assert_same_rows(generation.generate_long_context(spark, data_dir, str(tmp_path), length=8), short)
-    assert any("InMemoryTableScan" in plan for plan in plans)
+        assert_same_rows(generation.generate_long_context(spark, data_dir, str(tmp_path)), rows)
+    assert any("context-index" in plan for plan in plans)
     assert data_files(tmp_path / "model") == model_files and not any("song_tokens.parquet" in plan for plan in plans)
     with pytest.raises(ValueError, match="context_length"):
         generation.generate_long_context(spark, data_dir, str(tmp_path), context_length=2)
+
+
+@pytest.mark.parametrize("context_length", [0, 5])
+def test_a_large_model_is_stored_with_its_index_and_any_length_takes_the_same_jobs(
+    spark, data_dir, tmp_path, monkeypatch, context_length
+):
+    def generate(length: int) -> tuple[list, list[str]]:
+        with executed_plans(spark) as plans:
+            options = {"model_dir": f"{tmp_path}/new", "context_length": context_length, "length": length}
+            texts = generation.generate_long_context(spark, data_dir, **options).collect()
+        return texts, plans
+
+    monkeypatch.setattr(paged, "PAGE_ROWS", 5)
+    with settings(spark, {MAX_BROADCAST_BYTES: "700"}):
+        generate(1)
+        (_, few_plans), (from_pages, plans) = generate(2), generate(1000)
+    assert len(list(tmp_path.glob("new/index-*"))) == 1 and not any("context-index" in plan for plan in plans)
+    assert len(plans) == len(few_plans) < 20
+    assert_same_rows(from_pages, generate(1000)[0])
