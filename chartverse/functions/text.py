@@ -32,6 +32,12 @@ def fold_name(name: Column) -> Column:
     return strip_text(F.lower(name))
 
 
+def reduce_name(name: Column) -> Column:
+    """A title or artist as its lower-case letters and digits alone, without remarks in parentheses."""
+    without_remarks = F.regexp_replace(F.lower(name), r"(?=\()(?:[^)]*+\)|([^)]*+))", "$1")
+    return F.regexp_replace(without_remarks, r"[^\p{L}\p{Nd}]", "")
+
+
 def split_at(text: Column, separator: str) -> Column:
     """The pieces of `text` between occurrences of the literal `separator`, empty ones included."""
     return F.split(text, re.escape(separator))

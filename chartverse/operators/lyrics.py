@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.functions.text import NOT_FOUND, clean_lyrics, fold_name, piece_count
+from chartverse.functions.text import NOT_FOUND, clean_lyrics, fold_name, piece_count, reduce_name
 from chartverse.operators.catalog import SONG
 from chartverse.operators.content import MAX_SONG_PIECES
+from chartverse.operators.fuzzy import CHARS_PER_EDIT, similar_names
 from chartverse.operators.joins import lookup, repeated_keys
 from chartverse.operators.ordering import first_per_group
-from chartverse.operators.sizing import Sized
+from chartverse.operators.sizing import Sized, measure
 
 
 def hit_lyrics(raw_text: Column) -> Column:
@@ -43,6 +44,34 @@ def ambiguous_hits(songs: Sized, hits: DataFrame) -> DataFrame:
     return repeated_keys(_candidates(songs, hits).select("song_id", "hit_id").distinct(), ["song_id"])
 
 
+def closest_lyrics(songs: DataFrame, hits: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+    """`lookup_lyrics` for names that are written differently: `song_id`, `lyrics`, `hit_id` and `distance`.
+
+    An answer must be one of the `similar_names` of both a song's reduced title and its reduced artist. The least
+    sum of both distances wins, and then the earliest answer. Songs without any are left out. Artists are matched
+    first, and titles only within matching artists. No text moves until the winners are known.
+    """
+
+    def reduced(title: str, artist: str) -> list[Column]:
+        return [reduce_name(F.col(title)).alias("name"), reduce_name(F.col(artist)).alias("artist")]
+
+    found, spelling, arrival = hits.dropna(subset="raw_text"), ["artist", "name"], ["fetched_at", "hit_id"]
+    asked = measure(songs.select("song_id", *reduced(*SONG))).frame
+    offered = measure(first_per_group(found.select(*arrival, *reduced("title", "artist")), spelling, arrival))
+
+    artists = similar_names(*(rows.selectExpr("artist name") for rows in (asked, offered.frame)), (), chars_per_edit)
+    asked = lookup(asked.withColumnRenamed("artist", "left_name"), measure(artists), ["left_name"])
+    asked = measure(asked.selectExpr("song_id", "name", "right_name AS artist", "distance AS artist_distance")).frame
+    titles = measure(similar_names(asked, offered.frame, ["artist"], chars_per_edit))
+
+    matches = lookup(asked.withColumnRenamed("name", "left_name"), titles, ["artist", "left_name"])
+    matches = matches.selectExpr("song_id", "artist", "right_name AS name", "distance + artist_distance AS distance")
+    best = first_per_group(lookup(matches, offered, spelling), ["song_id"], ["distance", *arrival])
+    winners = measure(best.select("song_id", "hit_id", "distance"))
+    texts = first_per_group(lookup(found.select("hit_id", "raw_text"), winners, ["hit_id"]), ["song_id"], ["hit_id"])
+    return texts.select("song_id", hit_lyrics(F.col("raw_text")).alias("lyrics"), "hit_id", "distance")
+
+
 def songs_without_lyrics(songs: DataFrame, lyrics: DataFrame) -> DataFrame:
     """The songs never looked up. Any stored row settles an id, so a miss is not searched again."""
     return songs.join(lyrics.select("song_id"), "song_id", "left_anti").select(*songs.columns)

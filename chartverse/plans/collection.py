@@ -11,7 +11,7 @@ from chartverse.plans import catalog, charts, content, lyrics
 from chartverse.scratch import new_folder
 from chartverse.session import run_together
 from chartverse.sources.stores import Progress
-from chartverse.sources.tables import check_schema, write_table
+from chartverse.sources.tables import check_schema, read_table, write_table
 
 __all__ = ["charts_to_tokens_run"]
 
@@ -50,7 +50,7 @@ def charts_to_tokens_run(
         catalog.write_catalog(stored("charts"), catalog.artist_labels(spark, data_dir), out_dir)
 
     def collect_lyrics() -> None:
-        lyrics.append_lyrics(stored("catalog"), data_dir, out_dir)
+        lyrics.append_lyrics(stored("catalog"), read_table(spark, data_dir, "lyric_hits"), data_dir, out_dir)
 
     def build_content() -> None:
         content.write_content_tables(stored("lyrics"), stored("catalog"), out_dir)

@@ -3,18 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartverse.functions.text import NOT_FOUND
 from chartverse.operators import lyrics
 from chartverse.operators.catalog import SONG, distinct_songs
+from chartverse.operators.fuzzy import CHARS_PER_EDIT
 from chartverse.operators.joins import require_empty
 from chartverse.operators.sizing import measure
 from chartverse.plans.catalog import charted_songs
 from chartverse.plans.charts import normalized_charts
-from chartverse.scratch import new_folder
+from chartverse.scratch import materialize, new_folder
+from chartverse.session import run_together
 from chartverse.sources.csv_tables import scan_csv, write_csv
-from chartverse.sources.stores import UpsertTable, newest_row
-from chartverse.sources.tables import SCHEMAS, read_table
+from chartverse.sources.tables import SCHEMAS, read_table, table_path
+from chartverse.sources.tracked import TrackedTable
 
-__all__ = ["cleaned_lyric_hits", "lyrics_backfill", "lyrics_completeness", "lyrics_csv_round_trip", "pending_songs"]
+__all__ = [
+    "cleaned_lyric_hits",
+    "lyrics_backfill",
+    "lyrics_changes",
+    "lyrics_completeness",
+    "lyrics_csv_round_trip",
+    "pending_songs",
+    "retry_missed_lyrics",
+]
 
 
 def cleaned_lyric_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,48 +46,95 @@ def lyrics_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs.groupBy("song_decade", "status").agg(F.count("*").alias("n_songs"))
 
 
-def collected_lyrics(spark: SparkSession, out_dir: str) -> UpsertTable:
-    """The table that `lyrics_backfill` keeps under `out_dir`."""
+def collected_lyrics(spark: SparkSession, out_dir: str) -> TrackedTable:
+    """The table that `lyrics_backfill` keeps under `out_dir`. A rescued miss notes its `hit_id` and `distance`."""
     schema = f"{SCHEMAS['stored_lyrics']}, added boolean"
-    return UpsertTable(spark, f"{out_dir}/lyrics", schema, ["song_id"], newest_row("song_id"))
+    return TrackedTable(spark, f"{out_dir}/lyrics", schema, ["song_id"], notes="hit_id bigint, distance int")
 
 
-def _adopt(store: UpsertTable, given: DataFrame) -> None:
-    """Merge the `given` rows that the store lacks or has otherwise. They are compared by hash, so no text moves."""
-    if not store.batches():
-        store.merge(given)
-        return
-    ours, theirs = (rows.select("song_id", F.xxhash64("lyrics"), "added") for rows in (store.read(), given))
-    differing = measure(theirs.exceptAll(ours).select("song_id"))
-    if differing.n_rows:
-        store.merge(given.join(differing.hinted(), "song_id", "left_semi"))
+def append_lyrics(
+    songs: DataFrame, hits: DataFrame, data_dir: str, out_dir: str, strict: bool = False, chars_per_edit: int = 0
+) -> TrackedTable:
+    """Bring `collected_lyrics` up to date with the stored lyrics and `songs`, and check that none is pending.
 
-
-def append_lyrics(songs: DataFrame, data_dir: str, out_dir: str, strict: bool = False) -> None:
-    """Bring `collected_lyrics` up to date with the stored lyrics and `songs`, and check that none is pending."""
+    With `chars_per_edit`, all misses are then searched again by `closest_lyrics`.
+    """
     spark = songs.sparkSession
-    store, hits = collected_lyrics(spark, out_dir), read_table(spark, data_dir, "lyric_hits")
-    _adopt(store, read_table(spark, data_dir, "stored_lyrics").withColumn("added", F.lit(False)))
-    pending = measure(lyrics.songs_without_lyrics(songs.select(*SONG, "song_id"), store.known_keys()))
+    table = collected_lyrics(spark, out_dir)
+
+    def scan(files: list[str]) -> DataFrame:
+        return spark.read.schema(SCHEMAS["stored_lyrics"]).parquet(*files).withColumn("added", F.lit(False))
+
+    named, _ = run_together(
+        spark,
+        lambda: materialize(songs.select(*SONG, "song_id")),
+        lambda: table.follow(table_path(data_dir, "stored_lyrics"), scan),
+    )
+    pending = measure(lyrics.songs_without_lyrics(named, table.store.known_keys()))
     if strict:
         require_empty(lyrics.ambiguous_hits(pending, hits), "A song must have at most one search answer")
     if pending.n_rows:
-        store.merge(lyrics.lookup_lyrics(pending, hits).withColumn("added", F.lit(True)))
-        require_empty(lyrics.songs_without_lyrics(pending.frame, store.known_keys()), "No song may still be pending")
+        table.insert(lyrics.lookup_lyrics(pending, hits).withColumn("added", F.lit(True)))
+        left_over = lyrics.songs_without_lyrics(pending.frame, table.store.known_keys())
+        require_empty(left_over, "No song may still be pending")
+    if chars_per_edit:
+        _rescue_misses(table, named, hits, chars_per_edit)
+    return table
+
+
+def _rescue_misses(table: TrackedTable, songs: DataFrame, hits: DataFrame, chars_per_edit: int) -> None:
+    misses = table.read("hit_id").where(F.col("lyrics") == NOT_FOUND)
+    misses = measure(misses.select("song_id", "added", F.col("hit_id").alias("tried")))
+    if misses.n_rows:
+        closest = lyrics.closest_lyrics(songs.join(misses.hinted(), "song_id", "left_semi"), hits, chars_per_edit)
+        # An answer may itself say that the song was not found, and is then not written again.
+        rescued = measure(closest.join(misses.hinted(), "song_id").where("NOT hit_id <=> tried"))
+        if rescued.n_rows:
+            table.update(rescued.frame)
 
 
 def lyrics_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False, tolerant: bool = False
 ) -> DataFrame:
     """Look up, clean and append to `lyrics` the text of every catalog song that is not stored yet.
 
-    Every run first takes over the stored lyrics that the table lacks, and these replace what an earlier
-    run looked up. Misses are appended too, so that they are not searched again. Of several answers for
-    a song the earliest is taken; with `strict`, they fail the job.
+    Every run first takes over the stored lyrics that are new or changed, and these replace what an earlier
+    run looked up. Misses are appended too, and are searched again only if `tolerant`, as in `retry_missed_lyrics`.
+    Of several answers for a song the earliest is taken; with `strict`, they fail the job.
+    """
+    out_dir, hits = out_dir or new_folder(spark, "lyrics_backfill"), read_table(spark, data_dir, "lyric_hits")
+    songs = distinct_songs(normalized_charts(spark, data_dir))
+    return append_lyrics(songs, hits, data_dir, out_dir, strict, CHARS_PER_EDIT if tolerant else 0).read()
+
+
+def rescue_lyrics(hits: DataFrame, data_dir: str, out_dir: str, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+    """`retry_missed_lyrics` with the given search answers."""
+    songs = distinct_songs(normalized_charts(hits.sparkSession, data_dir))
+    table = append_lyrics(songs, hits, data_dir, out_dir, chars_per_edit=chars_per_edit)
+    return table.read("hit_id", "distance").drop("added")
+
+
+def retry_missed_lyrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, chars_per_edit: int = CHARS_PER_EDIT
+) -> DataFrame:
+    """Run `lyrics_backfill`, then search again for every miss, tolerating differently written titles and artists.
+
+    Case, punctuation and remarks in parentheses are ignored, and each name may take one edit per `chars_per_edit`
+    characters. Only misses change in `lyrics`. A rescued one has the `hit_id` of its answer and its `distance`.
+    """
+    out_dir = out_dir or new_folder(spark, "retry_missed_lyrics")
+    return rescue_lyrics(read_table(spark, data_dir, "lyric_hits"), data_dir, out_dir, chars_per_edit)
+
+
+def lyrics_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, since: int = 0) -> DataFrame:
+    """Run `retry_missed_lyrics`, and list the rows of `lyrics` that were inserted or updated after version `since`.
+
+    Version 0 holds the stored lyrics of the first run. A job that builds on the table notes the greatest `version`
+    that it got, and asks for the changes since then next time.
     """
-    out_dir = out_dir or new_folder(spark, "lyrics_backfill")
-    append_lyrics(charted_songs(spark, data_dir), data_dir, out_dir, strict)
-    return collected_lyrics(spark, out_dir).read()
+    out_dir = out_dir or new_folder(spark, "lyrics_changes")
+    retry_missed_lyrics(spark, data_dir, out_dir)
+    return collected_lyrics(spark, out_dir).changes_since(since)
 
 
 def lyrics_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
