@@ -6,8 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartverse.functions.seeded import DEFAULT_SEED
+from chartverse.functions.seeded import DEFAULT_SEED, seeded_uniform
 from chartverse.operators import content, tagging
+from chartverse.operators.context_tagging import tag_by_context
+from chartverse.operators.joins import lookup
+from chartverse.operators.sizing import measure
 from chartverse.operators.vocabulary import word_counts
 from chartverse.plans.catalog import charted_songs, tagged_songs
 from chartverse.scratch import new_folder
@@ -19,6 +22,8 @@ __all__ = [
     "approx_length_quantiles",
     "clean_lyric_lines",
     "content_tables_build",
+    "context_tagged_tokens",
+    "context_tagger_accuracy",
     "lyric_lines",
     "lyric_sections",
     "lyric_tokens",
@@ -78,6 +83,27 @@ def pos_tagged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.tag_tokens(lyric_lines(spark, data_dir), read_table(spark, data_dir, "pos_lexicon"))
 
 
+def context_tagged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of every line with its part of speech, judged by the line where the lexicon lacks the word."""
+    return tag_by_context(lyric_lines(spark, data_dir), read_table(spark, data_dir, "pos_lexicon"))
+
+
+def context_tagger_accuracy(
+    spark: SparkSession, data_dir: str, *, held_out_share: float = 0.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """How often tagging by context, and the default tag, are right about words that are hidden from the lexicon.
+
+    One row per `known_tag` of the hidden words that are sung, and one with a null for all of them.
+    """
+    lexicon = read_table(spark, data_dir, "pos_lexicon")
+    is_hidden = seeded_uniform(seed, "hidden", "token") < held_out_share
+    hidden = measure(lexicon.where(is_hidden).withColumnRenamed("pos_tag", "known_tag"))
+    judged = lookup(tag_by_context(lyric_lines(spark, data_dir), lexicon.where(~is_hidden)), hidden, ["token"])
+    guesses = {"context_accuracy": F.col("pos_tag"), "default_accuracy": F.lit(tagging.DEFAULT_TAG)}
+    marked = judged.withColumns({name: (guess == F.col("known_tag")).cast("int") for name, guess in guesses.items()})
+    return marked.rollup("known_tag").agg(F.count("*").alias("n_tokens"), *(F.avg(one).alias(one) for one in guesses))
+
+
 def pos_tag_guesser(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """A part of speech guessed from its spelling for every word, also those that the lexicon lacks."""
     words = word_counts(prepared_lyrics(spark, data_dir)).select(F.col("word").alias("token"))
