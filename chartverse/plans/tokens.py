@@ -27,9 +27,11 @@ def token_vocabulary(spark: SparkSession, data_dir: str) -> Sized:
     return vocabulary.frequency_vocab(read_table(spark, data_dir, "song_tokens"))
 
 
-def encoded_blocks(spark: SparkSession, data_dir: str, **options) -> tuple[Sized, DataFrame]:
-    """The vocabulary, and the songs as blocks of its ids. `options` are those of `song_blocks`."""
-    known = token_vocabulary(spark, data_dir)
+def encoded_blocks(
+    spark: SparkSession, data_dir: str, known: Sized | None = None, **options
+) -> tuple[Sized, DataFrame]:
+    """The songs' own or a `known` vocabulary, and the songs as blocks of its ids, by `song_blocks` with `options`."""
+    known = known or token_vocabulary(spark, data_dir)
     return known, sequences.song_blocks(read_table(spark, data_dir, "song_tokens"), known, **options)
 
 

@@ -188,6 +188,11 @@ class Progress:
         filesystem.write_text(self.spark, record, json.dumps(result))
         return result
 
+    def last(self, prefix: str) -> Any:
+        """The result of the finished step whose name begins with `prefix` and sorts last, if there is one."""
+        records = filesystem.glob(self.spark, f"{self.path}/{prefix}*.json")
+        return json.loads(filesystem.read_text(self.spark, max(records))) if records else None
+
     def table(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The Parquet table of a step, which is built only once. Every attempt writes to a folder of its own."""
 
