@@ -17,6 +17,7 @@ from chartverse.functions.seeded import seeded_uniform
 from chartverse.operators.arrays import to_lists, to_matrix
 from chartverse.operators.cosine import nearest, unit
 from chartverse.operators.ordering import top_per_group
+from chartverse.operators.pruning import AngularBounds
 from chartverse.operators.sizing import Sized
 from chartverse.scratch import materialize
 from chartverse.session import parallelism
@@ -63,8 +64,8 @@ class Cells:
             yield (directions[at : at + step] @ self.centres.T).astype(np.float32)
 
 
-def fit_cells(index: Sized, k: int, recall: float, seed: int) -> Cells:
-    """Cluster a non-empty index, deep enough that queries find about the share `recall` of their `k` nearest."""
+def _cluster(index: Sized, seed: int) -> tuple[Cells, DataFrame, np.ndarray]:
+    """The cells, the stored vectors, and some random ones among them."""
     n_cells = math.isqrt(index.n_rows)
     drawn = _random_directions(index, n_cells + _TRIAL_QUERIES, seed)
     to_use_all_cores = min(parallelism(index.frame.sparkSession), math.ceil(index.n_rows / _MIN_TASK_ROWS))
@@ -75,7 +76,30 @@ def fit_cells(index: Sized, k: int, recall: float, seed: int) -> Cells:
     for _ in range(_CLUSTERING_STEPS):
         cells, sums = _assign(vectors, centres)
         centres = unit(sums + 1e-6 * centres)
-    return replace(cells, depth=_depth_needed(vectors, cells, drawn[-_TRIAL_QUERIES:], k, recall))
+    return cells, vectors, drawn[-_TRIAL_QUERIES:]
+
+
+def fit_cells(index: Sized, k: int, recall: float, seed: int) -> Cells:
+    """Cluster a non-empty index, deep enough that queries find about the share `recall` of their `k` nearest."""
+    cells, vectors, trials = _cluster(index, seed)
+    return replace(cells, depth=_depth_needed(vectors, cells, trials, k, recall))
+
+
+def bounded_cells(index: Sized, seed: int) -> tuple[Sized, np.ndarray, AngularBounds]:
+    """Cluster a non-empty index for exact search: its words stored with their `cell`, and cell sizes and bounds."""
+    cells = _cluster(index, seed)[0]
+
+    def place(vectors: pa.Array) -> pa.Array:
+        directions = unit(to_matrix(vectors))
+        homes = cells.homes(directions)
+        return pa.StructArray.from_arrays([homes, (directions * cells.centres[homes]).sum(axis=1)], ["cell", "cosine"])
+
+    placed = index.frame.withColumn("place", F.arrow_udf(place, "cell bigint, cosine double")("vector"))
+    members = materialize(placed.select("word", "vector", "place.*"))
+    sizes, rims = np.zeros(len(cells.centres), np.int64), np.ones(len(cells.centres))
+    for cell, size, rim in members.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
+        sizes[cell], rims[cell] = size, rim
+    return index.reshaped(members.drop("cosine")), sizes, AngularBounds(cells.centres, rims)
 
 
 def _random_directions(index: Sized, count: int, seed: int) -> np.ndarray:

@@ -4,25 +4,32 @@ Spark hands every task a block of queries and a block of words. The task compare
 products and returns only each query's best, so no row is ever made for a pair of words.
 """
 
-from collections.abc import Iterator, Sequence
+import itertools
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.operators.arrays import is_present, to_lists, to_matrix
-from chartverse.operators.cells import fit_cells
+from chartverse.operators.cells import bounded_cells, fit_cells
 from chartverse.operators.cosine import TIE_DECIMALS, CellSearch, ExactSearch, nearest, unit
 from chartverse.operators.ordering import top_per_group
+from chartverse.operators.pruning import AngularBounds, PrunedSearch
 from chartverse.operators.sizing import Sized, measure
+from chartverse.scratch import materialize
 from chartverse.session import parallelism
 from chartverse.sources.tables import small_table
 
 _NEIGHBORS = "array<struct<neighbor: string, cosine: double>>"
 _BLOCK_ROWS = 50_000
+# Clustering compares every word with every centre five times. It pays when there are far more queries than that.
+_QUERIES_PER_CELL = 10
 
 
 def search_index(vectors: DataFrame) -> Sized:
@@ -45,10 +52,20 @@ def _sorted_words(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return table["word"].combine_chunks(), _directions(table["vector"])
 
 
+def _compare_all(asked: pa.Table, known: pa.Table, k: int) -> pa.Array:
+    vectors, (words, directions) = asked["vector"].combine_chunks(), _sorted_words(known)
+    return _matches(vectors, words, *nearest(_directions(vectors), directions, k))
+
+
 def _search_cells(
-    probes: DataFrame, keys: Sequence[str], members: DataFrame, cell_sizes: Sequence[tuple[float, float]], k: int
+    probes: DataFrame,
+    keys: Sequence[str],
+    members: DataFrame,
+    cell_sizes: Sequence[tuple[float, float]],
+    k: int,
+    search: Callable[[pa.Table, pa.Table, int], pa.Array] = _compare_all,
 ) -> DataFrame:
-    """Per `keys`, the `k` nearest `members` that share a `cell` with one of its `probes`.
+    """Per `keys`, the `k` nearest `members` that share a `cell` with one of its `probes`, by `search` in blocks.
 
     `cell_sizes` tells about how many probes and members each cell has. Both are cut into blocks of
     bounded size, so a crowded cell becomes many tasks.
@@ -66,9 +83,7 @@ def _search_cells(
         return blocks.toDF(*blocks.columns).groupBy("cell", "probe_block", "member_block")
 
     def compare(asked: pa.Table, known: pa.Table) -> pa.Table:
-        vectors, (words, directions) = asked["vector"].combine_chunks(), _sorted_words(known)
-        matches = _matches(vectors, words, *nearest(_directions(vectors), directions, k))
-        return asked.select(list(keys)).append_column("neighbors", matches)
+        return asked.select(list(keys)).append_column("neighbors", search(asked, known, k))
 
     schema = StructType([*probes.select(*keys).schema, *StructType.fromDDL(f"neighbors {_NEIGHBORS}")])
     partial = (
@@ -113,10 +128,95 @@ def _ranked_others(found: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_words(words: DataFrame, index: Sized, k: int) -> DataFrame:
-    """For each `word` that is in the index, exactly the `k` nearest other words, with rank and cosine."""
+    """For each `word` that is in the index, exactly the `k` nearest other words, with rank and cosine.
+
+    Many queries against a large index go by `pruned_neighbors`, which gives the same rows.
+    """
+    if index.n_rows > _BLOCK_ROWS:
+        asked = measure(words.select("word"))
+        words = asked.frame
+        if asked.n_rows > _QUERIES_PER_CELL * math.isqrt(index.n_rows):
+            return pruned_neighbors(words, index, k)
     return _ranked_others(with_neighbors(_query_words(words, index), ["word"], "vector", index, k + 1), k)
 
 
+def _pruned_search(known: pa.Table, bounds: AngularBounds, k: int, compared: Accumulator) -> Callable[..., pa.Array]:
+    """A function from vectors and their floors to their `k` nearest among the `known` words, which have a `home`."""
+    known = known.sort_by("word")
+    words = known["word"].combine_chunks()
+    pruned = PrunedSearch(_directions(known["vector"]), known["home"].to_numpy(), bounds)
+
+    def search(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        before = pruned.compared
+        found, cosines = pruned.nearest(_directions(vectors), k, floors.to_numpy())
+        compared.add(pruned.compared - before)
+        is_real = cosines > -np.inf
+        matches = pa.StructArray.from_arrays([words.take(found[is_real]), cosines[is_real]], ["neighbor", "cosine"])
+        return pa.ListArray.from_arrays(np.append(0, is_real.sum(axis=1).cumsum()), matches)
+
+    return search
+
+
+def _search_shelves(
+    queries: DataFrame, members: DataFrame, sizes: np.ndarray, bounds: AngularBounds, k: int, compared: Accumulator
+) -> DataFrame:
+    """A pruned search without a broadcast. Cells are put together into *shelves* of about one block of words.
+
+    Each query first searches its own shelf for a floor, and is then sent only to the shelves that may reach it.
+    """
+    shelf_of = (np.cumsum(sizes) - sizes) // max(_BLOCK_ROWS // 2, 1)
+    shelf_sizes = np.bincount(shelf_of, sizes)
+    own_shelf = F.lit(shelf_of)[F.col("home").cast("int")]
+
+    def search(asked: pa.Table, known: pa.Table, k: int) -> pa.Array:
+        return _pruned_search(known, bounds, k, compared)(asked["vector"], asked["floor"])
+
+    def on_shelves(probes: DataFrame) -> DataFrame:
+        probes = materialize(probes)
+        n_probes = dict(probes.groupBy("cell").count().collect())
+        loads = [(n_probes.get(shelf, 0), size) for shelf, size in enumerate(shelf_sizes)]
+        return _search_cells(probes, ["word"], members.withColumn("cell", own_shelf), loads, k, search)
+
+    def shelves_to_search(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        directions, floors, shelves = _directions(vectors), floors.to_numpy(), []
+        for rows in bounds.groups(len(floors)):
+            is_open = bounds.ceilings(directions[rows])[1] >= floors[rows, None]
+            shelves += [np.unique(shelf_of[cells]) for cells in is_open]
+        return pa.array(shelves, pa.list_(pa.int64()))
+
+    nearby = on_shelves(queries.withColumn("cell", own_shelf))
+    floor = F.coalesce(F.get("neighbors.cosine", k - 1), "floor")
+    floored = queries.join(nearby, "word").select("word", "vector", floor.alias("floor"))
+    shelves = F.arrow_udf(shelves_to_search, "array<bigint>")("vector", "floor")
+    return on_shelves(floored.withColumn("cell", F.explode(shelves)))
+
+
+def pruned_neighbors(
+    words: DataFrame, index: Sized, k: int, seed: int = DEFAULT_SEED, compared: Accumulator | None = None
+) -> DataFrame:
+    """Exactly the rows of `nearest_words`, without opening the cells that `pruning` rules out.
+
+    The saving grows with how clustered the vectors are. Tasks add the pairs that they compare to `compared`.
+    """
+    if not index.n_rows:
+        return nearest_words(words, index, k)
+    context = words.sparkSession.sparkContext
+    (members, sizes, bounds), compared = bounded_cells(index, seed), compared or context.accumulator(0)
+    members = members.select("word", "vector", "cell AS home")
+    queries = measure(members.frame.join(words, "word", "left_semi").withColumn("floor", F.lit(-1.0)))
+    if not members.is_small:
+        return _ranked_others(_search_shelves(queries.frame, members.frame, sizes, bounds, k + 1, compared), k)
+    shared = context.broadcast(members.to_arrow())
+
+    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return itertools.starmap(_pruned_search(shared.value, bounds, k + 1, compared), batches)
+
+    # Queries of one cell open the same cells, and so share their matrix products.
+    n_tasks = max(parallelism(words.sparkSession), queries.n_rows // (4 * _BLOCK_ROWS))
+    together = queries.frame.repartitionByRange(n_tasks, "home", "word").sortWithinPartitions("home")
+    return _ranked_others(together.withColumn("neighbors", F.arrow_udf(search, _NEIGHBORS)("vector", "floor")), k)
+
+
 def approximate_neighbors(
     words: DataFrame, index: Sized, k: int, recall: float = 0.97, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -28,6 +28,7 @@ __all__ = [
     "similar_word_replacements",
     "song_tokens_build",
     "vocabulary_coverage_by_decade",
+    "word_neighbor_graph",
 ]
 
 
@@ -63,6 +64,12 @@ def nearest_words(spark: SparkSession, data_dir: str, *, k: int = NEIGHBORS) ->
     return search.nearest_words(words, word_index(spark, data_dir), k)
 
 
+def word_neighbor_graph(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The most similar words for every word that has a vector, found exactly but without comparing all pairs."""
+    index = word_index(spark, data_dir)
+    return search.pruned_neighbors(index.frame, index, k)
+
+
 def approx_nearest_words(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Similar words for every word of the lyrics, trading a little recall for far fewer comparisons."""
     return search.approximate_neighbors(_word_counts(spark, data_dir), word_index(spark, data_dir), k)

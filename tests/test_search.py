@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from chartverse.operators import cosine, search
+from chartverse.operators.pruning import AngularBounds, PrunedSearch
 from chartverse.plans import words
 from chartverse.session import MAX_BROADCAST_BYTES
 from chartverse.sources.tables import read_table
@@ -110,3 +111,46 @@ def test_jitter_depends_on_the_seed_and_on_nothing_else(spark, awkward_dir):
         assert_same_rows(words.jittered_words(spark, awkward_dir, variance=2.0), expected)
     other = words.jittered_words(spark, awkward_dir, variance=2.0, seed=1).collect()
     assert not any(row.noisy_vector and row in expected for row in other)
+
+
+def clustered(n_words: int, n_clusters: int, spread: float) -> np.ndarray:
+    """Vectors around random directions, a tenth of them all the same."""
+    draw = np.random.default_rng(n_words)
+    vectors = draw.normal(size=(n_clusters, 12))[draw.integers(n_clusters, size=n_words)]
+    vectors += draw.normal(0, spread, vectors.shape)
+    vectors[::10] = vectors[0]
+    return vectors.astype(np.float32).astype(float)
+
+
+@pytest.mark.parametrize("spread, k", [(0.2, 6), (3.0, 6), (0.2, 700)])
+def test_no_bound_ever_hides_a_neighbour(spread, k):
+    directions = cosine.unit(clustered(3000, 30, spread))
+    centres = directions[:50]
+    cells = (directions @ centres.T).astype(np.float32).argmax(axis=1)
+    rims = np.array([(directions[cells == cell] @ centre).min(initial=1) for cell, centre in enumerate(centres)])
+    bounds, all_cosines = AngularBounds(centres, rims), directions[:200] @ directions.T
+    assert (all_cosines < bounds.ceilings(directions[:200])[1][:, cells]).all()
+    found, _ = PrunedSearch(directions, cells, bounds).nearest(directions[:200], k, np.full(200, -1.0))
+    assert (found == np.argsort(-all_cosines.round(9), axis=1, kind="stable")[:, :k]).all()
+
+
+@pytest.mark.parametrize("limits", ["spark", "at_scale"])
+def test_pruning_gives_the_rows_of_all_pairs_from_a_fraction_of_them(spark, request, tmp_path, monkeypatch, limits):
+    request.getfixturevalue(limits)
+    monkeypatch.setattr(search, "_BLOCK_ROWS", 500)
+    data_dir = write_tables(tmp_path, word_vectors=[(f"w{n}", row) for n, row in enumerate(clustered(6000, 40, 0.2))])
+    vectors, index, compared = Vectors(data_dir), words.word_index(spark, data_dir), spark.sparkContext.accumulator(0)
+    cosines = vectors.units @ vectors.units.T - 9 * np.eye(6000)
+    expected = [
+        (word, rank, vectors.words[other], float(own[other]))
+        for word, own in zip(vectors.words, cosines)
+        for rank, other in enumerate(np.argsort(-own.round(9), kind="stable")[:3], 1)
+    ]
+    assert_same_rows(search.pruned_neighbors(index.frame, index, 3, compared=compared), expected)
+    assert 0 < compared.value < 6000**2 / 8
+
+
+def test_the_neighbour_graph_of_few_or_no_words(spark, tmp_path):
+    few = write_tables(tmp_path / "few", word_vectors=[("a", [1.0, 0.0]), ("b", [-1.0, 0.0]), ("zero", [0.0, 0.0])])
+    assert_same_rows(words.word_neighbor_graph(spark, few), [("a", 1, "b", -1.0), ("b", 1, "a", -1.0)])
+    assert words.word_neighbor_graph(spark, write_tables(tmp_path / "none", word_vectors=[])).isEmpty()
