@@ -4,12 +4,15 @@ One iteration is one Spark job. Tasks work out the topic mixtures of their songs
 each term is credited to each topic; a `groupBy` on the term then gives the next model. Every song
 counts in every iteration, and nothing is drawn per partition, so the fit is the same on any cluster
 up to the order of floating-point sums.
+
+Mixtures start anew in every iteration, so the topics' variational weights are the whole state of a fit. Saved
+after each iteration, they let a stopped fit go on exactly, and those of an earlier fit give a new one a warm start.
 """
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,11 @@ from chartverse.operators.arrays import to_lists, to_matrix
 from chartverse.operators.joins import lookup
 from chartverse.operators.sequences import collect_in_order
 from chartverse.operators.sizing import Sized, measure
-from chartverse.operators.topics import relative_importance, term_weights
+from chartverse.operators.topics import numbered_topics, relative_importance, term_weights
 from chartverse.operators.vocabulary import encode_tokens, number_entries
+from chartverse.scratch import materialize
+from chartverse.sources.stores import Progress
+from chartverse.sources.tables import write_table
 
 N_TOPICS = 40
 
@@ -147,8 +153,8 @@ class TopicModel:
 
         return matrix.mapInArrow(infer, _MIXTURES)
 
-    def refined(self, matrix: DataFrame) -> "TopicModel":
-        """The model after one more iteration over all songs."""
+    def refined(self, matrix: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> "TopicModel":
+        """The model after one more iteration over all songs, with its terms stored by `keep`."""
         matrix, terms_of, shared = _with_weights(matrix, self.terms)
         n_topics, prior, steps, expect = len(self.totals), self.prior, self.mixture_steps, self._expected_weights()
 
@@ -172,13 +178,17 @@ class TopicModel:
             credit = to_lists(sums[:, :-1].ravel(), len(ids))
             yield pa.record_batch([ids, credit, sums[:, -1]], ["token_id", "credit", "fit"])
 
-        partial = matrix.drop("song_id").mapInArrow(credit_terms, "token_id int, credit array<double>, fit double")
+        credits = matrix.drop("song_id").mapInArrow(credit_terms, "token_id int, credit array<double>, fit double")
         weights = F.expr(_per_topic(f"sum(credit[{{}}]) + {prior!r}D", n_topics)).alias("weights")
-        terms = _stored_terms(partial.groupBy("token_id").agg(weights, F.sum("fit").alias("fit")), n_topics)
+        terms = _stored_terms(credits.groupBy("token_id").agg(weights, F.sum("fit").alias("fit")), n_topics, keep)
         if shared:
             shared.destroy()
         return replace(self, terms=terms, totals=terms.metrics["totals"], history=(*self.history, terms.metrics["fit"]))
 
+    def has_converged(self, tolerance: float) -> bool:
+        """Whether the last iteration gained at most the share `tolerance` of the log-likelihood."""
+        return len(self.history) > 1 and self.history[-1] - self.history[-2] <= tolerance * abs(self.history[-1])
+
     def topic_terms(self, vocabulary: Sized) -> DataFrame:
         """The model as a long table of `topic_id`, `term` and `weight`."""
         named = self.terms.frame.join(vocabulary.hinted(), "token_id")
@@ -199,8 +209,8 @@ def _add_by_term(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.
     return ids, total
 
 
-def _stored_terms(terms: DataFrame, n_topics: int) -> Sized:
-    return measure(terms, totals=_per_topic("coalesce(sum(weights[{}]), 0D)", n_topics), fit="sum(fit)")
+def _stored_terms(terms: DataFrame, n_topics: int, keep: Callable[[DataFrame], DataFrame] = materialize) -> Sized:
+    return measure(terms, keep, totals=_per_topic("coalesce(sum(weights[{}]), 0D)", n_topics), fit="sum(fit)")
 
 
 def _first_terms(matrix: DataFrame, vocabulary: Sized, n_topics: int, seed: int) -> Sized:
@@ -222,6 +232,25 @@ def _first_terms(matrix: DataFrame, vocabulary: Sized, n_topics: int, seed: int)
     return _stored_terms(terms, n_topics)
 
 
+def _earlier_terms(topic_terms: DataFrame, vocabulary: Sized, n_topics: int) -> Sized:
+    """The weights of an earlier fit under this vocabulary's ids. Terms that it lacks start at the prior."""
+    topics = numbered_topics(topic_terms)
+    if topics.n_rows != n_topics:
+        raise ValueError(f"A fit of {n_topics} topics cannot start from one of {topics.n_rows}.")
+    placed = lookup(topic_terms, topics, ["topic_id"]).selectExpr("position AS topic_id", "term", "weight")
+    numbers = F.sequence(F.lit(0), F.lit(n_topics - 1))
+    terms = vocabulary.frame.join(term_weights(placed, numbers), F.col("token") == F.col("term"), "left")
+    weights = F.transform(numbers, lambda topic: F.greatest(F.get("weights", topic), F.lit(1 / n_topics)))
+    return _stored_terms(terms.select("token_id", weights.alias("weights"), F.lit(-np.inf).alias("fit")), n_topics)
+
+
+def _refined_and_saved(model: TopicModel, matrix: DataFrame, state: Progress) -> TopicModel:
+    step = f"iteration-{len(model.history) + 1:06d}"
+    model = model.refined(matrix, partial(write_table, path=f"{state.path}/{step}"))
+    state.once(step, lambda: [step, model.terms.n_rows, model.terms.n_bytes, model.totals, model.history])
+    return model
+
+
 def fit_topics(
     matrix: DataFrame,
     vocabulary: Sized,
@@ -230,17 +259,28 @@ def fit_topics(
     tolerance: float = TOLERANCE,
     mixture_steps: int = MIXTURE_STEPS,
     seed: int = DEFAULT_SEED,
+    state: Progress | None = None,
+    warm_start: DataFrame | None = None,
 ) -> TopicModel:
     """Fit topics to a stored `doc_term_matrix`, with both priors at 1 / `n_topics`.
 
     The fit stops once an iteration improves the tokens' log-likelihood by less than `tolerance` of it. The
     number of iterations is logged, as a warning if `max_iterations` ended the fit before that.
+
+    With a `state`, every iteration is saved there and the fit goes on after the last one saved; only that one is
+    read again. A new fit starts from the `topic_terms` given as `warm_start`, or else from random songs.
     """
-    terms = _first_terms(matrix, vocabulary, n_topics, seed)
-    model, converged = TopicModel(terms, terms.metrics["totals"], 1 / n_topics, mixture_steps), not vocabulary.n_rows
-    while not converged and len(model.history) < max_iterations:
-        before, model = model.terms.metrics["fit"], model.refined(matrix)
-        converged = model.history[-1] - before <= tolerance * abs(model.history[-1])
+    if saved := state and state.last("iteration-"):
+        step, n_rows, n_bytes, totals, history = saved
+        terms = Sized(matrix.sparkSession.read.parquet(f"{state.path}/{step}"), n_rows, n_bytes, {"totals": totals})
+    elif warm_start is not None:
+        terms, history = _earlier_terms(warm_start, vocabulary, n_topics), ()
+    else:
+        terms, history = _first_terms(matrix, vocabulary, n_topics, seed), ()
+    model = TopicModel(terms, terms.metrics["totals"], 1 / n_topics, mixture_steps, tuple(history))
+    while vocabulary.n_rows and not model.has_converged(tolerance) and len(model.history) < max_iterations:
+        model = _refined_and_saved(model, matrix, state) if state else model.refined(matrix)
+    converged = model.has_converged(tolerance) or not vocabulary.n_rows
     level, outcome = (logging.INFO, "converged") if converged else (logging.WARNING, "had not converged")
     logging.getLogger(__name__).log(level, "The topics %s after %d iterations.", outcome, len(model.history))
     return model

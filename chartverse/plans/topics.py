@@ -15,7 +15,9 @@ from chartverse.plans.tokens import bag_of_words, token_vocabulary
 from chartverse.scratch import materialize, new_folder, store
 from chartverse.session import run_together
 from chartverse.sources.csv_tables import scan_written_csv, write_csv
-from chartverse.sources.tables import read_table, small_table, write_table
+from chartverse.sources.filesystem import fingerprint
+from chartverse.sources.stores import Progress
+from chartverse.sources.tables import read_table, small_table, table_path, write_table
 
 __all__ = [
     "song_topic_inference",
@@ -57,15 +59,23 @@ def topic_model_build(
     tolerance: float = TOLERANCE,
     mixture_steps: int = MIXTURE_STEPS,
     seed: int = DEFAULT_SEED,
+    warm_start: str = "",
 ) -> DataFrame:
     """Fit topics to the songs and store their weights as `topic_terms.parquet` and as the CSV `topic_matrix`.
 
     Also writes the `bag_of_words`, the `topic_descriptions`, the `model_stats`, and the log-likelihood at
-    every iteration as `fit_history`.
+    every iteration as `fit_history`. Iterations are saved in `fit_state`, so a fit that was stopped, or is given
+    more iterations, goes on after the last. Other songs or settings begin a new fit.
+
+    `warm_start` names another folder with the `topic_terms` of an earlier fit. Starting from those takes fewer
+    iterations after songs were added, and keeps the topics in their order, so that their labels stay usable.
     """
     out_dir = out_dir or new_folder(spark, "topic_model_build")
     bag = write_table(bag_of_words(spark, data_dir), f"{out_dir}/bag_of_words")
-    fit = _fit(bag, n_topics, max_iterations, tolerance, mixture_steps, seed)
+    inputs = [table_path(data_dir, "song_tokens"), *[table_path(warm_start, "topic_terms")] * bool(warm_start)]
+    state = Progress(spark, f"{out_dir}/fit_state/{fingerprint(spark, *inputs)}-{n_topics}-{mixture_steps}-{seed}")
+    earlier = read_table(spark, warm_start, "topic_terms") if warm_start else None
+    fit = _fit(bag, n_topics, max_iterations, tolerance, mixture_steps, seed, state, earlier)
     history = small_table(spark, list(enumerate(fit.history, 1)), "iteration int, log_likelihood double")
     terms, mixtures, _ = run_together(
         spark,
