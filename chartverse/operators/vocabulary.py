@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartverse.functions.text import MARKERS, PLACEHOLDER, words_of
+from chartverse.operators.heavy_hitters import HeavyHitters
 from chartverse.operators.joins import lookup
 from chartverse.operators.ordering import Order, top_per_group, with_positions
 from chartverse.operators.sizing import Sized, measure
@@ -63,17 +64,17 @@ def ranked_words(counts: DataFrame, size: int = KEPT_WORDS) -> DataFrame:
 def frequent_words(prepared: DataFrame, k: int = KEPT_WORDS, error: float = 5e-5) -> DataFrame:
     """The `k` commonest words, in one pass, with counts that are short by at most `error` times all occurrences.
 
-    Each task sends only its 1 / `error` commonest words, or `k` if that is more, instead of all that it has
-    seen. A word that it leaves out makes up less than the share `error` of its text.
+    Each task holds and sends one `HeavyHitters` summary of 1 / `error` words, or `k` if that is more, however many
+    it sees. Spark adds the summaries up by word.
     """
-    n_sent = max(k, math.ceil(1 / error))
+    capacity = max(k, math.ceil(1 / error))
 
     def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = [pc.split_pattern(batch["prepped"], " ").flatten().value_counts() for batch in batches]
-        if counts:
-            totals = pa.table(pa.chunked_array(counts)).group_by("values").aggregate([("counts", "sum")])
-            words = totals.rename_columns(["word", "n"]).filter(pc.field("word") != "")
-            yield from words.sort_by([("n", "descending"), ("word", "ascending")])[:n_sent].to_batches()
+        summary = HeavyHitters.of(pa.array([], pa.string()), capacity)
+        for batch in batches:
+            words = pc.split_pattern(batch["prepped"], " ").flatten()
+            summary = summary.merged(HeavyHitters.of(words.filter(pc.not_equal(words, "")), capacity))
+        yield from summary.counters.select(["word", "n"]).to_batches()
 
     sent = prepared.select("prepped").mapInArrow(commonest, "word string, n bigint")
     top = measure(sent.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(k))

@@ -3,9 +3,13 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chartverse.operators.heavy_hitters import HeavyHitters
 from chartverse.operators.vocabulary import frequent_words, word_counts
 from chartverse.plans import content, words
 from tests.support import assert_same_rows, defined_rows, table_rows, write_tables
@@ -85,3 +89,15 @@ def test_a_word_never_learns_from_its_own_tag(spark, tmp_path):
 def test_a_lexicon_of_one_word_still_gives_every_word_a_tag(spark, tmp_path):
     data_dir = write_tables(tmp_path, pos_lexicon=[("go", "VB")], stored_lyrics=[("song", "🎵")])
     assert_same_rows(content.pos_tag_guesser(spark, data_dir), [("go", "VB", "VB"), ("🎵", None, "VB")])
+
+
+@given(st.lists(st.lists(st.text("abc", max_size=3)), min_size=1), st.integers(1, 9), st.randoms())
+@settings(deadline=None)
+def test_summaries_merged_in_any_order_keep_their_size_and_their_error(parts, capacity, draw):
+    summaries = [HeavyHitters.of(pa.array(part, pa.string()), capacity) for part in parts]
+    while len(summaries) > 1:
+        summaries.append(summaries.pop(draw.randrange(len(summaries))).merged(summaries.pop()))
+    (summary,), counts = summaries, Counter(sum(parts, []))
+    kept = dict(zip(*summary.counters.select(["word", "n"]).to_pydict().values()))
+    assert len(kept) == min(capacity, len(counts)) and (capacity + 1) * summary.shortfall <= counts.total()
+    assert all(0 <= n - kept.get(word, 0) <= summary.shortfall for word, n in counts.items())
