@@ -14,6 +14,7 @@ from chartverse.operators.topics import move_labels
 from chartverse.plans import generation, language, topics, words
 from chartverse.scratch import new_folder
 from chartverse.session import run_together
+from chartverse.sources.filesystem import fingerprint
 from chartverse.sources.stores import Progress
 from chartverse.sources.tables import check_schema, read_table, table_path, write_table
 
@@ -37,13 +38,14 @@ def lyrics_to_songs_run(
 
     Each label of a stored topic moves to the most similar new topic, so that nobody has to name them again.
     The generators accept both folders as `model_dir` and `topics_dir`. A restart goes on at the first
-    unfinished stage.
+    unfinished stage, and is refused if an input file has changed.
     """
     out_dir = out_dir or new_folder(spark, "lyrics_to_songs_run")
     run_together(spark, *(partial(check_schema, spark, data_dir, name) for name in INPUTS))
     fitting = {"n_topics": n_topics, "max_iterations": max_iterations, "tolerance": tolerance, "seed": seed}
     progress, topics_dir = Progress(spark, f"{out_dir}/_progress"), f"{out_dir}/topics"
-    progress.require_same(input=data_dir, length=length, **fitting)
+    files = fingerprint(spark, *(table_path(data_dir, name) for name in INPUTS))
+    progress.require_same(input=data_dir, input_files=files, length=length, **fitting)
 
     def build_tokens() -> None:
         words.song_tokens_build(spark, data_dir, out_dir)
