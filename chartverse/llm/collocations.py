@@ -20,7 +20,7 @@ from chartverse.llm.documents import whole_text
 from chartverse.llm.groups import settle
 from chartverse.llm.word_stream import AFTER, REST, WordStream, word_stream
 from chartverse.operators.joins import lookup
-from chartverse.operators.ordering import top_per_group, with_positions
+from chartverse.operators.ordering import with_positions
 from chartverse.operators.sizing import Sized, measure
 from chartverse.scratch import materialize
 from chartverse.sources.tables import small_table
@@ -119,9 +119,9 @@ def mine_collocations(
         phrases = batch.frame.select("position", "word_ids").toArrow().sort_by("position")["word_ids"]
         found = stream.surroundings(phrases.combine_chunks(), max_words)
 
-        contenders = best.drop("rank").unionByName(_survivors(batch, found, cover_percent))
-        ranked = measure(top_per_group(contenders, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top_k, "rank"))
-        best = ranked.frame.withColumn("rank", F.col("rank").cast("bigint")).select(*best.columns)
+        contenders = measure(best.drop("rank").unionByName(_survivors(batch, found, cover_percent)))
+        ranked = with_positions(contenders, [F.desc("score"), F.desc("a"), "phrase"], by=["lang"])
+        best = ranked.frame.withColumn("rank", F.col("position") + 1).where(F.col("rank") <= top_k).select(best.columns)
 
         to_beat = ranked.reshaped(best.where(F.col("rank") == top_k).select("lang", "score"))
         waiting = queue.where(F.col("position") >= batch_size).select(*frontier.frame.columns)

@@ -2,6 +2,9 @@
 
 Texts are cut into words once. Each block numbers its own words, Spark counts and numbers the frequent words of
 each language, and a join turns the blocks' numbers into those ids. So no vocabulary has to fit into a task.
+
+Most neighbours of a phrase are rare, and a row for each would outweigh the corpus. So tasks deal their counts
+into buckets, whose number grows with the corpus, and shuffle each bucket as one compressed value.
 """
 
 from collections import defaultdict
@@ -13,28 +16,39 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.llm.characters import chunked_udf, chunks, count_values, returning_memory
+from chartverse.llm.characters import chunked_udf, chunks, count_values, returning_memory, scramble
 from chartverse.operators.joins import lookup
 from chartverse.operators.ordering import with_positions
 from chartverse.operators.sizing import Sized, measure
 from chartverse.scratch import materialize, store_long_rows
+from chartverse.session import shuffle_partitions
 
 # The characters that no phrase reaches across.
 PIECE_ENDS = ".,;:!?\n\v\f\r"
 
 # What a row of `WordStream.surroundings` counts.
-BEFORE, AFTER, REST = range(3)
+BEFORE, AFTER, REST = _SIDES = range(3)
 
 _FOLDED = bytes.maketrans((ascii_uppercase + PIECE_ENDS).encode(), (ascii_lowercase + "." * len(PIECE_ENDS)).encode())
-_ID = np.dtype("<i4")
+_ID, _LONG = np.dtype("<i4"), np.dtype("<i8")
 _GAP = -1
 _BLOCK_BYTES = 2**22
 _KEYS_AT_ONCE = 2**22
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Small integers, compressed by bytes of equal significance."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(kind.itemsize, -1).T.flatten().view(kind)
+
+
 def _block(lang: str, texts: list[bytes]) -> pa.RecordBatch:
     """Texts of one language as the `codes` of their words. A full stop stands at both ends of every piece."""
     spaced = b".".join([b"", *texts, b""]).translate(_FOLDED).replace(b".", b" . ").strip()
@@ -43,7 +57,7 @@ def _block(lang: str, texts: list[bytes]) -> pa.RecordBatch:
     # The full stop comes first, and is no word.
     words, counts = coded.dictionary[1:], np.bincount(codes)[1:]
     lists = [pa.ListArray.from_arrays([0, len(words)], values) for values in (words, counts)]
-    columns = [pa.array([lang]), pa.array([counts.sum()]), *lists, pa.array([codes.tobytes()])]
+    columns = [pa.array([lang]), pa.array([counts.sum()]), *lists, pa.array([_packed(codes)])]
     return pa.record_batch(columns, ["lang", "n", "words", "counts", "codes"])
 
 
@@ -61,7 +75,7 @@ def _as_ids(blocks: pa.Array, frequent: pa.Array) -> pa.Array:
     """Each block's codes as word ids, with one gap for every stretch of piece ends and rare words."""
     encoded = []
     for block, listed in zip(blocks, frequent):
-        codes = np.frombuffer(block.as_buffer(), _ID)
+        codes = _unpacked(block.as_py(), _ID)
         id_of = np.full(codes.max() + 1, _GAP, _ID)
         id_of[listed.values.field("place").to_numpy() + 1] = listed.values.field("word_id").to_numpy()
         ids = id_of[codes]
@@ -102,20 +116,14 @@ class _Trie:
             yield starts, nodes
 
 
-def _counted(side: int, phrases: np.ndarray, items: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    keys = (column.astype(np.int32) for column in (phrases, np.full(len(counts), side), items))
-    return pa.record_batch([*keys, counts], ["position", "side", "item", "count"])
-
-
-def _flushed(neighbours: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    while neighbours:
-        side, pairs = neighbours.popitem()
-        pairs, counts = count_values(np.concatenate(pairs))
-        yield from pa.table(_counted(side, pairs >> 32, pairs & 0xFFFFFFFF, counts)).to_batches(2**16)
+def _key(phrases: np.ndarray, side: int, items: np.ndarray) -> np.ndarray:
+    """What is counted, as one integer; negative for no phrase or a gap."""
+    return _pair(phrases * len(_SIDES) + side, items)
 
 
-def _count_surroundings(trie: _Trie, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals, neighbours = [np.zeros(len(pairs), np.int64) for pairs in trie.levels], defaultdict(list)
+def _count_surroundings(trie: _Trie, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """A bounded number of ascending keys at a time, and their counts."""
+    totals, keys = [np.zeros(len(pairs), np.int64) for pairs in trie.levels], []
     for batch in batches:
         for rows in chunks(batch["ids"], _BLOCK_BYTES // 4):
             ids = np.frombuffer(b"".join(batch["ids"][rows].to_pylist()), _ID)
@@ -124,15 +132,37 @@ def _count_surroundings(trie: _Trie, max_words: int, batches: Iterator[pa.Record
                 if level + 1 < max_words:
                     phrases = trie.phrase_at[level][nodes]
                     for side, offset in [(AFTER, level + 1), (BEFORE, -1)] if level else [(AFTER, 1)]:
-                        pairs = _pair(phrases, ids[starts + offset])
-                        neighbours[side].append(pairs[pairs >= 0])
-            if sum(len(pairs) for parts in neighbours.values() for pairs in parts) >= _KEYS_AT_ONCE:
-                yield from _flushed(neighbours)
-    yield from _flushed(neighbours)
+                        found = _key(phrases, side, ids[starts + offset])
+                        keys.append(found[found >= 0])
+            if sum(map(len, keys)) >= _KEYS_AT_ONCE:
+                yield count_values(np.concatenate(keys))
+                keys = []
+    if keys:
+        yield count_values(np.concatenate(keys))
     for level, counts in enumerate(totals):
         paths = np.flatnonzero((trie.skipped > 0) & (trie.depths == level + 1))
         paths = paths[counts[trie.nodes[paths]] > 0]
-        yield _counted(REST, trie.owners[paths], trie.skipped[paths], counts[trie.nodes[paths]])
+        yield _key(trie.owners[paths], REST, trie.skipped[paths]), counts[trie.nodes[paths]]
+
+
+def _dealt(keys: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Per bucket, the steps between its ascending keys, and then their counts."""
+    buckets = (scramble(keys.view(np.uint64)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    order = buckets.argsort(kind="stable")
+    used, sizes = count_values(buckets)
+    parts = np.split(order, np.cumsum(sizes))[:-1]
+    packed = [_packed(np.append(np.diff(keys[part], prepend=0), counts[part])) for part in parts]
+    return pa.record_batch([used.astype(np.int64), pa.array(packed, pa.binary())], ["bucket", "counts"])
+
+
+def _summed(bucket: pa.Table, min_count: int) -> pa.Table:
+    parts = [_unpacked(packed, _LONG).reshape(2, -1) for packed in bucket["counts"].to_pylist()]
+    numbers, keys = pd.factorize(np.concatenate([steps.cumsum() for steps, _ in parts]))
+    totals = np.zeros(len(keys), np.int64)
+    np.add.at(totals, numbers, np.concatenate([counts for _, counts in parts]))
+    keys, totals = keys[totals >= min_count], totals[totals >= min_count]
+    positions, sides = np.divmod(keys >> 32, len(_SIDES))
+    return pa.table({"position": positions, "side": sides, "item": keys.astype(np.int32), "count": totals})
 
 
 @dataclass(frozen=True)
@@ -153,11 +183,19 @@ class WordStream:
         A row has the phrase's `position` in the list, and the `count` of: the phrase with the word `item` on the
         `side` `BEFORE` or `AFTER` it, up to `max_words` in all; or of its `REST` after `item` words.
         """
-        shared = self.blocks.sparkSession.sparkContext.broadcast(_Trie(phrases))
-        count = returning_memory(lambda batches: _count_surroundings(shared.value, max_words, batches))
-        partial = self.blocks.mapInArrow(count, "position int, side int, item int, count bigint")
-        summed = partial.groupBy("position", "side", "item").agg(F.sum("count").alias("count"))
-        counted = materialize(summed.where(F.col("count") >= self.min_count))
+        spark, min_count = self.blocks.sparkSession, self.min_count
+        shared = spark.sparkContext.broadcast(_Trie(phrases))
+        n_buckets = max(4 * shuffle_partitions(spark), 2 * self.totals.metrics["n_words"] // _KEYS_AT_ONCE)
+
+        @returning_memory
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_dealt(*found, n_buckets) for found in _count_surroundings(shared.value, max_words, batches))
+
+        def add_up(bucket: pa.Table) -> pa.Table:
+            return _summed(bucket, min_count)
+
+        buckets = self.blocks.mapInArrow(count, "bucket bigint, counts binary").groupBy("bucket")
+        counted = materialize(buckets.applyInArrow(add_up, "position bigint, side bigint, item int, count bigint"))
         shared.unpersist()
         return counted
 
@@ -178,5 +216,5 @@ def word_stream(texts: DataFrame, min_count: int) -> WordStream:
     listed = frequent.groupBy("block").agg(F.collect_list(F.struct("place", "word_id")).alias("frequent"))
     paired = blocks.select("block", "codes").join(listed.hint("merge"), "block")
     encoded = paired.select(chunked_udf(_as_ids, "binary")("codes", "frequent").alias("ids"))
-    totals = measure(blocks.groupBy("lang").agg(F.sum("n").alias("n")))
+    totals = measure(blocks.groupBy("lang").agg(F.sum("n").alias("n")), n_words="sum(n)")
     return WordStream(store_long_rows(encoded, "word-ids"), totals, vocabulary, min_count)

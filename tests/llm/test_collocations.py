@@ -93,7 +93,8 @@ def test_nothing_frequent_gives_no_rows(spark, rows):
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
-    cases = [(10**16 - 1, 10**17 - 1, 10**16, 10**17 - 1), (3**33, 9 * 10**16 + 7, 3**33 + 1, 7**19), (100, 10**15, 101, 103)]
+    cases = [(10**16 - 1, 10**17 - 1, 10**16, 10**17 - 1), (3**33, 9 * 10**16 + 7, 3**33 + 1, 7**19)]
+    cases.append((100, 10**15, 101, 103))
     scores = spark.range(1).select(*(cut_score(*map(F.lit, case)) for case in cases)).first()
     assert list(scores) == [1000 * a * n // (left * right) for a, n, left, right in cases]
 
