@@ -25,8 +25,6 @@ RECORD_BYTES = 8
 
 _TEXT_BITS, _COPY_BITS = 38, 24
 _PIECES_PER_SHARD, _MAX_PIECES, _SAMPLES_PER_PIECE = 16, 1024, 16
-# Copies of one text are parted only if together they fill more than this share of a shard.
-_MAX_WHOLE_GROUP = 0.1
 
 
 @dataclass(frozen=True)
@@ -46,7 +44,8 @@ class Sharding:
     def write(self, docs: DataFrame, path: str) -> None:
         """Write the documents to the new folders `path/shard=<n>`, whose files hold them in slot order.
 
-        A large shard is written by many tasks; its files are in order when sorted by name.
+        A large shard is written by many tasks; its files are in order when sorted by name. A column `shard`
+        of the documents is replaced.
         """
         key = _key(self.seed)
         placed = docs.withColumn("shard", let(key, lambda bound: range_number(bound, self.splitters)))
@@ -58,9 +57,10 @@ def plan_shards(docs: DataFrame, n_shards: int, *, tolerance: float = 0.005, see
     """Choose `n_shards` key ranges of near-equal size. A row's size is its text's UTF-8 bytes plus 8.
 
     Every boundary lies within `tolerance` of a shard's size from its ideal place, unless a single
-    document or a small group of equal texts lies across that place; these go whole to the nearer shard.
-    Shards may thus be empty beside a huge document, or if there are few rows. Rows with the same text
-    and the same or no `doc_id` share a key and so a shard, in which each has its own slot.
+    document or a group of equal texts lies across that place; these go whole to the nearer shard. Only a group
+    that by itself outweighs a shard is parted. Shards may be empty beside a huge document, or if there are few
+    rows, and all are for an empty table. Rows with the same text and the same or no `doc_id` share a key and so
+    a shard, in which each has its own slot.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -110,7 +110,7 @@ def _has_one_text(span: Row) -> bool:
 def _may_be_cut(span: Row, quota: float, parted_texts: set[int]) -> bool:
     if not _has_one_text(span):
         return True
-    return span.low < span.high and (span.size > _MAX_WHOLE_GROUP * quota or span.low >> _COPY_BITS in parted_texts)
+    return span.low < span.high and (span.size > quota or span.low >> _COPY_BITS in parted_texts)
 
 
 def _holds_a_boundary(span: Row, start: int, quota: float, tolerance: float) -> bool:

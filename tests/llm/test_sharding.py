@@ -1,11 +1,13 @@
 """Shards: near-equal bytes, gapless slots, and files that agree with the manifest."""
 
+import itertools
 import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from chartverse.llm import jobs
 from chartverse.llm.sharding import plan_shards
@@ -57,3 +59,14 @@ def test_odd_rows_and_an_empty_table(spark):
     manifest = plan_shards(with_clashes(documents(spark, ODD_ROWS)), 24).manifest().collect()
     assert by_shard(manifest, ODD_ROWS).keys() <= set(range(24))
     assert plan_shards(documents(spark, []), 24).manifest().collect() == []
+
+
+@pytest.mark.parametrize("n_groups", [31, 120])
+def test_groups_that_fit_a_shard_go_whole_to_the_one_that_holds_their_middle(spark, n_groups):
+    rows = [(n, prose(n % n_groups, 30)) for n in range(20 * n_groups)]
+    shards = by_shard(plan_shards(documents(spark, rows), 24).manifest().collect(), rows)
+    in_order = [row for number in sorted(shards) for row in shards[number]]
+    groups = [list(members) for _, members in itertools.groupby(in_order, lambda row: row.text_crc32)]
+    sizes = np.array([sum(row.size for row in members) for members in groups])
+    expected = (sizes.cumsum() - sizes / 2) * 24 // sizes.sum()
+    assert len(groups) == n_groups and [{row.shard for row in members} for members in groups] == [{n} for n in expected]
