@@ -41,6 +41,8 @@ def _apply_defaults(spark: SparkSession) -> None:
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Lets a merge join rely on the order in which a bucketed table is stored.
+        "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, 2 * parallelism(spark))),
     }
     if is_local(spark):
