@@ -1,7 +1,9 @@
 """Exact deduplication against a persistent index of text digests.
 
 The index is a bucketed Parquet table, sorted by digest within each file. A new batch is reduced to
-one row per digest and merged against it, so neither the index nor any text is ever shuffled.
+one row per digest and merged against it, so neither the index nor any text is ever shuffled. An index with
+one file per bucket, as `compacted` makes it, is not sorted again either, provided that the session has
+`spark.sql.legacy.bucketedTableScan.outputOrdering`, as one from `build_session` does.
 """
 
 import hashlib
@@ -72,10 +74,12 @@ class DigestIndex:
         named = digests.where(F.col("doc_id").isNotNull())
         best = F.min_by("doc_id", F.struct(-F.col("n"), "doc_id"))
         groups = store(named.groupBy("digest").agg(best.alias("best_id"), F.count("*").alias("n_rows")), "texts")
+        # The index is looked into before it grows, while a compacted one is still in order.
+        resolved = groups.repartition(self.n_buckets, "digest").join(self.entries(), "digest", "left")
+        resolved = resolved.withColumn("keep_id", F.coalesce("keep_id", "best_id"))
+        copied = settle(resolved.where((F.col("n_rows") > 1) | (F.col("keep_id") != F.col("best_id"))))
         self._append(self.unseen(groups.select("digest", "best_id")))
 
-        resolved = groups.repartition(self.n_buckets, "digest").join(self.entries(), "digest")
-        copied = settle(resolved.where((F.col("n_rows") > 1) | (F.col("keep_id") != F.col("best_id"))))
         judged = attach(named, copied, "digest", "left")
         keep_id = F.coalesce("keep_id", "doc_id")
         return judged.unionByName(digests.where(F.col("doc_id").isNull()), allowMissingColumns=True).select(

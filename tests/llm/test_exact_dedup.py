@@ -1,5 +1,7 @@
 """Exact deduplication: its SQL definition, odd rows, and an index that outlives a batch."""
 
+import random
+
 from chartverse.llm import jobs
 from chartverse.llm.documents import keep_documents
 from chartverse.llm.exact_dedup import DigestIndex
@@ -41,5 +43,20 @@ def test_later_batches_are_merged_against_the_stored_index(spark, tmp_path):
 
     copy = index.compacted(f"{tmp_path}/copy", n_buckets=1)
     assert len(copy.entries().inputFiles()) == 1
-    assert_same_rows(copy.add(later).drop("digest"), expected)
+    with executed_plans(spark) as plans:
+        assert_same_rows(copy.add(later).drop("digest"), expected)
+    # Below a join with the index, only the batch is sorted.
+    joins = [plan_operators(plan) for plan in plans if "Bucketed: true" in plan]
+    assert [names[names.index("SortMergeJoin") :].count("Sort") for names in joins] == [1, 1]
     assert_same_rows(copy.entries().select("keep_id"), [(10,), (11,), (3,)])
+
+
+def test_batches_of_random_texts_against_a_dictionary(spark, tmp_path):
+    draw, index, standing = random.Random(0), DigestIndex(spark, str(tmp_path)), {}
+    for first in (200, 0, 100):
+        rows = [(n, "".join(draw.choices("aé\xa0 \t\n", k=draw.randrange(8)))) for n in range(first, first + 100)]
+        bare = {doc_id: b"".join(text.encode().split()) for doc_id, text in rows}
+        for doc_id, _ in sorted(rows, key=lambda row: (-len(row[1]), row[0])):
+            standing.setdefault(bare[doc_id], doc_id)
+        expected = [(n, standing[text], [*bare.values()].count(text), standing[text] == n) for n, text in bare.items()]
+        assert_same_rows(index.add(documents(spark, rows)).drop("digest"), expected)
