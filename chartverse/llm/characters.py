@@ -2,6 +2,7 @@
 
 import functools
 import itertools
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -25,6 +26,15 @@ def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise(edges.tolist()))
 
 
+def passages(text: str, ending: re.Pattern) -> Iterator[tuple[int, str]]:
+    """A long text in pieces, each with its offset. A piece goes on from `CHUNK_BYTES` characters to an `ending`."""
+    start = 0
+    while match := ending.search(text, start + CHUNK_BYTES):
+        yield start, text[start : match.end()]
+        start = match.end()
+    yield start, text[start:]
+
+
 def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """`task`, a function of a partition's batches, made to hand its freed memory back when it ends.
 

@@ -7,6 +7,7 @@ each has to itself rules them out exactly, at linear cost.
 """
 
 import functools
+import re
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -17,8 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.seeded import DEFAULT_SEED
-from chartverse.llm.characters import Characters, Words, chunked_udf, count_values, offsets_of, scramble, strings
-from chartverse.llm.documents import match_ids
+from chartverse.llm.characters import (
+    Characters,
+    Words,
+    chunked_udf,
+    count_values,
+    offsets_of,
+    passages,
+    scramble,
+    strings,
+)
+from chartverse.llm.documents import WHITESPACE, match_ids
 from chartverse.llm.groups import attach, settle
 from chartverse.llm.hamming import SignatureLayout, hamming_components
 from chartverse.llm.linking import link_groups
@@ -26,6 +36,7 @@ from chartverse.operators.arrays import to_lists
 from chartverse.scratch import store
 
 _BLOCK_SHINGLES = 2**19
+_WORD_END = re.compile(f"[{WHITESPACE}]")
 _SIGNED = "n_shingles bigint, set_digest binary, signature array<bigint>"
 
 
@@ -47,7 +58,8 @@ def near_duplicates(
 
     Returns per row: `doc_id`, `n_shingles`, `component_id` (the smallest `doc_id` reachable over links) and
     `kept` (whether that is its own). Repeated rows get one decision. Different texts under one `doc_id` are
-    each compared, and that id may connect their groups. A row without a `doc_id` is kept and not compared.
+    each compared, and that id may connect their groups. A row without a `doc_id` is kept and not compared. An
+    empty table gives no rows. A long text is read in passages, and then takes about 60 bytes per word.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word at least, and the threshold must be above 0 and at most 1.")
@@ -85,16 +97,24 @@ def near_duplicates(
     )
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """Per text, the ascending distinct 64-bit hashes of its shingles."""
-    characters = Characters(strings(texts))
+def _word_hashes(texts: list[str]) -> tuple[np.ndarray, list[int]]:
+    """The hashes of all words, and the place of each text's first among them."""
+    characters = Characters(texts)
     words = Words(characters.lowered(ascii_only=True), ~characters.are_in(" \t\n\v\f\r"))
+    return words.hashes(), np.searchsorted(words.starts, characters.bounds[:-1]).tolist()
+
+
+def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """Per text of a chunk, of which only the last can be long, the ascending distinct hashes of its shingles."""
+    *others, last = strings(texts)
+    pieces = (piece for _, piece in passages(last, _WORD_END))
+    hashes, firsts = _word_hashes([*others, next(pieces)])
     # runs[n - 1][i] hashes the n words from word i on.
-    runs = [words.hashes()]
+    runs = [np.concatenate([hashes, *(_word_hashes([piece])[0] for piece in pieces)])]
     for length in range(1, shingle_words):
         runs.append(scramble(runs[-1][:-1]) + runs[0][length:])
 
-    sets, bounds = [], np.searchsorted(words.starts, characters.bounds).tolist()
+    sets, bounds = [], [*firsts, len(runs[0])]
     for first, end in zip(bounds, bounds[1:]):
         length = max(min(end - first, shingle_words), 1)
         sets.append(count_values(runs[length - 1][first : end - length + 1].copy())[0])

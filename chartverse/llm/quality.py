@@ -84,7 +84,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`docs` with a `score` from 0 to 1.
 
-    A null or empty text is scored by its statistics and metadata alone. Rows are independent, repeated or not.
+    A null or empty text is scored by its statistics and metadata alone. Rows are independent, repeated or not,
+    and an empty table stays empty. An earlier `score` is replaced. A text takes about 70 bytes of memory per character.
     """
     score = chunked_udf(model.scores, "double")
     return docs.withColumn("score", score("text", _metadata_features(docs, model.metadata)))

@@ -6,18 +6,20 @@ noisy-or gives the blame to the sentences that explain a label best, and the fit
 Weights are sparse and never negative, so no amount of harmless text can excuse an offending sentence.
 """
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chartverse.llm.characters import Characters, Words, chunked_udf, chunks, count_values, scramble, strings
+from chartverse.llm.characters import Characters, Words, chunked_udf, chunks, count_values, passages, scramble, strings
 from chartverse.llm.documents import with_fields
 from chartverse.llm.training import Sample, SampleBound, draw_sample, sigmoid
 
 # What ends a sentence before white space, and what ends one wherever it stands.
 _STOPS, _BREAKS = ".!?…", "\n。！？"
+_SENTENCE_END = re.compile(rf"[{_BREAKS}]|[{_STOPS}]\s")
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # The least G statistic with which a cue must lean toward toxic documents: the 1% level.
@@ -33,8 +35,8 @@ _FILTER_BITS = 20
 class _Sentences:
     """The sentences that hold a word, as spans of their texts, and the hashed `cues` at each word."""
 
-    def __init__(self, texts: pa.Array):
-        characters = Characters(strings(texts))
+    def __init__(self, texts: list[str]):
+        characters = Characters(texts)
         is_space = characters.are(np.strings.isspace)
         closes = characters.are_in(_BREAKS) | characters.are_in(_STOPS) & np.roll(is_space, -1)
         words = Words(characters.lowered(), characters.are(np.strings.isalnum))
@@ -77,18 +79,28 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def judge(self, texts: pa.Array, min_sentence_score: float) -> pa.StructArray:
-        """The score of each text, and its sentences that score at least `min_sentence_score`."""
+    def _logits(self, texts: list[str], first_text: int, offset: int) -> tuple[np.ndarray, ...]:
+        """Per sentence: the number of its text, its start, its end and its logit."""
         sentences = _Sentences(texts)
         holder, cue = sentences.holding(self.cues)
         logits = self.bias + np.bincount(holder, self.weights[cue], len(sentences.text))
+        return first_text + sentences.text, offset + sentences.start, offset + sentences.end, logits
+
+    def judge(self, texts: pa.Array, min_sentence_score: float) -> pa.StructArray:
+        """The score of each text, and its sentences that score at least `min_sentence_score`.
+
+        Of a chunk's texts only the last can be long, so that one is read in passages.
+        """
+        *others, last = strings(texts)
+        pieces = passages(last, _SENTENCE_END)
+        parts = [self._logits([*others, next(pieces)[1]], 0, 0)]
+        parts += [self._logits([piece], len(others), offset) for offset, piece in pieces]
+        owners, starts, ends, logits = map(np.concatenate, zip(*parts))
         scores = sigmoid(logits)
         found = np.flatnonzero(scores >= min_sentence_score)
-        spans = pa.StructArray.from_arrays(
-            [sentences.start[found], sentences.end[found], scores[found]], ["start", "end", "score"]
-        )
-        offsets = np.searchsorted(sentences.text[found], np.arange(len(texts) + 1)).astype(np.int32)
-        noisy_or = 0.0 - np.expm1(-_hazards(logits, sentences.text, len(texts)))
+        spans = pa.StructArray.from_arrays([starts[found], ends[found], scores[found]], ["start", "end", "score"])
+        offsets = np.searchsorted(owners[found], np.arange(len(texts) + 1)).astype(np.int32)
+        noisy_or = 0.0 - np.expm1(-_hazards(logits, owners, len(texts)))
         return pa.StructArray.from_arrays([noisy_or, pa.ListArray.from_arrays(offsets, spans)], ["score", "offending"])
 
 
@@ -105,7 +117,7 @@ def fit_toxicity(
 
     holders, held, owners, n_sentences = [], [], [], 0
     for part in chunks(texts) if len(cues) else ():
-        sentences = _Sentences(texts[part])
+        sentences = _Sentences(strings(texts[part]))
         holder, cue = sentences.holding(cues)
         holders.append(holder + n_sentences)
         held.append(cue)
@@ -121,7 +133,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
     """`docs` with a `score` from 0 to 1, and the `offending` sentences as (`start`, `end`, `score`).
 
     Offsets count code points from 0, and the end is exclusive. A null text, or one without a word, has no
-    sentence and scores 0. Rows are independent, repeated or not.
+    sentence and scores 0. Rows are independent, repeated or not, and an empty table stays empty. Columns with the
+    names of the results are replaced. A long text is read in passages, so memory goes by its longest sentence.
     """
     judge = chunked_udf(
         lambda texts: model.judge(texts, min_sentence_score),
@@ -139,7 +152,7 @@ def _telling_cues(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     """The cues that are in several toxic documents, and in clearly more than the amount of toxic text explains."""
     toxic_texts, seen = texts.filter(pa.array(is_toxic)), [np.zeros(0, np.uint64)]
     for part in chunks(toxic_texts):
-        cues, counts = count_values(_Sentences(toxic_texts[part]).cues.ravel())
+        cues, counts = count_values(_Sentences(strings(toxic_texts[part])).cues.ravel())
         seen += [cues, cues[counts > 1]]
     seen = np.concatenate(seen)
     seen.sort()
@@ -147,7 +160,7 @@ def _telling_cues(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
 
     in_documents, words = np.zeros((2, len(repeated))), np.zeros(2)
     for part in chunks(texts):
-        sentences, label = _Sentences(texts[part]), is_toxic[part].astype(int)
+        sentences, label = _Sentences(strings(texts[part])), is_toxic[part].astype(int)
         holder, cue = sentences.holding(repeated)
         text, cue = _distinct_pairs(sentences.text[holder], cue)
         np.add.at(in_documents.ravel(), label[text] * len(repeated) + cue, 1.0)

@@ -14,7 +14,7 @@ from chartverse.llm.hamming import SignatureLayout, hamming_components
 from chartverse.llm.near_dedup import near_duplicates
 from chartverse.session import MIN_SLICE_ROWS
 from chartverse.sources.tables import small_table
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashes
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashes, write_corpus
 from tests.support import assert_same_rows, defined_result, settings
 
 
@@ -26,9 +26,9 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
     return labels
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None, size: int) -> set[tuple]:
     words = (text or "").encode().lower().split()
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words}
+    return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words}
 
 
 def edited(text: str, n_edits: int, seed: int) -> str:
@@ -38,10 +38,11 @@ def edited(text: str, n_edits: int, seed: int) -> str:
     return " ".join(words)
 
 
-def every_pair_compared(rows: list[tuple]) -> list[tuple]:
-    sets = [(doc_id, shingles(text)) for doc_id, text, *_ in rows]
+def every_pair_compared(rows: list[tuple], size: int = 5, percent: int = 80) -> list[tuple]:
+    sets = [(doc_id, shingles(text, size)) for doc_id, text, *_ in rows]
     named = [(doc_id, own) for doc_id, own in sets if doc_id is not None and own]
-    links = [(a, b) for (a, x), (b, y) in itertools.combinations(named, 2) if 9 * len(x & y) >= 4 * (len(x) + len(y))]
+    pairs = itertools.combinations(named, 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if (100 + percent) * len(x & y) >= percent * (len(x) + len(y))]
     components = smallest_reachable((doc_id for doc_id, _ in sets), links)
     return [(doc_id, len(own), components[doc_id], components[doc_id] == doc_id) for doc_id, own in sets]
 
@@ -58,6 +59,14 @@ def test_the_job_returns_its_definition(spark, corpus_dir):
     assert_same_rows(found, expected)
 
 
+def test_the_job_with_its_own_settings_on_pairs_around_the_threshold(spark, tmp_path):
+    # The first pair has 34 of 40 shingles in common, exactly the threshold, and the second 33 of 39.
+    texts = [prose(4, 36), prose(4, 42), prose(5, 35), prose(5, 41), "two words", "TWO  words", None]
+    rows = list(enumerate(texts + [edited(prose(seed % 9 + 10, 120), seed % 5, seed) for seed in range(90)]))
+    found = jobs.near_duplicates(spark, write_corpus(tmp_path, documents=documents(spark, rows).toArrow()))
+    assert_same_rows(found, every_pair_compared(rows, size=3, percent=85))
+
+
 def test_a_crowd_chains_and_odd_rows_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(groups, "_BROADCAST_GROUPS", 3)
     crowd = [edited(prose(2, 150), seed % 6, seed) for seed in range(70)]
