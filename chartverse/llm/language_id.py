@@ -3,44 +3,72 @@
 Document frequencies are counted by Spark over all training documents. The weights are fitted on a bounded
 sample by follow-the-regularised-leader (McMahan et al., 2013), whose elastic-net penalty leaves most of
 them exactly zero. A part of the sample is kept back to choose the temperature that calibrates the scores.
+
+A language has weights only for the n-grams of its own texts in the sample. So the sample's bound limits the size
+of the model and of its training state, however many languages there are.
 """
 
-from collections.abc import Collection, Iterator
+import itertools
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.llm.characters import Characters, chunked_udf, chunks, returning_memory, strings
+from chartverse.llm.characters import Characters, chunked_udf, chunks, offsets_of, returning_memory, strings
 from chartverse.llm.documents import with_fields
-from chartverse.llm.training import SampleBound, SparseRows, densify, draw_sample, minibatches
+from chartverse.llm.training import SampleBound, densify, draw_sample, minibatches
 
 UNDETERMINED = "und"
 
 _MAX_ORDER = 4
 _BUCKET_BITS = 18
+_N_BUCKETS = 2**_BUCKET_BITS
+_WINDOW = 2**18
 _BATCH_SIZE, _STEPS, _LEARNING_RATE = 16, 800, 2.0
+# A step weighs the languages of its batch against this many drawn at random, which as a rule is all of them.
+_RIVALS = 32
+# Up to this many languages, the same sums are taken faster from a table that includes the zeros.
+_MAX_TABLE_WIDTH = 16
 _CALIBRATION_EVERY = 6
 _TEMPERATURES = np.geomspace(0.05, 5.0, 101)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights[row_of[bucket]]` are an n-gram's weights by language; row 0 is the zeros that most share."""
+    """The `weights` that are not zero, and the number of each one's language as `owners`, bucket by bucket.
+
+    Those of an n-gram's bucket b are from `offsets[b]` to `offsets[b + 1]`.
+    """
 
     languages: list[str]
     idf: np.ndarray
-    row_of: np.ndarray
+    offsets: np.ndarray
+    owners: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
 
+    @cached_property
+    def _table(self) -> np.ndarray:
+        table = np.zeros((_N_BUCKETS, len(self.languages)), np.float32)
+        table[np.arange(_N_BUCKETS).repeat(np.diff(self.offsets)), self.owners] = self.weights
+        return table
+
+    def _weighted_sums(self, buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
+        if len(self.languages) <= _MAX_TABLE_WIDTH:
+            return values @ self._table.take(buckets, axis=0)
+        ends = self.offsets[1:].take(buckets)
+        sizes = ends - self.offsets.take(buckets)
+        cells = np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        return np.bincount(self.owners[cells], self.weights[cells] * values.repeat(sizes), len(self.languages))
+
     def logits(self, texts: pa.Array) -> np.ndarray:
         """The uncalibrated scores of each text by language."""
-        rows = _tf_idf(texts, self.idf)
-        scores = [values @ self.weights.take(self.row_of.take(buckets), axis=0) for buckets, values in rows]
-        return np.array(scores, np.float64).reshape(len(rows), len(self.languages))
+        scores = [self._weighted_sums(*row) for row in _tf_idf(texts, self.idf)]
+        return np.array(scores, np.float64).reshape(len(texts), len(self.languages))
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text and its probability."""
@@ -60,12 +88,15 @@ def fit_language_id(
     labelled = docs.where(F.col("lang").isNotNull())
     idf, sample = _inverse_frequencies(labelled), draw_sample(labelled, "lang", bound)
     languages, classes = np.unique(np.array(sample.labels, object), return_inverse=True)
-    texts, kept_back = sample.inputs["text"], np.zeros(len(classes), bool)
+    texts, kept_back, supports = sample.inputs["text"], np.zeros(len(classes), bool), []
     for language in range(len(languages)):
-        kept_back[np.flatnonzero(classes == language)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
-    leader = _Leader(len(languages), l1, l2)
+        own = np.flatnonzero(classes == language)
+        kept_back[own[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
+        supports.append(np.flatnonzero(_document_frequencies([texts.take(own[~kept_back[own]])])).astype(np.int32))
+    leader, generator = _Leader(supports, l1, l2), np.random.default_rng(bound.seed)
     for batch in minibatches(np.flatnonzero(~kept_back), _BATCH_SIZE, _STEPS, bound.seed):
-        leader.step(*densify(_tf_idf(texts.take(batch), idf)), classes[batch])
+        contenders = np.union1d(classes[batch], generator.permutation(len(languages))[:_RIVALS])
+        leader.step(*densify(_tf_idf(texts.take(batch), idf)), classes[batch], contenders)
 
     model = LanguageModel(languages.tolist(), idf, *leader.sparse_weights())
     if not kept_back.any():
@@ -79,7 +110,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs` with the likeliest language `lang_pred` and its calibrated probability `score`.
 
     A null text, one without a letter, and any text under a model that learned no language get `und` and 0.
-    A tie goes to the language that sorts first. Rows are independent, repeated or not.
+    A tie goes to the language that sorts first. Rows are independent, repeated or not, and an empty table stays
+    empty. Columns with the names of the results are replaced. A long text is counted in windows of fixed size.
     """
     return with_fields(docs, _prediction(model), ["lang_pred", "score"])
 
@@ -97,76 +129,131 @@ def _prediction(model: LanguageModel) -> Column:
     return chunked_udf(model.predict, "lang_pred string, score double")("text")
 
 
-def _ngram_counts(texts: pa.Array) -> SparseRows:
-    """Per text, the counts of its hashed n-grams of lower-case letters, in which anything else is a gap."""
-    # An n-gram belongs to the text in which it ends. With these gaps between texts, none reaches into another.
-    characters = Characters([text + " " * (_MAX_ORDER - 2) for text in strings(texts)])
+def _ngram_buckets(texts: list[str]) -> list[np.ndarray]:
+    """Per text, a column for each of its characters and three more, with the buckets of the n-grams that end there.
+
+    N-grams are of lower-case letters, and anything else is a gap.
+    """
+    # With these gaps between texts, no n-gram reaches into another.
+    characters = Characters([text + " " * (_MAX_ORDER - 2) for text in texts])
     letters = np.pad(characters.lowered() * characters.are(np.strings.isalpha), (_MAX_ORDER - 1, 0)) + np.uint32(1)
     n_ends = len(characters.points)
     state, buckets = np.zeros(n_ends, np.uint32), np.empty((_MAX_ORDER, n_ends), np.uint32)
     for first in reversed(range(_MAX_ORDER)):
-        state = ((state ^ state >> 15) + letters[first : first + n_ends]) * np.uint32(0x9E3779B1)
-        buckets[first] = state >> (32 - _BUCKET_BITS)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(characters.bounds))
-    return SparseRows.counting(rows, buckets, len(texts), _BUCKET_BITS)
-
-
-def _tf_idf(texts: pa.Array, idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    counts = _ngram_counts(texts)
-    return list(counts.with_unit_rows((1 + np.log(counts.values)) * idf.take(counts.columns)))
+        state ^= state >> 15
+        state += letters[first : first + n_ends]
+        state *= np.uint32(0x9E3779B1)
+        np.right_shift(state, 32 - _BUCKET_BITS, out=buckets[first])
+    return np.hsplit(buckets, characters.bounds[1:-1])
+
+
+def _counts_in_windows(text: str) -> np.ndarray:
+    """How often each bucket occurs in a long text. Windows overlap as far as an n-gram looks back."""
+    counts = np.zeros(_N_BUCKETS, np.int64)
+    for start in range(0, len(text), _WINDOW):
+        lead = min(start, _MAX_ORDER - 1)
+        buckets = _ngram_buckets([text[start - lead : start + _WINDOW]])[0][:, lead:]
+        np.add.at(counts, buckets[:, : _WINDOW if start + _WINDOW < len(text) else None].ravel(), 1)
+    return counts
+
+
+def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text, its distinct buckets and how often each occurs."""
+    texts, place_of = strings(texts), np.empty(_N_BUCKETS, np.int32)
+    for text, buckets in zip(texts, _ngram_buckets([text if len(text) <= _WINDOW else "" for text in texts])):
+        if len(text) > _WINDOW:
+            buckets, counts = np.arange(_N_BUCKETS), _counts_in_windows(text)
+        else:
+            # All occurrences of a bucket are counted at the place of one of them, which spares sorting them.
+            buckets = buckets.astype(np.intp).ravel()
+            place_of[buckets] = np.arange(len(buckets), dtype=np.int32)
+            counts = np.bincount(place_of.take(buckets))
+        used = np.flatnonzero(counts > 0)
+        yield buckets.take(used), counts.take(used)
+
+
+def _tf_idf(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for buckets, counts in _ngram_counts(texts):
+        values = (1 + np.log(counts, dtype=np.float32)) * idf.take(buckets)
+        yield buckets, values / np.sqrt(values @ values)
+
+
+def _document_frequencies(columns: Iterable[pa.Array]) -> np.ndarray:
+    """In how many of the texts each bucket occurs."""
+    totals = np.zeros(_N_BUCKETS, np.int32)
+    for texts in columns:
+        for part in chunks(texts):
+            for buckets, _ in _ngram_counts(texts[part]):
+                np.add.at(totals, buckets, np.int32(1))
+    return totals
 
 
 def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """The smoothed inverse document frequency of every bucket. Each task sends one count per bucket."""
-    n_buckets = 2**_BUCKET_BITS
 
     @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One bucket more than the n-grams use counts the documents themselves.
-        totals = np.zeros(n_buckets + 1, np.int64)
-        for batch in batches:
-            totals[n_buckets] += batch.num_rows
-            for part in chunks(batch["text"]):
-                np.add.at(totals, _ngram_counts(batch["text"][part]).columns, 1)
+        totals = _document_frequencies(batch["text"] for batch in batches)
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    partial = docs.select("text").mapInArrow(count, "bucket bigint, n bigint")
+    partial = docs.select("text").mapInArrow(count, "bucket bigint, n int")
     summed = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.bincount(summed["bucket"].to_numpy(), summed["n"].to_numpy(), n_buckets + 1)
-    return (1 + np.log((1 + frequencies[n_buckets]) / (1 + frequencies[:n_buckets]))).astype(np.float32)
+    frequencies = np.bincount(summed["bucket"].to_numpy(), summed["n"].to_numpy(), _N_BUCKETS)
+    # Every text ends in a gap, so the highest frequency is the number of texts.
+    return (1 + np.log((1 + frequencies.max()) / (1 + frequencies))).astype(np.float32)
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
 class _Leader:
-    """The state of FTRL-Proximal: per weight, its adjusted sum of gradients and its sum of their squares."""
+    """The state of FTRL-Proximal: per weight, its adjusted sum of gradients and its sum of their squares.
 
-    def __init__(self, n_classes: int, l1: float, l2: float):
-        self.sums, self.squares = np.zeros((2, 2**_BUCKET_BITS, n_classes), np.float32)
+    The weights lie language by language, one for each of the buckets in its entry of `supports`.
+    """
+
+    def __init__(self, supports: list[np.ndarray], l1: float, l2: float):
+        self.supports, self.firsts = supports, offsets_of([*map(len, supports)])
+        self.sums, self.squares = np.zeros((2, self.firsts[-1]), np.float32)
         self.l1, self.l2 = l1, l2
 
-    def weights(self, buckets: np.ndarray) -> np.ndarray:
+    def weights(self, cells: np.ndarray | slice) -> np.ndarray:
         """The weights that minimise all linearised losses so far plus the penalties."""
-        sums, stiffness = self.sums[buckets], (1 + np.sqrt(self.squares[buckets])) / _LEARNING_RATE + self.l2
+        sums, stiffness = self.sums[cells], (1 + np.sqrt(self.squares[cells])) / _LEARNING_RATE + self.l2
         return (np.clip(sums, -self.l1, self.l1) - sums) / stiffness
 
-    def step(self, buckets: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-        """Take in the cross-entropy gradient of one batch."""
-        weights = self.weights(buckets)
-        errors = np.exp(_log_softmax(features @ weights))
-        errors[np.arange(len(classes)), classes] -= 1
-        gradient, before = features.T @ errors, self.squares[buckets]
-        after = self.squares[buckets] = before + gradient**2
-        self.sums[buckets] += gradient - (np.sqrt(after) - np.sqrt(before)) / _LEARNING_RATE * weights
-
-    def sparse_weights(self) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each bucket, and the rows: first the zeros, then those with any other weight."""
-        active = np.flatnonzero((np.abs(self.sums) > self.l1).any(axis=1))
-        row_of = np.zeros(len(self.sums), np.int32)
-        row_of[active] = np.arange(1, len(active) + 1)
-        return row_of, np.pad(self.weights(active), ((1, 0), (0, 0)))
+    def step(self, buckets: np.ndarray, features: np.ndarray, classes: np.ndarray, contenders: np.ndarray) -> None:
+        """Take in the gradient of one batch's cross-entropy among the languages `contenders`."""
+        column_of, parts = np.full(_N_BUCKETS, -1, np.int32), []
+        column_of[buckets] = np.arange(len(buckets))
+        for place, language in enumerate(contenders):
+            columns = column_of.take(self.supports[language])
+            own = np.flatnonzero(columns >= 0)
+            parts.append((self.firsts[language] + own, columns.take(own) * len(contenders) + place))
+        cells, places = map(np.concatenate, zip(*parts))
+        weights, matrix = self.weights(cells), np.zeros((len(buckets), len(contenders)), np.float32)
+        matrix.put(places, weights)
+
+        errors = np.exp(_log_softmax(features @ matrix)) - (classes[:, None] == contenders)
+        gradient, before = (features.T @ errors).take(places), self.squares[cells]
+        after = self.squares[cells] = before + gradient**2
+        self.sums[cells] += gradient - (np.sqrt(after) - np.sqrt(before)) / _LEARNING_RATE * weights
+
+    def sparse_weights(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The `offsets`, `owners` and `weights` of a `LanguageModel`."""
+        spans, sizes = [*itertools.starmap(slice, itertools.pairwise(self.firsts))], np.zeros(_N_BUCKETS, np.int32)
+        for support, span in zip(self.supports, spans):
+            sizes[support[self.weights(span) != 0]] += 1
+        offsets = offsets_of(sizes).astype(np.int32)
+        free, owners, weights = offsets.copy(), np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.float32)
+        for language, (support, span) in enumerate(zip(self.supports, spans)):
+            own = self.weights(span)
+            buckets = support[own != 0]
+            owners[free[buckets]], weights[free[buckets]] = language, own[own != 0]
+            free[buckets] += 1
+        return offsets, owners, weights
 
 
 def _best_temperature(logits: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> float:
@@ -176,5 +263,6 @@ def _best_temperature(logits: np.ndarray, classes: np.ndarray, weights: np.ndarr
     mistake does not claim certainty.
     """
     doubt = 1 / (len(classes) + 1)
-    targets = (np.eye(logits.shape[1])[classes] * (1 - doubt) + doubt / logits.shape[1]) * weights[:, None]
+    is_true = classes[:, None] == np.arange(logits.shape[1])
+    targets = (is_true * (1 - doubt) + doubt / logits.shape[1]) * weights[:, None]
     return float(max(_TEMPERATURES, key=lambda temperature: np.sum(targets * _log_softmax(logits / temperature))))

@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from chartverse.functions.seeded import DEFAULT_SEED, seeded_uniform
 from chartverse.llm.characters import count_values
 from chartverse.llm.documents import whole_text
-from chartverse.operators.sizing import collect_at_most
 from chartverse.scratch import materialize
 from chartverse.sources.stores import Progress
 from chartverse.sources.tables import small_table
 
-MAX_CLASSES = 1000
-
 Model = TypeVar("Model")
 
 
@@ -52,15 +49,18 @@ def draw_sample(
     """Fetch the `text` and the `extra` columns of a sample with about as many texts of each class.
 
     `label` is a column of `labels`, joined on `doc_id`, or else of `docs`. Null labels are ignored. Equal
-    texts count once for each label that they have, so no group of copies can fill the sample.
+    texts count once for each label that they have, so no group of copies can fill the sample. If there are more
+    classes than the sample may have rows, it is drawn from the largest.
     """
     key = F.xxhash64(whole_text()).alias("key")
     index = docs.select(key, F.octet_length(whole_text()).alias("n_bytes"), label if labels is None else "doc_id")
     if labels is not None:
         index = index.join(labels.select("doc_id", label).distinct(), "doc_id")
     index = materialize(index.select("key", "n_bytes", F.col(label).alias("label")).dropna(subset="label").distinct())
-    counts = dict(collect_at_most(index.groupBy("label").count(), MAX_CLASSES, f"values of {label}"))
-    chosen = _choose(index, counts, bound) if counts else []
+    sizes = index.groupBy("label").count()
+    counts = dict(sizes.orderBy(F.desc("count"), "label").take(bound.max_rows))
+    sized = index.join(F.broadcast(small_table(docs.sparkSession, list(counts.items()), sizes.schema)), "label")
+    chosen = _choose(sized, counts, bound) if counts else []
 
     rows = docs.select(key, F.struct(whole_text().alias("text"), *extra).alias("inputs"))
     inputs = _fetch(rows, [row.key for row in chosen])
@@ -88,8 +88,7 @@ def _choose(index: DataFrame, counts: dict, bound: SampleBound) -> list[Row]:
         per_class = rows_left / (len(counts) - n_done)
         rows_left -= min(count, per_class)
 
-    class_size = F.create_map(*(F.lit(value) for entry in counts.items() for value in entry))[F.col("label")]
-    turn = seeded_uniform(bound.seed, "sample", "key") * class_size
+    turn = seeded_uniform(bound.seed, "sample", "key") * F.col("count")
     chosen, bytes_left = [], bound.max_bytes
     for row in index.where(turn < per_class).orderBy(turn, "key", "label").take(bound.max_rows):
         if row.n_bytes <= min(bytes_left, bound.max_bytes / 4):
@@ -98,11 +97,13 @@ def _choose(index: DataFrame, counts: dict, bound: SampleBound) -> list[Row]:
     return chosen
 
 
-def stored_model(spark: SparkSession, folder: str, kind: type[Model], fit: Callable[[], Model]) -> Model:
+def stored_model(spark: SparkSession, folder: str, kind: type[Model], fit: Callable[[], Model], **settings) -> Model:
     """The model of a `kind` in `folder`. Only if there is none yet is one made by `fit` and stored there.
 
-    A model is a dataclass of arrays and plain values, and is stored as one Parquet row per field.
+    A model is a dataclass of arrays and plain values, and is stored as one Parquet row per field. One that was
+    fitted with other `settings` is refused.
     """
+    Progress(spark, f"{folder}/_{kind.__name__}").require_same(**settings)
 
     def as_table() -> DataFrame:
         rows = []

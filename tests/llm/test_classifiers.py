@@ -4,6 +4,8 @@ The insults and the junk are made up for the test.
 """
 
 import itertools
+import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from chartverse.llm import jobs, language_id, quality, toxicity
+from chartverse.llm import characters, jobs, language_id, near_dedup, quality, toxicity
 from chartverse.llm.training import SampleBound, draw_sample
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, labels, prose, stored_column, with_clashes, write_corpus
 from tests.support import assert_same_rows
@@ -46,6 +48,8 @@ def test_held_out_labels_are_predicted_and_never_read(
     tables = {name: pq.read_table(f"{corpus_dir}/{name}.parquet")[::-1] for name in ("documents", "labels")}
     unlabelled_dir = write_corpus(tmp_path, documents=tables["documents"].drop(["lang", "source"]))
     assert_same_rows(job(spark, unlabelled_dir, model_dir=f"{tmp_path}/model"), rows)
+    with pytest.raises(ValueError, match="max_rows"):
+        job(spark, corpus_dir, model_dir=f"{tmp_path}/model", sample_rows=9)
     own = tables[table]
     falsified = pc.if_else([*map(is_held_out, own["doc_id"].to_pylist())], own[label][0], own[label])
     tables[table] = own.set_column(own.column_names.index(label), label, falsified)
@@ -111,12 +115,12 @@ def test_quality_can_depend_on_structure_and_metadata_together(spark):
     assert len({row.score for row in scored if row.doc_id == 8}) == 1
 
 
-def test_languages_are_learned_sparsely_and_scores_are_calibrated(spark):
+def test_languages_are_learned_sparsely_and_scores_are_calibrated(spark, monkeypatch):
     # Two of the languages look exactly alike, so an honest score for either is a half.
     alphabets = {"en": "abcdefghijklmnop", "ru": "абвгдежзик", "twin": "абвгдежзик"}
     rows = [(n, prose(n, 12, alphabets[lang]), lang) for n, lang in zip(range(100, 1000), itertools.cycle(alphabets))]
     model = language_id.fit_language_id(with_clashes(documents(spark, [*rows[90:], *ODD_ROWS])), l1=0.1)
-    assert 1 < len(model.weights) < len(model.row_of) / 10
+    assert 1 < np.count_nonzero(np.diff(model.offsets)) < len(model.offsets) / 10 and model.weights.all()
 
     docs = with_clashes(documents(spark, [*rows[:90], *ODD_ROWS]))
     found = language_id.identify_languages(docs, model).collect()
@@ -132,6 +136,72 @@ def test_languages_are_learned_sparsely_and_scores_are_calibrated(spark):
     assert_same_rows(kept.select("doc_id"), [row[:1] for row in found if row.lang_pred == "en" and row.score >= 0.8])
     alone = [model.predict(pa.array([row.text], pa.string()))[0]["score"].as_py() for row in found]
     assert alone == pytest.approx([row.score for row in found], rel=1e-5)
+    texts = pa.array([row.text for row in found], pa.string())
+    from_table = model.logits(texts)
+    monkeypatch.setattr(language_id, "_MAX_TABLE_WIDTH", 0)
+    assert model.logits(texts) == pytest.approx(from_table, abs=1e-4)
+
+
+def test_more_than_a_thousand_languages_are_learned_in_little_memory(spark):
+    def alphabet(language: int) -> str:
+        return "".join(map(chr, random.Random(language).sample(range(0x4E00, 0x5600), 3)))
+
+    rows = [(n, prose(n, 8, alphabet(n % 1400)), f"l{n % 1400}") for n in range(4 * 1400)]
+    model = language_id.fit_language_id(documents(spark, rows[1400:]))
+    found = language_id.identify_languages(documents(spark, rows[:1400]), model).collect()
+    assert np.mean([row.lang_pred == row.lang for row in found]) > 0.99 and model.weights.nbytes < 2**21
+
+
+def test_the_leader_follows_the_published_update_weight_by_weight():
+    draw, supports, l1, l2 = np.random.default_rng(0), [[0, 1, 2], [1, 3], [0, 2, 3]], 0.3, 0.1
+    leader, z, n = language_id._Leader([*map(np.array, supports)], l1, l2), Counter(), Counter()
+
+    def weight(cell: tuple[int, int]) -> float:
+        return (abs(z[cell]) > l1) * (np.sign(z[cell]) * l1 - z[cell]) / ((1 + n[cell] ** 0.5) / 2.0 + l2)
+
+    for _ in range(20):
+        x, truth = draw.random((5, 4), np.float32), draw.integers(3, size=5)
+        leader.step(np.arange(4), x, truth, np.arange(3))
+        odds = np.exp(x @ [[weight((bucket, language)) for language in range(3)] for bucket in range(4)])
+        for language, bucket in ((number, bucket) for number, own in enumerate(supports) for bucket in own):
+            errors = odds[:, language] / odds.sum(axis=1) - (truth == language)
+            cell, slope = (bucket, language), x[:, bucket] @ errors
+            z[cell] += slope - ((n[cell] + slope**2) ** 0.5 - n[cell] ** 0.5) / 2.0 * weight(cell)
+            n[cell] += slope**2
+    offsets, owners, weights = leader.sparse_weights()
+    found = dict(zip(zip(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), owners), weights))
+    assert found == pytest.approx({cell: weight(cell) for cell in list(z) if weight(cell)}, abs=1e-4)
+
+
+@pytest.mark.parametrize("window", [4, 5, 1000])
+def test_ngrams_are_counted_as_by_hand_in_windows_of_any_size(monkeypatch, window):
+    monkeypatch.setattr(language_id, "_WINDOW", window)
+    texts = ["", "ab", "Été, ÉTÉ ici", "banana 42 ban"]
+    for text, (_, counts) in zip(texts, language_id._ngram_counts(pa.array(texts)), strict=True):
+        padded = "".join(letter.lower() if letter.isalpha() else " " for letter in f"   {text}   ")
+        grams = Counter(padded[end - size : end] for end in range(4, len(padded) + 1) for size in range(1, 5))
+        assert sorted(counts) == sorted(grams.values())
+
+
+def test_long_texts_are_read_in_passages_with_the_same_results_and_little_memory(monkeypatch):
+    cues = np.unique(toxicity._Sentences([LONG_TEXT[:900]]).cues)[1::3]
+    model = toxicity.ToxicityModel(cues, np.full(len(cues), 2.0), -14.0)
+
+    def results(texts: pa.Array) -> list:
+        sets = [shingles.sum() for shingles in near_dedup.shingle_sets(texts, 3)]
+        return [model.judge(texts, 0.01).to_pylist(), sets, [n.sum() for _, n in language_id._ngram_counts(texts)]]
+
+    huge = pa.array(["short", LONG_TEXT * 20])
+    tracemalloc.start()
+    results(huge)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * huge.nbytes
+
+    texts = pa.array([None, "two words", LONG_TEXT[:5000].replace(". ", "!\n ", 20)])
+    whole = results(texts)
+    monkeypatch.setattr(characters, "CHUNK_BYTES", 30)
+    assert results(texts) == whole and whole[0][-1]["offending"]
 
 
 def test_models_that_learned_nothing_still_score_every_row(spark):
