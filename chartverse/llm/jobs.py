@@ -71,7 +71,7 @@ def toxicity_scores(
     def fit() -> toxicity.ToxicityModel:
         return toxicity.fit_toxicity(docs, _training_labels(spark, data_dir), bound=bound)
 
-    model = stored_model(spark, model_dir, toxicity.ToxicityModel, fit) if model_dir else fit()
+    model = stored_model(spark, model_dir, toxicity.ToxicityModel, fit, **vars(bound)) if model_dir else fit()
     return toxicity.score_toxicity(docs, model).select(*_decision(threshold), "offending")
 
 
@@ -90,7 +90,7 @@ def quality_scores(
     def fit() -> quality.QualityModel:
         return quality.fit_quality(docs, _training_labels(spark, data_dir), metadata=["n_chars"], bound=bound)
 
-    model = stored_model(spark, model_dir, quality.QualityModel, fit) if model_dir else fit()
+    model = stored_model(spark, model_dir, quality.QualityModel, fit, **vars(bound)) if model_dir else fit()
     return quality.score_quality(docs, model).select(*_decision(threshold))
 
 
@@ -108,7 +108,7 @@ def document_languages(
     def fit() -> language_id.LanguageModel:
         return language_id.fit_language_id(docs.where(~is_held_out()), bound=bound)
 
-    model = stored_model(spark, model_dir, language_id.LanguageModel, fit) if model_dir else fit()
+    model = stored_model(spark, model_dir, language_id.LanguageModel, fit, **vars(bound)) if model_dir else fit()
     identified = language_id.identify_languages(docs, model)
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
@@ -169,8 +169,26 @@ def shard_manifest(spark: SparkSession, data_dir: str, *, n_shards: int = 24, sh
     return plan.manifest().select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
-def secret_spans(spark: SparkSession, data_dir: str, *, min_score: float = 0.5) -> DataFrame:
-    """List the likely credentials of every document as kind:start:end, and count those that a rule found."""
+def secret_spans(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_score: float = 0.5,
+    samples: str = "",
+    model_dir: str = "",
+    sample_bytes: int = secret_scan.SAMPLE_BYTES,
+) -> DataFrame:
+    """List the likely credentials of every document as kind:start:end, and count those that a rule found.
+
+    The model learns from `samples`, a Parquet table of `token` and `is_random`. Without one, samples are made from
+    about `sample_bytes` of the documents.
+    """
+    docs = read_documents(spark, data_dir)
+
+    def fit() -> secret_scan.RandomnessModel:
+        if samples:
+            return secret_scan.fit_randomness(spark.read.schema(secret_scan.SAMPLES_SCHEMA).parquet(samples))
+        return secret_scan.fit_randomness(secret_scan.bootstrap_samples(docs, sample_bytes=sample_bytes))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -178,8 +196,8 @@ def secret_spans(spark: SparkSession, data_dir: str, *, min_score: float = 0.5)
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    docs = read_documents(spark, data_dir)
-    model = secret_scan.fit_randomness(secret_scan.bootstrap_samples(docs))
+    kind = secret_scan.RandomnessModel
+    model = stored_model(spark, model_dir, kind, fit, sample_bytes=sample_bytes) if model_dir else fit()
     return secret_scan.find_secrets(docs, model, min_score=min_score).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.RULE_KINDS),

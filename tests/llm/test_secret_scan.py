@@ -4,15 +4,18 @@ Every credential here is made up for the test.
 """
 
 import hashlib
+import itertools
 import random
 import re
 import string
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from chartverse.llm import jobs, secret_scan
 from chartverse.sources.tables import small_table
-from tests.llm.corpus import ODD_ROWS, documents, with_clashes, write_corpus
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, write_corpus
 from tests.support import assert_same_rows, executed_plans
 
 RULES = {
@@ -78,9 +81,49 @@ def test_the_model_adds_unseen_keys_and_leaves_identifiers_alone(spark, sample_d
 def test_chains_are_counted_from_the_given_labels_and_need_both_kinds(spark):
     samples = [("xq" * 50, True), ("the" * 50, False), (None, True), ("xq" * 500, None), ("é", False)]
     docs = documents(spark, [(1, "xq" * 10), (2, "the" * 10)])
-    for rows, expected in ((samples, [(1, 1), (2, 0)]), (samples[:1], [(1, 0), (2, 0)])):
-        model = secret_scan.fit_randomness(small_table(spark, rows, "token string, is_random boolean"))
-        assert_same_rows(secret_scan.find_secrets(docs, model).selectExpr("doc_id", "size(secrets)"), expected)
+    model = secret_scan.fit_randomness(small_table(spark, samples, secret_scan.SAMPLES_SCHEMA))
+    assert_same_rows(secret_scan.find_secrets(docs, model).selectExpr("doc_id", "size(secrets)"), [(1, 1), (2, 0)])
+    with pytest.raises(ValueError, match="both random and ordinary"):
+        secret_scan.fit_randomness(small_table(spark, [samples[0], samples[-1]], secret_scan.SAMPLES_SCHEMA))
+
+
+def test_the_score_is_the_mean_log_ratio_of_chains_counted_by_hand(spark):
+    classes = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
+    kind = {character: members for members in classes for character in members}
+    samples = {True: ["a9Zq+7xK", "Q3q9aZ"], False: IDENTIFIERS}
+
+    def chance(is_random: bool, first: str, second: str) -> float:
+        pairs = [pair for token in samples[is_random] for pair in itertools.pairwise(token)]
+        after_class = [kind[b] for a, b in pairs if kind[a] == kind[first]]
+        by_class = (after_class.count(kind[second]) + 1) / (len(after_class) + 4) / len(kind[second])
+        after = [b for a, b in pairs if a == first]
+        return 0.3 * by_class + 0.7 * (after.count(second) + by_class) / (len(after) + 1)
+
+    def score(token: str) -> float:
+        return np.mean([np.log(chance(True, *pair) / chance(False, *pair)) for pair in itertools.pairwise(token)])
+
+    rows = [(token, is_random) for is_random, tokens in samples.items() for token in tokens]
+    model = secret_scan.fit_randomness(small_table(spark, rows, secret_scan.SAMPLES_SCHEMA))
+    tokens = ["a9Zq-unseen/0K", "the_usual_name", "ZZ"]
+    found = spark.range(1).select(*(model.score(F.lit(token)) for token in tokens)).first()
+    assert list(found) == pytest.approx([*map(score, tokens)], abs=1e-4)
+
+
+def test_keys_are_found_without_latin_words_and_given_samples_are_stored_as_a_model(spark, tmp_path):
+    draw, alphabet = random.Random(2), string.ascii_letters + string.digits
+    tokens = ["".join(draw.choices(alphabet, k=40)) for _ in range(50)] + IDENTIFIERS
+    rows = [(n, f"{prose(n, 9, 'абвгдежзик')} {token} конец") for n, token in enumerate(tokens)]
+    data_dir = write_corpus(tmp_path, documents=documents(spark, rows).toArrow())
+
+    def flagged(**options: str) -> set[int]:
+        return {row.doc_id for row in jobs.secret_spans(spark, data_dir, **options).collect() if "random" in row.spans}
+
+    assert flagged() == set(range(50))
+    # With the labels the other way round, it is the identifiers that stand out.
+    inverted = [(token * 9, n >= 50) for n, token in enumerate(tokens)]
+    small_table(spark, inverted, secret_scan.SAMPLES_SCHEMA).write.parquet(f"{tmp_path}/samples")
+    fitted = flagged(samples=f"{tmp_path}/samples", model_dir=f"{tmp_path}/model")
+    assert fitted == flagged(model_dir=f"{tmp_path}/model") == set(range(50, len(tokens)))
 
 
 def test_an_empty_table(spark, tmp_path):
