@@ -17,6 +17,7 @@ from chartverse.llm.language_id import fit_language_id, keep_languages
 from chartverse.llm.mixing import cyclic_weights, mix_sources
 from chartverse.llm.near_dedup import near_duplicates
 from chartverse.scratch import new_folder
+from chartverse.sources.filesystem import fingerprint
 from chartverse.sources.stores import Progress
 
 
@@ -79,10 +80,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents` in `sf_dir`, writing each result below `out_dir` and reading it back.
 
-    Run again with the same folders, it goes on after the last finished stage.
+    Run again with the same folders, it goes on after the last finished stage, unless the documents have changed.
     """
     progress = Progress(spark, out_dir or new_folder(spark, "corpus"))
-    progress.require_same(input=sf_dir)
+    progress.require_same(input=sf_dir, input_files=fingerprint(spark, f"{sf_dir}/documents.parquet"))
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = progress.table(name, functools.partial(stage, spark, docs, sf_dir))

@@ -1,6 +1,7 @@
 """The pipeline: every stage's decisions take effect, and a stopped run goes on."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, write_corpus
@@ -34,9 +35,11 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample_dir,
     assert {file.parent.name.split("-")[0] for file in data_files(tmp_path) - finished} == {"mix_sources", "bpe_encode"}
 
 
-def test_an_empty_table(spark, sample_dir, tmp_path):
-    nothing = pq.read_table(f"{sample_dir}/documents.parquet")[:0]
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents=nothing)).collect() == []
+def test_an_empty_table_and_no_stale_result_once_it_is_filled(spark, sample_dir, tmp_path):
+    docs = pq.read_table(f"{sample_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents=docs[:0]), f"{tmp_path}/out").collect() == []
+    with pytest.raises(ValueError, match="input_files"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path, documents=docs), f"{tmp_path}/out")
 
 
 def test_without_any_language_label_only_texts_without_a_letter_go(spark):
