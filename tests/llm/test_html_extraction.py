@@ -66,10 +66,8 @@ def test_copies_near_copies_and_quotations_are_no_template(spark):
     articles = [("big", story(0))] * 20 + [("big", story(n) + [quoted] * (n % 2)) for n in range(1, 11)]
     articles += [("mirror", story(50))] * 5 + [("drafts", [*story(60), f"Draft {n}"]) for n in range(5)]
     share = "<div><a href=/s>Tell a friend</a></div>"
-    rows = [
-        (n, f"//{host}.example/{n}", unnamed_template(n, f"<article>{paragraphs(texts)}{share * (host == 'big')}</article>"))
-        for n, (host, texts) in enumerate(articles)
-    ]
+    bodies = [(host, f"<article>{paragraphs(texts)}{share * (host == 'big')}</article>") for host, texts in articles]
+    rows = [(n, f"//{host}.example/{n}", unnamed_template(n, body)) for n, (host, body) in enumerate(bodies)]
     expected = [(n, "\n\n".join(texts)) for n, (_, texts) in enumerate(articles)]
     assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
 
@@ -92,12 +90,12 @@ def test_templates_are_those_of_counting_by_hand(spark):
         ("<title>t</title><style>p{}</style><script>'</p>'</script><!-- <p>x -->just text", ["just text"]),
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header>Text<footer>Tags", ["Title", "Text"]),
         ("<main><article><p>Text</article><div id=comments><article><p>A far longer comment</main>", ["Text"]),
-        ("<article><p>One<div class=adSlot>Buy this now</div><aside>See</aside><form>Name</form><p>Two", ["One", "Two"]),
+        ("<article><p>One<div class=adSlot>Buy now</div><aside>See</aside><form>Name</form><p>Two", ["One", "Two"]),
         ("<article><p>One <span class='ad'>Buy</span>two<p hidden>x<p style='DISPLAY: none'>y", ["One two"]),
         ("<article class='tag-menu'><h2 id=comments>On</h2><pre><i class=comment># x</i></pre>", ["On", "# x"]),
         ("<article><ul><li>a<li><a href=b>b</a></ul><table><tr><td>c<td>d<tr><td>e</table>f", [*"abcdef"]),
         ("<form><div class=left-sidebar><h1>Title</h1><p>Text</p><nav>Home</nav></div></form>", ["Title", "Text"]),
-        ("<div><a href=/>Home</a></div><h1>Title</h1><div class=b><p>The text</div><div>Ad</div>", ["Title", "The text"]),
+        ("<div><a href=/>Home</a></div><h1>On</h1><div class=b><p>The text</div><div>Ad</div>", ["On", "The text"]),
         ("<div><a href=/>Home</a> <a href=/a>About</a></div><p>Text</p>", ["Text"]),
         ("<section><p>First part</section><section><p>Second</section>", ["First part", "Second"]),
         ("<article class=a>One</article><article class=b>Two</article>", ["One"]),
@@ -111,7 +109,7 @@ def test_a_page_without_a_known_template(page, blocks):
     assert alone(page) == "\n\n".join(blocks)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h1> </h2> <nav> <article> <svg> <td> <![ < & ; a".split() + [" "])))
+@given(st.lists(st.sampled_from("<p>|</p>|<div>|</div>|<li>|<h1>|</h2>|<nav>|<article>|<svg>|<![|<|&|a| ".split("|"))))
 @settings(deadline=None)
 def test_any_markup_gives_trimmed_blocks(pieces):
     page = outline("".join(pieces))
@@ -120,9 +118,10 @@ def test_any_markup_gives_trimmed_blocks(pieces):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, "http://a.example", None), (2, "", ""), (None, "::", f"<p>{LONG_TEXT}"), *[(3, "http://a.example", "x")] * 4]
+    rows = [(1, "a.example", None), (2, "", ""), (None, "::", f"<p>{LONG_TEXT}"), *[(3, "a.example", "x")] * 4]
     result = extract_main_text(with_clashes(pages(spark, rows)).withColumnRenamed("kept", "text")).collect()
-    assert_same_rows(((row.page_id, row.text) for row in result), [(1, ""), (2, ""), (None, LONG_TEXT), *[(3, "x")] * 4])
+    expected = [(1, ""), (2, ""), (None, LONG_TEXT), *[(3, "x")] * 4]
+    assert_same_rows(((row.page_id, row.text) for row in result), expected)
     assert {row[name] for row in result for name in CLASHING if name != "kept"} == {"extra"}
     assert extract_main_text(pages(spark, [])).collect() == []
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chartverse.functions.seeded import DEFAULT_SEED, seeded_uniform
 from chartverse.llm import jobs
 from chartverse.llm.mixing import cyclic_weights, mix_sources
 from chartverse.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
@@ -73,6 +74,16 @@ def test_a_sample_has_a_fixed_size_and_follows_the_preferences(spark):
     assert sum(copies) == 2400 and np.divide(copies, 1000) == pytest.approx([0, 0.4, 0.8, 1.2], abs=0.04)
 
 
+def test_the_extra_copies_go_to_the_smallest_pareto_ranks(spark):
+    docs = documents(spark, [(n, "same size", None, "web", n % 4 + 1) for n in range(400)])
+    draws = dict(docs.select("doc_id", seeded_uniform(DEFAULT_SEED, "mix", "doc_id", "text")).collect())
+    certain, chance = zip(*(divmod(0.9 * (n % 4 + 1) / 2.5, 1) for n in range(400)))
+    ranked = sorted(range(400), key=lambda n: draws[n] / (1 - draws[n]) / (chance[n] / (1 - chance[n])))
+    expected = [(n, int(certain[n]) + (n in ranked[: round(sum(chance))])) for n in range(400)]
+    mix = mix_sources(docs, cyclic_weights(docs, [1]), share=0.9, preference=F.col("n_chars"))
+    assert_same_rows(mix.report().select("doc_id", "copies"), expected)
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, cyclic_weights(docs, [1])).report().collect() == []

@@ -32,7 +32,7 @@ def embeddings(spark, vectors):
 
 
 def stored(folder, vectors) -> str:
-    columns = {"vec_id": pa.array(range(len(vectors)), pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
     return write_corpus(folder, embeddings=pa.table(columns))
 
 
