@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.llm.documents import whole_text
-from chartverse.llm.groups import settle
+from chartverse.llm.groups import carry_over, settle
 from chartverse.llm.word_stream import AFTER, REST, WordStream, word_stream
 from chartverse.operators.joins import lookup
 from chartverse.operators.ordering import with_positions
@@ -126,6 +126,6 @@ def mine_collocations(
         to_beat = ranked.reshaped(best.where(F.col("rank") == top_k).select("lang", "score"))
         waiting = queue.where(F.col("position") >= batch_size).select(*frontier.frame.columns)
         grown = lookup(waiting.unionByName(_continuations(batch, found, stream)), to_beat, ["lang"], "left")
-        frontier = settle(grown.where("score IS NULL OR bound >= score").drop("score"))
+        frontier = carry_over(grown.where("score IS NULL OR bound >= score").drop("score"))
         batch_size = min(batch_size * _BATCH_GROWTH, max_batch)
     return best

@@ -6,13 +6,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.llm.groups import attach, settle
+from chartverse.llm.groups import attach, carry_over, settle
 from chartverse.operators.sizing import Sized
 from chartverse.scratch import materialize
 from chartverse.session import min_slice_rows
 
 LINKS_SCHEMA = "node bigint, component bigint"
 
+_CHECKSUM = {"checksum": "bit_xor(xxhash64(node, component))"}
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected links (`node`, `component`): each linked `node` and the smallest one that it can reach.
@@ -23,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _stored(_downward(links))
     while edges.n_rows > min_slice_rows(links.sparkSession):
         halfway = _stored(_downward(_large_star(edges.frame)).distinct())
-        before, edges = edges, _stored(_downward(_small_star(halfway.frame)).distinct())
+        before, edges = edges, carry_over(_downward(_small_star(halfway.frame)).distinct(), **_CHECKSUM)
         if (edges.n_rows, edges.metrics) == (before.n_rows, before.metrics):
             return edges.frame
     return materialize(edges.frame.repartition(1).mapInArrow(_union_find, LINKS_SCHEMA))
@@ -36,7 +38,7 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _stored(edges: DataFrame) -> Sized:
-    return settle(edges, checksum="bit_xor(xxhash64(node, component))")
+    return settle(edges, **_CHECKSUM)
 
 
 def _least_neighbours(edges: DataFrame) -> Sized:

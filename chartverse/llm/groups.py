@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.operators.sizing import Sized, measure
-from chartverse.scratch import materialize
+from chartverse.scratch import materialize, store
 from chartverse.session import parallelism
 
 _BROADCAST_GROUPS = 1000
@@ -20,6 +20,15 @@ def settle(frame: DataFrame, **metrics: str) -> Sized:
     return table.reshaped(table.frame.coalesce(n_partitions))
 
 
+def carry_over(frame: DataFrame, **metrics: str) -> Sized:
+    """`measure` the table that a loop takes into its next round.
+
+    A checkpoint inherits Spark's estimate of its size, which for a join is the product of both sides. From round
+    to round, that number would grow until planning never ends. A written table is judged by its files.
+    """
+    return measure(frame, store, **metrics)
+
+
 def attach(rows: DataFrame, groups: Sized, key: str, how: str = "inner") -> DataFrame:
     """Inner or left join of stored `rows` to `groups`, which has one short row per `key` with its count `n_rows`.
 
