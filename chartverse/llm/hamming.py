@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chartverse.llm.expressions import literal_array
 from chartverse.llm.groups import attach, settle
-from chartverse.llm.linking import Sieve, link_groups
+from chartverse.llm.linking import Sieve, Splitter, link_groups
 from chartverse.scratch import store
 
 _CHUNK_BITS = 63
@@ -90,11 +90,11 @@ def index_keys(signatures: DataFrame, layout: SignatureLayout) -> DataFrame:
 
 
 def hamming_components(
-    signatures: DataFrame, layout: SignatureLayout, block_rows: int, sieve: Sieve | None = None
+    signatures: DataFrame, layout: SignatureLayout, block_rows: int, thinning: tuple[Sieve, Splitter] | None = None
 ) -> DataFrame:
     """The `connected_components` of all pairs of the stored (`node`, `signature`) that are within the radius.
 
-    A caller that has no use for some pairs can rule them out with a `sieve`, which spares work in crowded buckets.
+    A caller that has no use for some pairs can rule them out by `thinning`, which spares work in crowded buckets.
     """
     # Ranges of key and node spread even one huge bucket over many tasks.
     ranges = index_keys(signatures, layout).repartitionByRange("key", "node").sortWithinPartitions("key")
@@ -102,7 +102,7 @@ def hamming_components(
     buckets = entries.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("node").alias("group"))
     # Close signatures share most of their keys, so the buckets with one first member are searched as one.
     members = attach(entries, settle(buckets.where(F.col("n_rows") > 1)), "key").select("group", "node").distinct()
-    return link_groups(members.withColumn("load", F.lit(1 / block_rows)), signatures, layout.within_radius, sieve)
+    return link_groups(members.withColumn("load", F.lit(1 / block_rows)), signatures, layout.within_radius, thinning)
 
 
 def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

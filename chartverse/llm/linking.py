@@ -6,7 +6,7 @@ that are already connected, and returns at most one link per member.
 The first pass sets each block against one other, along a binary tree. That settles small groups, and connects
 a crowd of mutually similar members of any size at linear cost. The second pass makes the result exact: the
 members that stayed outside their group's main component, the loose ones, meet all members of the group. Where
-many are loose, a sieve first rules out the meetings that are certain to be in vain.
+many are loose, a sieve and a splitter first rule out the meetings that are certain to be in vain.
 """
 
 import functools
@@ -29,21 +29,26 @@ Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 # Given distinct nodes, each `node` that may have a partner among them, and whether it is `weak`.
 # No two weak nodes are partners.
 Sieve = Callable[[DataFrame], DataFrame]
+# Given stored members with their `group`, `load` and `kind`, the same in smaller groups, which may overlap.
+# Partners that had to meet still do.
+Splitter = Callable[[DataFrame], DataFrame]
 
 _LEAST_BLOCK = 1 / 8
 # Up to this many blocks of loose members are cheaper to compare than to sift.
 _FEW_BLOCKS = 4
 # A member's kind is a sum of these flags. Members that have a flag in common need not meet.
-_MAIN, _WEAK = 1, 2
-_KINDS = range(_MAIN + _WEAK + 1)
+MAIN, WEAK = 1, 2
+KINDS = range(MAIN + WEAK + 1)
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, sieve: Sieve | None = None) -> DataFrame:
+def link_groups(
+    members: DataFrame, payloads: DataFrame, matcher: Matcher, thinning: tuple[Sieve, Splitter] | None = None
+) -> DataFrame:
     """The `connected_components` of all pairs of nodes that share a group and pass the matcher's test.
 
     `members` has `group`, `node` and `load`, the share of a block that the node fills. The stored `payloads`
     have one row per `node` with the columns that the matcher reads. Nodes of different groups may be tested
-    too, if links have already connected those groups. Pairs that `sieve` rules out may go untested.
+    too, if links have already connected those groups. Pairs that `thinning` rules out may go untested.
     """
     listed = settle(members, load="coalesce(sum(load), 0D)")
     members, per_task = listed.frame, listed.metrics["load"] / shuffle_partitions(members.sparkSession)
@@ -57,7 +62,7 @@ def link_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, sieve
     if not large.n_rows:
         return components
     regrouped = _by_main_component(placed.where(F.col("n_blocks").isNotNull()), components)
-    second = _remaining_tiles(_sifted(regrouped, sieve))
+    second = _remaining_tiles(_thinned(regrouped, thinning))
     return connected_components(components.union(_links(second, payloads, matcher)))
 
 
@@ -88,22 +93,22 @@ def _by_main_component(members: DataFrame, components: DataFrame) -> DataFrame:
     return settle(regrouped.distinct()).frame
 
 
-def _is_loose() -> Column:
-    return F.col("component") != F.col("group")
-
-
-def _sifted(members: DataFrame, sieve: Sieve | None) -> DataFrame:
-    """The members that may still have a partner, marked as `weak` or not. Only crowds of loose ones are sifted."""
-    if sieve is not None:
-        loose_load = F.sum(F.when(_is_loose(), F.col("load"))).alias("loose_load")
-        sizes = members.groupBy("group").agg(F.count("*").alias("n_rows"), loose_load)
-        crowds = settle(sizes.where(F.col("loose_load") > _FEW_BLOCKS))
-        if crowds.n_rows:
-            marked, in_crowd = attach(members, crowds, "group", "left"), F.col("loose_load").isNotNull()
-            crowded, others = marked.where(in_crowd), marked.where(~in_crowd).withColumn("weak", F.lit(False))
-            hopeful = crowded.join(sieve(crowded.select("node").distinct()), "node")
-            return settle(hopeful.unionByName(others).select(*members.columns, "weak")).frame
-    return members.withColumn("weak", F.lit(False))
+def _thinned(members: DataFrame, thinning: tuple[Sieve, Splitter] | None) -> DataFrame:
+    """The members that may still have a partner, with their `kind`. Only crowds of loose ones are thinned."""
+    is_loose = F.col("component") != F.col("group")
+    members = members.withColumn("kind", F.when(is_loose, 0).otherwise(MAIN))
+    if thinning is None:
+        return members
+    loose_load = F.sum(F.when(is_loose, F.col("load"))).alias("loose_load")
+    sizes = members.groupBy("group").agg(F.count("*").alias("n_rows"), loose_load)
+    crowds = settle(sizes.where(F.col("loose_load") > _FEW_BLOCKS))
+    if not crowds.n_rows:
+        return members
+    (sieve, split), marked = thinning, attach(members, crowds, "group", "left")
+    crowded, others = marked.where("loose_load IS NOT NULL"), marked.where("loose_load IS NULL")
+    hopeful = crowded.join(sieve(crowded.select("node").distinct()), "node")
+    hopeful = hopeful.withColumn("kind", F.col("kind") + F.when(F.col("weak"), WEAK).otherwise(0))
+    return settle(split(settle(hopeful.select(*members.columns)).frame).union(others.select(*members.columns))).frame
 
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
@@ -111,20 +116,19 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
 
     A block holds members of one kind, and the blocks of a group are numbered kind by kind.
     """
-    flags = F.when(_is_loose(), 0).otherwise(_MAIN) + F.when(F.col("weak"), _WEAK).otherwise(0)
-    members, kind = members.withColumn("kind", flags), F.col("kind")
-    per_kind = (F.ceil(F.sum(F.when(kind == each, F.col("load")).otherwise(0.0))).cast("int") for each in _KINDS)
+    kind = F.col("kind")
+    per_kind = (F.ceil(F.sum(F.when(kind == each, F.col("load")).otherwise(0.0))).cast("int") for each in KINDS)
     sizes = members.groupBy("group").agg(F.count("*").alias("n_rows"), F.array(*per_kind).alias("n_blocks"))
 
     n_blocks = F.col("n_blocks")
-    firsts = F.array(*itertools.accumulate((n_blocks[each] for each in _KINDS), initial=F.lit(0)))
+    firsts = F.array(*itertools.accumulate((n_blocks[each] for each in KINDS), initial=F.lit(0)))
 
     def blocks_to_meet(other_kind: int) -> Column:
         count = F.when(kind.bitwiseAND(other_kind) == 0, n_blocks[other_kind])
         return F.transform(indexes(count), lambda number: (firsts[other_kind] + number).cast("bigint"))
 
     placed = attach(members, settle(sizes), "group").withColumns(
-        {"block": firsts[kind] + _block(n_blocks[kind]), "opposite": F.concat(*map(blocks_to_meet, _KINDS))}
+        {"block": firsts[kind] + _block(n_blocks[kind]), "opposite": F.concat(*map(blocks_to_meet, KINDS))}
     )
     # Every tile also compares each of its blocks with itself, so only a lone block needs a tile of its own.
     opposite = F.filter("opposite", lambda other: (other != F.col("block")) | (F.size("opposite") == 1))

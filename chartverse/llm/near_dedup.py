@@ -3,7 +3,7 @@
 Documents with the same shingles are first reduced to one. The Hamming join then gathers the others into
 neighbourhoods of close signatures, and only the documents of a neighbourhood have their sets compared.
 Pages made from one template crowd a neighbourhood without being near copies. Counting the shingles that
-each has to itself rules them out exactly, at linear cost.
+each has to itself rules most of them out exactly, at linear cost, and `crowds` splits up those that remain.
 """
 
 import functools
@@ -28,6 +28,7 @@ from chartverse.llm.characters import (
     scramble,
     strings,
 )
+from chartverse.llm.crowds import split_crowds
 from chartverse.llm.documents import WHITESPACE, match_ids
 from chartverse.llm.groups import attach, settle
 from chartverse.llm.hamming import SignatureLayout, hamming_components
@@ -72,8 +73,9 @@ def near_duplicates(
     sets = store(same_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows")), "sets")
 
     ratio = Fraction(str(threshold)).limit_denominator(10**6)
-    sieve = functools.partial(_hopeful, docs, sets, shingle_words, ratio)
-    close = hamming_components(sets.select("node", "signature"), layout, block_rows, sieve)
+    sets_of = functools.partial(_listed_sets, docs, shingle_words)
+    thinning = functools.partial(_hopeful, sets_of, sets, ratio), functools.partial(split_crowds, sets_of, ratio)
+    close = hamming_components(sets.select("node", "signature"), layout, block_rows, thinning)
     neighbours = close.union(close.select("component", "component").distinct()).toDF("node", "group")
     load = F.least(F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block_rows)), F.lit(1.0))
     members = settle(neighbours.join(sets, "node").withColumn("load", load)).frame
@@ -82,7 +84,7 @@ def near_duplicates(
         members.select("group", "node", "load"),
         settle(payloads.select("node", "n_shingles", "signature", "shingles")).frame,
         functools.partial(_similar, layout, ratio),
-        sieve,
+        thinning,
     )
 
     shared = sets.join(linked, "node", "left").where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
@@ -153,24 +155,28 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
     return described.select("node", "packed.set_digest", "packed.shingles").dropDuplicates(["node", "set_digest"])
 
 
-def _hopeful(docs: DataFrame, sets: DataFrame, shingle_words: int, threshold: Fraction, nodes: DataFrame) -> DataFrame:
-    """A `Sieve` by the share of a set's shingles that any other of the `nodes` has too.
-
-    At a similarity of t, the intersection of two sets fills at least t of the larger and 2t / (1 + t) of the
-    smaller. A set that shares less than the first has no partner, and one that shares less than the second is weak.
-    """
+def _listed_sets(docs: DataFrame, shingle_words: int, nodes: DataFrame) -> DataFrame:
+    """The `set_digest` and the array of `shingles` of every row of the documents that is one of the `nodes`."""
 
     def listed(texts: pa.Array) -> pa.StructArray:
         found = shingle_sets(texts, shingle_words)
         offsets = offsets_of([*map(len, found)]).astype(np.int32)
         return _describe(found, "shingles", pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int64)))
 
-    nodes, set_key = settle(nodes).frame, F.xxhash64("set_digest").alias("set_key")
     texts = match_ids(docs.select("doc_id", "text"), nodes.toDF("doc_id"))
     described = chunked_udf(listed, "n_shingles bigint, set_digest binary, shingles array<bigint>")("text")
-    held = texts.select("doc_id", described.alias("set")).select("doc_id", "set.*")
-    holders = held.select("doc_id", set_key, F.explode("shingles").alias("shingle")).groupBy("shingle")
-    ends = holders.agg(F.min("doc_id").alias("node"), F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
+    return texts.select(F.col("doc_id").alias("node"), described.alias("set")).select("node", "set.*")
+
+
+def _hopeful(sets_of: Callable, sets: DataFrame, threshold: Fraction, nodes: DataFrame) -> DataFrame:
+    """A `Sieve` by the share of a set's shingles that any other of the `nodes` has too.
+
+    At a similarity of t, the intersection of two sets fills at least t of the larger and 2t / (1 + t) of the
+    smaller. A set that shares less than the first has no partner, and one that shares less than the second is weak.
+    """
+    nodes, set_key = settle(nodes).frame, F.xxhash64("set_digest").alias("set_key")
+    holders = sets_of(nodes).select("node", set_key, F.explode("shingles").alias("shingle")).groupBy("shingle")
+    ends = holders.agg(F.min("node").alias("node"), F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
     own = ends.where(F.col("set_key") == F.col("last")).groupBy("node", "set_key").agg(F.count("*").alias("n_own"))
 
     counted = nodes.join(sets, "node").select("node", set_key, "n_shingles").join(own, ["node", "set_key"], "left")

@@ -81,14 +81,33 @@ def test_a_crowd_chains_and_odd_rows_in_small_blocks(spark, monkeypatch):
     assert_same_rows(near_duplicates(with_clashes(documents(spark, rows)), block_rows=6), expected)
 
 
-def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch):
-    tile_rows, links = [], linking._links
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many rows each pass of comparisons shuffles."""
+    counts, links = [], linking._links
 
     def counting(placed, *others):
-        tile_rows.append(placed.select(F.explode("tiles")).count())
+        counts.append(placed.select(F.explode("tiles")).count())
         return links(placed, *others)
 
     monkeypatch.setattr(linking, "_links", counting)
+    return counts
+
+
+def test_pages_made_of_shared_paragraphs_alone_are_split_without_losing_a_link(spark, tile_rows):
+    draw, paragraphs = random.Random(0), [prose(100 + n, 4 + 3 * (n % 11)) for n in range(30)]
+    chosen = [draw.sample(paragraphs, draw.randint(6, 8)) for _ in range(420)]
+    chosen += [[*own[: n % 6], draw.choice(paragraphs), *own[n % 6 + 1 :]] for n, own in enumerate(chosen[:80])]
+    texts = [" ".join([prose(6, 150), *own]) for own in chosen]
+    rows = [*enumerate(texts), (0, texts[0]), (1, texts[2]), (None, texts[3])]
+    expected = every_pair_compared(rows, size=3, percent=85)
+    assert 400 < sum(kept for *_, kept in expected) < 495
+    assert_same_rows(near_duplicates(documents(spark, rows), shingle_words=3, threshold=0.85, block_rows=4), expected)
+    # Were all 125 blocks to meet, the second and the last pass would have 125 rows per page.
+    assert max(tile_rows[1::2]) < 30 * len(rows)
+
+
+def test_pages_of_one_template_do_not_all_meet(spark, tile_rows):
     near_copies = [page(seed, 12 + seed) for seed in (0, 10, 29)]
     rows = list(enumerate([*(page(seed, 11 + seed % 30) for seed in range(400)), *near_copies]))
     expected = every_pair_compared(rows)
@@ -133,7 +152,7 @@ def test_pairs_at_the_threshold_stay_within_the_radius(threshold):
 
 
 def test_star_rounds_connect_paths_and_hubs(spark):
-    path = random.Random(0).sample(range(10), 10)
+    path = random.Random(0).sample(range(100, 400), 300)
     links = [*itertools.pairwise(path), *((50, leaf) for leaf in range(30, 70)), (31, 50), (80, 81)]
     components = smallest_reachable(itertools.chain(*links), links)
     with settings(spark, {MIN_SLICE_ROWS: "1"}):
