@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**18
-LINE_FEED = 0x0A
 
 # Each row counts this much beside its content, which bounds the rows of a chunk as well.
 _ROW_BYTES = 64

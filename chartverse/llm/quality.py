@@ -5,6 +5,7 @@ w0 + sum(w[i] x[i]) + the sum over pairs i < j of <v[i], v[j]> x[i] x[j]. The pa
 their sum is half of sum(v x)² - sum((v x)²), which takes one pass over the features.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from chartverse.llm.characters import LINE_FEED, Characters, Words, chunked_udf, chunks, strings
+from chartverse.llm.characters import Characters, Words, chunked_udf, chunks, passages, strings
 from chartverse.llm.training import SampleBound, SparseRows, densify, draw_sample, minibatches, sigmoid
 
 # The features lie in this order: words, the constant for w0, the bins of each statistic, then the metadata.
@@ -28,6 +29,7 @@ _METADATA_BUCKETS = 4096
 # The value of a statistic or an item of metadata, beside words that together have a length of 1.
 _FIELD_VALUE = 0.5
 _BATCH_SIZE, _STEPS, _LEARNING_RATE = 16, 800, 0.2
+_WORD_END = re.compile(r"\s")
 _PUNCTUATION = ".,;:?'\"()-"
 
 
@@ -85,7 +87,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`docs` with a `score` from 0 to 1.
 
     A null or empty text is scored by its statistics and metadata alone. Rows are independent, repeated or not,
-    and an empty table stays empty. An earlier `score` is replaced. A text takes about 70 bytes of memory per character.
+    and an empty table stays empty. An earlier `score` is replaced. A long text is read in passages.
     """
     score = chunked_udf(model.scores, "double")
     return docs.withColumn("score", score("text", _metadata_features(docs, model.metadata)))
@@ -111,57 +113,70 @@ def _metadata_features(docs: DataFrame, names: Sequence[str]) -> Column:
     return F.array(*features).cast("array<int>")
 
 
+def _tallies(texts: list[str]) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """Per text, the counts of its hashed words and the row of totals that `_statistics` reads; and all word hashes."""
+    characters = Characters(texts)
+    words = Words(characters.lowered(), ~characters.are(np.strings.isspace))
+    owners, hashes = characters.text_of(words.starts), words.hashes()
+    stutters = np.append(False, (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1]))[: len(owners)]
+    by_word = (np.bincount(owners, values, len(texts)) for values in (stutters, None, words.lengths))
+    kinds = map(characters.are, (np.strings.isalpha, np.strings.isupper, np.strings.isdigit))
+    marks = (*kinds, characters.are_in(_PUNCTUATION))
+    by_character = (np.add.reduceat(marked, characters.bounds[:-1], dtype=np.int32) for marked in marks)
+    counts = SparseRows.counting(owners, hashes >> (64 - _WORD_BITS), len(texts), _WORD_BITS)
+    return counts, np.column_stack([*by_word, *by_character]).astype(float), hashes
+
+
+def _whole_tallies(texts: list[str]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The `_tallies` of a chunk. Only its last text can be long, so that one is added up passage by passage."""
+    pieces = [piece for _, piece in passages(texts[-1], _WORD_END)]
+    counts, totals, hashes = _tallies([*texts[:-1], "" if pieces[1:] else pieces[0]])
+    if not pieces[1:]:
+        return list(counts), totals
+    summed, last_word = np.zeros(2**_WORD_BITS), hashes[:0]
+    for own, tally, hashes in (_tallies([piece]) for piece in pieces if piece.strip()):
+        summed[own.columns] += own.values
+        totals[-1] += tally[0]
+        totals[-1, 0] += hashes[0] in last_word
+        last_word = hashes[-1:]
+    return [*list(counts)[:-1], (np.flatnonzero(summed), summed[summed > 0].astype(np.float32))], totals
+
+
 def _vectors(texts: pa.Array, metadata: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """The features of each document and their values."""
-    characters = Characters(strings(texts))
-    words = Words(characters.lowered(), ~characters.are(np.strings.isspace))
-    counts = _hashed_counts(characters, words)
+    texts = strings(texts)
+    counts, totals = _whole_tallies(texts)
 
     # A statistic is shared between the two nearest bins, so the score changes smoothly with it.
-    places = _statistics(characters, words, counts).clip(0.0, 0.9999) * _BINS
+    places = _statistics(texts, [len(buckets) for buckets, _ in counts], totals).clip(0.0, 0.9999) * _BINS
     lower = _FIRST_BIN + np.arange(_N_STATISTICS) * (_BINS + 1) + places.astype(int)
     given = metadata.flatten().to_numpy()
     plain = np.column_stack([np.full(len(texts), _CONSTANT), given.reshape(len(texts), len(given) // len(texts))])
     fields = np.hstack([lower, lower + 1, plain]).astype(np.int32)
     field_values = _FIELD_VALUE * np.hstack([1 - places % 1, places % 1, np.ones(plain.shape)]).astype(np.float32)
     return [
-        (np.concatenate([buckets, fields[row]]), np.concatenate([values, field_values[row]]))
-        for row, (buckets, values) in enumerate(counts.with_unit_rows(np.sqrt(counts.values)))
+        (np.concatenate([buckets, fields[row]]), np.concatenate([np.sqrt(own / own.sum()), field_values[row]]))
+        for row, (buckets, own) in enumerate(counts)
     ]
 
 
-def _hashed_counts(characters: Characters, runs: Words) -> SparseRows:
-    buckets = runs.hashes() >> (64 - _WORD_BITS)
-    return SparseRows.counting(characters.text_of(runs.starts), buckets, characters.n_texts, _WORD_BITS)
-
-
-def _statistics(characters: Characters, words: Words, counts: SparseRows) -> np.ndarray:
+def _statistics(texts: list[str], n_distinct_words: list[int], totals: np.ndarray) -> np.ndarray:
     """Per text, the measures of its structure, each scaled to about 0 to 1."""
-
-    def share(marked: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(marked, characters.bounds[:-1], dtype=np.int32) / np.diff(characters.bounds)
-
-    text_of_word, hashes = characters.text_of(words.starts), words.hashes()
-    n_words = np.maximum(np.bincount(text_of_word, minlength=characters.n_texts), 1)
-    stutters = (hashes[1:] == hashes[:-1]) & (text_of_word[1:] == text_of_word[:-1])
-    lines = Words(characters.points, characters.points != LINE_FEED)
-    n_lines = np.maximum(np.bincount(characters.text_of(lines.starts), minlength=characters.n_texts), 1)
-    letters, capitals, digits, spaces = (
-        share(characters.are(test))
-        for test in (np.strings.isalpha, np.strings.isupper, np.strings.isdigit, np.strings.isspace)
-    )
-    punctuation = share(characters.are_in(_PUNCTUATION))
+    lines = ([line for line in text.split("\n") if line] for text in texts)
+    n_lines, n_distinct_lines = np.transpose([(max(len(own), 1), len(set(own))) for own in lines])
+    stutters, n_words = totals[:, 0], np.maximum(totals[:, 1], 1)
+    in_words, letters, capitals, digits, punctuation = totals.T[2:] / [len(text) + 1 for text in texts]
     measures = {
         "length": np.log2(n_words) / 16,
-        "word length": np.bincount(text_of_word, words.lengths, characters.n_texts) / n_words / 16,
+        "word length": totals[:, 2] / n_words / 16,
         "line length": np.log2(1 + n_words / n_lines) / 12,
         "letters": letters,
         "capitals": np.sqrt(capitals),
         "digits": np.sqrt(digits),
         "punctuation": np.sqrt(punctuation),
-        "symbols": np.sqrt(np.maximum(1 - letters - digits - spaces - punctuation, 0)),
-        "distinct words": np.diff(counts.offsets) / n_words,
-        "words said twice in a row": np.bincount(text_of_word[1:], stutters, characters.n_texts) / n_words,
-        "distinct lines": np.diff(_hashed_counts(characters, lines).offsets) / n_lines,
+        "symbols": np.sqrt(np.maximum(in_words - letters - digits - punctuation, 0)),
+        "distinct words": n_distinct_words / n_words,
+        "words said twice in a row": stutters / n_words,
+        "distinct lines": n_distinct_lines / n_lines,
     }
     return np.column_stack(list(measures.values()))

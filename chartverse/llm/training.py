@@ -151,12 +151,6 @@ class SparseRows:
         for start, end in zip(self.offsets[:-1].tolist(), self.offsets[1:].tolist()):
             yield self.columns[start:end], self.values[start:end]
 
-    def with_unit_rows(self, values: np.ndarray) -> "SparseRows":
-        """The same cells holding the positive `values`, with each row scaled to a Euclidean length of 1."""
-        sizes = np.diff(self.offsets)
-        lengths = np.sqrt(np.add.reduceat(values * values, self.offsets[:-1][sizes > 0]))
-        return SparseRows(self.offsets, self.columns, values / np.repeat(lengths, sizes[sizes > 0]))
-
 
 def densify(rows: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The columns that any of a few sparse rows uses, and the rows as a dense matrix over those columns."""

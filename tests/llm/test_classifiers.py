@@ -189,7 +189,9 @@ def test_long_texts_are_read_in_passages_with_the_same_results_and_little_memory
 
     def results(texts: pa.Array) -> list:
         sets = [shingles.sum() for shingles in near_dedup.shingle_sets(texts, 3)]
-        return [model.judge(texts, 0.01).to_pylist(), sets, [n.sum() for _, n in language_id._ngram_counts(texts)]]
+        grams = [counts.sum() for _, counts in language_id._ngram_counts(texts)]
+        vectors = quality._vectors(texts, pa.array([[]] * len(texts), pa.list_(pa.int32())))
+        return [model.judge(texts, 0.01).to_pylist(), sets, grams, [dict(zip(*vector)) for vector in vectors]]
 
     huge = pa.array(["short", LONG_TEXT * 20])
     tracemalloc.start()
@@ -198,7 +200,7 @@ def test_long_texts_are_read_in_passages_with_the_same_results_and_little_memory
     tracemalloc.stop()
     assert peak < 16 * huge.nbytes
 
-    texts = pa.array([None, "two words", LONG_TEXT[:5000].replace(". ", "!\n ", 20)])
+    texts = pa.array([None, "a b", LONG_TEXT[:5000].replace(". ", "!\n ", 20) + " la" * 50 + " " * 99 + "la"])
     whole = results(texts)
     monkeypatch.setattr(characters, "CHUNK_BYTES", 30)
     assert results(texts) == whole and whole[0][-1]["offending"]
