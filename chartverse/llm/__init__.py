@@ -1,6 +1,7 @@
 """Preparing a corpus of documents for language-model training.
 
-Operators take a DataFrame with `doc_id` and `text`. Unless one says otherwise:
+Operators take a DataFrame with `doc_id` and `text`, or else one of web pages or of embeddings.
+Unless one says otherwise:
 
 - it reads every text whole, and a null text counts as an empty one;
 - an empty table gives an empty result;

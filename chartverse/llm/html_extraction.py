@@ -5,13 +5,10 @@ pages are its template, and are deleted. Pages with one and the same article cou
 make their article part of the template.
 
 Recurrence cannot show what is different on every page, such as reader comments, nor anything on a host with few
-pages. So of what is left, elements whose markup names them as furniture go too, as does all outside the article.
+pages. So `page_article` also drops what the markup names as furniture, and all outside the article.
 """
 
-import itertools
 import uuid
-from collections import Counter
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,7 +17,8 @@ from pyspark.sql import functions as F
 
 from chartverse.llm.characters import chunked_udf, strings
 from chartverse.llm.documents import with_fields
-from chartverse.llm.page_outline import ARTICLE, FURNITURE, PROSE, SUSPECT, Element, Outline, digest, outline
+from chartverse.llm.page_article import main_text
+from chartverse.llm.page_outline import Outline, digest, outline
 from chartverse.operators.joins import lookup
 from chartverse.operators.sizing import Sized, measure
 from chartverse.scratch import store_long_rows
@@ -45,83 +43,6 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
-def _covered(page: Outline, roots: list[bool]) -> list[bool]:
-    """For each block, whether it is below one of the elements marked in `roots`."""
-    below = list(roots)
-    for number, element in enumerate(page.elements):
-        below[number] |= below[element.parent]
-    return [below[block.owner] for block in page.blocks]
-
-
-def _sums(page: Outline, values: list[float]) -> list[float]:
-    """For each element, the sum of the values of its blocks."""
-    before = [0, *itertools.accumulate(values)]
-    return [before[element.end] - before[element.first] for element in page.elements]
-
-
-def _furniture(page: Outline) -> list[bool]:
-    """The blocks that the markup rules out. A suspect element with the title and most of the text is a wrapper."""
-    sizes = _sums(page, [len(block.text) - block.linked for block in page.blocks])
-    titled = _sums(page, _covered(page, [element.role == ARTICLE or element.tag == "h1" for element in page.elements]))
-    wraps = (2 * size > sizes[0] and 0 < count == titled[0] for size, count in zip(sizes, titled))
-    roles = (element.role for element in page.elements)
-    return _covered(page, [role == FURNITURE or (role == SUSPECT and not wrap) for role, wrap in zip(roles, wraps)])
-
-
-def _article_parts(page: Outline, weights: list[float], furniture: list[bool]) -> list[Element]:
-    """The element that holds the article, and those like it: by the markup, or else by its paragraphs' weight."""
-    totals, elements = _sums(page, weights), page.elements
-    marked = [n for n, one in enumerate(elements) if one.role == ARTICLE and not all(furniture[one.first : one.end])]
-    if marked:
-        best = max(marked, key=totals.__getitem__)
-        for number in marked:
-            if number > best and elements[number].end <= elements[best].end and 2 * totals[number] > totals[best]:
-                best = number
-    else:
-        held = Counter()
-        for block, weight in zip(page.blocks, weights):
-            owner = elements[block.owner]
-            holder = owner.parent if owner.end - owner.first == 1 else block.owner
-            while elements[holder].role == PROSE and elements[holder].tag != "td":
-                holder = elements[holder].parent
-            held[holder] += weight
-        best = max(held, key=held.get, default=0)
-    return [element for element in elements if element.path == elements[best].path]
-
-
-def main_text(page: Outline, shares: Mapping[int, float], prose_share: float) -> tuple[str, int]:
-    """The text that is left of a page, and its number of template blocks, given each recurring subtree's share."""
-    blocks, elements, furniture = page.blocks, page.elements, _furniture(page)
-    recurs = [shares.get(element.digest, 0.0) for element in elements]
-    sizes = [0 if gone else len(block.text) - block.linked for block, gone in zip(blocks, furniture)]
-    weights = [size * (1 - recurs[block.owner]) for block, size in zip(blocks, sizes)]
-    parts = _article_parts(page, weights, furniture)
-    first, end = parts[0].first, parts[-1].end
-    titles = [n for n in range(end) if elements[blocks[n].owner].tag == "h1" and weights[n]]
-    start = min([first, *titles[-1:]])
-
-    # Running text is prose, whatever looks like the longest paragraph, and whatever holds most of the article.
-    longest = max(range(first, end), key=weights.__getitem__, default=None)
-    paragraph = None if longest is None else elements[blocks[longest].owner].path
-    totals, whole = _sums(page, weights), sum(weights[first:end])
-    is_running = [
-        2 * total > whole or (start <= one.first < end and (one.role == PROSE or one.path == paragraph))
-        for one, total in zip(elements, totals)
-    ]
-    # A marked article that is mostly the same on all pages has near copies, and is not its own template.
-    if parts[0].role == ARTICLE and 2 * whole < sum(sizes[first:end]):
-        prose_share = float("inf")
-    template = _covered(page, [share >= prose_share if own else share > 0 for share, own in zip(recurs, is_running)])
-
-    def is_menu(number: int) -> bool:
-        text, linked, owner = blocks[number]
-        is_paragraph = elements[owner].role == PROSE and elements[owner].tag not in ("li", "td")
-        return parts[0].role != ARTICLE and not is_paragraph and 2 * linked > len(text)
-
-    kept = (blocks[n].text for n in range(start, end) if not (template[n] or furniture[n] or is_menu(n)))
-    return "\n\n".join(kept), sum(template)
-
-
 def _outlines(htmls: pa.Array) -> pa.Array:
     pages = [outline(html) for html in strings(htmls)]
     subtrees = [sorted({one.digest for one in page.elements if one.first < one.end}) for page in pages]

@@ -38,6 +38,8 @@ _SUSPECT_WORDS = set(
     "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words in the class names of an article's own parts, whose header is no site header.
+_ARTICLE_WORDS = re.compile("article|entry|post|story", re.IGNORECASE)
 # A class that begins with one of these words tells something about its element, but not what that is.
 _STATE_WORDS = {"category", "has", "no", "tag", "with"}
 
@@ -130,19 +132,20 @@ class _Outliner(HTMLParser):
         self._containers = [_Open(0, "", LAYOUT, 0, 0)]
         # Per open tag, whether it began one of the containers, whether it hides its text, and whether it is an article.
         self._tags, self._n_open = [("", True, False, False)], Counter()
-        self._texts, self._linked = [], 0
+        self._texts, self._linked, self._last_break = [], 0, None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._tags[-1][2]:
             while (open_tag := self._containers[-1].tag) == "p" or open_tag in _ENDS.get(tag, ()):
                 self.handle_endtag(open_tag)
             self._end_block()
-        if tag == "br":
-            self.handle_data(" ")
+        if tag == "br" and not self._tags[-1][2]:
+            self._break_line()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         _, _, hidden, in_article = self._tags[-1]
         attributes = {name: value or "" for name, value in attrs if name != "href"}
+        in_article = in_article or bool(_ARTICLE_WORDS.search(attributes.get("class", "")))
         role = _role(tag, attributes, in_article, bool(self._n_open["pre"] or self._n_open["code"]))
         is_container = tag in _BLOCKS and not hidden
         if is_container:
@@ -174,11 +177,18 @@ class _Outliner(HTMLParser):
         while self._tags:
             self._end_innermost()
 
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row part paragraphs."""
+        if self._last_break is not None and not "".join(self._texts[self._last_break :]).strip():
+            self._end_block()
+        self._last_break = len(self._texts)
+        self.handle_data(" ")
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             self.blocks.append(Block(text, min(self._linked, len(text)), self._containers[-1].number))
             self._containers[-1].content.append(text)
-        self._texts, self._linked = [], 0
+        self._texts, self._linked, self._last_break = [], 0, None
 
     def _end_innermost(self) -> str:
         tag, is_container, _, _ = self._tags.pop()

@@ -1,6 +1,7 @@
 """Main texts of pages that are built around known articles. All pages and sites are made up."""
 
 import html
+import random
 import re
 from collections import Counter
 
@@ -10,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chartverse.llm import jobs
-from chartverse.llm.html_extraction import Recurrence, extract_main_text, main_text, site_templates
+from chartverse.llm.html_extraction import Recurrence, extract_main_text, site_templates
+from chartverse.llm.page_article import main_text
 from chartverse.llm.page_outline import Outline, outline
 from chartverse.sources.tables import small_table
 from tests.llm.corpus import CLASHING, LONG_TEXT, prose, with_clashes
@@ -72,6 +74,52 @@ def test_copies_near_copies_and_quotations_are_no_template(spark):
     assert_same_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
 
 
+LAYOUTS = [
+    "<header>{menu}</header>{notice}<main><article>{title}{body}</article>{remarks}</main><aside>{side}</aside>{foot}",
+    "{notice}{menu}<main><div class=a1>{title}{body}</div>{remarks}<div class=a2>{side}</div></main>{foot}",
+    "{menu}<div class=b><div class=c>{side}</div><div class=d>{title}<div class=e>{body}</div>{remarks}</div></div>",
+    "{menu}<div><div>{title}{body}</div>{remarks}<div>{side}</div></div>{foot}{notice}",
+    "<table><tr><td>{menu}<td>{title}{body}{remarks}<td>{side}</table>{foot}",
+    "{notice}{menu}{title}{body}{remarks}{foot}",
+    "{menu}<article>{title}<div class=g><div>Listen to this story</div>{body}{more}</div></article>{remarks}",
+    "{menu}<div class=h><div class=i>{title}{more}</div><div class=j>{body}</div></div>{remarks}{foot}",
+]
+
+
+def furnished_page(site: int, number: int) -> tuple[str, str]:
+    """A page whose class names tell nothing, and its article."""
+    draw = random.Random(1000 * site + number)
+
+    def words(fewest: int, most: int) -> str:
+        return prose(draw.getrandbits(40), draw.randint(fewest, most))
+
+    def links(texts: list[str]) -> str:
+        return "<ul>" + "".join(f"<li><a href='/{number}'>{text}</a>" for text in texts) + "</ul>"
+
+    forms = ["<p>{}</p>"] * 5 + ["<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>", "<pre>{}</pre>"]
+    title, texts = words(3, 9), [words(4, 70) for _ in range(draw.randint(1, 9))]
+    texts += [words(60, 70)] * ("{more}" in LAYOUTS[site])
+    body = [draw.choice(forms).format(text) for text in texts]
+    body.insert(draw.randint(1, len(body)), f"<div class=x><div>Advertisement</div><p>{words(5, 20)}</p></div>")
+    remarks = (f"<div class=r><b>{words(1, 1)}</b> wrote:<p>{words(5, 90)}</p></div>" for _ in range(draw.randrange(5)))
+    parts = {
+        "menu": f"<div>{links(prose(site, 6).split())}</div>",
+        "notice": f"<div class=n><p>{prose(site + 50, 35)}</p></div>",
+        "side": f"<h3>Most read</h3>{links([words(3, 8) for _ in range(4)])}<p>{words(10, 40)}</p>",
+        "remarks": f"<div><h3>What readers say</h3>{''.join(remarks)}<form><label>Name</label></form></div>",
+        "foot": f"<div class=f>&copy; Site {site}</div>",
+        "more": f"<p>{(more := words(30, 40))}</p>",
+    }
+    texts = {6: [*texts, more], 7: [more, *texts]}.get(site, texts)
+    return LAYOUTS[site].format(title=f"<h1>{title}</h1>", body="".join(body), **parts), "\n\n".join([title, *texts])
+
+
+def test_sites_of_many_layouts_give_exactly_their_articles(spark):
+    built = [(n, f"//site{n % 8}.example/{n}", *furnished_page(n % 8, n)) for n in range(240)]
+    found = extract_main_text(pages(spark, (row[:3] for row in built))).select("page_id", "text")
+    assert_same_rows(found, [(n, article) for n, *_, article in built])
+
+
 def test_templates_are_those_of_counting_by_hand(spark):
     rows = [(f"host {n % 3 % 2}", n % 50, [d for d in range(1, 30) if n % 50 % d == 0]) for n in range(120)]
     outlines = small_table(spark, rows, "host string, article bigint, subtrees array<bigint>")
@@ -97,6 +145,9 @@ def test_templates_are_those_of_counting_by_hand(spark):
         ("<form><div class=left-sidebar><h1>Title</h1><p>Text</p><nav>Home</nav></div></form>", ["Title", "Text"]),
         ("<div><a href=/>Home</a></div><h1>On</h1><div class=b><p>The text</div><div>Ad</div>", ["On", "The text"]),
         ("<div><a href=/>Home</a> <a href=/a>About</a></div><p>Text</p>", ["Text"]),
+        ("<div class=post><header><h1>Title</h1></header>a<br>b<br> <br>c</div>", ["Title", "a b", "c"]),
+        ("<article><h1>On</h1><p><a href=a>Text</a><ul><li><a href=b>More</a><li><a href=c>Else</a>", ["On", "Text"]),
+        ("<article><h1>On</h1><p>Text</article><article><p>A far longer remark on it</article>", ["On", "Text"]),
         ("<section><p>First part</section><section><p>Second</section>", ["First part", "Second"]),
         ("<article class=a>One</article><article class=b>Two</article>", ["One"]),
         ("<nav>Home</nav><div class=cookie-notice>Cookies?</div><div role=contentinfo>Ours</div>", []),
