@@ -12,7 +12,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def literal_array(values: Sequence[float | None], element_type: str) -> Column:
+def literal_array(values: Sequence[float | str | None], element_type: str) -> Column:
     """A constant array that reaches the plan as one literal, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
