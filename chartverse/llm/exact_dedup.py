@@ -4,6 +4,9 @@ The index is a bucketed Parquet table, sorted by digest within each file. A new
 one row per digest and merged against it, so neither the index nor any text is ever shuffled. An index with
 one file per bucket, as `compacted` makes it, is not sorted again either, provided that the session has
 `spark.sql.legacy.bucketedTableScan.outputOrdering`, as one from `build_session` does.
+
+A batch reads the index once. Its sort-merge anti-join is written as an outer join: the digests without a match
+are appended, and the same pass tells the others which earlier document they repeat.
 """
 
 import hashlib
@@ -55,7 +58,7 @@ class DigestIndex:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose `digest` is not in the index."""
-        return rows.repartition(self.n_buckets, "digest").join(self.entries(), "digest", "left_anti")
+        return self._in_buckets(rows).join(self.entries(), "digest", "left_anti")
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Append the new texts of a batch, and judge every row of it.
@@ -67,19 +70,19 @@ class DigestIndex:
         Returns `doc_id`, `keep_id`, `group_size` (equal texts in this batch), `kept` and `digest`. Repeated
         rows count in `group_size` and share one decision. A row without a `doc_id` cannot be named in the
         index: it is kept, alone, with a null `keep_id`. Entries never change, so a batch that is added
-        again, after a failure at any point, gets the same decisions and appends only what is missing.
+        again, after a failure at any point, gets the same decisions and appends only what is missing. Other
+        columns are ignored, an empty batch gives no rows, and a text is hashed whole, in a few times its size.
         """
         text = whole_text()
         digests = store(docs.select("doc_id", text_digest(text).alias("digest"), F.length(text).alias("n")), "digests")
         named = digests.where(F.col("doc_id").isNotNull())
         best = F.min_by("doc_id", F.struct(-F.col("n"), "doc_id"))
-        groups = store(named.groupBy("digest").agg(best.alias("best_id"), F.count("*").alias("n_rows")), "texts")
-        # The index is looked into before it grows, while a compacted one is still in order.
-        resolved = groups.repartition(self.n_buckets, "digest").join(self.entries(), "digest", "left")
-        resolved = resolved.withColumn("keep_id", F.coalesce("keep_id", "best_id"))
-        copied = settle(resolved.where((F.col("n_rows") > 1) | (F.col("keep_id") != F.col("best_id"))))
-        self._append(self.unseen(groups.select("digest", "best_id")))
+        groups = named.groupBy("digest").agg(best.alias("best_id"), F.count("*").alias("n_rows"))
+        merged = store(self._in_buckets(groups).join(self.entries(), "digest", "left"), "texts")
+        self._append(self._in_buckets(merged.where("keep_id IS NULL").select("digest", "best_id")))
 
+        resolved = merged.withColumn("keep_id", F.coalesce("keep_id", "best_id"))
+        copied = settle(resolved.where((F.col("n_rows") > 1) | (F.col("keep_id") != F.col("best_id"))))
         judged = attach(named, copied, "digest", "left")
         keep_id = F.coalesce("keep_id", "doc_id")
         return judged.unionByName(digests.where(F.col("doc_id").isNull()), allowMissingColumns=True).select(
@@ -96,5 +99,8 @@ class DigestIndex:
         copy._append(copy.unseen(self.entries()))
         return copy
 
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.n_buckets, "digest")
+
     def _append(self, entries: DataFrame) -> None:
         entries.write.insertInto(self.table)

@@ -9,6 +9,14 @@ from tests.llm.corpus import ODD_ROWS, documents, with_clashes
 from tests.support import assert_same_rows, defined_result, executed_plans, plan_operators
 
 
+def index_side(plans: list[str]) -> list[str]:
+    """The operators between the only scan of the index and its merge with the batch."""
+    (merge,) = (plan for plan in plans if "Bucketed: true" in plan)
+    names = plan_operators(merge)
+    assert names.count("SortMergeJoin") == 1 and names.count("Scan") == 2
+    return names[names.index("Scan") + 1 : -1]
+
+
 def test_the_job_returns_its_definition(spark, sample_dir):
     columns, expected = defined_result("exact_duplicates", sample_dir)
     found = jobs.exact_duplicates(spark, sample_dir)
@@ -38,16 +46,13 @@ def test_later_batches_are_merged_against_the_stored_index(spark, tmp_path):
     expected = [(1, 10, 1, False), (2, 3, 2, False), (3, 3, 2, True)]
     with executed_plans(spark) as plans:
         assert_same_rows(DigestIndex(spark, path, n_buckets=5).add(later).drop("digest"), expected)
-    (append,) = (plan for plan in plans if "SortMergeJoin LeftAnti" in plan)
-    assert "Bucketed: true" in append and plan_operators(append).count("Exchange") == 1
+    assert "Exchange" not in index_side(plans)
 
     copy = index.compacted(f"{tmp_path}/copy", n_buckets=1)
     assert len(copy.entries().inputFiles()) == 1
     with executed_plans(spark) as plans:
         assert_same_rows(copy.add(later).drop("digest"), expected)
-    # Below a join with the index, only the batch is sorted.
-    joins = [plan_operators(plan) for plan in plans if "Bucketed: true" in plan]
-    assert [names[names.index("SortMergeJoin") :].count("Sort") for names in joins] == [1, 1]
+    assert not {"Exchange", "Sort"} & set(index_side(plans))
     assert_same_rows(copy.entries().select("keep_id"), [(10,), (11,), (3,)])
 
 
@@ -60,3 +65,5 @@ def test_batches_of_random_texts_against_a_dictionary(spark, tmp_path):
             standing.setdefault(bare[doc_id], doc_id)
         expected = [(n, standing[text], [*bare.values()].count(text), standing[text] == n) for n, text in bare.items()]
         assert_same_rows(index.add(documents(spark, rows)).drop("digest"), expected)
+    assert_same_rows(index.entries().select("keep_id"), [(doc_id,) for doc_id in standing.values()])
+    assert len(index.entries().inputFiles()) <= 3 * index.n_buckets
