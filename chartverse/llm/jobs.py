@@ -10,7 +10,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartverse.functions.columns import computed_once
 from chartverse.functions.seeded import DEFAULT_SEED
 from chartverse.llm import bpe, language_id, mixing, near_dedup, quality, secret_scan, sharding, syncmers, toxicity
 from chartverse.llm.collocations import mine_collocations
@@ -227,14 +226,14 @@ def whitened_embeddings(
     `deviation` is the squared distance from the mean times n squared, `explained` the component's share of the
     variance, and `identity_error` how far the covariance of the results is from the identity.
     """
-    vectors = computed_once(read_embeddings(spark, data_dir), "embedding", quantised("embedding", scale, offset))
-    result = whiten_embeddings(vectors, n_components=n_components, count_copies=count_copies)
-    moments = result.model.moments
-    rows = result.rows.select("vec_id", "whitened", squared_deviation("embedding", moments).alias("deviation"))
-    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    vectors = read_embeddings(spark, data_dir).withColumn("embedding", quantised("embedding", scale, offset))
+    result = whiten_embeddings(
+        vectors, n_components=n_components, count_copies=count_copies, deviation=squared_deviation
+    )
+    return result.rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
-        F.lit(moments.n).cast("bigint").alias("n"),
+        F.lit(result.model.moments.n).cast("bigint").alias("n"),
         "deviation",
         F.col("col").alias("whitened"),
         literal_array(result.model.explained, "double")[F.col("pos")].alias("explained"),

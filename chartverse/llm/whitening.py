@@ -6,17 +6,18 @@ covariance by one matrix product of centred vectors, so only sums as large as th
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from chartverse.llm.characters import chunked_udf
-from chartverse.llm.expressions import literal_array
+from chartverse.llm.characters import chunked_udf, offsets_of
 from chartverse.llm.groups import attach
 from chartverse.operators.arrays import to_lists, to_matrix
 from chartverse.operators.sizing import Sized, measure
@@ -43,16 +44,36 @@ def _centred(vectors: pa.Array, n: int, sums: list[int] | list[float]) -> np.nda
     return to_matrix(vectors) - np.array(whole, float) - [(total - n * part) / n for total, part in zip(sums, whole)]
 
 
+def _integers(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.int64, copy=False).reshape(len(vectors), -1)
+
+
+def _weighted_sums(weighted: DataFrame) -> tuple[int, list[int] | list[float]]:
+    """The total `weight` and the weighted sum of each entry of `vector`. A task sends one row per entry."""
+    exact = isinstance(weighted.schema["vector"].dataType.elementType, IntegralType)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sums = 0, 0
+        for batch in batches:
+            weights, x = batch["weight"].to_numpy(), (_integers if exact else to_matrix)(batch["vector"])
+            if exact and np.abs(x, dtype=float).max() * weights.sum() > 2**62:
+                weights, x = weights.astype(object), x.astype(object)
+            n, sums = n + int(weights.sum()), sums + (weights @ x).astype(object)
+        if n:
+            totals = pa.array(sums.tolist(), pa.decimal128(38, 0) if exact else pa.float64())
+            yield pa.record_batch({"pos": np.arange(len(sums)), "total": totals, "n": [n] * len(sums)})
+
+    parts = weighted.mapInArrow(add_up, f"pos bigint, total {'decimal(38, 0)' if exact else 'double'}, n bigint")
+    totals = sorted(parts.groupBy("pos").sum("total", "n").collect())
+    return totals[0][2] if totals else 0, [int(total) if exact else total for _, total, _ in totals]
+
+
 def weighted_moments(rows: DataFrame, vector: str, weight: Column) -> Moments:
     """The moments of a stored column of equally long vectors: one pass for the mean, and one for the products."""
     weighted = rows.select(F.col(vector).alias("vector"), weight.cast("bigint").alias("weight"))
-    exact = isinstance(weighted.schema["vector"].dataType.elementType, IntegralType)
-    term = F.col("col").cast("decimal(19, 0)" if exact else "double") * F.col("weight")
-    totals = weighted.select("weight", F.posexplode("vector")).groupBy("pos").agg(F.sum(term), F.sum("weight"))
-    totals = sorted(totals.collect())
-    if not totals:
+    n, sums = _weighted_sums(weighted)
+    if not sums:
         return Moments(0, [], np.zeros((0, 0)))
-    n, sums = totals[0][2], [int(total) if exact else total for _, total, _ in totals]
     upper = np.triu_indices(len(sums))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,23 +140,47 @@ class Whitened:
 def quantised(vector: Column | str, scale: int, offset: int) -> Column:
     """floor(scale * c) + offset for each entry c; null where that is no 64-bit integer."""
 
-    def entry(value: Column) -> Column:
-        scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.try_add(F.floor(scaled), F.lit(offset)))
+    def quantise(vectors: pa.Array) -> pa.Array:
+        with np.errstate(over="ignore"):
+            scaled = np.floor(vectors.flatten().to_numpy(zero_copy_only=False).astype(float) * scale)
+        fits = np.abs(scaled) < 2.0**63
+        floors = np.where(fits, scaled, 0).astype(np.int64)
+        wraps = (floors + offset < floors) != (offset < 0)
+        entries = pa.array(floors + offset, mask=~fits | wraps)
+        return pa.ListArray.from_arrays(_bounds(vectors), entries, mask=vectors.is_null())
 
-    return F.transform(vector, entry)
+    return chunked_udf(quantise, "array<bigint>")(vector)
 
 
 def squared_deviation(vector: Column | str, moments: Moments) -> Column:
-    """The sum of (n * x - S)**2 over the entries x of an integer vector: exact, or null if beyond 64 bits."""
-    whole = literal_array([total // moments.n for total in moments.sums], "bigint")
-    left_over = literal_array([total % moments.n for total in moments.sums], "bigint")
+    """The sum of (n * x - S)**2 over the entries x of a complete integer vector: exact, or null if beyond 64 bits."""
+    n = moments.n
+    whole, left_over = np.array([divmod(total, n) for total in moments.sums], np.int64).reshape(-1, 2).T
+
+    def deviations(vectors: pa.Array) -> pa.Array:
+        # Integers give the sum modulo 2**64, and doubles tell whether that is all of it.
+        x = _integers(vectors)
+        apart = x - whole
+        exact, rough = (((gaps * n - left_over) ** 2).sum(axis=1) for gaps in (apart, apart.astype(float)))
+        wraps = ((apart < 0) != (x < whole)).any(axis=1)
+        return pa.array(exact, mask=wraps | (exact < 0) | (rough > 1.5 * 2**63))
+
+    return chunked_udf(deviations, "bigint")(vector)
 
-    def gap(value: Column, place: Column) -> Column:
-        return F.try_subtract(F.try_multiply(F.try_subtract(value, whole[place]), F.lit(moments.n)), left_over[place])
 
-    gaps, zero = F.transform(vector, gap), F.lit(0).cast("bigint")
-    return F.aggregate(gaps, zero, lambda total, value: F.try_add(total, F.try_multiply(value, value)))
+def _bounds(vectors: pa.Array) -> np.ndarray:
+    """Where each vector begins among the entries of all, and where the last ends."""
+    return offsets_of(vectors.value_lengths().fill_null(0).to_numpy())
+
+
+def _digests(vectors: pa.Array) -> pa.Array:
+    """The SHA-256 of each vector's entries; null unless it has some, and all are finite."""
+    entries, bounds = vectors.flatten(), _bounds(vectors)
+    n_finite = np.diff(offsets_of(np.asarray(pc.is_finite(entries).fill_null(False)))[bounds])
+    # Adding zero turns a negative zero into the usual one.
+    values, spans = entries.fill_null(0).to_numpy() + 0, zip(bounds.tolist(), bounds[1:].tolist(), n_finite.tolist())
+    digests = [sha256(values[start:end]).digest() if 0 < count == end - start else None for start, end, count in spans]
+    return pa.array(digests, pa.binary())
 
 
 def _distinct(keyed: DataFrame, vector: str, key: str) -> Sized:
@@ -150,7 +195,12 @@ def _distinct(keyed: DataFrame, vector: str, key: str) -> Sized:
 
 
 def whiten_embeddings(
-    rows: DataFrame, vector: str = "embedding", *, n_components: int = 8, count_copies: bool = True
+    rows: DataFrame,
+    vector: str = "embedding",
+    *,
+    n_components: int = 8,
+    count_copies: bool = True,
+    **per_vector: Callable[[str, Moments], Column],
 ) -> Whitened:
     """Fit a whitening to all arrays of numbers in the column `vector`, and add their components as `whitened`.
 
@@ -158,16 +208,20 @@ def whiten_embeddings(
     Rows go whose vector is null or empty, holds a null or non-finite entry, or has not the commonest length
     (of tied lengths, the greatest). There are fewer than `n_components` if the vectors span fewer directions,
     and none for an empty table or one distinct vector. Tied variances get any orthogonal axes, the same for all
-    rows. Other columns stay, but one named `whitened` is replaced. Memory grows with the square of the length.
+    rows. Other columns stay, unless a result has their name. Memory grows with the square of the length.
+
+    `per_vector` are further results, such as `squared_deviation`, each worked out once per distinct vector.
     """
     key, result = (f"{name}_{uuid.uuid4().hex}" for name in ("digest", "whitened"))
-    is_complete = (F.size(vector) > 0) & F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf"))
-    keyed = rows.where(is_complete).withColumn(key, F.unhex(F.sha2(F.col(vector).cast("string"), 256)))
+    keyed = store(rows.withColumn(key, chunked_udf(_digests, "binary")(vector)).where(F.isnotnull(key)), "vectors")
     distinct, weight = _distinct(keyed, vector, key), F.col("n_rows") if count_copies else F.lit(1)
     model = Whitening.of(weighted_moments(distinct.frame, "vector", weight), n_components)
 
-    whitened = store(distinct.frame.select(key, "n_rows", model.project("vector").alias(result)), "whitened")
+    results = {"whitened": model.project("vector")}
+    results |= {name: make("vector", model.moments) for name, make in per_vector.items()}
+    together = F.struct(*(value.alias(name) for name, value in results.items()))
+    whitened = store(distinct.frame.select(key, "n_rows", together.alias(result)), "whitened")
     joined = attach(keyed.withColumnRenamed("n_rows", f"{key}_n_rows"), distinct.reshaped(whitened), key)
     joined = joined.drop("n_rows").withColumnRenamed(f"{key}_n_rows", "n_rows")
-    rows = joined.withColumn("whitened", F.col(result)).drop(key, result)
-    return Whitened(rows, model, whitened.select(F.col(result).alias("whitened"), weight.alias("weight")))
+    rows = joined.withColumns({name: F.col(result)[name] for name in results}).drop(key, result)
+    return Whitened(rows, model, whitened.select(f"{result}.whitened", weight.alias("weight")))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartverse.llm import jobs
-from chartverse.llm.whitening import whiten_embeddings
+from chartverse.llm.whitening import quantised, squared_deviation, whiten_embeddings
 from chartverse.sources.tables import small_table
 from tests.llm.corpus import CLASHING, with_clashes, write_corpus
 
@@ -88,3 +88,33 @@ def test_numbers_beyond_64_bits_do_not_fail_the_job(spark, tmp_path):
     rows = sorted(jobs.whitened_embeddings(spark, stored(tmp_path, [[2.0**40], [-(2.0**40)], [0.0], [3e38]])).collect())
     assert [(row.vec_id, row.n, row.deviation) for row in rows] == [(0, 3, None), (1, 3, None), (2, 3, 0)]
     assert [row.whitened for row in rows] == pytest.approx([1.5**0.5, -(1.5**0.5), 0])
+
+
+@pytest.mark.parametrize("offset", [100_000, -100_000])
+def test_quantising_floors_and_gives_null_for_what_no_integer_holds(spark, offset):
+    def by_hand(entry: float | None) -> int | None:
+        if entry is None or not math.isfinite(entry * 1024):
+            return None
+        return x if abs(x := math.floor(entry * 1024) + offset) < 2**63 else None
+
+    vectors = [*BROKEN, [-1e-9, -0.0, 0.9999, 1e308], [2.0**53 - 1, 1 - 2.0**53, 2.0**54]]
+    found = sorted(embeddings(spark, vectors).withColumn("embedding", quantised("embedding", 1024, offset)).collect())
+    assert [row.embedding for row in found] == [vector and [*map(by_hand, vector)] for vector in vectors]
+
+
+@pytest.mark.parametrize("centre", [0, 2**62 + 1])
+def test_sums_and_deviations_are_exact_up_to_the_last_64_bit_integer(spark, centre):
+    # With ten vectors, 303,700,049 is the widest gap whose deviation still fits.
+    gaps = [1, 303_700_049, 303_700_050, 450_000_000, 2**63 - 1 - centre]
+    xs = [[centre + sign * gap, 7 + (gap == 1)] for gap in gaps for sign in (1, -1)]
+    given = small_table(spark, list(enumerate(xs)), "vec_id bigint, embedding array<bigint>")
+    result = whiten_embeddings(given, deviation=squared_deviation)
+    assert result.model.moments.sums == (sums := [*map(sum, zip(*xs))])
+    expected = [sum((10 * entry - total) ** 2 for entry, total in zip(x, sums)) for x in xs]
+    assert [row.deviation for row in sorted(result.rows.collect())] == expected[:4] + [None] * 6
+    assert max(expected[:4]) < 2**63 <= min(expected[4:])
+
+
+def test_both_zeros_make_the_same_vector(spark):
+    result = whiten_embeddings(embeddings(spark, [[0.0], [-0.0], [3.0]]), count_copies=False)
+    assert [row.whitened for row in sorted(result.rows.collect())] == [[-1.0], [-1.0], [1.0]]
