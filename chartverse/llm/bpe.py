@@ -9,6 +9,7 @@ anew. The ids are those of the `tokenizers` library for the same file.
 import heapq
 import itertools
 import json
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from chartverse.llm.characters import chunked_udf, chunks, offsets_of, strings
+from chartverse.llm.characters import chunked_udf, chunks, offsets_of, passages, strings
 from chartverse.llm.documents import with_fields
 from chartverse.llm.pieces import split_pieces
 
@@ -36,7 +37,20 @@ class Vocabulary:
     special_ids: dict[str, int]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
+        """The token ids of each text. Of a chunk's texts only the last can be long, and that is read in passages."""
+        if not len(texts) or (pc.binary_length(texts[-1]).as_py() or 0) <= _INDEXED_BYTES:
+            return self._encode_whole(texts)
+        cut = pa.array((passage for _, passage in passages(*strings(texts[-1:]), self._piece_end())), texts.type)
+        parts = pa.concat_arrays([texts[:-1], cut])
+        ids = pa.concat_arrays([self._encode_whole(parts[rows]) for rows in chunks(parts, _INDEXED_BYTES)])
+        return pa.ListArray.from_arrays(ids.offsets.take([*range(len(texts)), len(parts)]), ids.values)
+
+    def _piece_end(self) -> re.Pattern:
+        """The end of a word before white space. Only a special token could reach across that."""
+        in_specials = {last for token in self.special_ids for last in re.findall(r"\S(?=[ \n])", token)}
+        return re.compile(rf"[^\s{re.escape(''.join(in_specials))}](?=[ \n])")
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         by_text = pa.concat_arrays([split_pieces(strings(texts[part]), self.special_ids) for part in chunks(texts)])
         pieces = by_text.values.dictionary_encode()
         tokens = _PairIndex(self, pieces.dictionary).merge_all().take(pieces.indices)
@@ -80,7 +94,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`docs` with the `token_ids` of each whole text; none for a null or empty one.
 
     Nothing is added, cut or padded. A special token that is spelled out in a text gets its own id.
-    Rows are independent, repeated or not.
+    Rows are independent, repeated or not, an empty table stays empty, and earlier `token_ids` are replaced.
+    A long text is read in passages that end at white space, in about ten times its size of memory.
     """
     return docs.withColumn("token_ids", chunked_udf(vocabulary.encode, "array<int>", _INDEXED_BYTES)("text"))
 
