@@ -2,7 +2,7 @@
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from chartverse.llm.page_outline import ARTICLE, FURNITURE, LAYOUT, PROSE, SUSPECT, Element, Outline
 
@@ -32,16 +32,41 @@ def _sizes(page: Outline, gone: list[bool]) -> list[int]:
     return [0 if is_gone else len(block.text) - block.linked for block, is_gone in zip(page.blocks, gone)]
 
 
-def _furniture(page: Outline) -> list[bool]:
-    """The blocks that the markup rules out. A suspect element with the title and most of the text is a wrapper."""
-    surely = _covered(page, (element.role == FURNITURE for element in page.elements))
+def _around_buried_article(page: Outline) -> set[int]:
+    """The elements around a marked article that has a title and most of the page's text."""
+    blocks, elements = page
+    sizes = _sums(page, _sizes(page, [False] * len(blocks)))
+    n_titles = _sums(page, (elements[block.owner].tag == "h1" for block in blocks))
+    # Elements with most of the text lie within each other, and the outer ones come first.
+    large = [number for number, size in enumerate(sizes) if 2 * size > sizes[0]]
+    article = max((number for number in large if elements[number].role == ARTICLE and n_titles[number]), default=0)
+    return {number for number in large if number < article}
+
+
+def _furniture(page: Outline, spared: Collection[int] = ()) -> list[bool]:
+    """The blocks that the markup rules out, unless by the `spared` elements.
+
+    A suspect element with the title and most of the text is a wrapper. So is any element around the page's only
+    article, such as a menu that was never closed.
+    """
+    roles = [LAYOUT if number in spared else element.role for number, element in enumerate(page.elements)]
+    surely = _covered(page, (role == FURNITURE for role in roles))
     marked = _covered(page, (element.role == ARTICLE or element.tag == "h1" for element in page.elements))
     sizes, marks = _sums(page, _sizes(page, surely)), _sums(page, (mark > gone for mark, gone in zip(marked, surely)))
+    if not marks[0] and not spared and (wrappers := _around_buried_article(page)):
+        return _furniture(page, wrappers)
     wraps = (2 * size > sizes[0] and 0 < count == marks[0] for size, count in zip(sizes, marks))
-    roles = (element.role for element in page.elements)
     return _covered(page, (role == FURNITURE or (role == SUSPECT and not wrap) for role, wrap in zip(roles, wraps)))
 
 
+def _frames(page: Outline) -> list[int]:
+    """For each element, the innermost one around it, or itself, that is a table cell or no running text."""
+    frames = []
+    for number, element in enumerate(page.elements):
+        frames.append(frames[element.parent] if element.role == PROSE and element.tag != "td" else number)
+    return frames
+
+
 class _Article:
     """The blocks from `start` up to `end` in which a page has its article, and the elements that are its `parts`.
 
@@ -51,7 +76,7 @@ class _Article:
     def __init__(self, page: Outline, shares: Mapping[int, float]):
         self.page, (blocks, elements), self.furniture = page, page, _furniture(page)
         self.shares = [shares.get(element.digest, 0.0) for element in elements]
-        self.sizes = _sizes(page, self.furniture)
+        self.sizes, self.frames = _sizes(page, self.furniture), _frames(page)
         self.weights = [size * (1 - self.shares[block.owner]) for block, size in zip(blocks, self.sizes)]
         self.totals = _sums(page, self.weights)
         is_title = [elements[block.owner].tag == "h1" and weight > 0 for block, weight in zip(blocks, self.weights)]
@@ -83,11 +108,9 @@ class _Article:
 
     def _holder(self, block: int) -> int:
         """The element of which a block is a paragraph."""
-        elements, owner = self.page.elements, self.page.blocks[block].owner
-        holder = elements[owner].parent if elements[owner].end - elements[owner].first == 1 else owner
-        while elements[holder].role == PROSE and (elements[holder].tag != "td" or holder == owner):
-            holder = elements[holder].parent
-        return holder
+        number = self.page.blocks[block].owner
+        owner = self.page.elements[number]
+        return self.frames[owner.parent if owner.role == PROSE or owner.end - owner.first == 1 else number]
 
     def _held(self, blocks: Iterable[int]) -> dict[int, list[float]]:
         """The weights of some blocks by their holder."""

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -21,7 +21,8 @@ _FURNITURE = set("aside dialog footer header menu nav search".split())
 _LAYOUT = set("address article center details div fieldset figure form hgroup hr legend main section summary".split())
 _BLOCKS = _PROSE | _FURNITURE | _LAYOUT
 _UNREAD = set(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
+    "title video".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -40,11 +41,13 @@ _SUSPECT_WORDS = set(
 )
 # Words in the class names of an article's own parts, whose header is no site header.
 _ARTICLE_WORDS = re.compile("article|entry|post|story", re.IGNORECASE)
-# A class that begins with one of these words tells something about its element, but not what that is.
-_STATE_WORDS = {"category", "has", "no", "tag", "with"}
+# A class that begins or ends with one of these words tells something about its element, but not what that is.
+_STATE_PREFIXES = {"category", "has", "no", "tag", "with"}
+_STATE_SUFFIXES = {"allowed", "closed", "disabled", "enabled", "open"}
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>|.*)", re.DOTALL)
 # Python refuses to read very long numbers, and no character has one of eight digits.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -92,7 +95,8 @@ def digest(text: str) -> int:
 
 
 def _role(tag: str, attributes: dict[str, str], in_article: bool, in_code: bool) -> int:
-    words = set()
+    # A custom element, such as `site-footer`, is named like a class.
+    words = set(tag.split("-")) if "-" in tag else set()
     if attributes:
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if hidden or attributes.get("role") in _FURNITURE_ROLES or _INVISIBLE.search(attributes.get("style", "")):
@@ -100,7 +104,8 @@ def _role(tag: str, attributes: dict[str, str], in_article: bool, in_code: bool)
         # The id of a heading is usually made from its text, and classes in code name kinds of syntax.
         names = "" if in_code or tag in _HEADINGS else f"{attributes.get('class', '')} {attributes.get('id', '')}"
         for parts in ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split()):
-            words.update(parts if _STATE_WORDS.isdisjoint(parts[:1]) else ())
+            if _STATE_PREFIXES.isdisjoint(parts[:1]) and _STATE_SUFFIXES.isdisjoint(parts[-1:]):
+                words.update(parts)
     own_header = {"header"} if in_article else set()
     if tag in _FURNITURE and tag not in own_header or words & _COMMENT_WORDS:
         return FURNITURE
@@ -113,9 +118,10 @@ def _role(tag: str, attributes: dict[str, str], in_article: bool, in_code: bool)
 
 @dataclass(slots=True)
 class _Open:
-    """An element that has begun: its `number` in the outline, and the texts and subtree hashes in it so far."""
+    """An element that has begun: its `number` in the outline, its `depth` in tags, and its content so far."""
 
     number: int
+    depth: int
     tag: str
     role: int
     path: int
@@ -123,50 +129,87 @@ class _Open:
     content: list[str] = field(default_factory=list)
 
 
+@dataclass(slots=True)
+class _Tag:
+    """An open tag. It loses its `name` if it ends before the blocks that began within it."""
+
+    name: str
+    is_container: bool = True
+    hidden: bool = False
+    in_article: bool = False
+
+
 class _Outliner(HTMLParser):
     """Ends elements where a browser would in the common cases, and ignores end tags that match nothing."""
 
     def __init__(self):
         super().__init__()
         self.blocks, self.elements = [], [None]
-        self._containers = [_Open(0, "", LAYOUT, 0, 0)]
-        # Per open tag, whether it began one of the containers, whether it hides its text, and whether it is an article.
-        self._tags, self._n_open = [("", True, False, False)], Counter()
-        self._texts, self._linked, self._last_break = [], 0, None
+        self._containers = [_Open(0, 0, "", LAYOUT, 0, 0)]
+        self._tags, self._depths = [_Tag("")], defaultdict(list)
+        self._texts, self._linked, self._last_break, self._is_bookmark = [], 0, None, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self._tags[-1][2]:
+        if tag in _BLOCKS and not self._tags[-1].hidden:
             while (open_tag := self._containers[-1].tag) == "p" or open_tag in _ENDS.get(tag, ()):
                 self.handle_endtag(open_tag)
             self._end_block()
-        if tag == "br" and not self._tags[-1][2]:
+        if tag == "br":
             self._break_line()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        _, _, hidden, in_article = self._tags[-1]
         attributes = {name: value or "" for name, value in attrs if name != "href"}
-        in_article = in_article or bool(_ARTICLE_WORDS.search(attributes.get("class", "")))
-        role = _role(tag, attributes, in_article, bool(self._n_open["pre"] or self._n_open["code"]))
-        is_container = tag in _BLOCKS and not hidden
+        if tag == "a":
+            self.handle_endtag("a")
+            self._is_bookmark = ("name" in attributes or "id" in attributes) and "href" not in dict(attrs)
+        around = self._tags[-1]
+        in_article = around.in_article or bool(_ARTICLE_WORDS.search(attributes.get("class", "")))
+        role = _role(tag, attributes, in_article, bool(self._depths["pre"] or self._depths["code"]))
+        is_aside = role in (SUSPECT, FURNITURE)
+        is_container = (tag in _BLOCKS or (is_aside and "-" in tag)) and not around.hidden
         if is_container:
+            self._end_block()
             path = digest(f"{self._containers[-1].path} {tag} {attributes.get('class', '')}")
-            self._containers.append(_Open(len(self.elements), tag, role, path, len(self.blocks)))
+            self._containers.append(_Open(len(self.elements), len(self._tags), tag, role, path, len(self.blocks)))
             self.elements.append(None)
-        hidden = hidden or tag in _UNREAD or (not is_container and role in (SUSPECT, FURNITURE))
-        self._tags.append((tag, is_container, hidden, in_article or role == ARTICLE))
-        self._n_open[tag] += 1
+        hidden = around.hidden or tag in _UNREAD or (is_aside and not is_container)
+        self._depths[tag].append(len(self._tags))
+        self._tags.append(_Tag(tag, is_container, hidden, in_article or role == ARTICLE))
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in _VOID:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _HEADINGS and self._containers[-1].tag in _HEADINGS:
             tag = self._containers[-1].tag
-        if self._n_open[tag]:
-            while self._end_innermost() != tag:
-                pass
+        if self._depths[tag]:
+            self._end_tag_at(self._depths[tag][-1])
+        elif tag == "br":
+            self._break_line()
+        elif tag == "p" and not self._tags[-1].hidden:
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._tags[-1][2]:
+        if not self._tags[-1].hidden:
             self._texts.append(data)
-            self._linked += len(data.strip()) if self._n_open["a"] else 0
+            self._linked += len(data.strip()) if self._depths["a"] and not self._is_bookmark else 0
+
+    def parse_starttag(self, i: int) -> int:
+        return self._or_page_end(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._or_page_end(super().parse_endtag(i))
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        return _COMMENT.match(self.rawdata, i).end()
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._or_page_end(super().parse_html_declaration(i))
+
+    def parse_pi(self, i: int) -> int:
+        return self._or_page_end(super().parse_pi(i))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![...>` as a comment, as browsers do; the base class fails on unknown keywords there."""
@@ -177,8 +220,24 @@ class _Outliner(HTMLParser):
         while self._tags:
             self._end_innermost()
 
+    def _or_page_end(self, end: int) -> int:
+        """Markup that never ends takes the rest of the page, as in browsers, and is not searched again at each `<`."""
+        return len(self.rawdata) if end < 0 else end
+
+    def _end_tag_at(self, depth: int) -> None:
+        """End a tag and all within it. But inline markup ends no block, and a `div` no table."""
+        tag, tables = self._tags[depth], self._depths["table"]
+        if not tag.is_container and depth < self._containers[-1].depth:
+            self._depths[tag.name].pop()
+            tag.name = ""
+        elif not (tag.name == "div" and tables and depth < tables[-1]):
+            while len(self._tags) > depth:
+                self._end_innermost()
+
     def _break_line(self) -> None:
         """One line break is white space, and two in a row part paragraphs."""
+        if self._tags[-1].hidden:
+            return
         if self._last_break is not None and not "".join(self._texts[self._last_break :]).strip():
             self._end_block()
         self._last_break = len(self._texts)
@@ -190,18 +249,18 @@ class _Outliner(HTMLParser):
             self._containers[-1].content.append(text)
         self._texts, self._linked, self._last_break = [], 0, None
 
-    def _end_innermost(self) -> str:
-        tag, is_container, _, _ = self._tags.pop()
-        self._n_open[tag] -= 1
-        if is_container:
+    def _end_innermost(self) -> None:
+        tag = self._tags.pop()
+        if tag.name:
+            self._depths[tag.name].pop()
+        if tag.is_container:
             self._end_block()
             done = self._containers.pop()
-            subtree, parent = digest("\n".join([tag, *done.content])), (self._containers or [done])[-1]
-            element = Element(tag, parent.number, done.role, done.path, done.first, len(self.blocks), subtree)
+            subtree, parent = digest("\n".join([done.tag, *done.content])), (self._containers or [done])[-1]
+            element = Element(done.tag, parent.number, done.role, done.path, done.first, len(self.blocks), subtree)
             self.elements[done.number] = element
             if done.content:
                 parent.content.append(f"\t{subtree}")
-        return tag
 
 
 def outline(html: str) -> Outline:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -160,7 +161,42 @@ def test_a_page_without_a_known_template(page, blocks):
     assert alone(page) == "\n\n".join(blocks)
 
 
-@given(st.lists(st.sampled_from("<p>|</p>|<div>|</div>|<li>|<h1>|</h2>|<nav>|<article>|<svg>|<![|<|&|a| ".split("|"))))
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ("<article><p>one</br>two<br/>three", ["one two three"]),
+        ("<article><p>a<div>b</div>c</p>d", [*"abcd"]),
+        ("<b><article><h1>On</h1><p>one</b> two</p><p>three</article>", ["On", "one two", "three"]),
+        ("<div><article><table><tr><td>a</div><td>b</table><p>c</article></div>", [*"abc"]),
+        ("<a name=top><div><a href=/>Home</a></div><div class=c><h1>On</h1><p>Text", ["On", "Text"]),
+        ("<a href=/>Home<a href=/a>About</a><div><h1>On</h1><p>Text", ["On", "Text"]),
+        ("<nav><a href=/>Home</a><article><h1>On</h1><p>The text</article><footer>Ours", ["On", "The text"]),
+        ("<header><h1>Site</h1><main><h1>On</h1><p>The text</main>", ["On", "The text"]),
+        ("<h1>On</h1><p>Text<aside><article><h1>Also</h1>A far longer teaser</article></aside>", ["On", "Text"]),
+        ("<article class='post comments-open'><p>Text<div class=comments>Nice", ["Text"]),
+        ("<article><p>a</p><amp-ad>Buy</amp-ad><p>b <x-date>c</x-date></p><comment-list>Nice", ["a", "b c"]),
+        ("<sidebar-layout><h1>On</h1><p>Text</sidebar-layout>", ["On", "Text"]),
+        ("<article><p>Text</p><noframes><p>Sorry</p></noframes><noembed><b>Sorry</b></noembed>", ["Text"]),
+        ("<article><p>1 < 2, and the page is cut <a href='/mo", ["1 < 2, and the page is cut"]),
+        ("<article><p>a<!-->b<!-- x --!>c<!-- never closed <p>Draft", ["abc"]),
+    ],
+    ids=lambda value: str(value)[:30],
+)
+def test_misnested_unclosed_and_custom_markup(page, blocks):
+    assert alone(page) == "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("piece", ["<blockquote>x", "<ul><li>x", "<a ", "<a b='", "<!--", "</a ", "<b><p></b>"])
+def test_time_grows_with_the_page_and_not_with_its_square(piece):
+    start = time.process_time()
+    alone(piece * 20_000)
+    assert time.process_time() - start < 10
+
+
+MARKUP = "<p> </p> <div> </div> <li> <h1> </h2> <nav> <article> <svg> <a> </a> <b> </b> <table> <td> <x-ad> <![ < & a"
+
+
+@given(st.lists(st.sampled_from([*MARKUP.split(), " "])))
 @settings(deadline=None)
 def test_any_markup_gives_trimmed_blocks(pieces):
     page = outline("".join(pieces))
