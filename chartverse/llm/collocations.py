@@ -102,8 +102,8 @@ def mine_collocations(
     what is broadcast and ranked, and does not change the result.
 
     A null `lang` is `und`, null and empty texts have no words, and repeated rows each count. Other columns are
-    ignored, and an empty table gives no rows. A task holds 4 MiB of text at a time, or one longer text, and
-    needs about ten times as much memory.
+    ignored, and an empty table gives no rows. A task cuts about 4 MiB of text into words at a time, in about ten
+    times as much memory. A longer text is read in passages that end at punctuation or a line end.
     """
     if min(top_k, min_count, max_words - 1, max_batch) < 1:
         raise ValueError("top_k, min_count and max_batch must be positive, and max_words at least 2.")

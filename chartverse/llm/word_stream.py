@@ -7,6 +7,7 @@ Most neighbours of a phrase are rare, and a row for each would outweigh the corp
 into buckets, whose number grows with the corpus, and shuffle each bucket as one compressed value.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.llm.characters import chunked_udf, chunks, count_values, returning_memory, scramble
+from chartverse.llm.characters import chunked_udf, chunks, count_values, passages, returning_memory, scramble
 from chartverse.operators.joins import lookup
 from chartverse.operators.ordering import with_positions
 from chartverse.operators.sizing import Sized, measure
@@ -34,6 +35,7 @@ PIECE_ENDS = ".,;:!?\n\v\f\r"
 BEFORE, AFTER, REST = _SIDES = range(3)
 
 _FOLDED = bytes.maketrans((ascii_uppercase + PIECE_ENDS).encode(), (ascii_lowercase + "." * len(PIECE_ENDS)).encode())
+_PIECE_END = re.compile(f"[{PIECE_ENDS}]".encode())
 _ID, _LONG = np.dtype("<i4"), np.dtype("<i8")
 _GAP = -1
 _BLOCK_BYTES = 2**22
@@ -67,7 +69,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batch["text"], _BLOCK_BYTES):
             by_lang = defaultdict(list)
             for lang, text in zip(*batch[rows].to_pydict().values()):
-                by_lang[lang].append(text)
+                if len(text) > _BLOCK_BYTES:
+                    yield from (_block(lang, [passage]) for _, passage in passages(text, _PIECE_END))
+                else:
+                    by_lang[lang].append(text)
             yield from map(_block, by_lang, by_lang.values())
 
 

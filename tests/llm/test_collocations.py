@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chartverse.llm import jobs
+from chartverse.llm import jobs, word_stream
 from chartverse.llm.collocations import cut_score, mine_collocations
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes
 from tests.support import assert_same_rows, defined_result
@@ -81,11 +82,18 @@ def test_common_words_are_never_examined_but_tied_bounds_are(spark, caplog):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [*ODD_ROWS, (10, "on and " * 400_000, None)]
+    rows = [*ODD_ROWS, (10, "on and " * 400_000, None), (11, "so it goes on, and it goes. " * 160_000, "en")]
     limits = {"top_k": 50, "min_count": 2, "max_words": 3}
     assert_same_rows(mine_collocations(with_clashes(documents(spark, rows)), **limits), brute_force(rows, **limits))
 
 
+def test_a_long_text_is_cut_into_small_blocks_between_its_pieces():
+    text = b"so it goes on, and it goes. " * 160_000
+    blocks = pa.Table.from_batches(word_stream._blocks([pa.record_batch({"lang": ["en"], "text": [text]})]))
+    sizes = blocks["n"].to_pylist()
+    assert sum(sizes) == 7 * 160_000 > 10 * max(sizes) and {size % 7 for size in sizes} <= {0, 3, 4}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " .", "en"), (3, "too rare", "en")]])
 def test_nothing_frequent_gives_no_rows(spark, rows):
     result = mine_collocations(documents(spark, rows))
