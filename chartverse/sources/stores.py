@@ -111,9 +111,9 @@ class UpsertTable(_BatchedTable):
         self.keys = list(keys)
         self.resolve = resolve
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._folded(list(self._runs()))
+    def read(self, only: str = "true") -> DataFrame:
+        """The current rows. The condition `only` applies to every run, before they are resolved."""
+        return self._folded(list(self._runs()), only)
 
     def known_keys(self) -> DataFrame:
         """Every value of `keys` in the table, perhaps more than once. This resolves nothing, and so is cheap."""
@@ -158,11 +158,11 @@ class UpsertTable(_BatchedTable):
         counted.write.parquet(f"{self.path}/{run}", mode="overwrite")
         return {run: written.get["n_rows"]} if written.get["n_rows"] else {}
 
-    def _folded(self, runs: list[str]) -> DataFrame:
+    def _folded(self, runs: list[str], only: str = "true") -> DataFrame:
         if len(runs) < 2:
-            return self._rows(self._folders(*runs))
+            return self._rows(self._folders(*runs)).where(only)
         oldest, *later = (self._rows(self._folders(run)).withColumn("run", F.lit(n)) for n, run in enumerate(runs))
-        later = reduce(DataFrame.union, later)
+        oldest, later = oldest.where(only), reduce(DataFrame.union, later).where(only)
         touched = measure(later.select(*self.keys).distinct())
         if not touched.is_small:
             return self.resolve(oldest.union(later)).select(*self.schema.names)

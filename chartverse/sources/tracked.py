@@ -43,7 +43,8 @@ class TrackedTable:
         Each has the `version` of its last change. Parquet's statistics spare reading the runs from before.
         """
         kind = F.when(F.col("created") > version, "inserted").otherwise("updated").alias("change_kind")
-        rows = self.store.read().where(F.col("changed") > version)
+        # A key's newest row changed last, so leaving out the earlier ones cannot change which is current.
+        rows = self.store.read(only=f"changed > {version:d}")
         return rows.select(*self.columns, kind, F.col("changed").alias("version"))
 
     def insert(self, rows: DataFrame) -> None:

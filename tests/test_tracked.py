@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from chartverse.plans import lyrics
+from chartverse.sources.tables import small_table
+from chartverse.sources.tracked import TrackedTable
 from tests.awkward_tables import hour, week
 from tests.support import assert_same_rows, data_files, executed_plans, stopped_before, write_tables
 
@@ -45,6 +47,23 @@ def test_a_first_run_writes_each_text_once_and_an_unchanged_one_reads_none(spark
     assert_same_rows(again, rows)
 
 
+def test_listing_changes_filters_every_scan_of_the_texts_by_version(spark, tmp_path):
+    schema = "song_id string, lyrics string"
+    table = TrackedTable(spark, str(tmp_path), schema, ["song_id"])
+    table.insert(small_table(spark, [(f"song {n}", "first") for n in range(40)], schema))
+    table.update(small_table(spark, [(f"song {n}", "second") for n in range(3)], schema))
+    table.update(small_table(spark, [("song 0", "third")], schema))
+
+    with executed_plans(spark) as plans:
+        changes = table.changes_since(0).collect()
+    last = ("song 0", "third", "updated", 2)
+    assert_same_rows(changes, [last, ("song 1", "second", "updated", 1), ("song 2", "second", "updated", 1)])
+    filters = re.findall(r"(.*)\nReadSchema: .*\blyrics:", "\n".join(plans))
+    assert filters and all("GreaterThan(changed,0)" in pushed for pushed in filters)
+    assert_same_rows(table.changes_since(1), [last])
+    assert table.changes_since(2).isEmpty()
+
+
 def test_only_changed_files_are_read_and_only_changed_rows_written(spark, tmp_path):
     data_dir, out = given_tables(tmp_path / "in"), tmp_path / "out"
     table = lyrics.collected_lyrics(spark, str(out))
