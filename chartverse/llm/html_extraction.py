@@ -75,7 +75,7 @@ def extract_main_text(pages: DataFrame, rule: Recurrence = Recurrence()) -> Data
     line. Null and empty html, and pages without an article, give an empty text. A page without a host has no
     template. Every row is returned, repeated ones too; of two equally heavy articles the first is taken. Other
     columns stay unless they have the name of a result, and an empty table gives an empty one. A page is read
-    whole, in about twenty times its size of memory.
+    whole, in about twenty times its size of memory. A tag or comment that never ends hides the rest of it.
     """
     host, parsed, template, shares = (f"{name}_{uuid.uuid4().hex}" for name in ("host", "page", "template", "shares"))
     parse = chunked_udf(_outlines, "struct<outline: string, article: bigint, subtrees: array<bigint>>")

@@ -54,7 +54,8 @@ def mix_sources(
 
     A text without words is never taken. Rows with the same `doc_id` and text all count toward their
     source, tie in the ranking, and get the same number of copies. The same seed gives the same mix,
-    however the rows are ordered or partitioned.
+    however the rows are ordered or partitioned. A long text is counted and taken whole, and an empty table
+    gives an empty mix. Other columns stay, except that the report replaces those with the name of a result.
     """
     if share < 0 or max_copies < 1:
         raise ValueError("A mix needs a share of 0 or more, and must allow one copy at least.")

@@ -68,7 +68,11 @@ def _distinct_hashes(anchors: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
-    """`docs` with the `anchors` and the `fingerprint` of each text. Rows are independent, repeated or not."""
+    """`docs` with the `anchors` and the `fingerprint` of each text, which replace any columns of these names.
+
+    Both are empty for a null or blank text. Rows are independent, repeated or not, and an empty table gives an
+    empty one. A text is read whole, in memory that grows with its number of symbols.
+    """
     anchored = docs.withColumn("anchors", scheme.anchors(F.col("text")))
     return anchored.withColumn("fingerprint", _distinct_hashes(F.col("anchors")))
 
