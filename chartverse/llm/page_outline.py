@@ -4,7 +4,7 @@ import json
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -47,7 +47,15 @@ _STATE_SUFFIXES = {"allowed", "closed", "disabled", "enabled", "open"}
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>|.*)", re.DOTALL)
+
+# A comment, a tag or a declaration. As in browsers, one that never ends takes the rest of the page, so no text is
+# searched twice. A tag's groups are the slash of an end tag, the name, the attributes and a self-closing slash.
+_VALUE = r"""=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
+_TAG = rf"<(/?)([A-Za-z][^\s/>]*+)((?:[^>=/]++|/(?!>)|{_VALUE})*+)(/?)>?"
+_MARKUP = re.compile(rf"<!--(?:-?>|.*?--!?>|.*)|{_TAG}|<[!?/][^>]*+>?", re.DOTALL)
+_ATTRIBUTE = re.compile(rf"([^\s/=]++)\s*+({_VALUE})?")
+# Where the content ends of the elements that hold no markup.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea")}
 # Python refuses to read very long numbers, and no character has one of eight digits.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -139,29 +147,46 @@ class _Tag:
     in_article: bool = False
 
 
-class _Outliner(HTMLParser):
+class _Outliner:
     """Ends elements where a browser would in the common cases, and ignores end tags that match nothing."""
 
     def __init__(self):
-        super().__init__()
         self.blocks, self.elements = [], [None]
         self._containers = [_Open(0, 0, "", LAYOUT, 0, 0)]
         self._tags, self._depths = [_Tag("")], defaultdict(list)
         self._texts, self._linked, self._last_break, self._is_bookmark = [], 0, None, False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> Outline:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at : markup.start()])
+            at, (is_end, name, attributes, is_empty) = markup.end(), markup.groups("")
+            tag = name.lower()
+            if tag and not is_end:
+                self._start_tag(tag, attributes)
+            if is_end or (is_empty and tag not in _VOID):
+                self._end_tag(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+        self._add_text(html[at:])
+        while self._tags:
+            self._end_innermost()
+        return Outline(self.blocks, self.elements)
+
+    def _start_tag(self, tag: str, written: str) -> None:
         if tag in _BLOCKS and not self._tags[-1].hidden:
             while (open_tag := self._containers[-1].tag) == "p" or open_tag in _ENDS.get(tag, ()):
-                self.handle_endtag(open_tag)
+                self._end_tag(open_tag)
             self._end_block()
         if tag == "br":
             self._break_line()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        attributes = {name: value or "" for name, value in attrs if name != "href"}
+        attributes = {name.lower(): value[1:].strip().strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+        has_target = attributes.pop("href", None) is not None
         if tag == "a":
-            self.handle_endtag("a")
-            self._is_bookmark = ("name" in attributes or "id" in attributes) and "href" not in dict(attrs)
+            self._end_tag("a")
+            self._is_bookmark = ("name" in attributes or "id" in attributes) and not has_target
         around = self._tags[-1]
         in_article = around.in_article or bool(_ARTICLE_WORDS.search(attributes.get("class", "")))
         role = _role(tag, attributes, in_article, bool(self._depths["pre"] or self._depths["code"]))
@@ -176,12 +201,7 @@ class _Outliner(HTMLParser):
         self._depths[tag].append(len(self._tags))
         self._tags.append(_Tag(tag, is_container, hidden, in_article or role == ARTICLE))
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in _HEADINGS and self._containers[-1].tag in _HEADINGS:
             tag = self._containers[-1].tag
         if self._depths[tag]:
@@ -191,38 +211,10 @@ class _Outliner(HTMLParser):
         elif tag == "p" and not self._tags[-1].hidden:
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
-        if not self._tags[-1].hidden:
-            self._texts.append(data)
-            self._linked += len(data.strip()) if self._depths["a"] and not self._is_bookmark else 0
-
-    def parse_starttag(self, i: int) -> int:
-        return self._or_page_end(super().parse_starttag(i))
-
-    def parse_endtag(self, i: int) -> int:
-        return self._or_page_end(super().parse_endtag(i))
-
-    def parse_comment(self, i: int, report: int = 1) -> int:
-        return _COMMENT.match(self.rawdata, i).end()
-
-    def parse_html_declaration(self, i: int) -> int:
-        return self._or_page_end(super().parse_html_declaration(i))
-
-    def parse_pi(self, i: int) -> int:
-        return self._or_page_end(super().parse_pi(i))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read `<![...>` as a comment, as browsers do; the base class fails on unknown keywords there."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        while self._tags:
-            self._end_innermost()
-
-    def _or_page_end(self, end: int) -> int:
-        """Markup that never ends takes the rest of the page, as in browsers, and is not searched again at each `<`."""
-        return len(self.rawdata) if end < 0 else end
+    def _add_text(self, written: str) -> None:
+        if written and not self._tags[-1].hidden:
+            self._texts.append(text := unescape(written))
+            self._linked += len(text.strip()) if self._depths["a"] and not self._is_bookmark else 0
 
     def _end_tag_at(self, depth: int) -> None:
         """End a tag and all within it. But inline markup ends no block, and a `div` no table."""
@@ -241,7 +233,7 @@ class _Outliner(HTMLParser):
         if self._last_break is not None and not "".join(self._texts[self._last_break :]).strip():
             self._end_block()
         self._last_break = len(self._texts)
-        self.handle_data(" ")
+        self._add_text(" ")
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
@@ -268,7 +260,4 @@ def outline(html: str) -> Outline:
 
     A subtree's hash covers its tags and its visible text, but not attributes, which vary within a template.
     """
-    parser = _Outliner()
-    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
-    parser.close()
-    return Outline(parser.blocks, parser.elements)
+    return _Outliner().read(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))

@@ -178,6 +178,8 @@ def test_a_page_without_a_known_template(page, blocks):
         ("<sidebar-layout><h1>On</h1><p>Text</sidebar-layout>", ["On", "Text"]),
         ("<article><p>Text</p><noframes><p>Sorry</p></noframes><noembed><b>Sorry</b></noembed>", ["Text"]),
         ("<article><p>1 < 2, and the page is cut <a href='/mo", ["1 < 2, and the page is cut"]),
+        ("<P Title = 'a>b' CLASS=\"x\">a<SCRIPT>'<!--'</SCRIPT >b<script src='c'/>c<textarea></p></textarea>", ["abc"]),
+        ("<?xml?><p>a<svg/>b<a href=x'>c</a><i class = 'ad'>Buy</i><i hidden/>d", ["abcd"]),
         ("<article><p>a<!-->b<!-- x --!>c<!-- never closed <p>Draft", ["abc"]),
     ],
     ids=lambda value: str(value)[:30],
