@@ -38,7 +38,7 @@ IDENTIFIERS = [
 
 def spans_by_rule(text: str) -> list[str]:
     found = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, least)) in enumerate(RULES.items())
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -74,7 +74,7 @@ def test_the_model_adds_unseen_keys_and_leaves_identifiers_alone(spark, sample_d
     docs = with_clashes(documents(spark, [*enumerate(texts, 100), *ODD_ROWS]))
     found = dict(secret_scan.find_secrets(docs, model).select("doc_id", "secrets").collect())
     assert np.mean([found.pop(n) == [("random", 6, 6 + len(key))] for n, key in enumerate(keys, 100)]) >= 0.98
-    assert found.pop(99 + len(texts)) == [("assign", 13, 13 + len(keys[0]))]
+    assert found.pop(99 + len(texts)) == [("assign", 6, 13 + len(keys[0]))]
     assert not any(found.values())
 
 
@@ -128,3 +128,9 @@ def test_keys_are_found_without_latin_words_and_given_samples_are_stored_as_a_mo
 
 def test_an_empty_table(spark, tmp_path):
     assert jobs.secret_spans(spark, write_corpus(tmp_path, documents=documents(spark, []).toArrow())).collect() == []
+
+
+def test_an_assignment_is_reported_from_its_name_on_and_judged_by_its_value(spark):
+    docs = documents(spark, [(1, '🎵 token = "0123456789abcdef"'), (2, "password = elevenchars")])
+    found = secret_scan.find_secrets(docs, secret_scan.RandomnessModel([0.0] * 128**2))
+    assert_same_rows(found.select("doc_id", "secrets"), [(1, [("assign", 2, 27), ("hex", 11, 27)]), (2, [])])
