@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartverse.functions.columns import computed_once
-from chartverse.operators.joins import lookup
 from chartverse.operators.sizing import Sized, measure
 from chartverse.scratch import materialize
 
@@ -42,7 +41,7 @@ def _prefixes(names: DataFrame, within: Sequence[str], chars_per_edit: int) -> D
     # A partner may be longer than the name by as many characters as there are edits.
     n_pairs, most_edits = F.col("n_left") * F.col("n_right"), F.floor(F.col("length") / (chars_per_edit - 1))
     rank = F.row_number().over(Window.partitionBy("name_id").orderBy(n_pairs.asc_nulls_first(), "gram", "place"))
-    ranked = lookup(grams, measure(counts.where(n_pairs > 0)), ["gram"], "left").withColumn("rank", rank)
+    ranked = grams.join(measure(counts.where(n_pairs > 0)).among_many(), "gram", "left").withColumn("rank", rank)
     return materialize(ranked.where((F.col("rank") <= q * most_edits + 1) & (n_pairs > 0)))
 
 
@@ -63,7 +62,9 @@ def _tiled(prefixes: DataFrame, own: str, other: str) -> DataFrame:
 def candidate_pairs(names: DataFrame, within: Sequence[str], chars_per_edit: int) -> DataFrame:
     """For names with a `name_id` and `is_left`: the ids of all pairs that may be within their `limit` of edits."""
     prefixes = _prefixes(names, within, chars_per_edit)
-    met = _tiled(prefixes, "left", "right").join(_tiled(prefixes, "right", "left"), ["gram", "left_tile", "right_tile"])
+    # Spark does not foresee how tiling multiplies the rows, and could take a side for small enough to broadcast.
+    lefts, rights = _tiled(prefixes, "left", "right"), _tiled(prefixes, "right", "left").hint("merge")
+    met = lefts.join(rights, ["gram", "left_tile", "right_tile"])
     limited = met.withColumn("limit", (F.greatest("left_length", "right_length") / chars_per_edit).cast("int"))
     # An edit changes the length and the places after it by one at most, and the set of letters by two.
     near = "greatest(abs(left_length - right_length), abs(left_place - right_place)) <= `limit`"
@@ -92,7 +93,7 @@ def similar_names(
     pairs = candidate_pairs(names.frame, within, chars_per_edit)
     for side in ("left", "right"):
         own = names.select(*(f"{column} AS {side}_{column}" for column in ("name_id", "name", *within)))
-        pairs = lookup(pairs, own, [f"{side}_name_id"])
+        pairs = pairs.join(own.among_many(), f"{side}_name_id")
     measured = computed_once(pairs, "distance", F.expr("levenshtein(left_name, right_name, `limit`)"))
     confirmed = measured.where(" AND ".join(["distance >= 0", *(f"left_{key} = right_{key}" for key in within)]))
     return confirmed.selectExpr(*(f"left_{key} AS {key}" for key in within), "left_name", "right_name", "distance")

@@ -7,7 +7,7 @@ from chartverse.functions.text import NOT_FOUND, clean_lyrics, fold_name, piece_
 from chartverse.operators.catalog import SONG
 from chartverse.operators.content import MAX_SONG_PIECES
 from chartverse.operators.fuzzy import CHARS_PER_EDIT, similar_names
-from chartverse.operators.joins import lookup, repeated_keys
+from chartverse.operators.joins import repeated_keys
 from chartverse.operators.ordering import first_per_group
 from chartverse.operators.sizing import Sized, measure
 
@@ -26,7 +26,7 @@ def named_hits(hits: DataFrame) -> DataFrame:
 def _candidates(songs: Sized, hits: DataFrame) -> DataFrame:
     """The search answers that have a text and name one of `songs`, with its `song_id`."""
     found = named_hits(hits.dropna(subset="raw_text")).withColumnRenamed("artist", "artist_strip")
-    return lookup(found, songs, SONG).select("song_id", "hit_id", "fetched_at", "raw_text")
+    return found.join(songs.among_many(), list(SONG)).select("song_id", "hit_id", "fetched_at", "raw_text")
 
 
 def lookup_lyrics(songs: Sized, hits: DataFrame) -> DataFrame:
@@ -60,15 +60,15 @@ def closest_lyrics(songs: DataFrame, hits: DataFrame, chars_per_edit: int = CHAR
     offered = measure(first_per_group(found.select(*arrival, *reduced("title", "artist")), spelling, arrival))
 
     artists = similar_names(*(rows.selectExpr("artist name") for rows in (asked, offered.frame)), (), chars_per_edit)
-    asked = lookup(asked.withColumnRenamed("artist", "left_name"), measure(artists), ["left_name"])
+    asked = asked.withColumnRenamed("artist", "left_name").join(measure(artists).among_many(), "left_name")
     asked = measure(asked.selectExpr("song_id", "name", "right_name AS artist", "distance AS artist_distance")).frame
     titles = measure(similar_names(asked, offered.frame, ["artist"], chars_per_edit))
 
-    matches = lookup(asked.withColumnRenamed("name", "left_name"), titles, ["artist", "left_name"])
+    matches = asked.withColumnRenamed("name", "left_name").join(titles.among_many(), ["artist", "left_name"])
     matches = matches.selectExpr("song_id", "artist", "right_name AS name", "distance + artist_distance AS distance")
-    best = first_per_group(lookup(matches, offered, spelling), ["song_id"], ["distance", *arrival])
-    winners = measure(best.select("song_id", "hit_id", "distance"))
-    texts = first_per_group(lookup(found.select("hit_id", "raw_text"), winners, ["hit_id"]), ["song_id"], ["hit_id"])
+    best = first_per_group(matches.join(offered.among_many(), spelling), ["song_id"], ["distance", *arrival])
+    winners = measure(best.select("song_id", "hit_id", "distance")).among_many()
+    texts = first_per_group(found.select("hit_id", "raw_text").join(winners, "hit_id"), ["song_id"], ["hit_id"])
     return texts.select("song_id", hit_lyrics(F.col("raw_text")).alias("lyrics"), "hit_id", "distance")
 
 

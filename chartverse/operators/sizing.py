@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from chartverse.scratch import materialize
 from chartverse.session import max_broadcast_bytes
 
+# A broadcast takes the driver several times the table's size, and stays there until it is garbage collected.
+_BROADCASTS_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -30,6 +33,11 @@ class Sized:
         """The table as one side of a join: broadcast if it is small, and shuffled if not."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def among_many(self) -> DataFrame:
+        """`hinted` for one of many growing tables that a job joins. It gets only a share of the broadcast limit."""
+        fits = self.n_bytes * _BROADCASTS_AT_ONCE <= max_broadcast_bytes(self.frame.sparkSession)
+        return self.frame.hint("broadcast" if fits else "merge")
+
     def reshaped(self, frame: DataFrame) -> "Sized":
         """`frame`, made from this table without adding rows or more than a few numbers per row."""
         added = max(0, len(frame.columns) - len(self.frame.columns))

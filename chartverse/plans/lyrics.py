@@ -86,9 +86,9 @@ def _rescue_misses(table: TrackedTable, songs: DataFrame, hits: DataFrame, chars
     misses = table.read("hit_id").where(F.col("lyrics") == NOT_FOUND)
     misses = measure(misses.select("song_id", "added", F.col("hit_id").alias("tried")))
     if misses.n_rows:
-        closest = lyrics.closest_lyrics(songs.join(misses.hinted(), "song_id", "left_semi"), hits, chars_per_edit)
+        closest = lyrics.closest_lyrics(songs.join(misses.among_many(), "song_id", "left_semi"), hits, chars_per_edit)
         # An answer may itself say that the song was not found, and is then not written again.
-        rescued = measure(closest.join(misses.hinted(), "song_id").where("NOT hit_id <=> tried"))
+        rescued = measure(closest.join(misses.among_many(), "song_id").where("NOT hit_id <=> tried"))
         if rescued.n_rows:
             table.update(rescued.frame)
 

@@ -6,10 +6,20 @@ from itertools import product
 import pytest
 
 from chartverse.operators import fuzzy
+from chartverse.operators.lyrics import closest_lyrics
 from chartverse.plans import lyrics
-from chartverse.sources.tables import small_table
+from chartverse.session import MAX_BROADCAST_BYTES
+from chartverse.sources.tables import SCHEMAS, small_table
 from tests.awkward_tables import hour, week
-from tests.support import assert_same_rows, data_files, defined_rows, stopped_before, write_tables
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    defined_rows,
+    executed_plans,
+    settings,
+    stopped_before,
+    write_tables,
+)
 
 NAMES = "artist int, name string"
 
@@ -93,3 +103,15 @@ def test_the_closest_answer_rescues_a_miss_once_and_survives_a_stop(spark, tmp_p
     files = data_files(tmp_path / "out")
     assert_same_rows(lyrics.retry_missed_lyrics(spark, data_dir, f"{tmp_path}/out"), expected)
     assert data_files(tmp_path / "out") == files
+
+
+def test_tables_that_fit_a_broadcast_only_one_by_one_are_shuffled(spark):
+    draw = random.Random(1)
+    names = ["".join(draw.choices("abcdefghijklmnop", k=12)) for _ in range(100)]
+    songs = small_table(spark, [(name,) * 3 for name in names], "song_id string, title string, artist_strip string")
+    hits = [(n, name[1:], name, f"\n{name}", hour(0)) for n, name in enumerate(names)]
+    limits = {MAX_BROADCAST_BYTES: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits), executed_plans(spark) as plans:
+        found = closest_lyrics(songs, small_table(spark, hits, SCHEMAS["lyric_hits"])).collect()
+    assert_same_rows(found, [(name, name, n, 1) for n, name in enumerate(names)])
+    assert not any("BroadcastExchange" in plan for plan in plans)
