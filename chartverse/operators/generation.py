@@ -3,8 +3,8 @@
 A text is drawn token by token, so the parallelism is across prompts. Each draw inverts a cumulative
 distribution at a uniform value hashed from the seed, the prompt and the step. A task walks its prompts
 through all steps at once, so the number of Spark jobs does not depend on the length. A model that is small
-enough is broadcast. Of a larger one, tasks read the pages that they need from a sorted index in shared
-storage. Both ways draw the same tokens.
+enough is broadcast. Of a larger one, tasks read the contexts that they need from a sorted index, which each
+executor unpacks once from shared storage to its disk. Both ways draw the same tokens.
 """
 
 import math
@@ -26,6 +26,7 @@ from chartverse.operators.steering import SITUATION, Steering
 from chartverse.operators.training import decode_sequences
 from chartverse.operators.walking import context_levels, walk
 from chartverse.session import parallelism, run_together
+from chartverse.sources.context_files import ContextFiles
 from chartverse.sources.paged import PageReader
 
 TEXT_LENGTH = 1000
@@ -74,14 +75,15 @@ def _draw_from_pages(requests: DataFrame, model: NextTokenModel, steering: Steer
     n_tokens, context_length = model.tokens.n_rows, model.context_length
 
     def draw(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        with PageReader(contexts) as index, PageReader(leanings, cached_pages=1) as weights:
+        index = ContextFiles(contexts, context_length)
+        with PageReader(leanings, cached_pages=1) as weights:
             for styles, starts, values in batches:
                 styles, starts, values = styles.to_numpy(), starts.to_numpy(), to_matrix(values)
                 ids, log_prob = np.empty(values.shape, np.int32), np.empty(len(styles))
                 for style in np.unique(styles):
                     own, rows = styles == style, weights.rows([str(style)])[str(style)]
                     leaning = np.bincount(rows["token_id"], rows["steer_weight"], n_tokens)
-                    ids[own], log_prob[own] = walk_pages(index, context_length, leaning, starts[own], values[own])
+                    ids[own], log_prob[own] = walk_pages(index, leaning, starts[own], values[own])
                 yield pa.StructArray.from_arrays([to_lists(ids.ravel(), len(ids)), log_prob], ["ids", "log_prob"])
 
     draws = F.arrow_udf(draw, "struct<ids: array<int>, log_prob: double>").asNondeterministic()

@@ -90,8 +90,9 @@ class NextTokenModel:
     def write_index(self, path: str) -> None:
         """Write the `entries` as a paged table by `context_key`."""
         entries = self.entries()
-        ids = F.transform(F.reverse("context"), lambda token_id: F.lpad(F.hex(token_id), 8, "0"))
-        keyed = entries.frame.withColumn("key", F.concat_ws("", ids, F.lit(_EMPTY_KEY))).drop("context")
+        newest_first = (F.try_element_at("context", F.lit(-back)) for back in range(1, self.context_length + 1))
+        ids = (F.lpad(F.hex(token_id), 8, "0") for token_id in newest_first)
+        keyed = entries.frame.withColumn("key", F.concat_ws("", *ids, F.lit(_EMPTY_KEY))).drop("context")
         write_paged(keyed, entries.n_rows, path, ["token_id"])
 
     @cached_property

@@ -1,78 +1,106 @@
 """How one task of `generation` walks its prompts through a counting model that is too large to broadcast.
 
-The model is a paged table in shared storage, sorted by context from the newest token back. So a context lies
-next to its shorter forms, and as ids go by frequency, the common contexts share pages, which stay cached.
-A group of prompts moves in step, so that all pages that a step lacks are fetched together.
+The prompts move in step, as arrays. All contexts that a step lacks are fetched together from the model's
+`ContextFiles`, and are kept for the following steps until the cache is full.
 """
 
-import math
-from collections.abc import Sequence
-
 import numpy as np
 
-from chartverse.operators.language import context_key
 from chartverse.operators.steering import NO_CONTEXT
-from chartverse.sources.paged import PageReader, RecentValues
+from chartverse.sources.context_files import ContextFiles, short_keys
 
-_PROMPTS_IN_STEP = 128
 _CACHED_ENTRIES = 2_000_000
 # What a line takes beside its entries, counted in entries.
-_LINE_OVERHEAD = 24
-
-
-class _Line:
-    """The tokens seen after one context, laid end to end, each as long as its mass times its steering weight."""
-
-    __slots__ = ("tokens", "masses", "upto", "total", "escape")
-
-    def __init__(self, entries: np.ndarray, leaning: np.ndarray):
-        masses = entries["mass"] * leaning[entries["token_id"]]
-        self.tokens, self.masses = entries["token_id"][masses > 0].astype(np.int64), masses[masses > 0]
-        self.upto = self.masses.cumsum()
-        self.total, self.escape = float(self.upto[-1]) if len(self.upto) else 0.0, float(entries["escape"][0])
-
-    def token_at(self, point: float) -> int:
-        return self.tokens.item(min(self.upto.searchsorted(point, "right"), len(self.upto) - 1))
-
-    def mass_of(self, token: int) -> float:
-        place = self.tokens.searchsorted(token)
-        return self.masses.item(place) if place < len(self.tokens) and self.tokens.item(place) == token else 0.0
-
-
-def _draw(lines: Sequence[_Line], uniform: float) -> tuple[int, float]:
-    """A token and its probability, from the lines of a prompt's contexts, shortest first."""
-    whole = 0.0
-    for line in lines:
-        whole = line.total + line.escape * whole
-    # A point beyond the tokens seen after a context falls to the next shorter context.
-    point, length = uniform * whole, len(lines) - 1
-    while length and point >= lines[length].total:
-        point, length = (point - lines[length].total) / lines[length].escape, length - 1
-    token, mass = lines[length].token_at(point), 0.0
-    for line in lines:
-        mass = line.mass_of(token) + line.escape * mass
-    return token, mass / whole
+_LINE_OVERHEAD = 8
+_LINE_UNITS = 2.0**60
+_NO_SUCH_ID = 2**32 - 2
+
+
+def _first_above(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """In each ascending stretch of `values`, the place of the first one above its bound, or else of the last one."""
+    places, lasts = firsts, ends - 1
+    for bit in reversed(range(int((ends - firsts).max()).bit_length())):
+        further = places + (1 << bit)
+        places = np.where((further <= lasts) & (values.take(further - 1, mode="clip") <= bounds), further, places)
+    return places
+
+
+class _Lines:
+    """Per context, the tokens seen after it, laid end to end, each as long as its mass times its steering weight."""
+
+    def __init__(self, index: ContextFiles, leaning: np.ndarray):
+        self._index, self._leaning, self._capacity = index, leaning, max(_CACHED_ENTRIES, 4 * len(leaning))
+        self._tokens, self._masses, self._upto = np.zeros(1, np.int32), np.zeros(1), np.zeros(1, np.int64)
+        self._clear()
+
+    def _clear(self) -> None:
+        self._numbers, self._edges, self._totals, self._escapes = {}, np.zeros(1, np.int64), np.zeros(0), np.zeros(0)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each context's line, which holds until the next call."""
+        if self._edges[-1] + _LINE_OVERHEAD * len(self._numbers) > self._capacity:
+            self._clear()
+        wanted = keys.ravel().tolist()
+        if missing := sorted(set(wanted).difference(self._numbers)):
+            self._numbers.update(zip(missing, range(len(self._numbers), len(self._numbers) + len(missing))))
+            self._add(*self._index.entries(np.array(missing, keys.dtype)))
+        return np.fromiter(map(self._numbers.get, wanted), np.int64, len(wanted)).reshape(keys.shape)
+
+    def _add(self, entries: np.ndarray, owners: np.ndarray, escapes: np.ndarray) -> None:
+        tokens = entries["token_id"]
+        masses = entries["mass"] * self._leaning.take(tokens)
+        if not (possible := masses > 0).all():
+            tokens, masses, owners = tokens[possible], masses[possible], owners[possible]
+        edges, totals = owners.searchsorted(np.arange(len(escapes) + 1)), np.zeros(len(escapes))
+        sizes = np.diff(edges)
+        starts = edges[:-1][sizes > 0]
+        totals[sizes > 0] = np.add.reduceat(masses, starts)
+        # Whole numbers add up exactly, so a line does not depend on which others are fetched with it.
+        lengths = (masses / totals.repeat(sizes) * _LINE_UNITS).astype(np.int64)
+        lengths[starts[1:]] -= np.add.reduceat(lengths, starts)[:-1]
+
+        own = slice(self._edges[-1], self._edges[-1] + len(tokens))
+        if own.stop > len(self._tokens):
+            more, stored = own.stop * 5 // 4 - len(self._tokens), (self._tokens, self._masses, self._upto)
+            self._tokens, self._masses, self._upto = (np.pad(values, (0, more)) for values in stored)
+        self._tokens[own], self._masses[own], self._upto[own] = tokens, masses, lengths.cumsum()
+        self._edges = np.append(self._edges, own.start + edges[1:])
+        self._totals, self._escapes = np.append(self._totals, totals), np.append(self._escapes, escapes)
+
+    def draw(self, lines: np.ndarray, uniforms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A token and its probability per prompt, from a row of its contexts' `lines` per length, shortest first."""
+        totals, escapes, whole = self._totals[lines], self._escapes[lines], 0.0
+        for total, escape in zip(totals, escapes):
+            whole = total + escape * whole
+        # A point beyond the tokens seen after a context falls to the next shorter context.
+        points, chosen, falls = uniforms * whole, lines[-1], True
+        for length in range(len(lines) - 1, 0, -1):
+            falls = falls & (points >= totals[length])
+            points = np.where(falls, (points - totals[length]) / escapes[length], points)
+            chosen = np.where(falls, lines[length - 1], chosen)
+        units = (points / self._totals[chosen] * _LINE_UNITS).astype(np.int64)
+        tokens = self._tokens[_first_above(self._upto, self._edges[chosen], self._edges[chosen + 1], units)]
+
+        firsts, ends, mass = self._edges[lines], self._edges[lines + 1], 0.0
+        places = np.where(firsts < ends, _first_above(self._tokens, firsts, ends, tokens - 1), 0)
+        for own, escape in zip(self._masses[places] * ((firsts < ends) & (self._tokens[places] == tokens)), escapes):
+            mass = own + escape * mass
+        return tokens, mass / whole
 
 
 def walk_pages(
-    index: PageReader, context_length: int, leaning: np.ndarray, starts: np.ndarray, uniforms: np.ndarray
+    index: ContextFiles, leaning: np.ndarray, starts: np.ndarray, uniforms: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """`walking.walk` on a `NextTokenModel.context_index`, with the same result."""
-    known = RecentValues(_CACHED_ENTRIES, lambda line: _LINE_OVERHEAD + (len(line.tokens) if line else 0))
-
-    def read_lines(keys: list[str]) -> list[_Line | None]:
-        found = index.rows(keys)
-        return [_Line(found[key], leaning) if key in found else None for key in keys]
-
-    ids, log_prob, empty = np.empty(uniforms.shape, np.int64), np.zeros(len(starts)), context_key()
-    for first in range(0, len(starts), _PROMPTS_IN_STEP):
-        group = enumerate(starts[first : first + _PROMPTS_IN_STEP].tolist(), first)
-        contexts = {row: [empty] if start == NO_CONTEXT else [empty, context_key(start)] for row, start in group}
-        for step in range(uniforms.shape[1]):
-            lines = known.get((key for keys in contexts.values() for key in keys), read_lines)
-            for row, keys in contexts.items():
-                token, chance = _draw([lines[key] for key in keys if lines[key]], uniforms.item(row, step))
-                ids[row, step] = token
-                log_prob[row] += math.log(chance)
-                contexts[row] = [empty, *(context_key(token, key) for key in keys[:context_length])]
+    lines, longest = _Lines(index, leaning), index.context_length
+    ids, log_prob = np.empty(uniforms.shape, np.int64), np.zeros(len(starts))
+    # A context has at most one entry per token, which bounds what one step can fetch.
+    in_step, is_part = max(1, _CACHED_ENTRIES // len(leaning)), np.tri(longest + 1, longest, -1, bool)[:, None]
+    for rows in (slice(first, first + in_step) for first in range(0, len(starts), in_step)):
+        recent = np.full((len(starts[rows]), longest), _NO_SUCH_ID)
+        np.copyto(recent[:, 0], starts[rows], where=starts[rows] != NO_CONTEXT)
+        for step, uniform in enumerate(uniforms[rows].T):
+            tokens, chances = lines.draw(lines.find(short_keys(np.where(is_part, recent, -1))), uniform)
+            ids[rows, step], recent = tokens, np.column_stack([tokens, recent[:, :-1]])
+            log_prob[rows] += np.log(chances)
     return ids, log_prob

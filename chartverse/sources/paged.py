@@ -89,6 +89,11 @@ class PagedTable:
         names, firsts, lasts = ends.toArrow().sort_by("file_name").to_pydict().values()
         return cls(*location, names, _Ranges(firsts, lasts))
 
+    def open_file(self, number: int) -> pa.NativeFile:
+        """One of the `files`, from within a task."""
+        folder = self.folder if self.system else SparkFiles.get(self.folder)
+        return (self.system or fs.LocalFileSystem()).open_input_file(f"{folder}/{self.files[number]}")
+
 
 class RecentValues:
     """The values that were asked for last, up to a total `size` of `capacity`."""
@@ -143,9 +148,7 @@ class PageReader:
         return [(file, page) for file in self._table.ranges.holding(key) for page in self._file(file)[2].holding(key)]
 
     def _open(self, number: int) -> tuple[pa.NativeFile, pq.FileMetaData, _Ranges]:
-        table = self._table
-        folder = table.folder if table.system else SparkFiles.get(table.folder)
-        handle = (table.system or fs.LocalFileSystem()).open_input_file(f"{folder}/{table.files[number]}")
+        handle = self._table.open_file(number)
         footer = pq.read_metadata(handle)
         column = footer.schema.names.index("key")
         bounds = [footer.row_group(page).column(column).statistics for page in range(footer.num_row_groups)]

@@ -6,9 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from chartverse.operators import paged_walking, walking
+from chartverse.operators.steering import NO_CONTEXT
 from chartverse.plans import generation, language
-from chartverse.session import MAX_BROADCAST_BYTES
+from chartverse.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from chartverse.sources import paged
+from chartverse.sources.context_files import ContextFiles
 from tests.support import assert_same_rows, data_files, executed_plans, settings, token_rows, write_tables
 
 TOKENS = ["rain", "and", "wind", "road", "dust", "<e>"]
@@ -119,3 +122,20 @@ def test_a_large_model_is_stored_with_its_index_and_any_length_takes_the_same_jo
     assert len(list(tmp_path.glob("new/index-*"))) == 1 and not any("context-index" in plan for plan in plans)
     assert len(plans) == len(few_plans) < 20
     assert_same_rows(from_pages, generate(1000)[0])
+
+
+def test_tasks_decode_the_index_once_between_them_whatever_they_cache(spark, data_dir, tmp_path, monkeypatch):
+    model = language.fit_once(spark, data_dir, f"{tmp_path}/model", 3)
+    with settings(spark, {MIN_SLICE_ROWS: "5"}):
+        table = model.context_index
+    opened, open_file = [], paged.PagedTable.open_file
+    monkeypatch.setenv("SPARK_LOCAL_DIRS", str(tmp_path))
+    monkeypatch.setattr(paged.PagedTable, "open_file", lambda self, n: opened.append(n) or open_file(self, n))
+    leaning, starts = np.arange(6.0), np.array([NO_CONTEXT, *range(6)], np.int32)
+    uniforms = np.random.default_rng(0).random((7, 200))
+    ids, log_prob = walking.walk(walking.context_levels(model.entries().to_arrow(), 6), leaning, starts, uniforms)
+    for cached_entries in (20, 10**6):
+        monkeypatch.setattr(paged_walking, "_CACHED_ENTRIES", cached_entries)
+        found = paged_walking.walk_pages(ContextFiles(table, 3), leaning, starts, uniforms)
+        assert found[0].tolist() == ids.tolist() and found[1] == pytest.approx(log_prob, rel=1e-12)
+    assert sorted(opened) == list(range(len(table.files)))
