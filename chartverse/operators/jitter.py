@@ -22,6 +22,7 @@ from chartverse.scratch import materialize
 NOISE_VARIANCE = 0.2
 
 _TOKENS_AT_ONCE = 10_000
+_TOKENS_PER_SLICE = 100_000
 
 
 def _with_noise(vectors: np.ndarray, keys: np.ndarray, steps: np.ndarray, variance: float) -> np.ndarray:
@@ -63,6 +64,15 @@ def jitter_words(
     return _jitter_rows(rows.withColumn("step", F.lit(0)), key, column, index, variance, seed, ()).drop("step")
 
 
+def _short_slices(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Sequences and their keys, cut between rows into slices of a bounded number of tokens."""
+    for sequences, keys in batches:
+        lengths = sequences.value_lengths().to_numpy()
+        firsts = np.unique((lengths.cumsum() - lengths) // _TOKENS_PER_SLICE, return_index=True)[1].tolist()
+        for first, end in zip(firsts, [*firsts[1:], len(keys)]):
+            yield sequences[first:end], keys[first:end]
+
+
 def jitter_sequences(
     rows: DataFrame, key: str, column: str, index: Sized, variance: float = NOISE_VARIANCE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -80,7 +90,7 @@ def jitter_sequences(
     def vary_in_parts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         words, vectors = shared.value["word"].combine_chunks(), to_matrix(shared.value["vector"])
         search = ExactSearch(unit(vectors))
-        for sequences, keys in batches:
+        for sequences, keys in _short_slices(batches):
             tokens, row = sequences.flatten(), sequences.value_parent_indices().to_numpy()
             starts = np.append(0, sequences.value_lengths().to_numpy().cumsum())
             own = pc.index_in(tokens, words)
