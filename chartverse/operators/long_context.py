@@ -8,11 +8,19 @@ any token after it, and V the size of the vocabulary,
 so a context is trusted as far as it has been seen. Where fewer than k tokens precede, Pk is P(k-1).
 """
 
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartverse.operators import parcels
+from chartverse.operators.arrays import to_lists
 from chartverse.operators.joins import lookup
 from chartverse.operators.language import MIX_WEIGHT, NextTokenModel, fit_next_token, surprise
 from chartverse.operators.sequences import ngrams
@@ -21,55 +29,119 @@ from chartverse.scratch import store
 
 CONTEXT_LENGTH = 3
 
-_GRAM = ["context", "token_id"]
+# Stands for a token before the start of a song.
+_NONE = -1
+_COUNTS_SCHEMA = "context array<int>, token_id int, n bigint, context_n bigint"
 
 
-def last_ids(ids: Column | str, count: Column | int) -> Column:
-    """The last `count` elements of an array, or all if it has fewer."""
-    return F.slice(ids, F.greatest(F.size(ids) - count, F.lit(0)) + 1, count)
+def _context_columns(context_length: int) -> list[str]:
+    """The names of the ids before a token, newest first."""
+    return [f"back_{back}" for back in range(1, context_length + 1)]
 
 
-def _targets(blocks: DataFrame, context_length: int, *keep: str) -> DataFrame:
-    """Every token but the first of its song, with up to `context_length` ids before it as `context`."""
-    names = [f"id_{back}" for back in range(context_length)]
-    rows = ngrams(blocks, names, *keep).dropna(subset=names[-1])
-    return rows.select(*keep, F.array_compact(F.array(*names)).alias("context"), "token_id")
+def _targets(blocks: DataFrame, context: list[str], *keep: str) -> DataFrame:
+    """Every token but the first of its song, with the ids before it."""
+    rows = ngrams(blocks, context[::-1], *keep).dropna(subset=context[0])
+    return rows.select(*keep, *context, "token_id").fillna(_NONE, context)
+
+
+def _summed(rows: pa.Table, keys: Sequence[str], name: str = "n") -> pa.Table:
+    return rows.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": name})
 
 
 def fit_long_context(blocks: DataFrame, vocabulary: Sized, context_length: int = CONTEXT_LENGTH) -> NextTokenModel:
-    """Count the tokens after every context of up to `context_length` tokens within a song. Nothing is pruned."""
+    """Count the tokens after every context of up to `context_length` tokens within a song. Nothing is pruned.
+
+    Targets are dealt out by the two ids before them, so one shuffle serves all lengths from two on.
+    """
     if context_length < 0:
         raise ValueError("A context cannot have a negative length.")
     model = fit_next_token(blocks, vocabulary, MIX_WEIGHT if context_length else 0.0)
     if context_length < 2:
         return model
-    # The shorter contexts are summed from the counts of the longest, not from the tokens again.
-    longest = _targets(blocks, context_length).where(F.size("context") > 1).groupBy(*_GRAM).count()
-    shortened = longest.withColumn("length", F.explode(F.sequence(F.lit(2), F.size("context"))))
-    shortened = shortened.withColumn("context", last_ids("context", F.col("length")))
-    counts = shortened.groupBy(*_GRAM).agg(F.sum("count").alias("n"))
-    # After counting, even the commonest context has only one row per vocabulary token.
-    counts = counts.withColumn("context_n", F.sum("n").over(Window.partitionBy("context")))
-    return replace(model, context_length=context_length, longer=measure(counts, store))
+    longest = _context_columns(context_length)
+    gram = [*longest, "token_id"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = pa.table(dict.fromkeys([*gram, "n"], np.int64([])))
+        for slab in parcels.unpack(batches, gram):
+            seen = _summed(pa.concat_tables([seen, slab.append_column("n", [np.ones(len(slab), np.int64)])]), gram)
+        # The shorter contexts are summed from the counts of the longest, not from the tokens again.
+        for context in map(_context_columns, range(2, context_length + 1)):
+            own = _summed(seen.filter(pc.not_equal(seen[context[-1]], _NONE)), [*context, "token_id"])
+            own = own.join(_summed(own, context, "context_n"), context, use_threads=False)
+            for rows in own.sort_by([(name, "ascending") for name in (*context, "token_id")]).to_batches(2**15):
+                ids = np.column_stack([rows[name].to_numpy() for name in reversed(context)]).astype(np.int32)
+                counted = {"context": to_lists(ids.ravel(), len(ids)), "token_id": rows["token_id"].cast(pa.int32())}
+                yield pa.record_batch(counted | {name: rows[name] for name in ("n", "context_n")})
+
+    n_targets = model.tokens.frame.agg(F.sum("context_n")).first()[0] or 0
+    n_buckets = parcels.bucket_count(blocks.sparkSession, n_targets)
+    dealt = parcels.delivered(parcels.as_parcels(_targets(blocks, longest), longest[:2], n_buckets), n_buckets)
+    return replace(model, context_length=context_length, longer=measure(dealt.mapInArrow(count, _COUNTS_SCHEMA), store))
 
 
 def song_losses_by_length(model: NextTokenModel, blocks: DataFrame) -> DataFrame:
     """For every song with a target, `n_targets` and `losses`: its mean cross-entropy under P0, P1 and so on."""
-    targets, lengths = _targets(blocks, model.context_length, "song_id"), range(model.context_length + 1)
-    scored = lookup(targets, measure(_probabilities(model, targets.select(*_GRAM).distinct()), store), _GRAM)
-    losses = F.array(*(F.avg(surprise(f"p{length}")) for length in lengths))
-    return scored.groupBy("song_id").agg(F.count("*").alias("n_targets"), losses.alias("losses"))
-
-
-def _probabilities(model: NextTokenModel, grams: DataFrame) -> DataFrame:
-    """Distinct contexts and tokens, with the probability at each length of context as `p0`, `p1` and so on."""
-    rows = model.score(grams.withColumn("context_id", F.element_at("context", -1))).withColumnRenamed("prob", "p1")
+    numbered = blocks.select("song_id", "token_ids", "recent_ids", F.monotonically_increasing_id().alias("block_id"))
+    numbered = measure(numbered, store, n_tokens="coalesce(sum(size(token_ids)), 0)")
+    targets = _targets(numbered.frame, _context_columns(model.context_length), "block_id")
+    if model.context_length > 1:
+        targets = _with_counts(model, targets, numbered.metrics["n_tokens"])
+    chances = [f"p{length}" for length in range(model.context_length + 1)]
+    sums = (F.sum(surprise(name)).alias(name) for name in chances)
+    per_block = _probabilities(model, targets).groupBy("block_id").agg(F.count("*").alias("n_targets"), *sums)
+    per_song = per_block.join(numbered.frame.select("block_id", "song_id").hint("merge"), "block_id").groupBy("song_id")
+    losses = F.array(*(F.sum(name) / F.sum("n_targets") for name in chances))
+    return per_song.agg(F.sum("n_targets").alias("n_targets"), losses.alias("losses"))
+
+
+def _with_counts(model: NextTokenModel, targets: DataFrame, n_targets: int) -> DataFrame:
+    """Each target's `block_id`, last id and `token_id`, with the model's `n2`, `c2`, `n3` and so on.
+
+    One shuffle takes the targets to the counts of their contexts, and a second brings each block together again.
+    """
+    longest, lengths = _context_columns(model.context_length), range(2, model.context_length + 1)
+    ids = (F.coalesce(F.try_element_at("context", F.lit(-back)), F.lit(_NONE)) for back in (1, *lengths))
+    listed, asked = [*longest, "length", "token_id", "n", "context_n"], targets.columns
+    counts = model.longer.frame.select(*ids, F.size("context"), *listed[-3:]).toDF(*listed)
+    answered = ["block_id", longest[0], "token_id", *(f"{name}{length}" for length in lengths for name in "nc")]
+    n_buckets = parcels.bucket_count(targets.sparkSession, max(n_targets, model.longer.n_rows))
+
+    def answer(known: pa.Table, rows: pa.Table) -> pa.RecordBatch:
+        for length in lengths:
+            context, own = longest[:length], known.filter(pc.equal(known["length"], length))
+            grams = own.select([*context, "token_id", "n"]).rename_columns({"n": f"n{length}"})
+            totals = own.group_by(context, use_threads=False).aggregate([("context_n", "max")])
+            rows = rows.join(grams, [*context, "token_id"], use_threads=False)
+            rows = rows.join(totals.rename_columns({"context_n_max": f"c{length}"}), context, use_threads=False)
+        columns = [rows[name].fill_null(0).to_numpy() for name in answered]
+        return parcels.pack(columns, columns[0] % n_buckets)
+
+    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.table(dict.fromkeys(listed, np.int64([])))
+        parts = ((asks, batch.filter(pc.equal(batch["asks"], asks))) for batch in batches for asks in (False, True))
+        for asks, group in itertools.groupby((part for part in parts if len(part[1])), itemgetter(0)):
+            slabs = parcels.unpack(map(itemgetter(1), group), asked if asks else listed)
+            if asks:
+                yield from (answer(known, slab) for slab in slabs)
+            else:
+                known = pa.concat_tables(slabs)
+
+    sides = (
+        parcels.as_parcels(rows, longest[:2], n_buckets).withColumn("asks", F.lit(rows is targets))
+        for rows in (counts, targets)
+    )
+    met = parcels.delivered(DataFrame.union(*sides), n_buckets).sortWithinPartitions("asks")
+    return parcels.as_rows(parcels.delivered(met.mapInArrow(answer_all, parcels.PARCELS_SCHEMA), n_buckets), answered)
+
+
+def _probabilities(model: NextTokenModel, targets: DataFrame) -> DataFrame:
+    """Targets and their counts, with the probability at each length of context as `p0`, `p1` and so on."""
+    pairs = targets.withColumns({"context_id": F.col("back_1").cast("int"), "token_id": F.col("token_id").cast("int")})
+    rows = model.score(pairs).withColumnRenamed("prob", "p1")
     rows, size = lookup(rows, model.tokens.select("token_id", "unigram AS p0"), ["token_id"]), model.tokens.n_rows
     for length in range(2, model.context_length + 1):
-        counted = model.longer.frame.where(F.size("context") == length).withColumnRenamed("context", "suffix")
-        totals = measure(counted.select("suffix", "context_n").distinct())
-        rows = lookup(rows.withColumn("suffix", last_ids("context", length)), totals, ["suffix"], "left")
-        rows = lookup(rows, model.longer.reshaped(counted.drop("context_n")), ["suffix", "token_id"], "left")
-        smoothed = (F.zeroifnull("n") + size * F.col(f"p{length - 1}")) / (F.zeroifnull("context_n") + size)
-        rows = rows.withColumn(f"p{length}", smoothed).drop("suffix", "n", "context_n")
-    return rows.drop("context_id")
+        smoothed = (F.col(f"n{length}") + size * F.col(f"p{length - 1}")) / (F.col(f"c{length}") + size)
+        rows = rows.withColumn(f"p{length}", smoothed)
+    return rows

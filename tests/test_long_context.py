@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from chartverse.operators import paged_walking, walking
+from chartverse.operators import paged_walking, parcels, walking
 from chartverse.operators.steering import NO_CONTEXT
 from chartverse.plans import generation, language
 from chartverse.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
@@ -139,3 +139,19 @@ def test_tasks_decode_the_index_once_between_them_whatever_they_cache(spark, dat
         found = paged_walking.walk_pages(ContextFiles(table, 3), leaning, starts, uniforms)
         assert found[0].tolist() == ids.tolist() and found[1] == pytest.approx(log_prob, rel=1e-12)
     assert sorted(opened) == list(range(len(table.files)))
+
+
+def test_no_shuffle_has_a_row_per_context(spark, data_dir):
+    with executed_plans(spark) as plans:
+        language.long_context_train_eval(spark, data_dir)
+    assert not any("hashpartitioning(context#" in plan or "hashpartitioning(suffix#" in plan for plan in plans)
+
+
+def test_parcels_keep_every_integer_in_a_few_bytes(monkeypatch):
+    monkeypatch.setattr(parcels, "_SLAB_ROWS", 5000)
+    columns = np.random.default_rng(0).integers(1000, size=(4, 20_000))
+    columns[:, 0] = -1, 2**63 - 1, -(2**63), 2**33
+    packed = parcels.pack(columns, columns[0] % 7)
+    slabs = list(parcels.unpack([packed], "abcd"))
+    assert len(packed) == 7 and len(slabs) > 1 and packed.nbytes < 8 * 20_000
+    assert sorted(list(row.values()) for slab in slabs for row in slab.to_pylist()) == sorted(columns.T.tolist())
