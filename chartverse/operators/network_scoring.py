@@ -13,30 +13,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.operators.lstm import Network
+from chartverse.operators.lstm import Scorer
 from chartverse.operators.recurrent import BATCH, Checkpoint, in_replicas
 from chartverse.session import parallelism
 
-_LANES = 64
+_LANES = 256
 _SCORES_AT_ONCE = 2**20
 _TOKENS_PER_TASK = 5_000_000
 
 
-def _mean_losses(network: Network, weights: np.ndarray, stretches: Iterable[list[np.ndarray]]) -> np.ndarray:
+def _mean_losses(scorer: Scorer, stretches: Iterable[list[np.ndarray]]) -> np.ndarray:
     """Per lane, the mean of -ln P of every id but its first. Only the last of the `stretches` may be ragged."""
     state, last, total, n_targets = None, None, 0.0, 0
     for lanes in stretches:
         ids = np.full((max(map(len, lanes)), len(lanes)), -1)
         for lane, own in enumerate(lanes):
             ids[: len(own), lane] = own
-        ids, state = ids if last is None else np.vstack([last, ids]), state or network.blank_state(len(lanes))
-        last, stride = ids[-1], max(1, _SCORES_AT_ONCE // (len(lanes) * max(network.n_tokens, 4 * network.units)))
-        for start in range(0, len(ids) - 1, stride):
-            inputs, targets = ids[:-1][start : start + stride], ids[1:][start : start + stride]
-            chances = network.predict(weights, inputs, state)[np.arange(targets.size), targets.ravel()]
-            chances = np.maximum(chances.reshape(targets.shape), np.finfo(chances.dtype).tiny)
-            total -= (np.log(chances, dtype=np.float64) * (targets >= 0)).sum(axis=0)
-            n_targets += (targets >= 0).sum(axis=0)
+        ids, state = ids if last is None else np.vstack([last, ids]), state or scorer.network.blank_state(len(lanes))
+        for inputs, targets in itertools.pairwise(ids):
+            total += scorer.surprises(inputs, targets, state) * (targets >= 0)
+        last, n_targets = ids[-1], n_targets + (ids[1:] >= 0).sum(axis=0)
     return total / n_targets
 
 
@@ -62,12 +58,13 @@ def song_losses(checkpoint: Checkpoint, blocks: DataFrame) -> DataFrame:
         return row["song_id"] if len(row["token_ids"]) < row["piece"] else None
 
     def score(values: np.ndarray, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        scorer, n_lanes = Scorer(network, values[0]), min(_LANES, math.ceil(_SCORES_AT_ONCE / network.n_tokens))
         for long_song, group in itertools.groupby(rows, if_cut):
             if long_song is not None:
-                losses = _mean_losses(network, values[0], ([row["token_ids"]] for row in group))
+                losses = _mean_losses(scorer, ([row["token_ids"]] for row in group))
                 yield pa.record_batch({"song_id": [long_song], "loss": losses})
-            while songs := list(itertools.islice(group, _LANES)):
-                losses = _mean_losses(network, values[0], [[row["token_ids"] for row in songs]])
+            while songs := list(itertools.islice(group, n_lanes)):
+                losses = _mean_losses(scorer, [[row["token_ids"] for row in songs]])
                 yield pa.record_batch({"song_id": [row["song_id"] for row in songs], "loss": losses})
 
     losses = in_replicas(inputs, n_tasks, checkpoint, 1, score, "song_id string, loss double", "song_id", "block_num")
