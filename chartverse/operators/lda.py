@@ -93,6 +93,20 @@ def _fit_mixtures(counts: np.ndarray, weights: np.ndarray, prior: float, steps:
     return credited
 
 
+def _renumbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of dense ids in ascending order, and each id's place among them, found without sorting."""
+    is_used = np.bincount(ids.ravel()) > 0
+    return np.flatnonzero(is_used).astype(ids.dtype), (is_used.cumsum() - 1).take(ids)
+
+
+def _add_credit(credit: np.ndarray, terms: np.ndarray, ratios: np.ndarray, mixture: np.ndarray) -> None:
+    """Add each song's `mixture`, times its `ratios`, to the rows of its `terms`: one product for all songs."""
+    used, places = _renumbered(terms)
+    cells = places + len(used) * np.arange(len(terms))[:, None]
+    by_song = np.bincount(cells.ravel(), ratios.ravel(), len(terms) * len(used)).reshape(len(terms), -1)
+    credit[used] += by_song.T @ mixture
+
+
 def _with_weights(matrix: DataFrame, terms: Sized) -> tuple[DataFrame, Callable, Broadcast | None]:
     """The matrix, a function from a batch of it to term ids, their weights and each cell's term, and any broadcast.
 
@@ -108,8 +122,12 @@ def _with_weights(matrix: DataFrame, terms: Sized) -> tuple[DataFrame, Callable,
         shared = None
 
     def terms_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, first, term = np.unique(batch["token_ids"].flatten(), return_index=True, return_inverse=True)
-        return ids, shared.value[ids] if shared else to_matrix(batch["weights"].flatten())[first], term
+        ids, term = _renumbered(batch["token_ids"].flatten().to_numpy())
+        if shared:
+            return ids, shared.value[ids], term
+        cell = np.empty(len(ids), np.int64)
+        cell[term] = np.arange(len(term))
+        return ids, to_matrix(batch["weights"].flatten())[cell], term
 
     return matrix, terms_of, shared
 
@@ -163,14 +181,13 @@ class TopicModel:
             ids, weights, term = terms_of(batch)
             expected, credit, fit = expect(weights), np.zeros(weights.shape), np.zeros(len(ids))
             for _, cells, counts in _similar_songs(batch, n_topics):
-                own = expected.take(term[cells], axis=0)
+                terms = term[cells]
+                own = expected.take(terms, axis=0)
                 credited = _fit_mixtures(counts, own, prior, steps)
                 mixture = _exp_digamma(credited) / _exp_digamma(credited.sum(axis=1, keepdims=True))
                 explained = _explain(own, mixture)
-                for terms, ratios, proportions in zip(term[cells], counts / explained, mixture):
-                    real = np.count_nonzero(ratios)
-                    credit[terms[:real]] += ratios[:real, None] * proportions
-                np.add.at(fit, term[cells].ravel(), (counts * np.log(explained)).ravel())
+                _add_credit(credit, terms, counts / explained, mixture)
+                np.add.at(fit, terms.ravel(), (counts * np.log(explained)).ravel())
             return ids, np.column_stack([credit * expected, fit])
 
         def credit_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
