@@ -42,10 +42,11 @@ def _prefixes(names: DataFrame, within: Sequence[str], chars_per_edit: int) -> D
     n_pairs, most_edits = F.col("n_left") * F.col("n_right"), F.floor(F.col("length") / (chars_per_edit - 1))
     rank = F.row_number().over(Window.partitionBy("name_id").orderBy(n_pairs.asc_nulls_first(), "gram", "place"))
     ranked = grams.join(measure(counts.where(n_pairs > 0)).among_many(), "gram", "left").withColumn("rank", rank)
-    return materialize(ranked.where((F.col("rank") <= q * most_edits + 1) & (n_pairs > 0)))
+    first = ranked.where((F.col("rank") <= q * most_edits + 1) & (n_pairs > 0))
+    return materialize(first.join(names.select("name_id", "name", *within).hint("merge"), "name_id"))
 
 
-def _tiled(prefixes: DataFrame, own: str, other: str) -> DataFrame:
+def _tiled(prefixes: DataFrame, within: Sequence[str], own: str, other: str) -> DataFrame:
     """One side of the join. The pairs of a common q-gram are cut into tiles of bounded size."""
 
     def n_tiles(side: str) -> Column:
@@ -55,21 +56,29 @@ def _tiled(prefixes: DataFrame, own: str, other: str) -> DataFrame:
         "gram",
         F.pmod(F.xxhash64("name_id"), n_tiles(own)).alias(f"{own}_tile"),
         F.explode(F.sequence(F.lit(0), n_tiles(other) - 1)).alias(f"{other}_tile"),
-        *(F.col(name).alias(f"{own}_{name}") for name in ("name_id", "length", "letters", "place")),
+        *(F.col(name).alias(f"{own}_{name}") for name in (*within, "name", "length", "letters", "place")),
     )
 
 
-def candidate_pairs(names: DataFrame, within: Sequence[str], chars_per_edit: int) -> DataFrame:
-    """For names with a `name_id` and `is_left`: the ids of all pairs that may be within their `limit` of edits."""
+def candidate_pairs(
+    names: DataFrame, within: Sequence[str], chars_per_edit: int, condition: str = "true"
+) -> DataFrame:
+    """For names with a `name_id` and `is_left`: all pairs of them that may be within their `limit` of edits.
+
+    Their number can grow with the square of the names. So those that fail `condition` are dropped where they
+    meet, before any is held or shuffled.
+    """
     prefixes = _prefixes(names, within, chars_per_edit)
     # Spark does not foresee how tiling multiplies the rows, and could take a side for small enough to broadcast.
-    lefts, rights = _tiled(prefixes, "left", "right"), _tiled(prefixes, "right", "left").hint("merge")
+    lefts, rights = _tiled(prefixes, within, "left", "right"), _tiled(prefixes, within, "right", "left").hint("merge")
     met = lefts.join(rights, ["gram", "left_tile", "right_tile"])
     limited = met.withColumn("limit", (F.greatest("left_length", "right_length") / chars_per_edit).cast("int"))
     # An edit changes the length and the places after it by one at most, and the set of letters by two.
     near = "greatest(abs(left_length - right_length), abs(left_place - right_place)) <= `limit`"
-    hopeful = limited.where(near).where("bit_count(left_letters ^ right_letters) <= 2 * `limit`")
-    return hopeful.select("left_name_id", "right_name_id", "limit").distinct()
+    hopeful = f"{near} AND bit_count(left_letters ^ right_letters) <= 2 * `limit`"
+    passed = limited.where(f"CASE WHEN {hopeful} THEN {condition} ELSE false END")
+    spelt = (f"{side}_{column}" for side in ("left", "right") for column in (*within, "name"))
+    return passed.select(*spelt, "limit").distinct()
 
 
 def numbered_names(left: DataFrame, right: DataFrame, within: Sequence[str] = ()) -> Sized:
@@ -89,11 +98,9 @@ def similar_names(
     """
     if chars_per_edit < 3:
         raise ValueError("Names that differ in more than every third character need not share a q-gram.")
-    names = numbered_names(left, right, within)
-    pairs = candidate_pairs(names.frame, within, chars_per_edit)
-    for side in ("left", "right"):
-        own = names.select(*(f"{column} AS {side}_{column}" for column in ("name_id", "name", *within)))
-        pairs = pairs.join(own.among_many(), f"{side}_name_id")
-    measured = computed_once(pairs, "distance", F.expr("levenshtein(left_name, right_name, `limit`)"))
-    confirmed = measured.where(" AND ".join(["distance >= 0", *(f"left_{key} = right_{key}" for key in within)]))
-    return confirmed.selectExpr(*(f"left_{key} AS {key}" for key in within), "left_name", "right_name", "distance")
+    names, distance = numbered_names(left, right, within), "levenshtein(left_name, right_name, `limit`)"
+    pairs = candidate_pairs(names.frame, within, chars_per_edit, f"{distance} >= 0")
+    for key in within:
+        pairs = pairs.where(f"left_{key} = right_{key}")
+    keys = (f"left_{key} AS {key}" for key in within)
+    return pairs.selectExpr(*keys, "left_name", "right_name", f"{distance} AS distance")

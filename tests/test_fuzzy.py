@@ -115,3 +115,12 @@ def test_tables_that_fit_a_broadcast_only_one_by_one_are_shuffled(spark):
         found = closest_lyrics(songs, small_table(spark, hits, SCHEMAS["lyric_hits"])).collect()
     assert_same_rows(found, [(name, name, n, 1) for n, name in enumerate(names)])
     assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_pairs_are_confirmed_in_the_join_in_which_they_meet(spark):
+    left, right = [(0, "abcdefghij")], [(0, "abcdefghix"), (0, "abcdejihgf")]
+    with executed_plans(spark) as plans:
+        found = fuzzy.similar_names(small_table(spark, left, NAMES), small_table(spark, right, NAMES)).collect()
+    assert found == [("abcdefghij", "abcdefghix", 1)]
+    conditions = [line for plan in plans for line in plan.splitlines() if "bit_count" in line]
+    assert conditions and all("levenshtein" in line for line in conditions)
