@@ -18,6 +18,8 @@ from chartverse.scratch import materialize
 CHARS_PER_EDIT = 5
 
 _TILE_NAMES = 1000
+# Comparing a name with this many others costs less than shuffling its q-grams.
+_FEW_NAMES = 16
 
 
 def _grams(names: DataFrame, within: Sequence[str], q: int) -> DataFrame:
@@ -72,7 +74,7 @@ def candidate_pairs(
     # Spark does not foresee how tiling multiplies the rows, and could take a side for small enough to broadcast.
     lefts, rights = _tiled(prefixes, within, "left", "right"), _tiled(prefixes, within, "right", "left").hint("merge")
     met = lefts.join(rights, ["gram", "left_tile", "right_tile"])
-    limited = met.withColumn("limit", (F.greatest("left_length", "right_length") / chars_per_edit).cast("int"))
+    limited = _limited(met, chars_per_edit)
     # An edit changes the length and the places after it by one at most, and the set of letters by two.
     near = "greatest(abs(left_length - right_length), abs(left_place - right_place)) <= `limit`"
     hopeful = f"{near} AND bit_count(left_letters ^ right_letters) <= 2 * `limit`"
@@ -88,6 +90,29 @@ def numbered_names(left: DataFrame, right: DataFrame, within: Sequence[str] = ()
     return measure(names.withColumn("name_id", F.monotonically_increasing_id()))
 
 
+def _limited(pairs: DataFrame, chars_per_edit: int) -> DataFrame:
+    return pairs.withColumn("limit", (F.greatest("left_length", "right_length") / chars_per_edit).cast("int"))
+
+
+def _pairs_in_groups(names: DataFrame, within: Sequence[str], chars_per_edit: int, condition: str) -> DataFrame:
+    """`candidate_pairs` that agree in `within`. A group with few names on either side is compared outright."""
+    sizes = names.groupBy(*within).agg(F.expr("least(count_if(is_left), count_if(!is_left)) AS n_names"))
+    crowded = measure(sizes.where(F.col("n_names") > _FEW_NAMES).drop("n_names"))
+    few = names.join(crowded.among_many(), list(within), "left_anti") if crowded.n_rows else names
+
+    def side(own: str) -> DataFrame:
+        rows = few.where(F.col("is_left") == (own == "left")).withColumn("length", F.length("name"))
+        return rows.selectExpr(*(f"{column} AS {own}_{column}" for column in (*within, "name", "length")))
+
+    same_group = F.expr(" AND ".join(f"left_{key} = right_{key}" for key in within))
+    compared = _limited(side("left").join(side("right").hint("merge"), same_group), chars_per_edit)
+    compared = compared.where(condition).drop("left_length", "right_length")
+    if not crowded.n_rows:
+        return compared
+    many = names.join(crowded.among_many(), list(within), "left_semi")
+    return compared.unionByName(candidate_pairs(many, within, chars_per_edit, condition).where(same_group))
+
+
 def similar_names(
     left: DataFrame, right: DataFrame, within: Sequence[str] = (), chars_per_edit: int = CHARS_PER_EDIT
 ) -> DataFrame:
@@ -99,8 +124,6 @@ def similar_names(
     if chars_per_edit < 3:
         raise ValueError("Names that differ in more than every third character need not share a q-gram.")
     names, distance = numbered_names(left, right, within), "levenshtein(left_name, right_name, `limit`)"
-    pairs = candidate_pairs(names.frame, within, chars_per_edit, f"{distance} >= 0")
-    for key in within:
-        pairs = pairs.where(f"left_{key} = right_{key}")
+    pairs = (_pairs_in_groups if within else candidate_pairs)(names.frame, within, chars_per_edit, f"{distance} >= 0")
     keys = (f"left_{key} AS {key}" for key in within)
     return pairs.selectExpr(*keys, "left_name", "right_name", f"{distance} AS distance")

@@ -124,3 +124,12 @@ def test_pairs_are_confirmed_in_the_join_in_which_they_meet(spark):
     assert found == [("abcdefghij", "abcdefghix", 1)]
     conditions = [line for plan in plans for line in plan.splitlines() if "bit_count" in line]
     assert conditions and all("levenshtein" in line for line in conditions)
+
+
+def test_only_groups_with_many_names_on_both_sides_are_cut_into_grams(spark, monkeypatch):
+    draw, cut, grams = random.Random(2), [], fuzzy._grams
+    monkeypatch.setattr(fuzzy, "_grams", lambda names, *rest: cut.extend(names.collect()) or grams(names, *rest))
+    left = [(max(n - 30, 0), "".join(draw.choices("abcdefghijklmnop", k=12))) for n in range(60)]
+    sides = small_table(spark, left, NAMES), small_table(spark, [(artist, name[1:]) for artist, name in left], NAMES)
+    assert_same_rows(fuzzy.similar_names(*sides, ["artist"]), [(artist, name, name[1:], 1) for artist, name in left])
+    assert {row.artist for row in cut} == {0}
