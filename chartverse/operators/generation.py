@@ -31,13 +31,13 @@ from chartverse.sources.paged import PageReader
 
 TEXT_LENGTH = 1000
 
-_TOKENS_PER_TASK = 20_000_000
-_PAGED_TOKENS_PER_TASK = 500_000
+# Arrow batches are cut by rows, and a task holds several copies of every token of a batch.
+_TOKENS_PER_TASK = 500_000
 
 
-def task_count(prompts: DataFrame, length: int, tokens_per_task: int = _TOKENS_PER_TASK) -> int:
+def task_count(prompts: DataFrame, length: int) -> int:
     """How many tasks share the prompts, judged by the text that they will become, which is far larger."""
-    return max(parallelism(prompts.sparkSession), math.ceil(prompts.count() * length / tokens_per_task))
+    return max(parallelism(prompts.sparkSession), math.ceil(prompts.count() * length / _TOKENS_PER_TASK))
 
 
 def step_uniforms(length: int, seed: int) -> Column:
@@ -109,7 +109,7 @@ def generate(
         raise ValueError("A model without tokens cannot generate text.")
     entries, uniforms = model.entries(), step_uniforms(length, seed)
     is_small = model.tokens.is_small and entries.is_small and steering.weights.is_small
-    n_tasks = task_count(prompts, length, _TOKENS_PER_TASK if is_small else _PAGED_TOKENS_PER_TASK)
+    n_tasks = task_count(prompts, length)
     # A task walks the prompts of one style together, so it should get few styles.
     requests = steering.requests(prompts, model.tokens).repartitionByRange(n_tasks, "style", "prompt_id")
     if is_small:

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from chartverse.operators.generation import vary_words
+from chartverse.operators.generation import task_count, vary_words
 from chartverse.plans import generation, language
 from chartverse.plans.words import word_index
 from chartverse.scratch import materialize
@@ -172,3 +172,8 @@ def test_tuning_goes_on_after_the_last_saved_step(spark, awkward_dir, tmp_path):
     assert all(later.loss <= earlier.loss + 1e-12 for earlier, later in pairwise(history))
     with pytest.raises(ValueError, match="was begun with"):
         language.smoothing_weight_fit(spark, "elsewhere", str(tmp_path))
+
+
+@pytest.mark.parametrize("n_prompts", [40_000, 240_000])
+def test_the_text_of_one_task_does_not_grow_with_the_prompts(spark, n_prompts):
+    assert n_prompts / task_count(spark.range(n_prompts), 1000) <= 500
